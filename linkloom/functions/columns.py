@@ -25,6 +25,11 @@ def total(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
+def unit_hash(value: Column | str, seed: int) -> Column:
+    """A number between 0 and 1 that looks random but is the same on every attempt of a task."""
+    return F.xxhash64(value, F.lit(seed)) / 2.0**64 + 0.5
+
+
 def significant_digits(value: Column | str, digits: int = 9) -> Column:
     """``value`` cut to a precision at which the order of additions can't decide a tie."""
     return F.format_string(f"%.{digits - 1}e", value).cast("double")

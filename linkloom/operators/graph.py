@@ -118,6 +118,11 @@ class Graph:
         """The ``title`` of every vertex with links."""
         return self.adjacency.select("title").distinct()
 
+    def out_degrees(self) -> DataFrame:
+        """``title`` and ``out_degree`` of every vertex with links."""
+        degree = F.max("out_degree").cast("bigint")
+        return self.adjacency.groupBy("title").agg(degree.alias("out_degree"))
+
     def vertices(self) -> DataFrame:
         """The ``title`` of every source and every target."""
         ends = F.explode(F.concat(F.array("title"), "links"))
@@ -148,8 +153,8 @@ class Graph:
         """Copy the row of each ``active`` vertex to all its targets, ready to group by ``title``.
 
         In the result ``title`` is the receiver, ``sender`` the vertex that the row came from, and
-        ``share`` the link's fraction of the sender's out-degree. Every vertex also keeps a row for
-        itself, with ``is_own`` true and share 0, so a step reads its state only once. With
+        ``share`` the link's fraction of the sender's out-degree. Every vertex also keeps a row
+        for itself, with ``is_own`` true and share 0, so a step reads its state only once. With
         ``keep_all=False`` only sources do, once per piece, which is cheaper if other vertices need
         no memory.
         """

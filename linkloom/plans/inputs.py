@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import checkpoint
-from linkloom.operators.links import filter_links, page_links
+from linkloom.operators.links import both_ways, filter_links, page_links
 from linkloom.operators.snapshots import latest_ranks
 from linkloom.sources.archives import restore_dump_files, restore_text_file
 from linkloom.sources.rank_files import non_blank, parse_adjacency, parse_ranks
@@ -38,6 +38,11 @@ def logged_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.from_links(logged_links(spark, data_dir))
 
 
+def undirected_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph of the link log with every link running both ways."""
+    return Graph.from_links(both_ways(logged_links(spark, data_dir)))
+
+
 def page_graph(pages: DataFrame) -> Graph:
     """The graph of the links in the texts of ``pages``. The texts are scanned once."""
     return Graph.from_links(checkpoint(page_links(pages)))

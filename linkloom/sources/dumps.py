@@ -72,6 +72,13 @@ def scan_segments(
     return large.unionByName(small).select(_file_name(), "place", "is_lead", "text")
 
 
+def whole_files(stored: DataFrame) -> DataFrame:
+    """From the ``path`` of stored files, one per dump file: its own, or the folder of its parts."""
+    part = F.regexp_extract("path", PART_PATH, 2).try_cast("int")
+    folder = F.regexp_replace("path", PART_PATH, "/file=x$1")
+    return stored.where(part.isNull() | (part == 0)).select(folder.alias("path"))
+
+
 def _placed(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path").alias("path")
     place = F.struct(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkloom.sources.versions import Version, committed_versions, new_version
 
@@ -30,6 +31,12 @@ class KeyedTable:
     combine: Callable[[DataFrame], DataFrame]
     max_changes: int = 16
 
+    @classmethod
+    def of_distinct(cls, spark: SparkSession, folder: str, schema: str) -> KeyedTable:
+        """A table that is a set: all its columns together are the key."""
+        keys = StructType.fromDDL(schema).names
+        return cls(spark, folder, schema, keys, lambda rows: rows.select(*keys).distinct())
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole table."""
         self._commit(rows, _BASE, None)
@@ -86,5 +93,5 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> None:
         label = kind if batch is None else f"{kind}-{batch}"
         with new_version(self.spark, self.folder, label) as version:
-            numbered = rows.withColumn("version", F.lit(version.number).cast("bigint"))
-            numbered.write.parquet(version.path)
+            number = F.lit(version.number).cast("bigint").alias("version")
+            rows.select(*StructType.fromDDL(self.schema).names, number).write.parquet(version.path)

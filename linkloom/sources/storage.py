@@ -45,10 +45,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, and fail if it is already there."""
+def create_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small text file, and fail if it is already there."""
     files, path = _resolve(spark, location)
-    files.create(path, False).close()
+    stream = files.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def require_separate(spark: SparkSession, source: str, output: str) -> None:

@@ -56,7 +56,7 @@ def new_version(spark: SparkSession, output: str | None, label: str = "") -> Ite
     name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
     version = Version(number, label, f"{output}/{name}")
     yield version
-    storage.create_marker(spark, f"{version.path}/{COMMIT_MARKER}")
+    storage.create_file(spark, f"{version.path}/{COMMIT_MARKER}")
 
 
 @contextmanager
