@@ -75,9 +75,5 @@ def _spread(graph: Graph, given: DataFrame) -> DataFrame:
         label = own(f"{lane}_given")
         blend = OWN_WEIGHT * label + (1 - OWN_WEIGHT) * F.avg(received(lane))
         columns += [blend.alias(lane), label.alias(f"{lane}_given")]
-
-    def step(state: DataFrame) -> DataFrame:
-        return graph.send(state, keep_all=False).groupBy("title").agg(*columns)
-
     start = given.withColumns({f"{lane}_given": F.col(lane) for lane in lanes})
-    return graph.repeat(start, step, SPREADING_STEPS)
+    return graph.repeat(start, graph.step(*columns, keep_all=False), SPREADING_STEPS)

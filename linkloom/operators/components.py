@@ -12,17 +12,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators import layers
-from linkloom.operators.graph import Graph, own
+from linkloom.operators.graph import STEPS_PER_CHECKPOINT, Graph, Step, own
 from linkloom.operators.lineage import checkpoint, measured, staged
 from linkloom.operators.links import both_ways
 from linkloom.operators.skew import lookup
 
+# Most link graphs are crossed in this many passes. A deeper one is worth costlier shortcuts.
+SHALLOW_STEPS = 16
 _PIVOT = -1
 
 
-def weak_labels(graph: Graph) -> DataFrame:
-    """``title`` and a ``label`` that is equal within each piece of a graph of ``both_ways``."""
-    return _lowest_ancestors(graph, _numbered(graph, graph.sources()))
+def weak_labels(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
+    """``title`` and a ``label`` that is equal within each piece of a graph of ``both_ways``.
+
+    If labels are still spreading after ``SHALLOW_STEPS``, each label's vertices are contracted into
+    one and the search goes on in that much smaller graph. ``vertices`` may number the titles.
+    """
+    if vertices is None:
+        vertices = _numbered(graph, graph.sources())
+    state, step = _label_spreading(graph, vertices)
+    state, is_settled = graph.settle(state, step, SHALLOW_STEPS)
+    labels = state.select("title", "label")
+    if is_settled:
+        return labels
+    heard = graph.send(labels).select("title", F.col("label").alias("src")).distinct()
+    borders = graph.hubs.join(heard, labels.toDF("title", "dst"), "title", ["src"])
+    contracted = Graph.from_links(staged(borders.where("src != dst").select("src", "dst")))
+    wider = weak_labels(contracted, contracted.sources().withColumn("number", F.col("title")))
+    merged = lookup(labels, wider.toDF("label", "wider"), "label", ["title"], "left")
+    return checkpoint(merged.select("title", F.coalesce("wider", "label").alias("label")))
 
 
 def named_groups(labels: DataFrame, name: str, **facts: Column) -> DataFrame:
@@ -152,22 +170,24 @@ def _links_within(graph: Graph, ends: DataFrame) -> DataFrame:
     return staged(kept.select(layers.title_of().alias("src"), layers.title_of("dst").alias("dst")))
 
 
-def _lowest_ancestors(graph: Graph, vertices: DataFrame) -> DataFrame:
-    """``title`` and ``label``: the lowest ``number`` of the vertex and of all that can reach it."""
+def _label_spreading(graph: Graph, vertices: DataFrame) -> tuple[DataFrame, Step]:
+    """The start and the step of passing the lowest ``number`` along the links as ``label``."""
+    step = graph.step(
+        own("number").alias("number"),
+        F.min("label").alias("label"),
+        (F.min("label") < own("label")).alias("changed"),
+        active="changed",
+    )
+    return vertices.withColumns({"label": F.col("number"), "changed": F.lit(True)}), step
 
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            graph.send(state, active=F.col("changed"))
-            .groupBy("title")
-            .agg(
-                own("number").alias("number"),
-                F.min("label").alias("label"),
-                (F.min("label") < own("label")).alias("changed"),
-            )
-        )
 
-    start = vertices.withColumns({"label": F.col("number"), "changed": F.lit(True)})
-    return graph.settle(start, step, _jump).select("title", "label")
+def _lowest_ancestors(graph: Graph, vertices: DataFrame) -> DataFrame:
+    """``title`` and ``label``: the lowest ``number`` of the vertex and of all that can reach it."""
+    state, step = _label_spreading(graph, vertices)
+    state, is_settled = graph.settle(state, step, SHALLOW_STEPS)
+    while not is_settled:
+        state, is_settled = graph.settle(_jump(state), step, STEPS_PER_CHECKPOINT)
+    return state.select("title", "label")
 
 
 def _jump(state: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import significant_digits
-from linkloom.operators.graph import Graph, own
+from linkloom.operators.graph import STEPS_PER_CHECKPOINT, Graph, Step, own
 from linkloom.operators.ordering import top_k
 from linkloom.operators.rank import (
     DAMPING,
@@ -17,7 +17,7 @@ from linkloom.operators.rank import (
     damped,
     inflow,
     init_ranks,
-    next_ranks,
+    rank_step,
     stack_iterations,
 )
 from linkloom.operators.report import is_significant
@@ -28,9 +28,9 @@ ROUNDING_NOISE = 1e-12
 def ranks_until_settled(graph: Graph, tolerance: float, damping: float = DAMPING) -> DataFrame:
     """Iterate until all ranks together move by less than ``tolerance``; adds ``iterations``."""
     _check_settles(tolerance, damping)
-    ranks, iterations = _start(graph), 0
+    ranks, step, iterations = _start(graph), _tracked_step(graph, damping), 0
     while True:
-        ranks, moved = graph.measure(_tracked(graph, ranks, damping), total=F.sum("change"))
+        ranks, moved = graph.measure(step(ranks), total=F.sum("change"))
         iterations += 1
         if moved["total"] < tolerance:
             return ranks.select("title", "rank", F.lit(iterations).alias("iterations"))
@@ -55,10 +55,9 @@ def nearly_settled_ranks(
         "significant": F.count_if(significant),
         "unsure": F.count_if(significant & (error > page_error * F.col("rank"))),
     }
-    ranks = _start(graph)
+    ranks, step = _start(graph), _tracked_step(graph, damping)
     while True:
-        ranks = graph.advance(ranks, lambda state: _tracked(graph, state, damping), 4)
-        ranks, now = graph.measure(ranks, **measures)
+        ranks, now = graph.measure(graph.advance(ranks, step, STEPS_PER_CHECKPOINT), **measures)
         is_close = now["error"] <= total_error * (now["rank"] - now["error"])
         if is_close and now["unsure"] <= 0.02 * now["significant"]:
             return ranks.select("title", "rank")
@@ -71,9 +70,9 @@ def iteration_audit(
     check_run(iterations, damping)
 
     def snapshots() -> Iterator[DataFrame]:
-        ranks = _start(graph)
+        ranks, step = _start(graph), _tracked_step(graph, damping)
         while True:
-            ranks = graph.save(_tracked(graph, ranks, damping))
+            ranks = graph.save(step(ranks))
             yield ranks
 
     def held_by(vertices: Column) -> Column:
@@ -101,12 +100,8 @@ def top_contributions(
 ) -> DataFrame:
     """For the best ``pages``, the ``links`` that brought each the most rank in the last iteration."""
     check_run(iterations, damping)
-    n = graph.n_sources
-
-    def step(state: DataFrame) -> DataFrame:
-        return next_ranks(graph, state, n, damping)
-
-    before = graph.repeat(init_ranks(graph.sources(), n), step, iterations - 1)
+    step = rank_step(graph, graph.n_sources, damping)
+    before = graph.repeat(init_ranks(graph.sources(), graph.n_sources), step, iterations - 1)
     best = graph.save(step(before)).orderBy(significant_digits("rank").desc(), "title").limit(pages)
     given = (
         graph.attach(before)
@@ -123,17 +118,13 @@ def _start(graph: Graph) -> DataFrame:
     return init_ranks(graph.sources(), graph.n_sources).withColumn("is_source", F.lit(True))
 
 
-def _tracked(graph: Graph, ranks: DataFrame, damping: float) -> DataFrame:
-    """One iteration that also gives each vertex's ``change`` and whether it ``is_source``."""
+def _tracked_step(graph: Graph, damping: float) -> Step:
+    """An iteration that also gives each vertex's ``change`` and whether it ``is_source``."""
     rank = damped(inflow(), graph.n_sources, damping)
-    return (
-        graph.send(ranks)
-        .groupBy("title")
-        .agg(
-            rank.alias("rank"),
-            F.abs(rank - F.coalesce(own("rank"), F.lit(0.0))).alias("change"),
-            F.bool_or(F.col("is_own") & F.col("is_source")).alias("is_source"),
-        )
+    return graph.step(
+        rank.alias("rank"),
+        F.abs(rank - F.coalesce(own("rank"), F.lit(0.0))).alias("change"),
+        F.bool_or(F.col("is_own") & F.col("is_source")).alias("is_source"),
     )
 
 

@@ -29,7 +29,7 @@ def core_numbers(graph: Graph) -> DataFrame:
         )
 
     degrees = graph.out_degrees()
-    cores = graph.settle(degrees.withColumnRenamed("out_degree", "core"), refine)
+    cores, _ = graph.settle(degrees.withColumnRenamed("out_degree", "core"), refine)
     return degrees.join(cores, "title").select(
         "title", F.col("out_degree").alias("neighbours"), F.col("core").cast("int")
     )

@@ -27,7 +27,6 @@ from linkloom.operators.skew import PIECE, HotKeys, piece_rows
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_CHECKPOINT = 4
-SHALLOW_STEPS = 16
 MIN_LINKS_PER_TASK = 50_000
 MAX_LINKS_PER_TASK = 5_000_000
 
@@ -147,36 +146,41 @@ class Graph:
         copies = self.hubs.replicate(state, "title").hint("shuffle_hash")
         return copies.join(self.adjacency, self.hubs.keys("title"), how)
 
-    def send(
-        self, state: DataFrame, *, active: Column | None = None, keep_all: bool = True
-    ) -> DataFrame:
-        """Copy the row of each ``active`` vertex to all its targets, ready to group by ``title``.
+    def send(self, state: DataFrame, *, active: str = "true", keep_all: bool = True) -> DataFrame:
+        """Copy the row of each vertex that is ``active`` to its targets, ready to group by ``title``.
 
         In the result ``title`` is the receiver, ``sender`` the vertex that the row came from, and
-        ``share`` the link's fraction of the sender's out-degree. Every vertex also keeps a row
-        for itself, with ``is_own`` true and share 0, so a step reads its state only once. With
+        ``share`` the link's fraction of the sender's out-degree. Every vertex also keeps a row for
+        itself, with ``is_own`` true and share 0, so a step reads its state only once. With
         ``keep_all=False`` only sources do, once per piece, which is cheaper if other vertices need
         no memory.
         """
-        sends = F.col("links").isNotNull()
-        home = F.array("title")
-        receivers = F.when(sends if active is None else sends & active, F.concat(home, "links"))
-        rows = self.attach(state, "left" if keep_all else "inner").select(
-            "*", F.posexplode(receivers.otherwise(home)).alias("slot", "receiver")
+        # Written as SQL text because this runs in every iteration, and text costs a single call.
+        sends = f"links IS NOT NULL AND {active}"
+        rows = self.attach(state, "left" if keep_all else "inner").selectExpr(
+            "*",
+            f"posexplode(IF({sends}, concat(array(title), links), array(title))) AS (slot, receiver)",
         )
-        is_own = F.col("slot") == 0
         if self.hubs and keep_all:
-            rows = rows.where(~is_own | (F.col(PIECE) == 0))
-        weighted = "weights" in self.adjacency.columns
-        weight = F.get("weights", F.col("slot") - 1) if weighted else F.lit(1.0)
-        return rows.select(
-            F.col("receiver").alias("title"),
-            F.col("title").alias("sender"),
-            is_own.alias("is_own"),
-            F.when(is_own, 0.0).otherwise(weight / F.col("out_degree")).alias("share"),
-            *(name for name in state.columns if name != "title"),
+            rows = rows.where(f"slot > 0 OR {PIECE} = 0")
+        weight = "get(weights, slot - 1)" if "weights" in self.adjacency.columns else "1D"
+        return rows.selectExpr(
+            "receiver AS title",
+            "title AS sender",
+            "slot = 0 AS is_own",
+            f"IF(slot = 0, 0D, {weight} / out_degree) AS share",
+            *(f"`{name}`" for name in state.columns if name != "title"),
         )
 
+    def step(self, *aggregates: Column, active: str = "true", keep_all: bool = True) -> Step:
+        """The iteration that sends a state along the links and makes ``aggregates`` the next."""
+
+        def apply(state: DataFrame) -> DataFrame:
+            sent = self.send(state, active=active, keep_all=keep_all)
+            return sent.groupBy("title").agg(*aggregates)
+
+        return apply
+
     def layout(self) -> AbstractContextManager[None]:
         """While this is entered, Spark partitions every shuffle the way the adjacency rows are."""
         return _fixed_layout(self.adjacency.sparkSession, self.partitions)
@@ -203,20 +207,20 @@ class Graph:
         """Apply ``step`` several times and save the result."""
         return self.save(self.advance(state, step, times))
 
-    def settle(self, state: DataFrame, step: Step, speed_up: Step | None = None) -> DataFrame:
+    def settle(
+        self, state: DataFrame, step: Step, max_steps: float = math.inf
+    ) -> tuple[DataFrame, bool]:
         """Apply ``step`` until it leaves the column ``changed`` false everywhere.
 
-        ``speed_up`` is a costlier step that is mixed in only if the graph turns out to be deep.
+        Returns the saved state, and whether that happened within ``max_steps``.
         """
         steps = 0
         while True:
             state = self.advance(state, step, STEPS_PER_CHECKPOINT)
             state, progress = self.measure(state, changed=F.count_if("changed"))
-            if not progress["changed"]:
-                return state.drop("changed")
             steps += STEPS_PER_CHECKPOINT
-            if speed_up and steps >= SHALLOW_STEPS:
-                state = speed_up(state)
+            if not progress["changed"] or steps >= max_steps:
+                return state, not progress["changed"]
 
 
 def _column(value: Column | str) -> Column:

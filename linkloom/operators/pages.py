@@ -22,7 +22,11 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 _XML_SPACE = " \t\r\n"
-_TAG_IN_OTHER_CASE = r"<(?!title|revision|text)(?i:title|revision|text)"
+
+# from_xml ignores the case of element names and drops blank text between two child nodes. The rare
+# record where that could matter is parsed again with this mark added to such names and texts.
+_MARK = "_mark7f3c9e51b8d24a06"
+_TAG_IN_OTHER_CASE = r"</?(?!title|revision|text)(?i:title|revision|text)"
 
 
 def parse_pages(records: DataFrame) -> DataFrame:
@@ -31,26 +35,29 @@ def parse_pages(records: DataFrame) -> DataFrame:
     A record that can't become a page gets a ``reason`` instead of failing the job: ``malformed``,
     ``bad_title``, ``no_revision`` or ``no_text``. Only those records keep their ``xml``.
     """
-    tree = F.col("tree")
-    malformed = tree["_corrupt_record"].isNotNull()
-    fields = F.when(malformed, None).when(_is_unusual(tree), _fields_by_path("xml"))
-    parsed = records.withColumn(
-        "tree", evaluated_once(F.from_xml("xml", PAGE_SCHEMA, _XML_OPTIONS))
-    ).withColumn("page", evaluated_once(fields.otherwise(_fields_of(tree))))
-
-    title = F.btrim("page.title", F.lit(_XML_SPACE))
+    xml, tree = F.col("xml"), F.col("tree")
+    title, revision = F.get(tree["title"], 0), F.get(tree["revision"], 0)
+    text = F.get(revision["text"], 0)
+    is_interrupted = F.greatest(F.size(title["_VALUE"]), F.size(text["_VALUE"])) > 1
+    marked = F.regexp_replace(xml, rf"{_TAG_IN_OTHER_CASE}|>(?!\z)", f"$0{_MARK}")
+    exact = F.when(is_interrupted | xml.rlike(_TAG_IN_OTHER_CASE), _tree_of(marked)).otherwise(tree)
     reason = (
-        F.when(F.col("page").isNull(), "malformed")
-        .when((title == "") | title.rlike(r"[\t\r\n]"), "bad_title")
-        .when(~F.col("page.has_revision"), "no_revision")
-        .when(~F.col("page.has_text"), "no_text")
+        F.when(tree["_corrupt_record"].isNotNull(), "malformed")
+        .when(F.col("title").rlike(r"\A\z|[\t\r\n]"), "bad_title")
+        .when(revision.isNull(), "no_revision")
+        .when(text.isNull(), "no_text")
     )
-    return parsed.select(
-        *(name for name in records.columns if name != "xml"),
-        page_name(title).alias("title"),
-        F.btrim("page.text", F.lit(_XML_SPACE)).alias("text"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("xml")).alias("xml"),
+    return (
+        records.withColumn("tree", evaluated_once(_tree_of(xml)))
+        .withColumn("tree", evaluated_once(exact))
+        .withColumn("title", page_name(_value_of(title)))
+        .select(
+            *(name for name in records.columns if name != "xml"),
+            "title",
+            _value_of(text).alias("text"),
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), xml).alias("xml"),
+        )
     )
 
 
@@ -93,42 +100,10 @@ def profile_files(segments: DataFrame) -> DataFrame:
     )
 
 
-def _first_title(tree: Column) -> Column:
-    return F.get(tree["title"], 0)
-
-
-def _first_text(tree: Column) -> Column:
-    return F.get(F.get(tree["revision"], 0)["text"], 0)
-
+def _tree_of(xml: Column) -> Column:
+    return F.from_xml(xml, PAGE_SCHEMA, _XML_OPTIONS)
 
-def _fields_of(tree: Column) -> Column:
-    return F.struct(
-        F.concat_ws("", _first_title(tree)["_VALUE"]).alias("title"),
-        F.get(tree["revision"], 0).isNotNull().alias("has_revision"),
-        _first_text(tree).isNotNull().alias("has_text"),
-        F.concat_ws("", _first_text(tree)["_VALUE"]).alias("text"),
-    )
-
-
-def _is_unusual(tree: Column) -> Column:
-    """Whether ``from_xml`` may have misread a record, so that the slower XPath must decide.
 
-    It ignores the case of element names, and drops blank text between two child nodes.
-    """
-    pieces = [F.size(element["_VALUE"]) for element in (_first_title(tree), _first_text(tree))]
-    return (F.greatest(*pieces) > 1) | F.col("xml").rlike(_TAG_IN_OTHER_CASE)
-
-
-def _fields_by_path(xml: str) -> Column:
-    def own_text(element: str) -> Column:
-        pieces = F.concat_ws("", F.xpath(xml, F.lit(f"{element}/text()")))
-        has_children = F.xpath_boolean(xml, F.lit(f"{element}/*"))
-        return F.when(has_children, pieces).otherwise(F.xpath_string(xml, F.lit(element)))
-
-    text = "/*/revision[1]/text[1]"
-    return F.struct(
-        own_text("/*/title[1]").alias("title"),
-        F.xpath_boolean(xml, F.lit("/*/revision")).alias("has_revision"),
-        F.xpath_boolean(xml, F.lit(text)).alias("has_text"),
-        own_text(text).alias("text"),
-    )
+def _value_of(element: Column) -> Column:
+    """An element's own text, trimmed; empty if it is missing."""
+    return F.btrim(F.replace(F.concat_ws("", element["_VALUE"]), F.lit(_MARK)), F.lit(_XML_SPACE))

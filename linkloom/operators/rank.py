@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph
+from linkloom.operators.graph import Graph, Step
 from linkloom.operators.skew import HotKeys
 
 # The standard run.
@@ -75,18 +75,17 @@ def rank_state(state: DataFrame, n: int, damping: float = DAMPING) -> DataFrame:
 def attach_ranks(adjacency: DataFrame, ranks: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The next state: each adjacency row with its title's ``rank``, or null if it has none.
 
-    Rows need a unique ``line_id``. Pass the ``hot`` titles if they are already known.
+    Pass the ``hot`` titles, those with very many rows, if they are already known.
     """
     if hot is None:
         hot = HotKeys.find(adjacency, "title")
-    scores = ranks.select("title", "rank")
-    return hot.join(adjacency.drop("rank"), scores, "title", ["line_id"], "left")
+    rows = adjacency.drop("rank")
+    return hot.join(rows, ranks.select("title", "rank"), "title", rows.columns, "left")
 
 
-def next_ranks(graph: Graph, ranks: DataFrame, n: int, damping: float = DAMPING) -> DataFrame:
-    """One iteration over a graph. ``ranks`` must hold all its sources."""
-    sent = graph.send(ranks, keep_all=False)
-    return sent.groupBy("title").agg(damped(inflow(), n, damping).alias("rank"))
+def rank_step(graph: Graph, n: int, damping: float = DAMPING) -> Step:
+    """The iteration from one table of ranks, which must hold all sources, to the next."""
+    return graph.step(damped(inflow(), n, damping).alias("rank"), keep_all=False)
 
 
 def pagerank(
@@ -104,18 +103,18 @@ def pagerank(
     check_run(iterations, damping)
     n = graph.n_sources if n is None else n
     ranks = init_ranks(graph.sources(), n) if start is None else start.select("title", "rank")
-    return graph.repeat(ranks, lambda state: next_ranks(graph, state, n, damping), iterations)
+    return graph.repeat(ranks, rank_step(graph, n, damping), iterations)
 
 
 def successive_ranks(
     graph: Graph, first: DataFrame, n: int, damping: float = DAMPING
 ) -> Iterator[DataFrame]:
     """Yield ``first`` and then the ranks of one further iteration at a time, each checkpointed."""
-    ranks = first
+    ranks, step = first, rank_step(graph, n, damping)
     while True:
         ranks = graph.save(ranks)
         yield ranks
-        ranks = next_ranks(graph, ranks, n, damping)
+        ranks = step(ranks)
 
 
 def rank_history(
@@ -133,7 +132,7 @@ def rank_history(
     check_run(iterations, damping)
     n = graph.n_sources if n is None else n
     if first is None:
-        first = next_ranks(graph, init_ranks(graph.sources(), n), n, damping)
+        first = rank_step(graph, n, damping)(init_ranks(graph.sources(), n))
     return stack_iterations(range(1, iterations + 1), successive_ranks(graph, first, n, damping))
 
 

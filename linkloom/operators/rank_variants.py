@@ -36,12 +36,8 @@ def personalized_ranks(
         weight = F.coalesce(own(f"{lane}_restart"), F.lit(0.0))
         rank = (1 - damping) * weight + damping * inflow(lane)
         columns += [rank.alias(lane), weight.alias(f"{lane}_restart")]
-
-    def step(state: DataFrame) -> DataFrame:
-        return graph.send(state).groupBy("title").agg(*columns)
-
     start = restart.withColumns({f"{lane}_restart": F.col(lane) for lane in lanes})
-    return graph.repeat(start, step, iterations).select("title", *lanes)
+    return graph.repeat(start, graph.step(*columns), iterations).select("title", *lanes)
 
 
 def trusted_ranks(
@@ -67,12 +63,8 @@ def ranks_by_damping(
     for damping in dampings.values():
         check_run(iterations, damping)
     columns = [damped(inflow(name), n, damping).alias(name) for name, damping in dampings.items()]
-
-    def step(state: DataFrame) -> DataFrame:
-        return graph.send(state, keep_all=False).groupBy("title").agg(*columns)
-
     start = graph.sources().withColumns(dict.fromkeys(dampings, F.lit(uniform_rank(n))))
-    return graph.repeat(start, step, iterations)
+    return graph.repeat(start, graph.step(*columns, keep_all=False), iterations)
 
 
 def layer_ranks(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

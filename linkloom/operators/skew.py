@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
@@ -45,16 +45,17 @@ class HotKeys:
         spark = rows.sparkSession
         limit = piece_rows(spark)
         size = F.count("*") if weight is None else F.sum(weight)
-        everything = Observation()
-        largest = (
-            rows.groupBy(F.xxhash64(key).alias("hot_hash"))
+        # All other keys fall into one row without a hash, which completes the total.
+        sizes = (
+            rows.groupBy(F.xxhash64(key).alias("hash"))
             .agg(size.alias("size"))
-            .observe(everything, F.sum("size").alias("n_rows"))
-            .where(F.col("size") > limit)
+            .groupBy(F.expr(f"IF(size > {limit}, hash, NULL) AS hot_hash"))
+            .agg(F.expr("sum(size) AS size"))
             .orderBy(F.desc("size"))
             .take(MAX_HOT_KEYS)
         )
-        n_rows = everything.get.get("n_rows") or 0
+        n_rows = sum(entry["size"] for entry in sizes)
+        largest = [entry for entry in sizes if entry["hot_hash"] is not None]
         if not largest:
             return cls(None, n_rows)
         pieces = {

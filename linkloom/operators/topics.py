@@ -58,11 +58,9 @@ def _distances(graph: Graph, start: DataFrame, lanes: list[str]) -> DataFrame:
     arrivals = [own(lane).isNull() & best.isNotNull() for lane, best in zip(lanes, nearest)]
     columns = [best.alias(lane) for lane, best in zip(lanes, nearest)]
     changed = F.greatest(F.lit(False), *arrivals).alias("changed")
-
-    def step(state: DataFrame) -> DataFrame:
-        return graph.send(state, active=F.col("changed")).groupBy("title").agg(*columns, changed)
-
-    return graph.settle(start.withColumn("changed", F.lit(True)), step)
+    step = graph.step(*columns, changed, active="changed")
+    distances, _ = graph.settle(start.withColumn("changed", F.lit(True)), step)
+    return distances
 
 
 def _best_route(lane: str) -> Column:

@@ -151,4 +151,7 @@ def _write_lines(
 ) -> None:
     folders = folders or []
     lines = rows.select(*folders, line.alias("line"))
-    (lines.coalesce(1) if single_file else lines).write.partitionBy(*folders).text(path)
+    if single_file:
+        numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
+        lines = numbered.repartition(1).sortWithinPartitions(*folders, "row_id").drop("row_id")
+    lines.write.partitionBy(*folders).text(path)

@@ -31,6 +31,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/linkloom/{uuid.uuid4().hex}"
 
 
+def literal_path(location: str) -> str:
+    """A path with its wildcard characters escaped, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     files, path = _resolve(spark, folder)

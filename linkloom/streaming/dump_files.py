@@ -11,6 +11,7 @@ from linkloom.operators.links import filter_links
 from linkloom.operators.pages import drop_malformed, parse_pages
 from linkloom.sources.dumps import scan_records, whole_files
 from linkloom.sources.keyed_table import KeyedTable
+from linkloom.sources.storage import literal_path
 from linkloom.sources.versions import publish
 from linkloom.streaming.feeds import Feed
 
@@ -32,7 +33,7 @@ def follow_dump_edges(spark: SparkSession, feed: Feed, output: str) -> DataFrame
     edges = KeyedTable(spark, f"{output}/edges", schema, ["src", "dst"], combine)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        files = [row["path"] for row in whole_files(arrivals).take(feed.files_per_batch)]
+        files = [literal_path(path) for (path,) in whole_files(arrivals).take(feed.files_per_batch)]
         if not files or edges.holds(batch):
             return
         parsed = parse_pages(scan_records(spark, files))

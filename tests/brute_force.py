@@ -54,7 +54,7 @@ def parsed_records(data_dir: str) -> list[tuple]:
 
 
 def raw_links(text: str) -> list[str]:
-    return re.findall("\\[\\[([^\n\r\x85  ]*?)\\]\\]", text)
+    return re.findall("\\[\\[([^\n\r\x85\u2028\u2029]*?)\\]\\]", text)
 
 
 def target(raw: str) -> str:
@@ -106,9 +106,10 @@ def distances(lists: dict[str, set[str]], start: str) -> dict[str, int]:
     """The clicks to each reachable vertex, nearest first."""
     found, queue = {start: 0}, [start]
     for vertex in queue:
-        for other in lists[vertex] - found.keys():
-            found[other] = found[vertex] + 1
-            queue.append(other)
+        for other in lists[vertex]:
+            if other not in found:
+                found[other] = found[vertex] + 1
+                queue.append(other)
     return found
 
 

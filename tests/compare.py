@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -31,6 +32,12 @@ def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
+def lines_in(folder: Path | str) -> list[str]:
+    """The lines of a text output, in the order of its files."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return "".join(part.read_text("utf-8") for part in parts).split("\n")[:-1]
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, with doubles equal up to rounding error."""
     found, wanted = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))

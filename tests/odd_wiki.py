@@ -6,18 +6,11 @@ import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linkloom.sources.tables import SCHEMAS
+from tests.frames import arrow_table
 
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "string": pa.string(),
-    "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 BIG_ID = 2**62
 
@@ -30,7 +23,7 @@ ODD_MARKUP = [
     "[[Page 1[[]]",
     "[[x[[[Page 2]]]",
     "[[Page\n3]]",
-    "[[Page 4]]",
+    "[[Page\u20284]]",
     "[[Tab\there]]",
     "[[Page 5#Top]]",
     "[[Page 6|a: #1|b]]",
@@ -61,7 +54,7 @@ ODD_RECORDS = [
     "</text></revision></page>",
     "<page><title>Two<!-- a --> <!-- b -->words</title><revision><text>[[Page<b>[[No]]</b> <i/>9]]"
     "</text></revision></page>",
-    "<page><title>\n Wide </title><revision><text>\r\n a\r\nb </text></revision></page>",
+    "<page><title>\n Wide\u2003</title><revision><text>\r\n a\r\nb </text></revision></page>",
     "<page></page>",
     '<page id="7"><title>Attribute</title><revision><text>[[No]]</text></revision></page>',
     "<page><title>Unclosed</title><revision><text>[[No]]",
@@ -74,10 +67,7 @@ ODD_RANKS = ["null", "NaN", "Infinity", "1,0", "-0.5", "1e999", ".5", "1.", "1d"
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write all input tables, empty unless rows are given. Returns the folder."""
     for name, ddl in SCHEMAS.items():
-        columns = (column.split() for column in ddl.split(","))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
-        records = [dict(zip(schema.names, row)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -180,7 +170,7 @@ def _links(rng: random.Random) -> list[tuple]:
     pairs += [(f"Chain_{at}", f"Chain_{at + 1}") for at in range(5)] + [("Chain_2", "Hub")]
     pairs += [("Isle", "isle"), ("isle", "Isle"), ("Category:X", "_"), ("Tab\tsource", "__")]
     pairs += [(None, "Hub"), ("", "Hub"), *(("Hub", dst) for dst in [None, "", "a:b", "#", "a\tb"])]
-    anchors = [None, "", " \t", "The  Hub", " the\nhub ", "É", "é", "one", "two", "three", " "]
+    anchors = [None, "", " \t", "The  Hub", " the\nhub ", "É", "é", "one", "two", "three", "\u2003"]
     hours = [None, -1, 0, 1, 23, 24, 25, 24 * 91 - 1, 24 * 280, 24 * 281]
     rows = []
     for src, dst in rng.sample(pairs, len(pairs)):
