@@ -6,9 +6,9 @@ pages. A page's own verdict is never among its features, so training sees what s
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from linkloom.operators.graph import Graph, own, received
 from linkloom.operators.lineage import measured
 from linkloom.operators.links import both_ways
 
-REGULARISATION = 0.01
-MAX_TRAINING_PASSES = 20
+REGULARISATION = 0.005
+TOLERANCE = 0.01
 
 
 def spam_scores(links: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def spam_scores(links: DataFrame, verdicts: DataFrame) -> DataFrame:
     examples, size = _examples(assembled.select("title", "features"), counts)
     if not (size["n_spam"] and size["n_sound"]):
         return features.select("title", F.lit(0.5).alias("spam_score"))
-    model = LogisticRegression(
-        weightCol="weight", regParam=REGULARISATION, maxIter=MAX_TRAINING_PASSES
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE
     ).fit(examples)
     terms = (F.col(name) * float(weight) for name, weight in zip(names, model.coefficients))
     score = 1 / (1 + F.exp(-(total(terms) + model.intercept)))

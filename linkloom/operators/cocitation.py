@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import evaluated_once
 from linkloom.operators.graph import Graph
 from linkloom.operators.indexes import number_titles
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.ordering import top_k
 from linkloom.operators.skew import HotKeys, lookup
+from linkloom.session import shuffle_width
 
 MIN_SHARED = 2
 SHORT_LIST_LINKS = 256
@@ -43,18 +45,27 @@ def top_cocited(graph: Graph, k: int, short_list_links: int = SHORT_LIST_LINKS)
         .agg(F.count("*").alias("sources"), F.sort_array(long_lists)["source"].alias("lists"))
         .where(F.col("sources") >= MIN_SHARED)
     )
+    # An odd id marks a page on a long list. Only two such pages can share more than short lists.
+    pages = pages.withColumn("id", 2 * F.col("id") + F.least(F.size("lists"), F.lit(1)))
     short = lookup(mentions.where(~is_long), pages.select("title", "id"), "title", ["source"])
     candidates = checkpoint(
         _short_list_pairs(short)
         .unionByName(_leader_pairs(pages, k))
         .groupBy("a", "b")
         .agg(F.sum("in_short").alias("in_short"))
+        .where(f"in_short >= {MIN_SHARED} OR (a % 2 = 1 AND b % 2 = 1)")
     )
-    return _best_partners(_with_similarity(candidates, pages), k)
+    hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    best = _best_partners(_with_similarity(candidates, pages, hot), k)
+    titles = pages.select("id", "title")
+    named = hot.join(best.join(titles.toDF("a", "title"), "a"), titles.toDF("b", "other"), "b", ["a"])
+    return named.select("title", "place", "other", "shared", "similarity")
 
 
 def _short_list_pairs(mentions: DataFrame) -> DataFrame:
-    lists = mentions.groupBy("source").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    # A fixed width, since Spark would size the tasks by the lists and not by their pairs.
+    spread = mentions.repartition(shuffle_width(mentions.sparkSession), "source")
+    lists = spread.groupBy("source").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     firsts = lists.select("ids", F.posexplode("ids").alias("index", "a"))
     later = F.slice("ids", F.col("index") + 2, F.size("ids"))
     return firsts.select("a", F.explode(later).alias("b"), F.lit(1).alias("in_short"))
@@ -76,25 +87,24 @@ def _leader_pairs(pages: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _with_similarity(candidates: DataFrame, pages: DataFrame) -> DataFrame:
-    hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
+def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
+    facts = pages.select("id", "sources", "lists")
     for end, other in ("ab", "ba"):
-        facts = (F.col(name).alias(f"{name}_{end}") for name in ("title", "sources", "lists"))
-        candidates = hot.join(candidates, pages.select(F.col("id").alias(end), *facts), end, [other])
-    shared = F.col("in_short") + F.size(F.array_intersect("lists_a", "lists_b"))
-    either = F.col("sources_a") + F.col("sources_b") - F.col("shared")
+        pairs = hot.join(pairs, facts.toDF(end, f"sources_{end}", f"lists_{end}"), end, [other])
+    lists_a, lists_b = F.col("lists_a"), F.col("lists_b")
+    # The first two cases only spare most rows the costly intersection.
+    in_long = (
+        F.when(lists_a == lists_b, F.size(lists_a))
+        .when(F.least(F.size(lists_a), F.size(lists_b)) == 0, 0)
+        .otherwise(F.size(F.array_intersect(lists_a, lists_b)))
+    )
     return (
-        candidates.withColumn("shared", shared)
+        pairs.withColumn("shared", evaluated_once(F.col("in_short") + in_long))
         .where(F.col("shared") >= MIN_SHARED)
-        .select("title_a", "title_b", "shared", (F.col("shared") / either).alias("similarity"))
+        .selectExpr("a", "b", "shared", "shared / (sources_a + sources_b - shared) AS similarity")
     )
 
 
 def _best_partners(pairs: DataFrame, k: int) -> DataFrame:
-    views = [
-        F.struct(F.col(f"title_{end}").alias("title"), F.col(f"title_{other}").alias("other"))
-        for end, other in ("ab", "ba")
-    ]
-    both = pairs.select(F.inline(F.array(*views)), "shared", "similarity")
-    best = top_k(both, ["title"], [F.desc("similarity"), "other"], k)
-    return best.select("title", "place", "other", "shared", "similarity")
+    both = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared", "similarity")
+    return top_k(both, ["a"], [F.desc("similarity"), "b"], k)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import layers
 from linkloom.operators.graph import STEPS_PER_CHECKPOINT, Graph, Step, own
-from linkloom.operators.lineage import checkpoint, measured, staged
-from linkloom.operators.links import both_ways
+from linkloom.operators.lineage import checkpoint, staged
+from linkloom.operators.links import both_ways, edges_of
 from linkloom.operators.skew import lookup
 
 # Most link graphs are crossed in this many passes. A deeper one is worth costlier shortcuts.
@@ -61,13 +61,15 @@ def strong_labels(graph: Graph) -> DataFrame:
     vertex, they name its component. Elsewhere a link between vertices that found different ones lies
     on no cycle and is dropped, and the search repeats on what is left.
     """
-    titles = _numbered_titles(graph)
+    remaining = titles = _numbered_titles(graph)
     found = []
     while graph.n_sources:
-        ends = _lowest_both_ways(graph, titles)
+        ends = _lowest_both_ways(graph, remaining)
         is_done = F.col("ancestor") == F.col("descendant")
         found.append(ends.where(is_done).select("title", F.col("ancestor").alias("label")))
-        graph = Graph.from_links(layers.two_directions(_links_within(graph, ends.where(~is_done))))
+        graph = _graph_within(graph, ends.where(~is_done))
+        linked = graph.sources().select(layers.title_of().alias("title"))
+        remaining = titles.join(linked, "title", "left_semi")
     alone = titles.select("title", F.col("number").alias("label"))
     everything = reduce(DataFrame.unionByName, found, alone)
     return checkpoint(everything.groupBy("title").agg(F.min("label").alias("label")))
@@ -84,24 +86,35 @@ def with_exits(graph: Graph, labels: DataFrame) -> DataFrame:
     return graph.save(compared.withColumn("title", layers.title_of()))
 
 
-def bow_tie(links: DataFrame) -> DataFrame:
-    """Each ``title``'s ``region`` relative to the largest strong component."""
-    graph = Graph.from_links(layers.two_directions(links))
+def bow_tie(graph: Graph) -> DataFrame:
+    """Each ``title``'s ``region`` relative to the largest strong component of ``two_directions``."""
     # The best-linked vertex is nearly always in the core, and counting can prove that it is.
     sides, is_core = _sides_of_pivot(graph, _numbered_titles(graph))
-    if not is_core:
-        sizes = strong_labels(graph).groupBy("label").agg(F.count("*").alias("n"), F.min("title").alias("first"))
-        pivot = sizes.orderBy(F.desc("n"), "first").first()
-        sides, _ = _sides_of_pivot(graph, _numbered_titles(graph, pivot and pivot["first"]))
+    if graph.n_sources and not is_core:
+        sides, _ = _sides_of_pivot(graph, _numbered_titles(graph, _first_in_core(graph)))
 
-    placed = sides.join(weak_labels(Graph.from_links(both_ways(links))), "title")
-    core_label = placed.where(F.col("region") == "core").agg(F.min("label")).scalar()
-    outside = F.when(F.col("label") == core_label, "attached").otherwise("apart")
-    return placed.select("title", F.coalesce("region", outside).alias("region"))
+    # Only the links of the remaining vertices are needed to see which of them touch a placed one.
+    rest = _in_both_layers(sides.where("region IS NULL").select("title"))
+    links = edges_of(graph.attach(rest)).select(
+        layers.title_of("src").alias("src"), layers.title_of("dst").alias("dst")
+    )
+    links, size = graph.measure(both_ways(links), n=F.count("*"))
+    pieces = weak_labels(Graph.from_links(links, size["n"])).join(sides, "title")
+    outside = F.when(F.count("region") > 0, "attached").otherwise("apart")
+    verdicts = pieces.groupBy("label").agg(outside.alias("region"))
+    unplaced = pieces.where("region IS NULL").drop("region")
+    placed = lookup(unplaced, verdicts, "label", ["title"], max_rows=size["n"])
+    return sides.where("region IS NOT NULL").unionByName(placed.drop("label"))
+
+
+def _first_in_core(graph: Graph) -> str:
+    """The first title of the largest strong component."""
+    sizes = strong_labels(graph).groupBy("label").agg(F.count("*"), F.min("title"))
+    return sizes.toDF("label", "n", "title").orderBy(F.desc("n"), "title").first()["title"]
 
 
 def _sides_of_pivot(graph: Graph, titles: DataFrame) -> tuple[DataFrame, bool]:
-    """``region`` core, in, out or null as seen from the pivot, and whether its core must be largest.
+    """``region`` core, in, out or null as seen from the pivot, and whether that core is the largest.
 
     Any other component lies within one region, and consists of vertices that are linked both ways.
     """
@@ -112,7 +125,7 @@ def _sides_of_pivot(graph: Graph, titles: DataFrame) -> tuple[DataFrame, bool]:
         name or "rest": F.count_if(F.col("region").eqNullSafe(name) & (F.col("weight") > 0))
         for name in ("core", "in", "out", None)
     }
-    sides, size = measured(sides.select("title", region.alias("region"), "weight"), **sizes)
+    sides, size = graph.measure(sides.select("title", region.alias("region"), "weight"), **sizes)
     return sides.drop("weight"), size["core"] > max(1, size["in"], size["out"], size["rest"])
 
 
@@ -137,20 +150,18 @@ def _numbered_titles(graph: Graph, pivot: str | None = None) -> DataFrame:
     return titles.withColumn("number", number)
 
 
+def _in_both_layers(titles: DataFrame) -> DataFrame:
+    """Each row once for its ``title``'s vertex in either ``layer`` of ``two_directions``."""
+    copies = titles.withColumn("layer", F.explode(F.lit([layers.FORWARD, layers.BACKWARD])))
+    return copies.withColumn("title", layers.in_layer(F.col("layer"), "title"))
+
+
 def _lowest_both_ways(graph: Graph, titles: DataFrame) -> DataFrame:
     """The numbers of each title's lowest ``ancestor`` and ``descendant``, itself included."""
-    directions = F.explode(F.array(F.lit(layers.FORWARD), F.lit(layers.BACKWARD)))
-    present = graph.sources().select(layers.title_of().alias("title"))
-    vertices = (
-        titles.join(present, "title", "left_semi")
-        .withColumn("layer", directions)
-        .select(
-            layers.in_layer(F.col("layer"), "title").alias("title"),
-            (2 * F.col("number") + (F.col("layer") == layers.BACKWARD).cast("int")).alias("number"),
-        )
-    )
-    lowest = _lowest_ancestors(graph, vertices)
-    return checkpoint(
+    # The last bit of a vertex's number tells the two layers apart.
+    number = 2 * F.col("number") + (F.col("layer") == layers.BACKWARD).cast("int")
+    lowest = _lowest_ancestors(graph, _in_both_layers(titles).select("title", number.alias("number")))
+    return graph.save(
         lowest.groupBy(layers.title_of().alias("title")).agg(
             F.shiftright(layers.value_in(layers.FORWARD, "label"), 1).alias("ancestor"),
             F.shiftright(layers.value_in(layers.BACKWARD, "label"), 1).alias("descendant"),
@@ -158,16 +169,21 @@ def _lowest_both_ways(graph: Graph, titles: DataFrame) -> DataFrame:
     )
 
 
-def _links_within(graph: Graph, ends: DataFrame) -> DataFrame:
+def _graph_within(graph: Graph, ends: DataFrame) -> Graph:
     """The links between titles of ``ends`` that have the same ancestor and descendant."""
     vertices = ends.select(
         layers.in_layer(F.lit(layers.FORWARD), "title").alias("title"),
         F.struct("ancestor", "descendant").alias("found"),
     )
-    sent = graph.attach(vertices).select("title", "found", F.explode("links").alias("dst"))
-    compared = lookup(graph.save(sent), vertices.toDF("dst", "found_at_dst"), "dst", ["title"])
-    kept = compared.where(F.col("found") == F.col("found_at_dst"))
-    return staged(kept.select(layers.title_of().alias("src"), layers.title_of("dst").alias("dst")))
+    sent, size = graph.measure(
+        graph.attach(vertices).select("title", "found", F.explode("links").alias("dst")),
+        n=F.count("*"),
+    )
+    compared = lookup(sent, vertices.toDF("dst", "at_dst"), "dst", ["title"], max_rows=size["n"])
+    kept = compared.where("found = at_dst").select(
+        layers.title_of().alias("src"), layers.title_of("dst").alias("dst")
+    )
+    return Graph.from_links(layers.two_directions(staged(kept)), size["n"])
 
 
 def _label_spreading(graph: Graph, vertices: DataFrame) -> tuple[DataFrame, Step]:

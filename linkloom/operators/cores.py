@@ -2,11 +2,14 @@
 
 Every vertex starts at its degree and keeps lowering its estimate to the greatest k for which k
 neighbours have an estimate of at least k. The estimates come to rest at the core numbers.
+
+A vertex remembers how many neighbours it has at each ``level`` of estimate, which is about sqrt(E)
+rows even for the most linked one. So only vertices whose estimate has just dropped need to send.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Graph, own
@@ -14,22 +17,49 @@ from linkloom.operators.graph import Graph, own
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``neighbours`` and ``core`` of every ``title`` in a graph of ``both_ways``."""
-    at_least = F.sum("n").over(Window.partitionBy("title").orderBy(F.desc("core")))
-    supported = F.max(F.least("core", "at_least"))
+    core, before = F.col("core"), F.col("before")
+    # Levels above a vertex's own estimate are all the same to it.
+    remembered = F.array(_entry(F.least("level", core), F.col("n")))
+    news = F.array(_entry(core, F.lit(1)), _entry(before, F.lit(-1)))
+    entries = F.inline(F.when(F.col("is_own"), remembered).otherwise(news))
+    totals = [F.sum("n").alias("n"), own(core).alias("before")]
+
+    levels = Window.partitionBy("title").orderBy(F.desc("level"))
+    vertex = levels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    supported = F.least("level", F.sum("n").over(levels)).alias("supported")
+    estimates = [
+        F.max("supported").over(vertex).alias("core"),
+        F.max(before).over(vertex).alias("before"),
+        (F.row_number().over(levels) == 1).alias("is_first"),
+    ]
+    changed = F.col("is_first") & (core < before)
 
     def refine(state: DataFrame) -> DataFrame:
-        # Counting equal estimates first leaves even the most linked vertex about sqrt(E) rows.
         return (
-            graph.send(state.select("title", "core"), keep_all=False)
-            .groupBy("title", "core")
-            .agg(F.count_if(~F.col("is_own")).alias("n"), F.bool_or("is_own").alias("is_own"))
-            .withColumn("at_least", at_least)
-            .groupBy("title")
-            .agg(supported.alias("core"), (supported < own("core")).alias("changed"))
+            graph.send(state, active="changed")
+            .select("title", "is_own", "core", entries)
+            .where("level IS NOT NULL AND n != 0")
+            .groupBy("title", "level")
+            .agg(*totals)
+            .select("*", supported)
+            .select("title", "level", "n", *estimates)
+            .withColumn("changed", changed)
         )
 
     degrees = graph.out_degrees()
-    cores, _ = graph.settle(degrees.withColumnRenamed("out_degree", "core"), refine)
-    return degrees.join(cores, "title").select(
-        "title", F.col("out_degree").alias("neighbours"), F.col("core").cast("int")
+    start = degrees.selectExpr(
+        "title",
+        "0L AS level",
+        "1L AS n",
+        "out_degree AS core",
+        "CAST(NULL AS BIGINT) AS before",
+        "true AS changed",
+    )
+    state, _ = graph.settle(start, refine)
+    return degrees.join(state.where("is_first"), "title").select(
+        "title", F.col("out_degree").alias("neighbours"), core.cast("int")
     )
+
+
+def _entry(level: Column, n: Column) -> Column:
+    return F.struct(level.alias("level"), n.cast("bigint").alias("n"))

@@ -12,22 +12,24 @@ stored in pieces that different tasks hold, and its value is copied to each piec
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.execution import FINE_SPLITS, using_settings
 from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import edges_of
 from linkloom.operators.skew import PIECE, HotKeys, piece_rows
+from linkloom.session import shuffle_width
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_CHECKPOINT = 4
-MIN_LINKS_PER_TASK = 50_000
+MIN_LINKS_PER_TASK = 100_000
 MAX_LINKS_PER_TASK = 5_000_000
 
 
@@ -54,9 +56,12 @@ class Graph:
     n_sources: int
 
     @classmethod
-    def from_links(cls, links: DataFrame) -> Graph:
-        """The graph whose edges are the distinct ``src``, ``dst`` pairs of ``links``."""
-        hubs = HotKeys.find(links, "src")
+    def from_links(cls, links: DataFrame, max_rows: int | None = None) -> Graph:
+        """The graph whose edges are the distinct ``src``, ``dst`` pairs of ``links``.
+
+        ``links`` is read twice, unless ``max_rows`` says that it is too small to have hubs.
+        """
+        hubs = HotKeys.find(links, "src", max_rows=max_rows)
         rows = hubs.split(links.select(F.col("src").alias("title"), "dst"), "title", ["dst"])
         lists = rows.groupBy(*hubs.keys("title")).agg(F.collect_set("dst").alias("links"))
         return cls._from_pieces(lists.withColumn("out_degree", F.size("links")), hubs)
@@ -229,13 +234,12 @@ def _column(value: Column | str) -> Column:
 
 def _partitions_for(spark: SparkSession, n_links: int) -> int:
     """The session's shuffle width, narrowed for a small graph and widened for a huge one."""
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = shuffle_width(spark)
     worthwhile = math.ceil(n_links / MIN_LINKS_PER_TASK)
     return max(min(usual, worthwhile), math.ceil(n_links / MAX_LINKS_PER_TASK), 2)
 
 
-@contextmanager
-def _fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
+def _fixed_layout(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Plan with a fixed shuffle width, and restore the session's settings afterwards.
 
     A checkpoint of an adaptive plan forgets its partitioning, so adaptive execution is off here.
@@ -247,15 +251,7 @@ def _fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(partitions),
         # Lets all iterations share one compiled, warmed-up class.
         "spark.sql.codegen.useIdInClassName": "false",
+        # The small first-level hash map only overflows when the keys are vertices.
+        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return using_settings(spark, {**settings, **FINE_SPLITS})

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, Observation
 
 from linkloom.sources.storage import scratch_folder, shared_folder
 
+# How many self-joins in a row can do without ``staged``.
+SELF_JOINS_PER_STAGING = 6
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, and return them without the plan that led to them."""

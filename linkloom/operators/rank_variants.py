@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators import layers
-from linkloom.operators.graph import Graph, own
+from linkloom.operators.graph import STEPS_PER_CHECKPOINT, Graph, own
 from linkloom.operators.rank import (
     DAMPING,
     ITERATIONS,
@@ -107,21 +107,24 @@ def hub_and_authority_scores(
 ) -> DataFrame:
     """Kleinberg's ``hub`` and ``authority`` score of every ``title``, each adding up to 1.
 
-    Scaling commutes with the sums, so it is enough to scale once per iteration.
+    Scaling commutes with the sums, so it is done only at checkpoints, to keep the numbers in range.
     """
     check_run(iterations, DAMPING)
+    total = F.sum("score")
 
     def summed(over: Graph, scores: DataFrame) -> DataFrame:
-        sent = over.attach(scores).select(F.explode("links").alias("title"), "score")
-        return sent.groupBy("title").agg(F.sum("score").alias("score"))
+        sent = over.attach(scores).selectExpr("explode(links) AS title", "score")
+        return sent.groupBy("title").agg(total.alias("score"))
 
     def scaled(scores: DataFrame) -> DataFrame:
-        saved, size = graph.measure(scores, total=F.sum("score"))
+        saved, size = graph.measure(scores, total=total)
         return saved.withColumn("score", F.try_divide("score", F.lit(size["total"])))
 
     hubs = graph.sources().withColumn("score", F.lit(1.0))
-    for _ in range(iterations - 1):
-        hubs = scaled(summed(reverse, summed(graph, hubs)))
+    for done in range(1, iterations):
+        hubs = summed(reverse, summed(graph, hubs))
+        if 2 * done % STEPS_PER_CHECKPOINT == 0:
+            hubs = scaled(hubs)
     authorities = scaled(summed(graph, hubs))
     hubs = scaled(summed(reverse, authorities))
     return (

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.titles import page_name
-from linkloom.operators.lineage import checkpoint, staged
+from linkloom.operators.lineage import SELF_JOINS_PER_STAGING, measured, staged
 from linkloom.operators.skew import lookup
 
 
@@ -37,24 +38,24 @@ def follow_redirects(pages: DataFrame) -> DataFrame:
     Each pass lets a redirect take over what its target has found, so a chain of n takes log n
     passes. If a pass brings no chain to its end, the chains that remain have none.
     """
-    names = checkpoint(named_pages(pages))
+    names, size = measured(named_pages(pages), open=F.count("target"))
     kinds = names.select(F.col("title").alias("target"), "kind")
-    redirects = names.where(F.col("kind") == "redirect").select("title", "target")
+    redirects = names.where("kind = 'redirect'").select("title", "target")
     status = F.when(F.col("kind").isNull(), "broken").when(F.col("kind") != "redirect", "ok")
-    chains = staged(
-        lookup(redirects, kinds, "target", ["title"], "left").select(
-            "title", "target", F.lit(1).cast("bigint").alias("hops"), status.alias("status")
-        )
+    chains = lookup(redirects, kinds, "target", ["title"], "left", size["open"]).select(
+        "title", "target", F.lit(1).cast("bigint").alias("hops"), status.alias("status")
     )
     has_end = F.col("status").isNotNull()
     ended = []
-    while True:
+    for passes in count(1):
+        if passes % SELF_JOINS_PER_STAGING == 0:
+            chains = staged(chains)
+        chains, size = measured(chains, ended=F.count_if(has_end), open=F.count_if(~has_end))
         known = reduce(DataFrame.unionByName, ended, chains)
-        size = chains.agg(F.count("status").alias("ended"), F.count("*").alias("all")).first()
-        if size["ended"] in (0, size["all"]):
+        if not (size["ended"] and size["open"]):
             break
         ended.append(chains.where(has_end))
-        chains = staged(_extended(chains.where(~has_end), known))
+        chains = _extended(chains.where(~has_end), size["open"], known)
     return known.select(
         "title",
         F.coalesce("status", F.lit("loop")).alias("status"),
@@ -71,8 +72,8 @@ def redirected_links(links: DataFrame, redirects: DataFrame) -> DataFrame:
     return moved.where(F.col("src") != F.col("dst"))
 
 
-def _extended(open_chains: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.select(F.col("title").alias("target"), F.struct("target", "hops", "status").alias("onward"))
-    return lookup(open_chains, onward, "target", ["title"]).select(
-        "title", "onward.target", (F.col("hops") + F.col("onward.hops")).alias("hops"), "onward.status"
+def _extended(open_chains: DataFrame, n_open: int, known: DataFrame) -> DataFrame:
+    onward = known.selectExpr("title AS target", "struct(target, hops, status) AS onward")
+    return lookup(open_chains, onward, "target", ["title"], max_rows=n_open).selectExpr(
+        "title", "onward.target", "hops + onward.hops AS hops", "onward.status"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
+from linkloom.operators.execution import FINE_SPLITS, using_settings
 from linkloom.operators.lineage import measured
 
 PIECE_ROWS_SETTING = "spark.linkloom.pieceRows"
@@ -40,20 +41,32 @@ class HotKeys:
     n_rows: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Column | str, weight: Column | None = None) -> HotKeys:
-        """Count the rows, or add up their ``weight``, per key and note the largest keys."""
+    def find(
+        cls,
+        rows: DataFrame,
+        key: Column | str,
+        weight: Column | None = None,
+        max_rows: int | None = None,
+    ) -> HotKeys:
+        """Count the rows, or add up their ``weight``, per key and note the largest keys.
+
+        Nothing is counted if ``max_rows`` says that all rows together would not make a hot key.
+        """
         spark = rows.sparkSession
         limit = piece_rows(spark)
+        if max_rows is not None and max_rows <= limit:
+            return cls(None, max_rows)
         size = F.count("*") if weight is None else F.sum(weight)
-        # All other keys fall into one row without a hash, which completes the total.
-        sizes = (
-            rows.groupBy(F.xxhash64(key).alias("hash"))
-            .agg(size.alias("size"))
-            .groupBy(F.expr(f"IF(size > {limit}, hash, NULL) AS hot_hash"))
-            .agg(F.expr("sum(size) AS size"))
-            .orderBy(F.desc("size"))
-            .take(MAX_HOT_KEYS)
-        )
+        with using_settings(spark, FINE_SPLITS):
+            # All other keys fall into one row without a hash, which completes the total.
+            sizes = (
+                rows.groupBy(F.xxhash64(key).alias("hash"))
+                .agg(size.alias("size"))
+                .groupBy(F.expr(f"IF(size > {limit}, hash, NULL) AS hot_hash"))
+                .agg(F.expr("sum(size) AS size"))
+                .orderBy(F.desc("size"))
+                .take(MAX_HOT_KEYS)
+            )
         n_rows = sum(entry["size"] for entry in sizes)
         largest = [entry for entry in sizes if entry["hot_hash"] is not None]
         if not largest:
@@ -102,14 +115,19 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: list[str],
+    how: str = "inner",
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` with few rows per key.
 
     ``spread_by`` names columns that tell the rows of one key apart. ``rows`` is read twice, so
-    checkpoint it first if it is costly.
+    checkpoint it first if it is costly. For ``max_rows`` see ``HotKeys.find``.
     """
-    return HotKeys.find(rows, key).join(rows, table, key, spread_by, how)
+    return HotKeys.find(rows, key, max_rows=max_rows).join(rows, table, key, spread_by, how)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.graph import Graph
+from linkloom.operators.layers import two_directions
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import both_ways, filter_links, page_links
 from linkloom.operators.snapshots import latest_ranks
@@ -43,6 +44,11 @@ def undirected_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.from_links(both_ways(logged_links(spark, data_dir)))
 
 
+def two_direction_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph of the link log in one layer, and its reverse in another."""
+    return Graph.from_links(two_directions(logged_links(spark, data_dir)))
+
+
 def page_graph(pages: DataFrame) -> Graph:
     """The graph of the links in the texts of ``pages``. The texts are scanned once."""
     return Graph.from_links(checkpoint(page_links(pages)))

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import rank
+from linkloom.operators.execution import side_by_side
 from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import build_adjacency, count_pages, edges_of, with_links
@@ -61,19 +63,29 @@ def run_from_dump(
 ) -> str:
     """The whole run: from XML files to adjacency lists, N, all snapshots and the reports."""
     with publish(spark, _separate(spark, dump, output)) as folder:
-        graph = Graph.from_links(dump_links(spark, dump, f"{folder}/quarantine"))
-        rank_files.write_adjacency(graph.whole_lists(), f"{folder}/adjacency", "initial")
-        rank_files.write_page_count(count_pages(graph.sources()), f"{folder}/count")
+        links, rejects = _parse_dump(spark, dump)
+        graph = Graph.from_links(links)
         history = rank.rank_history(graph, settings.iterations, settings.damping)
-        _write_history(history, graph.n_sources, folder, settings)
+        side_by_side(
+            spark,
+            partial(_write_snapshots, history, folder),
+            partial(_write_reports, history, graph.n_sources, folder, settings),
+            partial(_write_adjacency, graph.whole_lists(), folder),
+            partial(_write_count, spark, graph.n_sources, folder),
+            partial(rejects.write.parquet, f"{folder}/quarantine"),
+        )
     return folder
 
 
 def run_parse(spark: SparkSession, dump: str, output: str | None) -> str:
     """The first stage alone: from XML files to the adjacency file."""
     with publish(spark, _separate(spark, dump, output)) as folder:
-        adjacency = build_adjacency(dump_links(spark, dump, f"{folder}/quarantine"))
-        rank_files.write_adjacency(adjacency, f"{folder}/adjacency", "initial")
+        links, rejects = _parse_dump(spark, dump)
+        side_by_side(
+            spark,
+            partial(_write_adjacency, build_adjacency(links), folder),
+            partial(rejects.write.parquet, f"{folder}/quarantine"),
+        )
     return folder
 
 
@@ -97,10 +109,15 @@ def run_iteration(
         require_separate(spark, state, run)
     source = state or f"{published(spark, run)}/state"
     with publish(spark, run) as folder:
-        lines, n = _load_lines(spark, source, f"{folder}/invalid")
-        ranks = checkpoint(rank.rank_state(lines, n, damping))
-        rank_files.write_ranks(sort_titles(ranks), f"{folder}/snapshots")
-        rank_files.write_adjacency(rank.attach_ranks(lines, ranks), f"{folder}/state")
+        lines = _load_lines(spark, source)
+        ranks = checkpoint(rank.rank_state(lines.valid, lines.n, damping))
+        hot = HotKeys.find(lines.valid, "title", max_rows=lines.n)
+        side_by_side(
+            spark,
+            partial(_write_state, lines, ranks, hot, folder),
+            partial(_write_snapshots, ranks, folder),
+            partial(lines.set_aside, folder),
+        )
     return folder
 
 
@@ -115,8 +132,11 @@ def run_report(
     with publish(spark, _separate(spark, snapshots, output)) as folder:
         parsed = rank_files.read_ranks(spark, snapshots)
         parsed = parsed.where(F.col("iteration").isin(settings.reported))
-        rank_files.write_invalid_lines(parsed, f"{folder}/invalid", ["iteration"])
-        _write_reports(parsed.where("valid"), n, folder, settings)
+        side_by_side(
+            spark,
+            partial(_write_reports, parsed.where("valid"), n, folder, settings),
+            partial(rank_files.write_invalid_lines, parsed, f"{folder}/invalid", ["iteration"]),
+        )
     return folder
 
 
@@ -125,14 +145,19 @@ def run_from_adjacency(
 ) -> str:
     """Everything after parsing: from an adjacency file to N, snapshots, reports and last state."""
     with publish(spark, _separate(spark, adjacency, output)) as folder:
-        lines, n = _load_lines(spark, adjacency, f"{folder}/invalid")
-        _write_count(spark, n, folder)
-        graph = Graph.from_adjacency(lines)
-        first = rank.rank_state(rank.init_ranks(lines, n), n, settings.damping)
+        lines = _load_lines(spark, adjacency)
+        graph, n = Graph.from_adjacency(lines.valid), lines.n
+        first = rank.rank_state(rank.init_ranks(lines.valid, n), n, settings.damping)
         history = rank.rank_history(graph, settings.iterations, settings.damping, n=n, first=first)
-        _write_history(history, n, folder, settings)
         last = history.where(F.col("iteration") == settings.iterations)
-        rank_files.write_adjacency(rank.attach_ranks(lines, last, graph.hubs), f"{folder}/state")
+        side_by_side(
+            spark,
+            partial(_write_snapshots, history, folder),
+            partial(_write_state, lines, last, graph.hubs, folder),
+            partial(_write_reports, history, n, folder, settings),
+            partial(_write_count, spark, n, folder),
+            partial(lines.set_aside, folder),
+        )
     return folder
 
 
@@ -152,30 +177,33 @@ def resume_run(
     ``pause_after``, it goes on from the last published iteration. A finished run is left alone.
     """
     require_separate(spark, state, output)
-    lines = None
-    if not is_published(spark, f"{output}/start"):
-        with publish(spark, f"{output}/start") as folder:
-            lines, n = _load_lines(spark, state, f"{folder}/invalid")
-            _write_count(spark, n, folder)
+    start, lines = f"{output}/start", None
+    if not is_published(spark, start):
+        lines = _load_lines(spark, state)
+        with publish(spark, start) as folder:
+            _write_count(spark, lines.n, folder)
+            lines.set_aside(folder)
     while is_published(spark, iteration_output(output, finished + 1)):
         finished += 1
-        state = f"{published(spark, iteration_output(output, finished))}/state"
-    remaining = range(finished + 1, min(settings.iterations, pause_after or settings.iterations) + 1)
-    if not remaining:
+        state, lines = f"{published(spark, iteration_output(output, finished))}/state", None
+    last = settings.iterations if pause_after is None else min(pause_after, settings.iterations)
+    if finished >= last:
         return
 
-    if lines is None:
-        lines, _ = _load_lines(spark, state)
-        count = f"{published(spark, f'{output}/start')}/count"
-        n = rank_files.read_page_count(spark, count).first()["n"]
-    graph = Graph.from_adjacency(lines)
-    first = rank.rank_state(lines, n, settings.damping)
-    for iteration, ranks in zip(remaining, rank.successive_ranks(graph, first, n, settings.damping)):
+    lines = lines or _load_lines(spark, state)
+    n = rank_files.read_page_count(spark, f"{published(spark, start)}/count").first()["n"]
+    graph = Graph.from_adjacency(lines.valid)
+    first = rank.rank_state(lines.valid, n, settings.damping)
+    snapshots = rank.successive_ranks(graph, first, n, settings.damping)
+    for iteration, ranks in zip(range(finished + 1, last + 1), snapshots):
         with publish(spark, iteration_output(output, iteration)) as folder:
-            _write_iteration(lines, ranks, graph.hubs, folder)
+            side_by_side(
+                spark,
+                partial(_write_snapshots, ranks, folder),
+                partial(_write_state, lines, ranks, graph.hubs, folder, ordered=False),
+            )
             if iteration in settings.reported:
-                report = sort_ranks(filter_significant(ranks, n, settings.report_factor))
-                rank_files.write_ranks(report, f"{folder}/reports")
+                _write_reports(rank.stack_iterations([iteration], [ranks]), n, folder, settings)
 
 
 def iteration_output(output: str, iteration: int) -> str:
@@ -202,15 +230,34 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("iteration", "position", "title", "rank")
 
 
-def dump_links(spark: SparkSession, dump: str, quarantine: str) -> DataFrame:
-    """``src`` and ``dst`` of the edges in XML files. Bad records are written to ``quarantine``.
+@dataclass(frozen=True)
+class _Lines:
+    """The checkpointed lines of an adjacency or state file, of which ``n`` are not blank."""
 
-    The dump is read and parsed once, and only the links of its pages are kept for the next steps.
-    """
+    parsed: DataFrame
+    n: int
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.parsed.where("valid").select("line_id", "title", "rank", "links")
+
+    def set_aside(self, folder: str) -> None:
+        rank_files.write_invalid_lines(self.parsed, f"{folder}/invalid")
+
+
+def _load_lines(spark: SparkSession, path: str) -> _Lines:
+    parsed = rank_files.read_adjacency(spark, path).withColumns(
+        {"line_id": F.monotonically_increasing_id(), "line": F.when(~F.col("valid"), F.col("line"))}
+    )
+    saved, size = measured(parsed, n=F.count("*"))
+    return _Lines(saved, size["n"])
+
+
+def _parse_dump(spark: SparkSession, dump: str) -> tuple[DataFrame, DataFrame]:
+    """The edges and the rejected records of XML files, which are read and parsed only once."""
     parsed = with_links(parse_pages(scan_records(spark, dump))).drop("text")
     pages, rejects = drop_malformed(checkpoint(parsed))
-    rejects.write.parquet(quarantine)
-    return edges_of(pages)
+    return edges_of(pages), rejects
 
 
 def _separate(spark: SparkSession, source: str, output: str | None) -> str:
@@ -219,32 +266,23 @@ def _separate(spark: SparkSession, source: str, output: str | None) -> str:
     return output
 
 
-def _load_lines(
-    spark: SparkSession, path: str, invalid: str | None = None
-) -> tuple[DataFrame, int]:
-    """The valid lines of an adjacency or state file, and the number of its non-blank lines."""
-    parsed = rank_files.read_adjacency(spark, path).withColumns(
-        {"line_id": F.monotonically_increasing_id(), "line": F.when(~F.col("valid"), F.col("line"))}
-    )
-    saved, size = measured(parsed, n=F.count("*"))
-    if invalid:
-        rank_files.write_invalid_lines(saved, invalid)
-    return saved.where("valid").select("line_id", "title", "rank", "links"), size["n"]
+def _write_adjacency(adjacency: DataFrame, folder: str) -> None:
+    rank_files.write_adjacency(adjacency, f"{folder}/adjacency", "initial")
 
 
 def _write_count(spark: SparkSession, n: int, folder: str) -> None:
     rank_files.write_page_count(spark.range(n, n + 1, numPartitions=1).toDF("n"), f"{folder}/count")
 
 
-def _write_iteration(lines: DataFrame, ranks: DataFrame, hot: HotKeys, folder: str) -> None:
-    rank_files.write_ranks(sort_titles(ranks), f"{folder}/snapshots")
-    state = rank.attach_ranks(lines, ranks, hot)
-    rank_files.write_adjacency(state, f"{folder}/state", ordered=False)
+def _write_state(
+    lines: _Lines, ranks: DataFrame, hot: HotKeys, folder: str, ordered: bool = True
+) -> None:
+    state = rank.attach_ranks(lines.valid, ranks, hot)
+    rank_files.write_adjacency(state, f"{folder}/state", ordered=ordered)
 
 
-def _write_history(history: DataFrame, n: int, folder: str, settings: RunSettings) -> None:
-    rank_files.write_ranks(sort_titles(history), f"{folder}/snapshots")
-    _write_reports(history, n, folder, settings)
+def _write_snapshots(ranks: DataFrame, folder: str) -> None:
+    rank_files.write_ranks(sort_titles(ranks), f"{folder}/snapshots")
 
 
 def _write_reports(history: DataFrame, n: int, folder: str, settings: RunSettings) -> None:

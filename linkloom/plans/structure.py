@@ -9,13 +9,17 @@ from linkloom.functions.columns import tab_joined
 from linkloom.operators import components, degrees, indexes
 from linkloom.operators.cocitation import top_cocited
 from linkloom.operators.cores import core_numbers
-from linkloom.operators.graph import Graph
-from linkloom.operators.layers import two_directions
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import build_adjacency
 from linkloom.operators.topics import click_depths
 from linkloom.operators.triangles import triangle_counts
-from linkloom.plans.inputs import logged_edges, logged_graph, logged_links, undirected_graph
+from linkloom.plans.inputs import (
+    logged_edges,
+    logged_graph,
+    logged_links,
+    two_direction_graph,
+    undirected_graph,
+)
 from linkloom.sources.tables import load_table
 from linkloom.sources.versions import publish, publish_table
 
@@ -99,7 +103,7 @@ def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group pages that can all reach each other, and flag the closed groups that trap rank."""
-    graph = Graph.from_links(two_directions(logged_links(spark, data_dir)))
+    graph = two_direction_graph(spark, data_dir)
     labels = components.with_exits(graph, components.strong_labels(graph))
     is_trap = (F.count("*") > 1) & ~F.bool_or("has_exit")
     return components.named_groups(labels, "component", is_trap=is_trap)
@@ -107,7 +111,7 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bow_tie_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every page relative to the core of the wiki: in it, feeding it, fed by it or apart."""
-    return components.bow_tie(logged_links(spark, data_dir))
+    return components.bow_tie(two_direction_graph(spark, data_dir))
 
 
 def portal_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,8 @@ def build_session(
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which sets it."""
     builder = SparkSession.builder.appName("linkloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.session import shuffle_width
 from linkloom.sources.dumps import PAGE_START
 from linkloom.sources.storage import scratch_folder
 
@@ -40,31 +41,24 @@ def restore_dump_files(blocks: DataFrame, start_tag: str = PAGE_START) -> str:
     line that starts with ``start_tag``, so no record is torn apart.
     """
     spark = blocks.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(spark)
+    # With a line feed in front, the first line of a block can be cut off like any other.
     lines = F.concat(F.lit("\n"), "xml_text")
-    before_start = rf"\n(?=[ \t]*{re.escape(start_tag)})"
-
-    ranged = _with_ranges(blocks, tasks)
-    cuts = _cuts(ranged.withColumn("can_cut", lines.rlike(before_start)))
-
-    def piece(part: str, text):
-        return F.struct(F.col(part).alias("part"), text.alias("text"))
-
-    head, tail = (F.get(F.split(lines, before_start, 2), half) for half in (0, 1))
-    pieces = (
-        F.when(F.col("block_id") > F.col("cut"), F.array(piece("range", F.col("xml_text"))))
-        .when(~F.col("cut").eqNullSafe(F.col("block_id")), F.array(piece("earlier", F.col("xml_text"))))
-        .when(head == "", F.array(piece("range", tail)))
-        .otherwise(F.array(piece("earlier", F.substr(head, F.lit(2))), piece("range", tail)))
-    )
+    halves = F.split(lines, rf"\n(?=[ \t]*{re.escape(start_tag)})", 2)
+    ranged = _with_ranges(blocks, tasks).withColumn("halves", halves)
+    pieces = """CASE
+        WHEN block_id > cut THEN map(range, xml_text)
+        WHEN block_id < cut OR cut IS NULL THEN map(earlier, xml_text)
+        WHEN halves[0] = '' THEN map(range, xml_text)
+        ELSE map(earlier, substr(halves[0], 2), range, halves[1]) END"""
     folder = scratch_folder(spark)
     (
-        ranged.join(cuts, ["file_name", "range"])
-        .select(F.concat(F.lit("x"), F.hex("file_name")).alias("file"), "block_id", F.inline(pieces))
-        .withColumn("part", F.lpad(F.col("part").cast("string"), 9, "0"))
+        ranged.join(_cuts(ranged), ["file_name", "range"])
+        .selectExpr("'x' || hex(file_name) AS file", "block_id", f"explode({pieces}) AS (n, text)")
+        .selectExpr("file", "lpad(n, 9, '0') AS part", "block_id", "text")
         .repartition(tasks, "file", "part")
         .sortWithinPartitions("file", "part", "block_id")
-        .select("file", "part", "text")
+        .drop("block_id")
         .write.partitionBy("file", "part")
         .text(folder)
     )
@@ -89,11 +83,10 @@ def _cuts(ranged: DataFrame) -> DataFrame:
     before = (
         Window.partitionBy("file_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     )
+    last_cut = F.max(F.expr("IF(cut IS NULL, 0, range)")).over(before)
     return (
         ranged.groupBy("file_name", "range")
-        .agg(F.min(F.when(F.col("can_cut"), F.col("block_id"))).alias("cut"))
+        .agg(F.expr("min(IF(size(halves) = 2, block_id, NULL)) AS cut"))
         .withColumn("cut", F.when(F.count("*").over(before) > 0, F.col("cut")))
-        .withColumn("own", F.when(F.col("cut").isNotNull(), F.col("range")))
-        .withColumn("earlier", F.coalesce(F.max("own").over(before), F.lit(0)))
-        .drop("own")
+        .withColumn("earlier", F.coalesce(last_cut, F.lit(0)))
     )

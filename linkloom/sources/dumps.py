@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.session import shuffle_width
+
 # The tags that delimit a page and that close a complete dump file.
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -63,7 +65,7 @@ def scan_segments(
     )
     # Small files share tasks. Grouping them is safe, since none is larger than one split.
     in_file = Window.partitionBy("path").orderBy("place.start", "place.row")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(spark)
     small = (
         _placed(files.where(~is_large))
         .repartition(tasks, "path")

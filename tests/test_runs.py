@@ -157,7 +157,7 @@ def test_a_run_resumes_after_a_stop_inside_an_iteration(spark, command, state, t
         runs.resumed_history(spark, str(output), range(4, 9)),
         [(k, *entry) for k in range(4, 9) for entry in HISTORY[k - 1].items()],
     )
-    report = f"{published(spark, runs.iteration_output(str(output), 8))}/reports"
+    report = f"{published(spark, runs.iteration_output(str(output), 8))}/reports/iteration=8"
     assert list(ranks_in(report)) == ["Alpha", "Gamma"]
 
     runs.resume_run(spark, state, 3, str(output))
