@@ -23,7 +23,7 @@ TOLERANCE = 0.01
 
 
 def spam_scores(links: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``spam_score`` per ``title``, from 0 to 1. It is 0.5 throughout unless both verdicts occur."""
+    """``spam_score`` per ``title``, from 0 to 1; 0.5 throughout unless both verdicts occur."""
     counts = _verdict_counts(verdicts)
     features = _features(links, counts)
     names = features.columns[1:]

@@ -23,7 +23,7 @@ PRIOR_WEIGHT = 0.005
 
 
 def predict_topics(graph: Graph, labels: DataFrame) -> DataFrame:
-    """``topic`` and ``confidence`` per ``title`` of a graph of ``both_ways``; null without labels."""
+    """``topic`` and ``confidence`` per ``title`` of an undirected graph; null without labels."""
     labels = labels.where(F.col("topic").isNotNull()).select("title", "topic").distinct()
     labels, size = measured(labels.join(graph.sources(), "title", "left_semi"), n=F.count("*"))
     choices = [_best_of(graph, labels, counts, size["n"]) for counts in topic_batches(labels)]

@@ -58,7 +58,8 @@ def top_cocited(graph: Graph, k: int, short_list_links: int = SHORT_LIST_LINKS)
     hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
     best = _best_partners(_with_similarity(candidates, pages, hot), k)
     titles = pages.select("id", "title")
-    named = hot.join(best.join(titles.toDF("a", "title"), "a"), titles.toDF("b", "other"), "b", ["a"])
+    named = best.join(titles.toDF("a", "title"), "a")
+    named = hot.join(named, titles.toDF("b", "other"), "b", ["a"])
     return named.select("title", "place", "other", "shared", "similarity")
 
 
@@ -77,9 +78,8 @@ def _leader_pairs(pages: DataFrame, k: int) -> DataFrame:
     leaders = top_k(listed, ["lists"], ["sources", "id"], k + 1)
     # Two sets with two lists in common still have one in common without the longest of each.
     probe = F.explode(F.slice("lists", 1, F.size("lists") - 1)).alias("list")
-    met = lookup(
-        listed.select("id", probe), leaders.select(F.col("id").alias("leader"), probe), "list", ["id"]
-    )
+    leader_lists = leaders.select(F.col("id").alias("leader"), probe)
+    met = lookup(listed.select("id", probe), leader_lists, "list", ["id"])
     return met.where(F.col("id") != F.col("leader")).select(
         F.least("id", "leader").alias("a"),
         F.greatest("id", "leader").alias("b"),

@@ -44,7 +44,7 @@ def weak_labels(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
 
 
 def named_groups(labels: DataFrame, name: str, **facts: Column) -> DataFrame:
-    """Replace each ``label`` by the first title that has it, and add ``n_members`` and ``facts``."""
+    """Name each ``label`` after its first title, and add ``n_members`` and other ``facts``."""
     groups = labels.groupBy("label").agg(
         F.min("title").alias(name),
         F.count("*").alias("n_members"),
@@ -58,8 +58,8 @@ def strong_labels(graph: Graph) -> DataFrame:
     """``title`` and a ``label`` for each strong component of a graph of ``two_directions``.
 
     Every vertex finds its lowest ancestor and its lowest descendant. Where those are the same
-    vertex, they name its component. Elsewhere a link between vertices that found different ones lies
-    on no cycle and is dropped, and the search repeats on what is left.
+    vertex, they name its component. Elsewhere a link between vertices that found different ones
+    lies on no cycle and is dropped, and the search repeats on what is left.
     """
     remaining = titles = _numbered_titles(graph)
     found = []
@@ -87,7 +87,7 @@ def with_exits(graph: Graph, labels: DataFrame) -> DataFrame:
 
 
 def bow_tie(graph: Graph) -> DataFrame:
-    """Each ``title``'s ``region`` relative to the largest strong component of ``two_directions``."""
+    """Each ``title``'s ``region``, seen from the largest strong component of ``two_directions``."""
     # The best-linked vertex is nearly always in the core, and counting can prove that it is.
     sides, is_core = _sides_of_pivot(graph, _numbered_titles(graph))
     if graph.n_sources and not is_core:
@@ -114,7 +114,7 @@ def _first_in_core(graph: Graph) -> str:
 
 
 def _sides_of_pivot(graph: Graph, titles: DataFrame) -> tuple[DataFrame, bool]:
-    """``region`` core, in, out or null as seen from the pivot, and whether that core is the largest.
+    """``region`` core, in, out or null as seen from the pivot, and whether that core is largest.
 
     Any other component lies within one region, and consists of vertices that are linked both ways.
     """
@@ -141,7 +141,8 @@ def _numbered_titles(graph: Graph, pivot: str | None = None) -> DataFrame:
     ``weight`` is the smaller of a title's in-degree and out-degree.
     """
     weight = F.when(F.count("*") == 2, F.min("out_degree")).otherwise(0)
-    weighed = graph.out_degrees().groupBy(layers.title_of().alias("title")).agg(weight.alias("weight"))
+    per_title = graph.out_degrees().groupBy(layers.title_of().alias("title"))
+    weighed = per_title.agg(weight.alias("weight"))
     titles = _numbered(graph, weighed)
     if pivot is None:
         best = titles.orderBy(F.desc("weight"), "title").first()
@@ -160,7 +161,8 @@ def _lowest_both_ways(graph: Graph, titles: DataFrame) -> DataFrame:
     """The numbers of each title's lowest ``ancestor`` and ``descendant``, itself included."""
     # The last bit of a vertex's number tells the two layers apart.
     number = 2 * F.col("number") + (F.col("layer") == layers.BACKWARD).cast("int")
-    lowest = _lowest_ancestors(graph, _in_both_layers(titles).select("title", number.alias("number")))
+    vertices = _in_both_layers(titles).select("title", number.alias("number"))
+    lowest = _lowest_ancestors(graph, vertices)
     return graph.save(
         lowest.groupBy(layers.title_of().alias("title")).agg(
             F.shiftright(layers.value_in(layers.FORWARD, "label"), 1).alias("ancestor"),

@@ -98,7 +98,7 @@ def iteration_audit(
 def top_contributions(
     graph: Graph, pages: int, links: int, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """For the best ``pages``, the ``links`` that brought each the most rank in the last iteration."""
+    """For the best ``pages``, the ``links`` that brought each the most in the last iteration."""
     check_run(iterations, damping)
     step = rank_step(graph, graph.n_sources, damping)
     before = graph.repeat(init_ranks(graph.sources(), graph.n_sources), step, iterations - 1)
@@ -107,7 +107,7 @@ def top_contributions(
         graph.attach(before)
         .withColumn("contribution", damping * F.col("rank") / F.col("out_degree"))
         .withColumn("rounded", significant_digits("contribution"))
-        .select(F.col("title").alias("src"), "contribution", "rounded", F.explode("links").alias("title"))
+        .selectExpr("title AS src", "contribution", "rounded", "explode(links) AS title")
         .join(F.broadcast(best), "title")
     )
     largest = top_k(given, ["title"], [F.desc("rounded"), "src"], links)

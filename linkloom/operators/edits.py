@@ -42,7 +42,7 @@ def live_pages(revisions: DataFrame) -> DataFrame:
 
 
 def winning_edits(pages: DataFrame, edits: DataFrame) -> DataFrame:
-    """The revisions that change the page table: a page's last edit, if newer than its stored row."""
+    """The revisions that change the page table: a page's last edit, if newer than its row."""
     latest = latest_revisions(edited_revisions(edits))
     return latest.join(_stored_stamps(pages), "page_id", "left").where(_is_news()).drop("stored")
 

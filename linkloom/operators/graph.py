@@ -68,7 +68,7 @@ class Graph:
 
     @classmethod
     def from_weighted_edges(cls, edges: DataFrame) -> Graph:
-        """The graph of distinct ``src``, ``dst`` rows that share out a source's value by ``weight``."""
+        """The graph of distinct ``src``, ``dst`` rows, in which shares go by ``weight``."""
         hubs = HotKeys.find(edges, "src")
         rows = hubs.split(edges.withColumnRenamed("src", "title"), "title", ["dst"])
         lists = rows.groupBy(*hubs.keys("title")).agg(
@@ -80,7 +80,7 @@ class Graph:
 
     @classmethod
     def from_adjacency(cls, adjacency: DataFrame) -> Graph:
-        """The graph of rows with a unique ``line_id``, a ``title`` and ``links``, taken as they are.
+        """The graph of rows with a unique ``line_id``, a ``title`` and ``links``, as they are.
 
         Every row shares out its title's whole value, and a repeated link gets a share each time.
         """
@@ -152,7 +152,7 @@ class Graph:
         return copies.join(self.adjacency, self.hubs.keys("title"), how)
 
     def send(self, state: DataFrame, *, active: str = "true", keep_all: bool = True) -> DataFrame:
-        """Copy the row of each vertex that is ``active`` to its targets, ready to group by ``title``.
+        """Copy the row of each ``active`` vertex to its targets, ready to group by ``title``.
 
         In the result ``title`` is the receiver, ``sender`` the vertex that the row came from, and
         ``share`` the link's fraction of the sender's out-degree. Every vertex also keeps a row for
@@ -161,11 +161,9 @@ class Graph:
         no memory.
         """
         # Written as SQL text because this runs in every iteration, and text costs a single call.
-        sends = f"links IS NOT NULL AND {active}"
-        rows = self.attach(state, "left" if keep_all else "inner").selectExpr(
-            "*",
-            f"posexplode(IF({sends}, concat(array(title), links), array(title))) AS (slot, receiver)",
-        )
+        targets = f"IF(links IS NOT NULL AND {active}, concat(array(title), links), array(title))"
+        rows = self.attach(state, "left" if keep_all else "inner")
+        rows = rows.selectExpr("*", f"posexplode({targets}) AS (slot, receiver)")
         if self.hubs and keep_all:
             rows = rows.where(f"slot > 0 OR {PIECE} = 0")
         weight = "get(weights, slot - 1)" if "weights" in self.adjacency.columns else "1D"

@@ -69,16 +69,15 @@ def drop_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_files(segments: DataFrame) -> DataFrame:
-    """Per file in the rows of ``scan_segments``: its size, what it holds and whether it is whole."""
+    """Per file in the rows of ``scan_segments``: its size, what it holds, whether it is whole."""
+    closes = F.col("text").rlike(rf"{DUMP_END}[{_XML_SPACE}]*\z")
     is_start = ~F.col("is_lead")
     counted = segments.select(
         "file_name",
         (F.octet_length("text") + F.when(is_start, len(PAGE_START)).otherwise(0)).alias("bytes"),
         is_start.alias("is_start"),
         holds_record().alias("is_record"),
-        F.struct("place", F.col("text").rlike(rf"{DUMP_END}[{_XML_SPACE}]*\z").alias("closes")).alias(
-            "ending"
-        ),
+        F.struct("place", closes.alias("closes")).alias("ending"),
         F.when(holds_record(), record_of()).otherwise(PAGE_START + PAGE_END).alias("xml"),
     )
     is_page = F.col("reason").isNull()

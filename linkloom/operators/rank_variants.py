@@ -77,7 +77,7 @@ def layer_ranks(graph: Graph, iterations: int = ITERATIONS, damping: float = DAM
         pagerank(graph, iterations, damping, n=1)
         .withColumn("layer", layers.layer_of())
         .join(broadcast_if_small(sizes), "layer")
-        .select("layer", layers.title_of().alias("title"), (F.col("rank") / F.col("n")).alias("rank"))
+        .select("layer", layers.title_of().alias("title"), F.expr("rank / n AS rank"))
     )
 
 
@@ -97,7 +97,7 @@ def probability_ranks(
             .groupBy("title")
             .agg(rank.alias("rank"), F.bool_or("is_own").alias("is_source"))
         )
-        ranks, mass = graph.measure(step, stranded=F.sum(F.when(~F.col("is_source"), F.col("rank"))))
+        ranks, mass = graph.measure(step, stranded=F.expr("sum(IF(is_source, 0, rank))"))
         stranded = mass["stranded"]
     return ranks.select("title", "rank")
 

@@ -21,7 +21,7 @@ def is_redirect() -> Column:
 def named_pages(pages: DataFrame) -> DataFrame:
     """One row per page name (``title``), described by the oldest page that has it.
 
-    ``kind`` is ``redirect``, ``article`` or ``other``, and ``target`` the name a redirect points to.
+    ``kind`` is ``redirect``, ``article`` or ``other``, and ``target`` is where a redirect points.
     """
     oldest = pages.groupBy(page_name("title").alias("title")).agg(
         F.min_by("ns", "page_id").alias("ns"),

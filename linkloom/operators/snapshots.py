@@ -65,7 +65,7 @@ def movers(ranks: DataFrame, n: int, first: int, last: int) -> DataFrame:
 
 
 def concentration(ranks: DataFrame) -> DataFrame:
-    """Per iteration: the share of rank in the best hundredth of titles, and the Gini coefficient."""
+    """Per iteration: the share of rank in the best hundredth, and the Gini coefficient."""
     placed = with_positions(ranks, [F.desc("rank"), "title"], ["iteration"])
     rank, position, size = F.col("rank"), F.col("position"), F.col("group_size")
     # In the sum of differences over all pairs, a rank is added once for every title below it and
@@ -118,9 +118,9 @@ def agreement(ranks: DataFrame, top: int) -> DataFrame:
 
 
 def findings(parsed: DataFrame, iterations: DataFrame, expected: DataFrame, n: int) -> DataFrame:
-    """What is wrong with parsed snapshot lines, given the ``expected`` titles of every iteration."""
+    """What is wrong with parsed snapshot lines, given the titles ``expected`` in each iteration."""
     written = parsed.where("valid").select("iteration", "title", "rank")
-    due = expected.distinct().select(F.explode(_iteration_list(iterations)).alias("iteration"), "title")
+    due = expected.distinct().withColumn("iteration", F.explode(_iteration_list(iterations)))
     entries = (
         written.unionByName(due, allowMissingColumns=True)
         .groupBy("iteration", "title")

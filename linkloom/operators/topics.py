@@ -22,7 +22,7 @@ TOPICS_PER_PASS = 16
 def topic_ranks(
     graph: Graph, portals: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """``topic``, ``title`` and positive ``rank`` for a reader who restarts at the topic's portals."""
+    """``topic``, ``title`` and positive ``rank`` for a reader who restarts at a topic's portals."""
 
     def ranks_of(seeds: DataFrame, sizes: list[int]) -> tuple[DataFrame, list[Column]]:
         lanes = seeds.columns[1:]
@@ -34,7 +34,7 @@ def topic_ranks(
 
 
 def click_depths(graph: Graph, portals: DataFrame) -> DataFrame:
-    """The fewest ``clicks`` from a ``topic``'s portals to each ``title``, and the last page before."""
+    """The fewest ``clicks`` from a ``topic``'s portals to each ``title``, and ``via`` where."""
 
     def depths_of(seeds: DataFrame, _: list[int]) -> tuple[DataFrame, list[Column]]:
         lanes = seeds.columns[1:]
@@ -79,8 +79,8 @@ def _per_topic(
 
     It is given the portals with a true or false column per topic, and each topic's portal count.
     """
-    usable = portals.select("topic", "title").distinct().join(graph.vertices(), "title", "left_semi")
-    usable = checkpoint(usable)
+    named = portals.select("topic", "title").distinct()
+    usable = checkpoint(named.join(graph.vertices(), "title", "left_semi"))
     nothing = F.lit(None).cast(f"struct<{fields}>").alias("value")
     result = usable.limit(0).select("title", "topic", nothing)
     for sizes in topic_batches(usable):

@@ -15,13 +15,11 @@ from linkloom.operators.lineage import checkpoint
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
-    """``neighbours``, ``triangles`` and ``clustering`` per ``title`` of a graph of ``both_ways``."""
+    """``neighbours``, ``triangles`` and ``clustering`` per ``title`` of an undirected graph."""
     degrees = graph.out_degrees().withColumnRenamed("out_degree", "neighbours")
     upward = checkpoint(_upward_lists(graph, degrees))
 
-    lowest_links = upward.select(
-        F.col("title").alias("low"), F.col("above").alias("above_low"), F.explode("above").alias("title")
-    )
+    lowest_links = upward.toDF("low", "above_low").withColumn("title", F.explode("above_low"))
     closed = graph.hubs.join(lowest_links.where(F.size("above_low") > 1), upward, "title", ["low"])
     tops = closed.select("low", "title", F.array_intersect("above_low", "above").alias("tops"))
     corners = tops.select(

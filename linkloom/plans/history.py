@@ -45,7 +45,8 @@ def verify_rank_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, "rank_lines")
     adjacency = valid_adjacency(spark, data_dir, "adjacency_lines")
     expected = adjacency.select(F.explode(F.concat(F.array("title"), "links")).alias("title"))
-    return snapshots.findings(parse_ranks(lines), lines, expected, saved_page_count(spark, data_dir))
+    n = saved_page_count(spark, data_dir)
+    return snapshots.findings(parse_ranks(lines), lines, expected, n)
 
 
 def diff_adjacency_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ SELECT title, a.rank AS rank_first, b.rank AS rank_last, a.place AS place_first,
         WHEN a.rank >= {THRESHOLD} AND b.rank >= {THRESHOLD} THEN 'stayed'
         WHEN b.rank >= {THRESHOLD} THEN 'entered'
         WHEN a.rank >= {THRESHOLD} THEN 'left' ELSE 'outside' END AS status
-FROM (FROM board WHERE iteration = 1) a FULL JOIN (FROM board WHERE iteration = 8) b USING (title)"""
+FROM (FROM board WHERE iteration = 1) a
+FULL JOIN (FROM board WHERE iteration = 8) b USING (title)"""
 
 AGREEMENT = f"""{_WITH_BOARD},
 iterations AS (SELECT DISTINCT iteration FROM saved),
@@ -53,7 +54,8 @@ entries AS (
     SELECT iteration, title, count(*) AS n_lines, min(rank) AS lowest
     FROM parsed_ranks WHERE valid GROUP BY ALL)
 SELECT iteration, title, 'missing' AS finding, 0::BIGINT AS n_lines
-FROM (SELECT unnest((SELECT list(DISTINCT iteration) FROM rank_lines)) AS iteration, * FROM expected)
+FROM (
+    SELECT unnest((SELECT list(DISTINCT iteration) FROM rank_lines)) AS iteration, * FROM expected)
 ANTI JOIN entries USING (iteration, title)
 UNION ALL SELECT iteration, title, 'stray', n_lines FROM entries ANTI JOIN expected USING (title)
 UNION ALL SELECT iteration, title, 'repeated', n_lines FROM entries WHERE n_lines > 1

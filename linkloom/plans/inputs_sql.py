@@ -15,7 +15,7 @@ def rounded(value: str) -> str:
 
 
 def link_spans(pages: str) -> str:
-    """The rows of ``pages`` repeated for each link, with ``link_no``, ``src``, ``raw`` and ``dst``."""
+    """The rows of ``pages`` once per link, with ``link_no``, ``src``, ``raw`` and ``dst``."""
     return rf"""(
     SELECT *, {NAME} AS src, replace(split_part(coalesce(
         list_filter(string_split(raw, '[['), lambda piece: piece <> '')[-1], ''), '|', 1), ' ', '_')
@@ -116,7 +116,8 @@ merged AS (
     WHERE edit_kind <> 'delete')"""
 
 ONE_LAYER = "SELECT 0 AS layer, src, dst, 1 AS weight FROM edges"
-_STANDARD_NODES = "SELECT layer, title, uniform AS start, uniform AS restart, 0.85 AS d FROM members"
+_STANDARD_NODES = """
+    SELECT layer, title, uniform AS start, uniform AS restart, 0.85 AS d FROM members"""
 
 
 def rank_iterations(
@@ -134,7 +135,7 @@ shares AS (
 members AS (
     SELECT layer, title, uniform
     FROM (SELECT layer, src AS title FROM shares UNION SELECT layer, dst FROM shares)
-    JOIN (SELECT layer, 1 / count(DISTINCT src) AS uniform FROM shares GROUP BY layer) USING (layer)),
+    JOIN (SELECT layer, 1 / count(DISTINCT src) AS uniform FROM shares GROUP BY ALL) USING (layer)),
 nodes AS ({nodes}),
 history AS (
     SELECT 0 AS iteration, layer, title, start::DOUBLE AS rank FROM nodes
@@ -150,7 +151,7 @@ ranks AS (SELECT layer, title, rank FROM history WHERE iteration = {iterations})
 
 
 def line_iterations(first: int, last: int, first_value: str) -> str:
-    """``history`` of the iterations over ``lines``, each of which at first sends ``first_value``."""
+    """``history`` of the iterations over ``lines``, each of which first sends ``first_value``."""
     return f"""
 sent AS (
     SELECT title AS src, unnest(links) AS dst, rank, 1 / len(links) AS share FROM lines

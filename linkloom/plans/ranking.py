@@ -108,7 +108,7 @@ def quarterly_rank_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_rank_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rank in each iteration: what leaks at dead ends, and how far it still moves."""
+    """Account for the rank in each iteration: what leaks at dead ends, and how far it moves."""
     return convergence.iteration_audit(logged_graph(spark, data_dir))
 
 

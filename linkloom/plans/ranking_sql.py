@@ -36,7 +36,7 @@ _SWEEP = rank_iterations(
 RANKS_BY_DAMPING = f"{_WITH_GRAPH}, {_SWEEP} SELECT layer AS damping_pct, title, rank FROM ranks"
 
 _STARTING_AT_SOURCES = """
-    SELECT layer, title, CASE WHEN title IN (SELECT src FROM edges) THEN uniform ELSE 0 END AS start,
+    SELECT layer, title, if(title IN (SELECT src FROM edges), uniform, 0) AS start,
         uniform AS restart, 0.85 AS d
     FROM members"""
 _MOVES = """
@@ -45,8 +45,9 @@ moves AS (
         title IN (SELECT src FROM edges) AS is_source
     FROM history)"""
 
-# Each iteration shrinks the change by 0.85 at least, so 150 of them settle any graph that fits here.
-CONVERGED_RANKS = f"""{_WITH_GRAPH}, {rank_iterations(ONE_LAYER, _STARTING_AT_SOURCES, 150)}, {_MOVES}
+# Each iteration shrinks the change by 0.85 at least, so 150 settle any graph that fits here.
+CONVERGED_RANKS = f"""{_WITH_GRAPH},
+{rank_iterations(ONE_LAYER, _STARTING_AT_SOURCES, 150)}, {_MOVES}
 SELECT title, rank, iteration AS rounds FROM history
 WHERE iteration = (
     SELECT iteration FROM moves GROUP BY iteration HAVING sum(change) < 0.0001

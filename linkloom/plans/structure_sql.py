@@ -75,7 +75,8 @@ TITLE_VARIANTS = f"""{_WITH_DEGREES},
 folds AS (
     SELECT title, trim(regexp_replace(lower(title), '_+', '_', 'g'), '_') AS folded, in_degree
     FROM degrees)
-SELECT *, first_value(title) OVER (PARTITION BY folded ORDER BY in_degree DESC, title) AS main_title,
+SELECT *,
+    first_value(title) OVER (PARTITION BY folded ORDER BY in_degree DESC, title) AS main_title,
     (SELECT count(DISTINCT src) FROM edges JOIN folds other ON other.title = dst
         WHERE other.folded = folds.folded) AS group_sources
 FROM folds QUALIFY count(*) OVER (PARTITION BY folded) > 1"""

@@ -17,7 +17,8 @@ WITH news AS (
     WHERE p.rev_id IS NULL OR (e.edited_at, e.rev_id) > (p.edited_at, p.rev_id)),
 revisions AS (
     SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY edited_at, rev_id) AS step
-    FROM (FROM news UNION ALL SELECT page_id, rev_id, edited_at, title, text, false FROM wiki_pages)),
+    FROM (
+        FROM news UNION ALL SELECT page_id, rev_id, edited_at, title, text, false FROM wiki_pages)),
 later AS {text_targets("revisions", "page_id, step")},
 earlier AS (SELECT page_id, step + 1 AS step, dst FROM later)
 SELECT rev_id, dst, page_id, edited_at, change

@@ -42,7 +42,7 @@ def follow_dump_edges(spark: SparkSession, feed: Feed, output: str) -> DataFrame
         )
         with publish(spark, f"{output}/quarantine/batch-{batch}") as folder:
             rejects.write.parquet(folder)
-        links = pages.select("file_name", F.col("title").alias("src"), F.explode("targets").alias("dst"))
+        links = pages.selectExpr("file_name", "title AS src", "explode(targets) AS dst")
         per_file = filter_links(links).groupBy("src", "dst", "file_name").agg(
             F.count("*").alias("occurrences"), F.lit(1).alias("n_files")
         )

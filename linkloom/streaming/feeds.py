@@ -44,7 +44,7 @@ class Feed:
     def consume(
         self, stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]
     ) -> None:
-        """Call ``handle`` with the rows and number of each batch that ``output`` hasn't finished."""
+        """Call ``handle`` with the rows and number of each batch that is new to ``output``."""
         require_separate(stream.sparkSession, self.folder, output)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (

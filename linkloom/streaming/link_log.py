@@ -50,7 +50,8 @@ def follow_daily_sources(spark: SparkSession, feed: Feed, output: str) -> DataFr
 
     schema = "day date, title string, n_sources bigint"
     counts = KeyedTable(spark, f"{output}/counts", schema, ["day", "title"], combine)
-    seen = KeyedTable.of_distinct(spark, f"{output}/seen", "day_number int, title string, src string")
+    sighting = "day_number int, title string, src string"
+    seen = KeyedTable.of_distinct(spark, f"{output}/seen", sighting)
     dated = _links(spark, feed).where(F.col("seen_at").isNotNull())
     sightings = dated.select(
         F.unix_date(utc_day("seen_at")).alias("day_number"), F.col("dst").alias("title"), "src"

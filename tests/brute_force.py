@@ -136,7 +136,8 @@ def betweenness(edges) -> dict[str, float]:
             for other in onward[vertex]:
                 paths[other] += paths[vertex]
         for vertex in reversed(depth):
-            through[vertex] = sum(paths[vertex] / paths[w] * (1 + through[w]) for w in onward[vertex])
+            shares = ((1 + through[other]) / paths[other] for other in onward[vertex])
+            through[vertex] = paths[vertex] * sum(shares)
             scores[vertex] += through[vertex] if vertex != start else 0
     return scores
 

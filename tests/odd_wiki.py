@@ -111,13 +111,14 @@ def _dump_blocks(rng: random.Random) -> list[tuple]:
 
     def page() -> str:
         title, text = escaped(rng.choice(TITLES)), escaped(_text(rng))
-        return f"  <page>\n<title>{title}</title>\n<revision>\n<text>{text}</text></revision>\n</page>"
+        revision = f"<revision>\n<text>{text}</text></revision>"
+        return f"  <page>\n<title>{title}</title>\n{revision}\n</page>"
 
     mixed = [*ODD_RECORDS, *(page() for _ in range(50))]
     rng.shuffle(mixed)
     files = {
         "big é+%2F/.xml": "\n".join(["<wikidump>", *mixed, *mixed[:5], "</wikidump> \r", ""]),
-        "headless.xml": "<title>Lost</title><revision><text>[[No]]</text></revision></page>" + page(),
+        "headless.xml": "<title>X</title><revision><text>[[No]]</text></revision></page>" + page(),
         "cut.xml": "\n".join([page().strip(), page(), "<page>\n<title>Cut"]),
         "": "",
     }
@@ -186,7 +187,8 @@ def _adjacency_lines(rng: random.Random, layout: str, ranks: list[str]) -> list[
 
     lines = [line(rng.choice(ranks), rng.choice([1, 2, 3, 20])) for _ in range(50)]
     lines += [line(rank, 2) for rank in ODD_RANKS] + lines[:3]
-    lines += ["", " \t\x01", "Cut", "Cut    1.0    \t", "     Pad \t     1  \x02    a  b        c\td "]
+    lines += ["", " \t\x01", "Cut", "Cut    1.0    \t"]
+    lines += ["     Pad \t     1  \x02    a  b        c\td "]
     return [(BIG_ID - at, text) for at, text in enumerate(lines)]
 
 

@@ -119,7 +119,7 @@ def test_links_of_the_dump_as_written(spark, wiki):
 def test_adjacency_of_the_dump(spark, wiki):
     lists = brute_force.successors([link[:2] for link in brute_force.dump_links(wiki)])
     expected = [
-        (title, len(targets), f"{title}    1.0    \t" + "".join(f"{t}    " for t in sorted(targets)))
+        (title, len(targets), f"{title}    1.0    \t{'    '.join(sorted(targets))}    ")
         for title, targets in lists.items()
         if targets
     ]

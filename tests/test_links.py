@@ -66,9 +66,8 @@ def test_random_markup_matches_brute_force(spark):
 def test_long_texts_are_scanned_whole_and_in_linear_time(spark):
     long_name = "x" * 1_000_000
     texts = ["[[" * 1_000_000 + "\n[[Last]]", f"[[{long_name}]]"]
-    assert_same_rows(
-        links.page_links(pages_with(spark, texts)), [("Self_page", "Last"), ("Self_page", long_name)]
-    )
+    found = links.page_links(pages_with(spark, texts))
+    assert_same_rows(found, [("Self_page", "Last"), ("Self_page", long_name)])
 
 
 def test_pages_with_the_same_name_merge_and_linkless_pages_vanish(spark):

@@ -25,7 +25,7 @@ def graph_of(spark, edges) -> Graph:
 def test_a_cycle_stays_uniform_and_sorts_by_title(spark):
     history = rank.rank_history(graph_of(spark, [("B", "C"), ("C", "A"), ("A", "B")]))
     third = pytest.approx(1 / 3)
-    assert tuples(sort_ranks(history)) == [(k, title, third) for k in range(1, 9) for title in "ABC"]
+    assert tuples(sort_ranks(history)) == [(k, name, third) for k in range(1, 9) for name in "ABC"]
 
 
 def test_reports_of_a_star_that_has_not_settled(spark):

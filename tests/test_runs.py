@@ -137,7 +137,7 @@ def test_a_rerun_replaces_everything_and_a_stopped_run_nothing(spark, dump, tmp_
     assert_same_rows(snapshots, [(1, *entry) for entry in HISTORY[0].items()])
 
 
-def test_a_run_resumes_after_a_stop_inside_an_iteration(spark, command, state, tmp_path, monkeypatch):
+def test_resuming_after_a_stop_inside_an_iteration(spark, command, state, tmp_path, monkeypatch):
     output = tmp_path / "run"
 
     def files() -> dict[Path, int]:
@@ -188,7 +188,8 @@ def test_jobs_run_by_name(spark, command, tiny_wiki, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(ingest.import_adjacency_files, "table"), (ingest.import_rank_files, "history")]
+    ("job", "table"),
+    [(ingest.import_adjacency_files, "table"), (ingest.import_rank_files, "history")],
 )
 def test_imports_store_valid_and_invalid_lines_apart(spark, odd_wiki, tmp_path, job, table):
     verdicts = [valid for (valid,) in tuples(job(spark, odd_wiki, str(tmp_path)).select("valid"))]

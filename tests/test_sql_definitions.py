@@ -5,12 +5,10 @@ import pytest
 from linkloom.plans import (
     archived_runs,
     archived_runs_sql,
-    estimates,
     history,
     history_sql,
     ingest,
     ingest_sql,
-    models,
     ranking,
     ranking_sql,
     steps,

@@ -104,7 +104,7 @@ def test_an_older_edit_never_revives_a_deleted_page(spark, feed, output, monkeyp
         return pages.select("page_id", "rev_id", "links")
 
     deliver(feed, "page_edits", [edit(5, 1, "delete", 9, None), edit(6, 2, "edit", 9, "[[New]]")])
-    deliver(feed, "page_edits", [edit(7, 1, "edit", 1, "[[Old]]"), edit(4, 2, "edit", 9, "[[Old]]")])
+    deliver(feed, "page_edits", [edit(7, 1, "edit", 1, "[[X]]"), edit(4, 2, "edit", 9, "[[Old]]")])
     stop_after_a_commit(monkeypatch, follow)
     assert_same_rows(follow(), [(2, 6, ["New"])])
     deliver(feed, "page_edits", [edit(8, 1, "create", 10, None)])

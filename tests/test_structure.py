@@ -74,7 +74,7 @@ def test_many_strong_components_in_a_sparse_graph(spark, tmp_path, hot_keys):
     [
         pytest.param([*path("DCBA"), ("D", "E"), ("X", "Y")], id="no cycle"),
         pytest.param([*ring("XYZ"), *ring("ZYX"), *ring("ABC"), ("X", "A")], id="equal cores"),
-        pytest.param([*ring("ABCD"), *path("PHQ"), *path("RHA")], id="best linked outside the core"),
+        pytest.param([*ring("ABCD"), *path("PHQ"), *path("RHA")], id="best linked is outside"),
     ],
 )
 def test_bow_tie_finds_the_true_core(spark, tmp_path, links):
