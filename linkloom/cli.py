@@ -14,7 +14,7 @@ from linkloom.plans import runs
 from linkloom.session import build_session
 from linkloom.sources.rank_files import read_page_count
 from linkloom.sources.storage import require_separate
-from linkloom.sources.versions import publish_table, published
+from linkloom.sources.versions import publish_table, published, superseded
 from linkloom.streaming import dump_files, edit_feed, link_log
 from linkloom.streaming.feeds import Feed
 
@@ -98,6 +98,11 @@ def _current(spark: SparkSession, args: Namespace) -> str:
     return published(spark, args.output)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> str:
+    """Print the versions of an output folder that may be deleted."""
+    return "\n".join(superseded(spark, args.output))
+
+
 def _settings(args: Namespace) -> runs.RunSettings:
     return runs.RunSettings(args.iterations, args.damping, args.report_factor, args.report)
 
@@ -137,6 +142,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("tables")
     job.add_argument("output")
     add("current", _current, "output")
+    add("superseded", _superseded, "output")
     return parser
 
 

@@ -1,10 +1,10 @@
 """The pages most often linked together with each page, exactly.
 
-A source with d links makes d * d pairs of pages, which is out of reach for long lists. So sources
-are treated in two ways, and together they give the exact answer:
+A source with d links makes d * d pairs of pages, which is out of reach for the longest lists. So
+sources are treated in two ways, and together they give the exact answer:
 
-* Short lists have a fixed greatest length, so their pairs grow only in step with the edges.
-* Long lists are never paired up. Each page just remembers the set of long lists that name it, and
+* Ordinary lists are cut into tiles of a fixed size, and the pairs are counted tile by tile.
+* The longest lists are never paired up. Each page just remembers the set of them that name it, and
   the long lists that two pages share are counted from those sets.
 
 That leaves the partners with which a page shares long lists only. Among pages with the same set,
@@ -14,7 +14,7 @@ leaders, can be among anyone's best, and the others need not be tried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import evaluated_once
@@ -26,34 +26,33 @@ from linkloom.operators.skew import HotKeys, lookup
 from linkloom.session import shuffle_width
 
 MIN_SHARED = 2
-SHORT_LIST_LINKS = 256
+TILE_LINKS = 256
+# This bounds the set that a page remembers. Any further lists are counted as ordinary ones.
+MAX_LONG_LISTS = 1024
 
 
-def top_cocited(graph: Graph, k: int, short_list_links: int = SHORT_LIST_LINKS) -> DataFrame:
+def top_cocited(
+    graph: Graph, k: int, tile_links: int = TILE_LINKS, max_long_lists: int = MAX_LONG_LISTS
+) -> DataFrame:
     """Each ``title``'s ``k`` most similar ``other`` pages among those sharing two sources with it.
 
-    ``similarity`` is the number of ``shared`` sources over the number that link to either page.
+    ``similarity`` is the number of ``shared`` sources over the number that link to either page. The
+    last two parameters affect only the cost.
     """
-    sources = graph.save(graph.sources().withColumn("source", F.monotonically_increasing_id()))
-    mentions = graph.attach(sources).select(
+    sources = graph.save(graph.out_degrees().withColumn("source", F.monotonically_increasing_id()))
+    runner_up = sources.orderBy(F.desc("out_degree")).offset(max_long_lists).first()
+    is_long = F.col("out_degree") > max(tile_links, runner_up["out_degree"] if runner_up else 0)
+    mentions = graph.attach(sources.drop("out_degree")).select(
         "source", "out_degree", F.explode("links").alias("title")
     )
-    is_long = F.col("out_degree") > short_list_links
-    long_lists = F.collect_list(F.when(is_long, F.struct("out_degree", "source")))
-    pages = number_titles(
-        mentions.groupBy("title")
-        .agg(F.count("*").alias("sources"), F.sort_array(long_lists)["source"].alias("lists"))
-        .where(F.col("sources") >= MIN_SHARED)
-    )
-    # An odd id marks a page on a long list. Only two such pages can share more than short lists.
-    pages = pages.withColumn("id", 2 * F.col("id") + F.least(F.size("lists"), F.lit(1)))
-    short = lookup(mentions.where(~is_long), pages.select("title", "id"), "title", ["source"])
+    pages = _pages(mentions, is_long)
+    ordinary = lookup(mentions.where(~is_long), pages.select("title", "id"), "title", ["source"])
     candidates = checkpoint(
-        _short_list_pairs(short)
+        _tile_pairs(ordinary, tile_links)
         .unionByName(_leader_pairs(pages, k))
         .groupBy("a", "b")
-        .agg(F.sum("in_short").alias("in_short"))
-        .where(f"in_short >= {MIN_SHARED} OR (a % 2 = 1 AND b % 2 = 1)")
+        .agg(F.sum("counted").alias("counted"))
+        .where((F.col("counted") >= MIN_SHARED) | (_is_listed("a") & _is_listed("b")))
     )
     hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
     best = _best_partners(_with_similarity(candidates, pages, hot), k)
@@ -63,13 +62,47 @@ def top_cocited(graph: Graph, k: int, short_list_links: int = SHORT_LIST_LINKS)
     return named.select("title", "place", "other", "shared", "similarity")
 
 
-def _short_list_pairs(mentions: DataFrame) -> DataFrame:
-    # A fixed width, since Spark would size the tasks by the lists and not by their pairs.
-    spread = mentions.repartition(shuffle_width(mentions.sparkSession), "source")
-    lists = spread.groupBy("source").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    firsts = lists.select("ids", F.posexplode("ids").alias("index", "a"))
-    later = F.slice("ids", F.col("index") + 2, F.size("ids"))
-    return firsts.select("a", F.explode(later).alias("b"), F.lit(1).alias("in_short"))
+def _pages(mentions: DataFrame, is_long: Column) -> DataFrame:
+    """The pages that can have partners, with their number of ``sources`` and their long ``lists``.
+
+    ``id`` sorts like the title, and its last bit says whether the page is on any long list.
+    """
+    long_lists = F.collect_list(F.when(is_long, F.struct("out_degree", "source")))
+    pages = number_titles(
+        mentions.groupBy("title")
+        .agg(F.count("*").alias("sources"), F.sort_array(long_lists)["source"].alias("lists"))
+        .where(F.col("sources") >= MIN_SHARED)
+    )
+    return pages.withColumn("id", 2 * F.col("id") + F.least(F.size("lists"), F.lit(1)))
+
+
+def _is_listed(page_id: str) -> Column:
+    return F.getbit(page_id, F.lit(0)) == 1
+
+
+def _tile_pairs(mentions: DataFrame, tile_links: int) -> DataFrame:
+    """Deal each list into blocks. A tile holds the pairs within one block or between two."""
+    blocks = F.col("blocks")
+
+    def block_of(page_id: str) -> Column:
+        return F.pmod(F.hash(page_id), blocks)
+
+    ends = [block_of("id"), F.col("partner")]
+    tiles = (
+        mentions.withColumn("blocks", F.ceil(F.col("out_degree") / tile_links).cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"row": F.least(*ends), "column": F.greatest(*ends)})
+        # A fixed width, since Spark would size the tasks by the tiles and not by their pairs.
+        .repartition(shuffle_width(mentions.sparkSession), "source", "row", "column")
+        .groupBy("source", "row", "column", "blocks")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    )
+    return (
+        tiles.select("*", F.posexplode("ids").alias("index", "a"))
+        .withColumn("b", F.explode(F.slice("ids", F.col("index") + 2, F.size("ids"))))
+        .where((F.col("row") == F.col("column")) | (block_of("a") != block_of("b")))
+        .select("a", "b", F.lit(1).alias("counted"))
+    )
 
 
 def _leader_pairs(pages: DataFrame, k: int) -> DataFrame:
@@ -80,16 +113,14 @@ def _leader_pairs(pages: DataFrame, k: int) -> DataFrame:
     probe = F.explode(F.slice("lists", 1, F.size("lists") - 1)).alias("list")
     leader_lists = leaders.select(F.col("id").alias("leader"), probe)
     met = lookup(listed.select("id", probe), leader_lists, "list", ["id"])
-    return met.where(F.col("id") != F.col("leader")).select(
-        F.least("id", "leader").alias("a"),
-        F.greatest("id", "leader").alias("b"),
-        F.lit(0).alias("in_short"),
+    return met.where("id != leader").selectExpr(
+        "least(id, leader) AS a", "greatest(id, leader) AS b", "0 AS counted"
     )
 
 
 def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
     facts = pages.select("id", "sources", "lists")
-    for end, other in ("ab", "ba"):
+    for end, other in (("a", "b"), ("b", "a")):
         pairs = hot.join(pairs, facts.toDF(end, f"sources_{end}", f"lists_{end}"), end, [other])
     lists_a, lists_b = F.col("lists_a"), F.col("lists_b")
     # The first two cases only spare most rows the costly intersection.
@@ -99,7 +130,7 @@ def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFr
         .otherwise(F.size(F.array_intersect(lists_a, lists_b)))
     )
     return (
-        pairs.withColumn("shared", evaluated_once(F.col("in_short") + in_long))
+        pairs.withColumn("shared", evaluated_once(F.col("counted") + in_long))
         .where(F.col("shared") >= MIN_SHARED)
         .selectExpr("a", "b", "shared", "shared / (sources_a + sources_b - shared) AS similarity")
     )

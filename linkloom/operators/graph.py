@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,21 @@ Step = Callable[[DataFrame], DataFrame]
 
 STEPS_PER_CHECKPOINT = 4
 MIN_LINKS_PER_TASK = 100_000
-MAX_LINKS_PER_TASK = 5_000_000
+MAX_LINKS_PER_TASK = 50_000_000
+# Up to here a task's vertex values fit in a hash table. Beyond it joins sort, which can spill.
+MAX_HASHED_LINKS_PER_TASK = 2_000_000
+
+_LAYOUT_SETTINGS = {
+    # A checkpoint of an adaptive plan forgets its partitioning.
+    "spark.sql.adaptive.enabled": "false",
+    # The size of a checkpoint is only a guess, which is no ground for a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Lets all iterations share one compiled, warmed-up class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The small first-level hash map would just overflow, with every vertex a key.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    **FINE_SPLITS,
+}
 
 
 def own(value: Column | str) -> Column:
@@ -94,29 +108,41 @@ class Graph:
             cut = rows.withColumn("start", starts)
             cut = cut.withColumn("links", F.slice("links", F.col("start"), length))
             rows = hubs.split(cut, "title", ["line_id", "start"])
-        partitions = _partitions_for(spark, hubs.n_rows)
-        with _fixed_layout(spark, partitions):
-            placed = rows.drop("line_id").repartition(*hubs.keys("title"))
-            saved, size = measured(placed, n_sources=F.count_if(F.col("start") == 1))
-        return cls(saved.drop("start"), hubs, partitions, size["n_sources"])
+        marked = rows.withColumn("is_first", F.col("start") == 1).drop("line_id", "start")
+        return cls._saved(marked.repartition(*hubs.keys("title")), hubs)
 
     @classmethod
     def _from_pieces(cls, lists: DataFrame, hubs: HotKeys) -> Graph:
         """Save adjacency rows whose ``out_degree`` so far covers only their own piece."""
-        is_first = F.lit(True)
-        if hubs:
-            wholes = (
-                hubs.only(lists, "title")
-                .groupBy("title")
-                .agg(F.sum("out_degree").alias("whole"), F.min(PIECE).alias("first"))
-            )
-            lists = lists.join(F.broadcast(wholes), "title", "left")
-            lists = lists.withColumn("out_degree", F.coalesce("whole", "out_degree"))
-            is_first = F.col(PIECE) == F.coalesce("first", F.lit(0))
-        partitions = _partitions_for(lists.sparkSession, hubs.n_rows)
-        with _fixed_layout(lists.sparkSession, partitions):
-            saved, size = measured(lists, n_sources=F.count_if(is_first))
-        return cls(saved.drop("whole", "first"), hubs, partitions, size["n_sources"])
+        if not hubs:
+            return cls._saved(lists.withColumn("is_first", F.lit(True)), hubs)
+        # One row per hub, and the number of hubs is bounded.
+        wholes = (
+            hubs.only(lists, "title")
+            .groupBy("title")
+            .agg(F.sum("out_degree").alias("whole"), F.min(PIECE).alias("first"))
+        )
+        completed = lists.join(F.broadcast(wholes), "title", "left").withColumns(
+            {
+                "out_degree": F.coalesce("whole", "out_degree"),
+                "is_first": F.col(PIECE) == F.coalesce("first", F.lit(0)),
+            }
+        )
+        return cls._saved(completed.drop("whole", "first"), hubs)
+
+    @classmethod
+    def _saved(cls, rows: DataFrame, hubs: HotKeys) -> Graph:
+        """Checkpoint adjacency rows, in which ``is_first`` marks one piece of each list."""
+        graph = cls(rows, hubs, _partitions_for(rows.sparkSession, hubs.n_rows), 0)
+        if graph._join_strategy == "merge":
+            rows = rows.sortWithinPartitions(*hubs.keys("title"))
+        saved, size = graph.measure(rows, n_sources=F.count_if("is_first"))
+        return replace(graph, adjacency=saved.drop("is_first"), n_sources=size["n_sources"])
+
+    @property
+    def _join_strategy(self) -> str:
+        fits = self.hubs.n_rows <= self.partitions * MAX_HASHED_LINKS_PER_TASK
+        return "shuffle_hash" if fits else "merge"
 
     def sources(self) -> DataFrame:
         """The ``title`` of every vertex with links."""
@@ -148,7 +174,7 @@ class Graph:
 
     def attach(self, state: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with a ``title`` and few rows per vertex to the adjacency rows."""
-        copies = self.hubs.replicate(state, "title").hint("shuffle_hash")
+        copies = self.hubs.replicate(state, "title").hint(self._join_strategy)
         return copies.join(self.adjacency, self.hubs.keys("title"), how)
 
     def send(self, state: DataFrame, *, active: str = "true", keep_all: bool = True) -> DataFrame:
@@ -186,7 +212,8 @@ class Graph:
 
     def layout(self) -> AbstractContextManager[None]:
         """While this is entered, Spark partitions every shuffle the way the adjacency rows are."""
-        return _fixed_layout(self.adjacency.sparkSession, self.partitions)
+        width = {"spark.sql.shuffle.partitions": str(self.partitions)}
+        return using_settings(self.adjacency.sparkSession, {**_LAYOUT_SETTINGS, **width})
 
     def save(self, state: DataFrame) -> DataFrame:
         """Checkpoint vertex values so that they join to the graph without a shuffle."""
@@ -235,21 +262,3 @@ def _partitions_for(spark: SparkSession, n_links: int) -> int:
     usual = shuffle_width(spark)
     worthwhile = math.ceil(n_links / MIN_LINKS_PER_TASK)
     return max(min(usual, worthwhile), math.ceil(n_links / MAX_LINKS_PER_TASK), 2)
-
-
-def _fixed_layout(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Plan with a fixed shuffle width, and restore the session's settings afterwards.
-
-    A checkpoint of an adaptive plan forgets its partitioning, so adaptive execution is off here.
-    So are automatic broadcasts, which would rest on guessed sizes.
-    """
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Lets all iterations share one compiled, warmed-up class.
-        "spark.sql.codegen.useIdInClassName": "false",
-        # The small first-level hash map only overflows when the keys are vertices.
-        "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    }
-    return using_settings(spark, {**settings, **FINE_SPLITS})

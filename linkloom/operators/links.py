@@ -75,12 +75,12 @@ def both_ways(links: DataFrame) -> DataFrame:
 def build_adjacency(links: DataFrame) -> DataFrame:
     """One row per source: its ``title`` and its distinct targets as sorted ``links``.
 
-    This is for outputs that are defined as one row per source. Every task removes its own repeats
-    before the shuffle, so a group is no larger than the row it becomes. Computations use ``Graph``,
+    This is for outputs that are defined as one row per source. Repeats are removed first, by all
+    tasks together, so a group is no larger than the row it becomes. Computations use ``Graph``,
     which never holds all links of a large source in one row.
     """
-    targets = F.sort_array(F.collect_set("dst"))
-    return links.groupBy(F.col("src").alias("title")).agg(targets.alias("links"))
+    edges = links.select(F.col("src").alias("title"), "dst").distinct()
+    return edges.groupBy("title").agg(F.sort_array(F.collect_list("dst")).alias("links"))
 
 
 def count_pages(adjacency: DataFrame) -> DataFrame:

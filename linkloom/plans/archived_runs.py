@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from linkloom.plans import inputs, runs
 from linkloom.sources import rank_files
+from linkloom.sources.archives import restore_text_file
 from linkloom.sources.storage import scratch_folder
+from linkloom.sources.tables import load_table
+from linkloom.sources.versions import publish
 
 ARCHIVED_STATE_ITERATION = 3
 
@@ -36,8 +39,10 @@ def count_pages(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def rank_iteration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the state file one iteration further: every new rank, and whether the state keeps it."""
-    state = inputs.text_folder(spark, data_dir, "state_lines")
-    folder = runs.run_iteration(spark, output or scratch_folder(spark), state)
+    run = output or scratch_folder(spark)
+    with publish(spark, run) as archived:
+        restore_text_file(load_table(spark, data_dir, "state_lines"), f"{archived}/state")
+    folder = runs.run_iteration(spark, run)
     kept = rank_files.read_adjacency(spark, f"{folder}/state").select("title").distinct()
     return (
         runs.read_snapshots(spark, folder)

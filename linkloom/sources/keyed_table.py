@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.sources.versions import Version, committed_versions, new_version
+from linkloom.sources.versions import (
+    CHANGE,
+    Version,
+    committed_versions,
+    live_versions,
+    new_version,
+)
 
 _BASE = "base"
-_CHANGE = "change"
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,8 @@ class KeyedTable:
         """Commit ``changes``. A numbered ``batch`` that the table already holds is skipped."""
         if batch is not None and self.holds(batch):
             return
-        self._commit(changes, _CHANGE, batch)
-        if len(self._live()) > self.max_changes:
+        self._commit(changes, CHANGE, batch)
+        if len(live_versions(self.spark, self.folder)) > self.max_changes:
             self._commit(self.read(), _BASE, batch)
 
     def holds(self, batch: int) -> bool:
@@ -59,11 +64,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key; none if nothing has been stored."""
-        live = self._live()
-        bases = [version for version in live if version.label.startswith(_BASE)]
+        live = live_versions(self.spark, self.folder)
+        bases = [version for version in live if not version.is_change]
         if bases == live:
             return self._rows(live).drop("version")
-        changes = self._rows([version for version in live if version not in bases])
+        changes = self._rows([version for version in live if version.is_change])
         columns = changes.drop("version").columns
         if not bases:
             return self.combine(changes).select(*columns)
@@ -75,16 +80,7 @@ class KeyedTable:
 
     def stored_rows(self) -> DataFrame:
         """The rows of the base and of the changes, not combined. Filters reach the files."""
-        return self._rows(self._live())
-
-    def _live(self) -> list[Version]:
-        """The last base and everything committed after it."""
-        live = []
-        for version in committed_versions(self.spark, self.folder):
-            live.append(version)
-            if version.label.startswith(_BASE):
-                break
-        return live
+        return self._rows(live_versions(self.spark, self.folder))
 
     def _rows(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, version bigint")

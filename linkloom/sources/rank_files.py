@@ -121,7 +121,7 @@ def read_written_ranks(spark: SparkSession, path: str) -> DataFrame:
         "iteration",
         F.left("line", F.length("line") - F.length(rank) - 1).alias("title"),
         rank.cast("double").alias("rank"),
-        F.col("_metadata.file_name").alias("file"),
+        F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
     )
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.sources import storage
 
 COMMIT_MARKER = "_COMMITTED"
+# A version whose label starts like this adds to the ones before it instead of replacing them.
+CHANGE = "change"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
 
@@ -28,6 +30,10 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def is_change(self) -> bool:
+        return self.label.startswith(CHANGE)
+
 
 def committed_versions(spark: SparkSession, output: str) -> Iterator[Version]:
     """The finished versions of an output, newest first."""
@@ -36,6 +42,23 @@ def committed_versions(spark: SparkSession, output: str) -> Iterator[Version]:
             yield version
 
 
+def live_versions(spark: SparkSession, output: str) -> list[Version]:
+    """The versions that readers need: the last whole one and the changes since, newest first."""
+    live = []
+    for version in committed_versions(spark, output):
+        live.append(version)
+        if not version.is_change:
+            break
+    return live
+
+
+def superseded(spark: SparkSession, output: str) -> list[str]:
+    """The folders of ``output`` that no new reader will open, and that may be deleted."""
+    live = live_versions(spark, output)
+    older = (version for version in _all_versions(spark, output) if live and version < live[0])
+    return [version.path for version in older if version not in live]
+
+
 def is_published(spark: SparkSession, output: str) -> bool:
     """Whether any job has finished writing to ``output``."""
     return any(committed_versions(spark, output))

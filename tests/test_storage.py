@@ -12,7 +12,7 @@ from linkloom.plans import updates, updates_sql
 from linkloom.sources import storage
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.tables import load_table
-from linkloom.sources.versions import publish, publish_table, published
+from linkloom.sources.versions import publish, publish_table, published, superseded
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.frames import frame
 
@@ -67,6 +67,9 @@ def test_merges_survive_compaction_and_repeated_batches(spark, tmp_path):
     expected = [("untouched", 7), ("all", 105), *((str(batch), 1) for batch in range(5))]
     assert_same_rows(tally_table(spark, tmp_path).read(), expected)
     assert table.stored_rows().select("version").distinct().count() <= 2
+    in_use = "".join(table.stored_rows().inputFiles())
+    unused = [str(folder) for folder in tmp_path.iterdir() if f"{folder.name}/" not in in_use]
+    assert sorted(superseded(spark, str(tmp_path))) == sorted(unused)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):

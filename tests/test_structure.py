@@ -82,14 +82,14 @@ def test_bow_tie_finds_the_true_core(spark, tmp_path, links):
     assert_matches_sql(structure.bow_tie_regions(spark, tables), structure_sql.BOW_TIE, tables)
 
 
-@pytest.mark.parametrize("short_list_links", [0, 3, 30])
-def test_cocitation_is_exact_whichever_lists_count_as_long(spark, tmp_path, short_list_links):
+@pytest.mark.parametrize(("tile_links", "long_lists"), [(1, 100), (3, 2), (30, 100), (20, 0)])
+def test_cocitation_is_exact_whichever_lists_count_as_long(spark, tmp_path, tile_links, long_lists):
     rng = random.Random(9)
     pages = shuffled_names("P", 150)
     sizes = [150, 140, 100, 60, *(rng.randrange(1, 9) for _ in range(60))]
     links = [(f"S{at}", dst) for at, size in enumerate(sizes) for dst in rng.sample(pages, size)]
     tables = write_tables(tmp_path, page_links=links)
-    found = top_cocited(inputs.logged_graph(spark, tables), 10, short_list_links)
+    found = top_cocited(inputs.logged_graph(spark, tables), 10, tile_links, long_lists)
     assert_matches_sql(found, structure_sql.TOP_COCITED, tables)
 
 
