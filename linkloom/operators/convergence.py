@@ -21,6 +21,7 @@ from linkloom.operators.rank import (
     stack_iterations,
 )
 from linkloom.operators.report import is_significant
+from linkloom.operators.skew import broadcast_if_small
 
 ROUNDING_NOISE = 1e-12
 
@@ -108,7 +109,7 @@ def top_contributions(
         .withColumn("contribution", damping * F.col("rank") / F.col("out_degree"))
         .withColumn("rounded", significant_digits("contribution"))
         .selectExpr("title AS src", "contribution", "rounded", "explode(links) AS title")
-        .join(F.broadcast(best), "title")
+        .join(broadcast_if_small(best), "title")
     )
     largest = top_k(given, ["title"], [F.desc("rounded"), "src"], links)
     return graph.save(largest.select("title", "place", "rank", "src", "contribution"))

@@ -3,20 +3,54 @@
 Every vertex starts at its degree and keeps lowering its estimate to the greatest k for which k
 neighbours have an estimate of at least k. The estimates come to rest at the core numbers.
 
-A vertex remembers how many neighbours it has at each ``level`` of estimate, which is about sqrt(E)
-rows even for the most linked one. So only vertices whose estimate has just dropped need to send.
+A vertex remembers how many neighbours (``n``) it has at each ``level`` of estimate, which is about
+sqrt(E) rows even for the most linked one. So only vertices whose estimate has just dropped from
+``before`` to ``core`` need to send. And once no vertex drops below some level, none ever will, so
+the vertices at that level are finished and the long tail of steps runs on the few that are not.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph, own
+from linkloom.operators.graph import Graph, Step, own
+from linkloom.operators.lineage import staged
+
+STEPS_PER_NARROWING = 8
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``neighbours`` and ``core`` of every ``title`` in a graph of ``both_ways``."""
+    degrees = graph.out_degrees()
+    state = degrees.selectExpr(
+        "title",
+        "0L AS level",
+        "1L AS n",
+        "out_degree AS core",
+        "CAST(NULL AS BIGINT) AS before",
+        "true AS changed",
+    )
+    finished = []
+    while True:
+        state, is_settled = graph.settle(state, _refinement(graph), STEPS_PER_NARROWING)
+        if is_settled:
+            break
+        levels = _unsettled_levels(state)
+        is_open = f"(core IN {levels} OR core < before)"
+        finished.append(state.where(f"NOT {is_open}"))
+        state = state.where(f"{is_open} AND (level >= core OR level + 1 IN {levels})")
+        graph = graph.with_sources(staged(state.where("is_first").select("title")))
+    cores = reduce(DataFrame.unionByName, finished, state).where("is_first")
+    return degrees.join(cores, "title").select(
+        "title", F.col("out_degree").alias("neighbours"), F.col("core").cast("int")
+    )
+
+
+def _refinement(graph: Graph) -> Step:
+    """The step from one state to the next. ``is_first`` marks one row of each vertex."""
     core, before = F.col("core"), F.col("before")
     # Levels above a vertex's own estimate are all the same to it.
     remembered = F.array(_entry(F.least("level", core), F.col("n")))
@@ -25,14 +59,14 @@ def core_numbers(graph: Graph) -> DataFrame:
     totals = [F.sum("n").alias("n"), own(core).alias("before")]
 
     levels = Window.partitionBy("title").orderBy(F.desc("level"))
+    from_top = levels.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     vertex = levels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    supported = F.least("level", F.sum("n").over(levels)).alias("supported")
+    supported = F.least("level", F.sum("n").over(from_top)).alias("supported")
     estimates = [
         F.max("supported").over(vertex).alias("core"),
         F.max(before).over(vertex).alias("before"),
         (F.row_number().over(levels) == 1).alias("is_first"),
     ]
-    changed = F.col("is_first") & (core < before)
 
     def refine(state: DataFrame) -> DataFrame:
         return (
@@ -43,22 +77,18 @@ def core_numbers(graph: Graph) -> DataFrame:
             .agg(*totals)
             .select("*", supported)
             .select("title", "level", "n", *estimates)
-            .withColumn("changed", changed)
+            # News can still reach a finished vertex, which has no estimate here any more.
+            .where("before IS NOT NULL")
+            .selectExpr("*", "is_first AND core < before AS changed")
         )
 
-    degrees = graph.out_degrees()
-    start = degrees.selectExpr(
-        "title",
-        "0L AS level",
-        "1L AS n",
-        "out_degree AS core",
-        "CAST(NULL AS BIGINT) AS before",
-        "true AS changed",
-    )
-    state, _ = graph.settle(start, refine)
-    return degrees.join(state.where("is_first"), "title").select(
-        "title", F.col("out_degree").alias("neighbours"), core.cast("int")
-    )
+    return refine
+
+
+def _unsettled_levels(state: DataFrame) -> str:
+    """The levels that some vertex has just dropped below, as an SQL list of at most sqrt(2E)."""
+    crossed = state.where("changed").selectExpr("explode(sequence(core + 1, before)) AS level")
+    return f"({', '.join(map(str, crossed.agg(F.collect_set('level')).first()[0]))})"
 
 
 def _entry(level: Column, n: Column) -> Column:

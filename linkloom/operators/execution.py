@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,21 +15,38 @@ from pyspark.sql import SparkSession
 # A few megabytes of compressed links are already seconds of work, so they are worth several tasks.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
+# Per session and setting: its original value, then one entry for each block that has changed it.
+_overrides: WeakKeyDictionary[SparkSession, dict[str, dict]] = WeakKeyDictionary()
+_overrides_lock = Lock()
+
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session until the block ends. Other threads see the change too."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change settings of the session until the block ends. Other threads see the change too.
+
+    Blocks of several threads may end in any order, and the last one restores the original values.
+    """
+    block = object()
+    with _overrides_lock:
+        values = _overrides.setdefault(spark, {})
+        for name, value in settings.items():
+            if name not in values:
+                values[name] = {"original": spark.conf.get(name, None)}
+            values[name][block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                del values[name][block]
+                *others, value = values[name].values()
+                if not others:
+                    del values[name]
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.execution import FINE_SPLITS, using_settings
 from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import edges_of
-from linkloom.operators.skew import PIECE, HotKeys, piece_rows
+from linkloom.operators.skew import PIECE, HotKeys, broadcast_if_small, piece_rows
 from linkloom.session import shuffle_width
 
 Step = Callable[[DataFrame], DataFrame]
@@ -116,13 +116,12 @@ class Graph:
         """Save adjacency rows whose ``out_degree`` so far covers only their own piece."""
         if not hubs:
             return cls._saved(lists.withColumn("is_first", F.lit(True)), hubs)
-        # One row per hub, and the number of hubs is bounded.
         wholes = (
             hubs.only(lists, "title")
             .groupBy("title")
             .agg(F.sum("out_degree").alias("whole"), F.min(PIECE).alias("first"))
         )
-        completed = lists.join(F.broadcast(wholes), "title", "left").withColumns(
+        completed = lists.join(broadcast_if_small(wholes), "title", "left").withColumns(
             {
                 "out_degree": F.coalesce("whole", "out_degree"),
                 "is_first": F.col(PIECE) == F.coalesce("first", F.lit(0)),
@@ -172,6 +171,10 @@ class Graph:
             rows = rows.where(is_whole).unionByName(hubs)
         return rows.select("title", F.sort_array("links").alias("links"))
 
+    def with_sources(self, titles: DataFrame) -> Graph:
+        """The graph with the links of only these distinct titles, for cheaper passes. N stays."""
+        return replace(self, adjacency=self.save(self.attach(titles)))
+
     def attach(self, state: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with a ``title`` and few rows per vertex to the adjacency rows."""
         copies = self.hubs.replicate(state, "title").hint(self._join_strategy)

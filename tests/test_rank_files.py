@@ -81,3 +81,11 @@ def test_sorted_ranks_stay_sorted_across_files(spark, tmp_path, configure, singl
         expected = sorted((-rank, title) for k, title, rank in rows if k == iteration)
         assert lines_in(folder) == [f"{title}\t{-rank}" for rank, title in expected]
         assert (len(list(folder.glob("part-*"))) == 1) == single_file
+
+
+def test_a_single_iteration_stays_sorted_too(spark, tmp_path):
+    ranks = spark.range(999).selectExpr("1 AS iteration", "string(id) AS title", "sin(id) AS rank")
+    rank_files.write_ranks(sort_ranks(ranks), str(tmp_path / "out"))
+    written = [float(line.split("\t")[1]) for line in lines_in(tmp_path / "out" / "iteration=1")]
+    assert len(written) == 999
+    assert written == sorted(written, reverse=True)

@@ -5,7 +5,9 @@ import random
 import pytest
 
 from linkloom.operators.cocitation import top_cocited
+from linkloom.operators.cores import STEPS_PER_NARROWING
 from linkloom.operators.graph import Graph
+from linkloom.operators.skew import PIECE_ROWS_SETTING
 from linkloom.plans import inputs, structure, structure_sql, wiki_sql
 from linkloom.plans.wiki import resolve_redirects
 from tests import brute_force
@@ -38,11 +40,21 @@ def passes(monkeypatch) -> list:
     return seen
 
 
-def test_core_numbers(spark, wiki):
-    edges = brute_force.logged_edges(wiki)
+def assert_core_numbers(spark, tables: str) -> None:
+    edges = brute_force.logged_edges(tables)
     lists = brute_force.successors(edges, both_ways=True)
     expected = [(v, len(lists[v]), core) for v, core in brute_force.core_numbers(edges).items()]
-    assert_same_rows(structure.page_core_numbers(spark, wiki), expected)
+    assert_same_rows(structure.page_core_numbers(spark, tables), expected)
+
+
+def test_core_numbers(spark, wiki):
+    assert_core_numbers(spark, wiki)
+
+
+def test_core_numbers_that_settle_slowly(spark, small_wiki, configure, passes):
+    configure(PIECE_ROWS_SETTING, 500)
+    assert_core_numbers(spark, small_wiki)
+    assert len(passes) > STEPS_PER_NARROWING
 
 
 def test_a_long_chain_is_one_island_found_in_few_passes(spark, tmp_path, passes):
