@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +33,18 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the folder that holds what it made."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
     if args.command == "jobs":
         for name, job in jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig()
     logging.getLogger("linkloom").setLevel(logging.INFO)
-    print(args.action(build_session(args.master), args))
+    try:
+        print(args.action(build_session(args.master), args))
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 
 def _rank(spark: SparkSession, args: Namespace) -> str:
@@ -85,11 +93,11 @@ def _follow(spark: SparkSession, args: Namespace) -> str:
 def _job(spark: SparkSession, args: Namespace) -> str:
     """Run a job on a folder of tables. If it stores nothing itself, its result is stored."""
     require_separate(spark, args.tables, args.output)
-    job = jobs()[args.name]
+    job = partial(jobs()[args.name], spark, args.tables, **dict(args.set))
     if "output" in inspect.signature(job).parameters:
-        job(spark, args.tables, output=args.output)
+        job(output=args.output)
     else:
-        publish_table(job(spark, args.tables), args.output)
+        publish_table(job(), args.output)
     return args.output
 
 
@@ -107,6 +115,15 @@ def _settings(args: Namespace) -> runs.RunSettings:
     return runs.RunSettings(args.iterations, args.damping, args.report_factor, args.report)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """A name and its value, which is JSON, an ISO date and time, or else plain text."""
+    name, value = text.split("=", 1)
+    for parse in (json.loads, datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="linkloom", description="Link analysis for large wikis.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set it")
@@ -141,6 +158,9 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="name", help="see the command jobs")
     job.add_argument("tables")
     job.add_argument("output")
+    job.add_argument(
+        "--set", type=_parameter, nargs="+", default=[], help="job parameters, e.g. damping=0.9"
+    )
     add("current", _current, "output")
     add("superseded", _superseded, "output")
     return parser

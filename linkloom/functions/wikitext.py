@@ -30,7 +30,7 @@ def span_inside(span: Column | str) -> Column:
 def link_target(inside: Column | str) -> Column:
     """The page name that a link points to: that of the innermost link, without its label."""
     # A link holds no line feed, so one can stand for each nested opening.
-    nested = F.rtrim(F.replace(inside, F.lit("[["), F.lit("\n")), F.lit("\n"))
+    nested = F.btrim(F.replace(inside, F.lit("[["), F.lit("\n")), F.lit("\n"))
     return page_name(F.substring_index(F.substring_index(nested, "\n", -1), "|", 1))
 
 

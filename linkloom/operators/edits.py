@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.titles import page_name
+from linkloom.operators.layers import layered
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import build_adjacency, page_links, with_links
 from linkloom.operators.ordering import top_k, with_positions
@@ -53,6 +54,20 @@ def apply_edits(pages: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(live_pages(winners))
 
 
+def links_before_and_after(pages: DataFrame, winners: DataFrame) -> DataFrame:
+    """The links of the page table in the layers ``before`` and ``after`` the ``winning_edits``.
+
+    A page that no edit touches is parsed once and put into both.
+    """
+    edited = winners.select("page_id", F.lit(["before"]).alias("moments"))
+    old = pages.join(edited, "page_id", "left").withColumn(
+        "moments", F.coalesce("moments", F.lit(["before", "after"]))
+    )
+    new = live_pages(winners).withColumn("moments", F.lit(["after"]))
+    links = checkpoint(page_links(old.unionByName(new), "moments"))
+    return layered(links.withColumn("moment", F.explode("moments")), F.col("moment"))
+
+
 def link_changes(pages: DataFrame, edits: DataFrame) -> DataFrame:
     """One row for each target that an edit added to its page or removed from it.
 
@@ -60,15 +75,15 @@ def link_changes(pages: DataFrame, edits: DataFrame) -> DataFrame:
     the page's history, so a page with a very long history is spread over many tasks.
     """
     columns = ["page_id", "rev_id", "edited_at", "links"]
-    news = HotKeys.find(edits, "page_id").join(
-        edits, _stored_stamps(pages), "page_id", ["rev_id"], "left"
-    )
-    texts = news.where(_is_news()).withColumn("text", F.when(~is_deletion(), F.col("text")))
+    texts = edits.withColumn("text", F.when(~is_deletion(), F.col("text")))
     edited = with_links(texts).select(*columns, F.lit(True).alias("is_edit")).distinct()
+    busy_pages = HotKeys.find(edits, "page_id")
+    compared = busy_pages.join(edited, _stored_stamps(pages), "page_id", ["rev_id"], "left")
+    news = compared.where(_is_news()).drop("stored")
     touched = pages.join(edits.select("page_id").distinct(), "page_id", "left_semi")
     stored = with_links(touched).select(*columns, F.lit(False).alias("is_edit"))
 
-    revisions = checkpoint(stored.unionByName(edited))
+    revisions = checkpoint(stored.unionByName(news))
     history = with_positions(revisions, ["edited_at", "rev_id"], ["page_id"])
     before = history.select(
         "page_id", (F.col("position") + 1).alias("position"), F.col("links").alias("before")

@@ -43,10 +43,10 @@ def filter_links(links: DataFrame) -> DataFrame:
     return links.where((src != "") & wikitext.is_kept_target(src, dst))
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """``src`` and ``dst`` of every link in the pages that is an edge, repeats included."""
-    links = canonicalize_links(extract_links(pages.select("title", "text")))
-    return filter_links(links).select("src", "dst")
+def page_links(pages: DataFrame, *kept: str) -> DataFrame:
+    """``src``, ``dst`` and the ``kept`` columns of every link that is an edge, repeats included."""
+    links = canonicalize_links(extract_links(pages.select("title", "text", *kept)))
+    return filter_links(links).select("src", "dst", *kept)
 
 
 def with_links(pages: DataFrame) -> DataFrame:

@@ -94,15 +94,12 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_rank_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the graph as it stood at the end of each quarter, to follow pages over time."""
     dated = logged_links(spark, data_dir).where(F.col("seen_at").isNotNull())
-    dated = dated.select("src", "dst", utc_quarter("seen_at").alias("quarter"))
-    quarters = dated.agg(F.collect_set("quarter")).scalar()
-    edges = checkpoint(
-        dated.groupBy("src", "dst")
-        .agg(F.min("quarter").alias("since"))
-        .withColumn("quarters", quarters)
-    )
-    in_force = edges.withColumn("quarter", F.explode("quarters")).where("quarter >= since")
-    graph = Graph.from_links(layered(in_force, F.col("quarter").cast("string")))
+    dated = dated.select("src", "dst", F.unix_date(utc_quarter("seen_at")).alias("quarter"))
+    # The calendar bounds this list.
+    quarters = F.lit(dated.agg(F.collect_set("quarter")).first()[0]).cast("array<int>")
+    edges = checkpoint(dated.groupBy("src", "dst").agg(F.min("quarter").alias("since")))
+    in_force = edges.withColumn("quarter", F.explode(quarters)).where("quarter >= since")
+    graph = Graph.from_links(layered(in_force, F.date_from_unix_date("quarter").cast("string")))
     ranks = rank_variants.layer_ranks(graph)
     return ranks.select(F.col("layer").cast("date").alias("quarter_start"), "title", "rank")
 

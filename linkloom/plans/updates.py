@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from linkloom.functions.columns import tab_joined
 from linkloom.operators import edits
 from linkloom.operators.graph import Graph
-from linkloom.operators.layers import layered
 from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.links import build_adjacency, page_links
 from linkloom.operators.ordering import top_k
@@ -72,9 +71,7 @@ def rerank_after_edits(spark: SparkSession, data_dir: str, output: str | None =
     """
     pages = load_table(spark, data_dir, "wiki_pages")
     winners = staged(edits.winning_edits(pages, load_table(spark, data_dir, "page_edits")))
-    before = layered(page_links(pages), F.lit("before"))
-    after = layered(page_links(edits.apply_edits(pages, winners)), F.lit("after"))
-    ranks = layer_ranks(Graph.from_links(checkpoint(before.unionByName(after))))
+    ranks = layer_ranks(Graph.from_links(edits.links_before_and_after(pages, winners)))
 
     output = output or scratch_folder(spark)
     for moment in ("before", "after"):

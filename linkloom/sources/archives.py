@@ -17,6 +17,8 @@ from linkloom.session import shuffle_width
 from linkloom.sources.dumps import PAGE_START
 from linkloom.sources.storage import scratch_folder
 
+MIN_BLOCKS_PER_PART = 200
+
 
 def restore_text_file(lines: DataFrame, folder: str | None = None) -> str:
     """Write each ``line``, in a folder per ``iteration`` if there is one. Returns the folder."""
@@ -41,11 +43,11 @@ def restore_dump_files(blocks: DataFrame, start_tag: str = PAGE_START) -> str:
     line that starts with ``start_tag``, so no record is torn apart.
     """
     spark = blocks.sparkSession
-    tasks = shuffle_width(spark)
+    ranged, tasks = _with_ranges(blocks)
     # With a line feed in front, the first line of a block can be cut off like any other.
     lines = F.concat(F.lit("\n"), "xml_text")
     halves = F.split(lines, rf"\n(?=[ \t]*{re.escape(start_tag)})", 2)
-    ranged = _with_ranges(blocks, tasks).withColumn("halves", halves)
+    ranged = ranged.withColumn("halves", halves)
     pieces = """CASE
         WHEN block_id > cut THEN map(range, xml_text)
         WHEN block_id < cut OR cut IS NULL THEN map(earlier, xml_text)
@@ -65,14 +67,19 @@ def restore_dump_files(blocks: DataFrame, start_tag: str = PAGE_START) -> str:
     return folder
 
 
-def _with_ranges(blocks: DataFrame, count: int) -> DataFrame:
-    """Add ``range``, which rises with ``block_id`` and has about equally many blocks per value."""
-    shares = [index / count for index in range(count)]
-    bounds = sorted(set(blocks.approxQuantile("block_id", shares, 0.1 / count))) or [0.0]
+def _with_ranges(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``range``, which rises with ``block_id`` in about equal shares. Also says how many."""
+    width = shuffle_width(blocks.sparkSession)
+    shares = ", ".join(f"{index}D / {width}" for index in range(width))
+    n_blocks, bounds = blocks.selectExpr(
+        "count(*)", f"percentile_approx(double(block_id), array({shares}), {10 * width})"
+    ).first()
+    stride = math.ceil(width * MIN_BLOCKS_PER_PART / max(n_blocks, 1))
+    bounds = sorted(set((bounds or [0.0])[::stride]))
     ranges = Bucketizer(
         splits=[-math.inf, *bounds, math.inf], inputCol="block_id", outputCol="range"
     )
-    return ranges.transform(blocks).withColumn("range", F.col("range").cast("int"))
+    return ranges.transform(blocks).withColumn("range", F.col("range").cast("int")), len(bounds)
 
 
 def _cuts(ranged: DataFrame) -> DataFrame:

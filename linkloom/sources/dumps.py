@@ -65,7 +65,7 @@ def scan_segments(
     )
     # Small files share tasks. Grouping them is safe, since none is larger than one split.
     in_file = Window.partitionBy("path").orderBy("place.start", "place.row")
-    tasks = shuffle_width(spark)
+    tasks = min(shuffle_width(spark), 2 * len(files.inputFiles()) + 1)
     small = (
         _placed(files.where(~is_large))
         .repartition(tasks, "path")

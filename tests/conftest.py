@@ -63,8 +63,9 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def hot_keys(configure) -> None:
-    """Treat every key with more than a few rows as hot, so that small data takes those paths."""
+def hot_keys(configure, monkeypatch) -> None:
+    """Split every key or file with more than a few rows, so that small data takes those paths."""
+    monkeypatch.setattr("linkloom.sources.archives.MIN_BLOCKS_PER_PART", 1)
     configure(PIECE_ROWS_SETTING, 6)
 
 

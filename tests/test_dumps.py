@@ -45,7 +45,7 @@ def test_tags_are_literal_parameters(spark, tmp_path):
         scan_records(spark, str(tmp_path), "", "»")
 
 
-def test_restored_parts_join_up_to_the_original_bytes(spark, wiki):
+def test_restored_parts_join_up_to_the_original_bytes(spark, wiki, hot_keys):
     folder = Path(inputs.dump_folder(spark, wiki).removeprefix("file:"))
     files = brute_force.dump_files(wiki)
     for name, content in files.items():

@@ -182,9 +182,18 @@ def test_settings_are_checked():
 
 def test_jobs_run_by_name(spark, command, tiny_wiki, tmp_path):
     assert [line.split(":")[0] for line in command("jobs").splitlines()] == list(jobs())
-    for name in ("page_degrees", "rank_edge_table"):
-        stored = published(spark, command("job", name, tiny_wiki, tmp_path / name))
-        assert_same_rows(spark.read.parquet(stored), jobs()[name](spark, tiny_wiki))
+    stored = published(spark, command("job", "page_degrees", tiny_wiki, tmp_path))
+    assert_same_rows(spark.read.parquet(stored), structure.page_degrees(spark, tiny_wiki))
+
+    command("job", "rank_edge_table", tiny_wiki, tmp_path, "--set", "iterations=2", "damping=0.5")
+    expected = brute_force.rank_history(brute_force.logged_edges(tiny_wiki), 2, 0.5)[-1]
+    assert_same_rows(spark.read.parquet(published(spark, str(tmp_path))), expected.items())
+
+
+def test_a_refused_command_exits_with_its_reason(command, dump, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        command("rank", dump, dump / "out")
+    assert "overlaps the input" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
