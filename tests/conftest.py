@@ -20,6 +20,8 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
+            # Lets the sessions of a sweep share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC and not a whole hour from it, so that any use of local time shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -4,6 +4,7 @@ import pytest
 
 from linkloom.catalog import jobs
 from tests.compare import tuples
+from tests.sweeps import started_checks
 
 SUMMARIES = {
     "count_pages": [(0, "N=\t0")],
@@ -12,6 +13,14 @@ SUMMARIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, empty_wiki):
+    def check(session, name):
+        assert tuples(jobs()[name](session, empty_wiki)) == SUMMARIES.get(name, [])
+
+    yield from started_checks(request, spark, check)
+
+
 @pytest.mark.parametrize("name", jobs())
-def test_no_rows_in_no_rows_out(spark, empty_wiki, name):
-    assert tuples(jobs()[name](spark, empty_wiki)) == SUMMARIES.get(name, [])
+def test_no_rows_in_no_rows_out(request, checks, name):
+    checks[request.node.name].result()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from linkloom.operators.skew import PIECE_ROWS_SETTING
 from linkloom.plans import (
     archived_runs,
     archived_runs_sql,
@@ -22,6 +23,7 @@ from linkloom.plans import (
 from linkloom.plans import wiki as wiki_jobs
 from linkloom.streaming import replays, replays_sql
 from tests.compare import assert_matches_sql
+from tests.sweeps import started_checks
 
 DEFINITIONS = {
     archived_runs.count_pages: archived_runs_sql.PAGE_COUNT,
@@ -105,6 +107,20 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, tiny_wiki, odd_wiki):
+    def check(session, job, is_odd):
+        tables = odd_wiki if is_odd else tiny_wiki
+        if is_odd:
+            session.conf.set(PIECE_ROWS_SETTING, "6")
+        assert_matches_sql(job(session, tables), DEFINITIONS[job], tables)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("linkloom.sources.archives.MIN_BLOCKS_PER_PART", 1)
+        yield from started_checks(request, spark, check)
+
+
+@pytest.mark.parametrize("is_odd", [False, True], ids=["tiny_wiki", "odd_wiki_with_hot_keys"])
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, wiki, job):
-    assert_matches_sql(job(spark, wiki), DEFINITIONS[job], wiki)
+def test_job_matches_its_definition(request, checks, job, is_odd):
+    checks[request.node.name].result()
