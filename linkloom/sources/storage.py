@@ -50,12 +50,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
-def create_file(spark: SparkSession, location: str, text: str = "") -> None:
-    """Create a small text file, and fail if it is already there."""
+def create_file(spark: SparkSession, location: str, content: str | bytes = "") -> None:
+    """Create a small file, and fail if it is already there."""
     files, path = _resolve(spark, location)
     stream = files.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
