@@ -1,0 +1,134 @@
+"""Finding credentials: by their known forms, and by looking more random than any identifier.
+
+Two character Markov models are counted from labelled samples, one of random strings and one of
+ordinary identifiers. A long run of key characters is a secret if the log-likelihood ratio of the
+two is high. Unlike a bound on entropy, this passes long words, paths and ``camelCaseNames``.
+"""
+
+from __future__ import annotations
+
+import re
+import string
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.llm.arrays import sums
+from linkloom.llm.spans import SPANS_TYPE, Rule, Span, not_covered, redact, rule_spans
+from linkloom.llm.tasks import map_texts, text_function
+from linkloom.llm.words import text_bytes, translated
+
+# An assignment to a telling name, a cloud access key id, and a long hexadecimal string.
+_NAMES = "(password|passwd|secret|token|api_?key)"
+RULES = (
+    Rule(
+        "assign",
+        rf"""(?ai){_NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        f"(?i){_NAMES}",
+        lambda match: len(match[2]) >= 6,
+    ),
+    Rule("access", "AKIA[A-Z0-9]+", "AKIA", lambda match: len(match[0]) >= 20),
+    Rule("hex", "[0-9a-f]{24,}", "[0-9a-f]{24}"),
+)
+RULE_KINDS = [rule.kind for rule in RULES]
+RANDOM_KIND = "random"
+
+KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_EDGE = len(KEY_CHARACTERS)
+_N_SYMBOLS = _EDGE + 1
+_SYMBOLS = bytes(KEY_CHARACTERS.find(chr(byte)) % _N_SYMBOLS for byte in range(256))
+# How many observations the estimate from the next shorter context counts for.
+_SMOOTHING = 30.0
+
+
+@dataclass(frozen=True)
+class SecretModel:
+    """``log_ratios`` of each character after two others, random over ordinary, and the limits."""
+
+    log_ratios: np.ndarray
+    min_length: int
+    min_log_ratio: float
+
+    def spans(self, text: Column | str) -> Column:
+        """The secrets in the whole text, by start and then in the order of ``RULES``.
+
+        Every match of a rule stays, and runs that reach beyond those are added as ``random``. A
+        null or empty text has none.
+        """
+        return text_function(self.find, SPANS_TYPE, text)
+
+    def redacted(self, text: Column | str) -> Column:
+        """The text with a marker in place of each secret. Null stays null."""
+        return F.when(F.isnotnull(text), text_function(partial(redact, self.find), "string", text))
+
+    def find(self, texts: pa.Array) -> list[list[Span]]:
+        """What ``spans`` gives, for a batch of texts."""
+        return [
+            sorted(known + not_covered(runs, known), key=lambda span: span.start)
+            for known, runs in zip(rule_spans(texts, RULES), self._random_runs(texts))
+        ]
+
+    def score(self, strings: pa.Array) -> np.ndarray:
+        """The natural logarithm of how much likelier each string is as a random one."""
+        trigrams, bounds = _trigrams(strings)
+        return sums(self.log_ratios[trigrams], bounds)
+
+    def _random_runs(self, texts: pa.Array) -> list[list[Span]]:
+        pattern = f"[{KEY_CHARACTERS}]{{{self.min_length},}}"
+        runs = [
+            (row, match)
+            for row in np.flatnonzero(pc.match_substring_regex(texts, pattern))
+            for match in re.finditer(pattern, texts[row].as_py())
+        ]
+        ratios = self.score(pa.array([match[0] for _, match in runs], pa.string()))
+        found: list[list[Span]] = [[] for _ in range(len(texts))]
+        for (row, match), ratio in zip(runs, ratios):
+            if ratio >= self.min_log_ratio:
+                found[row].append(Span(*match.span(), RANDOM_KIND))
+        return found
+
+
+def train_secret_model(
+    samples: DataFrame, min_length: int = 16, min_log_ratio: float = 12.0
+) -> SecretModel:
+    """Count both models over all ``samples``: a ``text`` and whether it ``is_random``.
+
+    Runs of at least ``min_length`` characters are judged. Samples with a null text or label are
+    ignored, and repeats count each time. Unless both labels occur, only the rules find anything.
+    """
+
+    def count(batch: pa.RecordBatch) -> dict:
+        trigrams, bounds = _trigrams(batch["text"])
+        labels = np.repeat(batch["is_random"].to_numpy(zero_copy_only=False), np.diff(bounds))
+        cells, counts = np.unique(labels * _N_SYMBOLS**3 + trigrams, return_counts=True)
+        return {"cell": cells, "n": counts}
+
+    counted = map_texts(samples.select("text", "is_random").dropna(), count, "cell int, n bigint")
+    totals = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((2, _N_SYMBOLS, _N_SYMBOLS, _N_SYMBOLS))
+    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    if not all(model.any() for model in counts):
+        counts[:] = 0
+    ordinary, random = map(_transition_chances, counts)
+    return SecretModel(np.log(random / ordinary).ravel(), min_length, min_log_ratio)
+
+
+def _trigrams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each character with the two before it, as one number. Foreign characters count as edges."""
+    data, bounds = text_bytes(strings, before=b"  ")
+    symbols = translated(data, _SYMBOLS).astype(np.int64)
+    trigrams = (np.roll(symbols, 2) * _N_SYMBOLS + np.roll(symbols, 1)) * _N_SYMBOLS + symbols
+    inside = np.flatnonzero(symbols != _EDGE)
+    return trigrams[inside], np.searchsorted(inside, bounds)
+
+
+def _transition_chances(counts: np.ndarray) -> np.ndarray:
+    chances = np.full(_N_SYMBOLS, 1 / _N_SYMBOLS)
+    for seen in (counts.sum((0, 1)), counts.sum(0), counts):
+        chances = (seen + _SMOOTHING * chances) / (seen.sum(-1, keepdims=True) + _SMOOTHING)
+    return chances
