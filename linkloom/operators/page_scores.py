@@ -15,7 +15,7 @@ from linkloom.operators.skew import lookup
 CATEGORY_PREFIX = "Category:"
 
 
-def page_ranks(pages: DataFrame, ranks: DataFrame) -> DataFrame:
+def ranks_by_page(pages: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page_id``, name (``title``) and ``rank`` of every page; null if its name has no rank."""
     names = pages.select("page_id", page_name("title").alias("title"))
     return lookup(names, ranks, "title", ["page_id"], "left").select("page_id", "title", "rank")
@@ -49,7 +49,7 @@ def category_leaders(links: DataFrame, ranks: DataFrame, k: int) -> DataFrame:
 
 def word_leaders(pages: DataFrame, ranks: DataFrame, k: int) -> DataFrame:
     """The ``k`` best-ranked pages that hold each word."""
-    scores = page_ranks(pages, ranks).fillna(0.0, ["rank"]).drop("title")
+    scores = ranks_by_page(pages, ranks).fillna(0.0, ["rank"]).drop("title")
     scored = pages.select("page_id", "text").join(
         scores.withColumn("rounded", significant_digits("rank")), "page_id"
     )

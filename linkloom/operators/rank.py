@@ -88,7 +88,7 @@ def rank_step(graph: Graph, n: int, damping: float = DAMPING) -> Step:
     return graph.step(damped(inflow(), n, damping).alias("rank"), keep_all=False)
 
 
-def pagerank(
+def damped_ranks(
     graph: Graph,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,

@@ -14,9 +14,9 @@ from linkloom.operators.rank import (
     ITERATIONS,
     check_run,
     damped,
+    damped_ranks,
     inflow,
     init_ranks,
-    pagerank,
     uniform_rank,
 )
 from linkloom.operators.skew import broadcast_if_small
@@ -74,7 +74,7 @@ def layer_ranks(graph: Graph, iterations: int = ITERATIONS, damping: float = DAM
     """
     sizes = graph.sources().groupBy(layers.layer_of().alias("layer")).agg(F.count("*").alias("n"))
     return (
-        pagerank(graph, iterations, damping, n=1)
+        damped_ranks(graph, iterations, damping, n=1)
         .withColumn("layer", layers.layer_of())
         .join(broadcast_if_small(sizes), "layer")
         .select("layer", layers.title_of().alias("title"), F.expr("rank / n AS rank"))

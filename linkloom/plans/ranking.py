@@ -13,7 +13,7 @@ from linkloom.operators.graph import Graph
 from linkloom.operators.layers import layered
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import reversed_links
-from linkloom.operators.rank import DAMPING, ITERATIONS, pagerank, uniform_rank
+from linkloom.operators.rank import DAMPING, ITERATIONS, damped_ranks, uniform_rank
 from linkloom.operators.topics import topic_ranks
 from linkloom.plans.inputs import logged_graph, logged_links, saved_ranks
 from linkloom.sources.tables import load_table
@@ -28,14 +28,14 @@ def rank_edge_table(
     damping: float = DAMPING,
 ) -> DataFrame:
     """Rank the vertices of a plain table of edges, and store the ranks."""
-    return publish_table(pagerank(logged_graph(spark, data_dir), iterations, damping), output)
+    return publish_table(damped_ranks(logged_graph(spark, data_dir), iterations, damping), output)
 
 
 def rank_weighted_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank with each link weighted by how often the log holds it."""
     links = logged_links(spark, data_dir)
     edges = checkpoint(links.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    return pagerank(Graph.from_weighted_edges(edges))
+    return damped_ranks(Graph.from_weighted_edges(edges))
 
 
 def rank_mass_preserving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def rank_warm_start(spark: SparkSession, data_dir: str, iterations: int = 3) ->
     saved = checkpoint(last.select("title", "rank"))
     start = graph.sources().join(saved, "title", "left").fillna(uniform_rank(graph.n_sources))
     return (
-        pagerank(graph, iterations, start=start)
+        damped_ranks(graph, iterations, start=start)
         .join(saved.withColumnRenamed("rank", "saved"), "title", "left")
         .select("title", F.col("saved").isNotNull().alias("was_saved"), "rank")
     )

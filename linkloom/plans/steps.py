@@ -114,7 +114,7 @@ def next_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_graph_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every vertex in the graph of the page table, missing pages included."""
-    return rank.pagerank(_page_graph(spark, data_dir))
+    return rank.damped_ranks(_page_graph(spark, data_dir))
 
 
 def logged_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from linkloom.operators import page_scores
 from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import canonicalize_links, extract_links, filter_links, page_links
-from linkloom.operators.rank import DAMPING, pagerank, uniform_rank
+from linkloom.operators.rank import DAMPING, damped_ranks, uniform_rank
 from linkloom.operators.redirects import follow_redirects, redirected_links
 from linkloom.operators.skew import lookup
 from linkloom.plans.inputs import page_graph
@@ -21,7 +21,7 @@ from linkloom.sources.versions import publish_table
 def rank_page_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every page from the links in the texts, and store the scores by page id."""
     pages = load_table(spark, data_dir, "wiki_pages")
-    return publish_table(page_scores.page_ranks(pages, pagerank(page_graph(pages))), output)
+    return publish_table(page_scores.ranks_by_page(pages, damped_ranks(page_graph(pages))), output)
 
 
 def rank_existing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def rank_existing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     names, size = measured(titled.distinct(), n=F.count("*"))
     edges = checkpoint(page_links(pages).distinct())
     existing = lookup(edges, names.toDF("dst"), "dst", ["src"], "left_semi")
-    ranks = pagerank(Graph.from_links(checkpoint(existing)), n=size["n"])
+    ranks = damped_ranks(Graph.from_links(checkpoint(existing)), n=size["n"])
     return names.join(ranks, "title", "left").fillna((1 - DAMPING) * uniform_rank(size["n"]))
 
 
@@ -42,20 +42,20 @@ def rank_through_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     named = pages.withColumn("title", page_name("title"))
     real = lookup(named, redirects.select("title"), "title", ["page_id"], "left_anti")
     links = redirected_links(checkpoint(page_links(real).distinct()), redirects)
-    return pagerank(Graph.from_links(checkpoint(links)))
+    return damped_ranks(Graph.from_links(checkpoint(links)))
 
 
 def rank_by_page_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much rank goes to articles, and how much to redirects, other and missing pages."""
     pages = load_table(spark, data_dir, "wiki_pages")
-    return page_scores.rank_per_kind(pages, pagerank(page_graph(pages)))
+    return page_scores.rank_per_kind(pages, damped_ranks(page_graph(pages)))
 
 
 def category_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the best-ranked pages of every category, from the category links that ranking drops."""
     pages = load_table(spark, data_dir, "wiki_pages").select("title", "text")
     links = checkpoint(canonicalize_links(extract_links(pages)).select("src", "dst"))
-    ranks = pagerank(Graph.from_links(filter_links(links)))
+    ranks = damped_ranks(Graph.from_links(filter_links(links)))
     return page_scores.category_leaders(links, ranks, k)
 
 
@@ -64,7 +64,7 @@ def ranked_word_index(
 ) -> DataFrame:
     """Store a search index that gives every word its best-ranked pages."""
     pages = load_table(spark, data_dir, "wiki_pages")
-    return publish_table(page_scores.word_leaders(pages, pagerank(page_graph(pages)), k), output)
+    return publish_table(page_scores.word_leaders(pages, damped_ranks(page_graph(pages)), k), output)
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ _AMONG_EXISTING = rank_iterations(
     """SELECT 0 AS layer, title, 1 / count(*) OVER () AS start, start AS restart, 0.85 AS d
     FROM named WHERE title <> ''""",
 )
-EXISTING_PAGE_RANKS = f"{_WITH_GRAPH}, {_AMONG_EXISTING} SELECT title, rank FROM ranks"
+RANKS_AMONG_EXISTING = f"{_WITH_GRAPH}, {_AMONG_EXISTING} SELECT title, rank FROM ranks"
 
 _REDIRECTED_EDGES = """
     SELECT * FROM (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.times import utc_day
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import filter_links
-from linkloom.operators.rank import pagerank
+from linkloom.operators.rank import damped_ranks
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versions import is_published, publish_table, published
@@ -82,7 +82,7 @@ def follow_ranks(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     ranks = f"{output}/ranks"
 
     def publish_ranks() -> None:
-        publish_table(pagerank(Graph.from_links(graph.stored_rows())), ranks)
+        publish_table(damped_ranks(Graph.from_links(graph.stored_rows())), ranks)
 
     def handle(rows: DataFrame, batch: int) -> None:
         graph.merge(rows.distinct(), batch)

@@ -46,14 +46,14 @@ def test_the_threshold_is_inclusive_and_nothing_passes_it_without_pages(spark):
 def test_an_empty_graph(spark):
     graph = graph_of(spark, [])
     assert graph.n_sources == 0
-    assert tuples(rank.pagerank(graph)) == []
+    assert tuples(rank.damped_ranks(graph)) == []
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(links=LINKS, damping=st.sampled_from([0.0, 0.5, 0.85, 1.0]), partitions=st.integers(1, 5))
 def test_random_graphs(spark, links, damping, partitions):
     graph = Graph.from_links(link_frame(spark, links + links[::-2]).repartition(partitions))
-    ranks = dict(tuples(rank.pagerank(graph, 3, damping)))
+    ranks = dict(tuples(rank.damped_ranks(graph, 3, damping)))
     _, before, after = brute_force.rank_history(links, 3, damping)
     assert ranks == pytest.approx(after)
 
@@ -77,7 +77,7 @@ def test_the_single_steps_compose_to_an_iteration(spark):
 def test_an_iteration_shuffles_once_and_broadcasts_nothing(spark):
     graph = graph_of(spark, STAR)
     with graph.layout():
-        plan = plan_of(rank.rank_step(graph, 20)(rank.pagerank(graph, 1)))
+        plan = plan_of(rank.rank_step(graph, 20)(rank.damped_ranks(graph, 1)))
     assert plan.count("Exchange") == 1
     assert "partial_sum" in plan
     assert "Broadcast" not in plan
@@ -86,7 +86,7 @@ def test_an_iteration_shuffles_once_and_broadcasts_nothing(spark):
 def test_a_large_graph_joins_by_sorting_only_the_ranks(spark, monkeypatch):
     monkeypatch.setattr("linkloom.operators.graph.MAX_HASHED_LINKS_PER_TASK", 1)
     graph = graph_of(spark, STAR)
-    step = rank.rank_step(graph, 20)(rank.pagerank(graph, 7))
+    step = rank.rank_step(graph, 20)(rank.damped_ranks(graph, 7))
     with graph.layout():
         plan = plan_of(step)
     assert (plan.count("SortMergeJoin"), plan.count("Sort ["), plan.count("Exchange")) == (1, 1, 1)
@@ -96,22 +96,22 @@ def test_a_large_graph_joins_by_sorting_only_the_ranks(spark, monkeypatch):
 def test_the_links_of_hubs_are_not_shuffled_either(spark, hot_keys):
     graph = graph_of(spark, [link[::-1] for link in STAR])
     with graph.layout():
-        plan = plan_of(rank.rank_step(graph, 2)(rank.pagerank(graph, 1)))
+        plan = plan_of(rank.rank_step(graph, 2)(rank.damped_ranks(graph, 1)))
     assert graph.hubs
     assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_the_settings_of_the_session_are_restored(spark):
     before = spark.conf.getAll
-    rank.pagerank(graph_of(spark, STAR), 1)
+    rank.damped_ranks(graph_of(spark, STAR), 1)
     assert spark.conf.getAll == before
 
 
 def test_impossible_runs_are_refused(spark):
     graph = graph_of(spark, STAR)
     with pytest.raises(ValueError, match="iteration"):
-        rank.pagerank(graph, iterations=0)
+        rank.damped_ranks(graph, iterations=0)
     with pytest.raises(ValueError, match="Damping"):
-        rank.pagerank(graph, damping=1.5)
+        rank.damped_ranks(graph, damping=1.5)
     with pytest.raises(ValueError, match="settle"):
         ranks_until_settled(graph, 1e-4, damping=1.0)

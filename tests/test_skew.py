@@ -10,7 +10,7 @@ from linkloom.operators import skew
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import build_adjacency
 from linkloom.operators.ordering import top_k, with_places, with_positions
-from linkloom.operators.rank import pagerank
+from linkloom.operators.rank import damped_ranks
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.frames import frame, link_frame, plan_of
@@ -48,12 +48,12 @@ def test_a_hub_is_stored_in_small_pieces_on_all_partitions(spark, hot_keys):
     assert len(set(partitions)) == graph.partitions
     assert graph.n_sources == 302
     assert_same_rows(graph.whole_lists(), build_adjacency(links))
-    assert_same_rows(pagerank(graph), brute_force.rank_history(LOPSIDED)[-1].items())
+    assert_same_rows(damped_ranks(graph), brute_force.rank_history(LOPSIDED)[-1].items())
 
 
 def test_hot_keys_beyond_the_list_are_still_right(spark, hot_keys, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    ranks = pagerank(Graph.from_links(link_frame(spark, LOPSIDED)), 2)
+    ranks = damped_ranks(Graph.from_links(link_frame(spark, LOPSIDED)), 2)
     assert_same_rows(ranks, brute_force.rank_history(LOPSIDED, 2)[-1].items())
 
 

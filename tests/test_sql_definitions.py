@@ -50,7 +50,7 @@ DEFINITIONS = {
     ranking.quarterly_rank_trend: ranking_sql.QUARTERLY_RANKS,
     ranking.explain_top_ranks: ranking_sql.TOP_CONTRIBUTIONS,
     wiki_jobs.rank_page_table: wiki_sql.PAGE_SCORES,
-    wiki_jobs.rank_existing_pages: wiki_sql.EXISTING_PAGE_RANKS,
+    wiki_jobs.rank_existing_pages: wiki_sql.RANKS_AMONG_EXISTING,
     wiki_jobs.rank_through_redirects: wiki_sql.REDIRECTED_RANKS,
     wiki_jobs.rank_by_page_kind: wiki_sql.RANK_PER_KIND,
     wiki_jobs.category_top_pages: wiki_sql.CATEGORY_LEADERS,
