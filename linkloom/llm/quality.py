@@ -2,7 +2,9 @@
 
 One zstandard dictionary is built from good text and one from bad text. A text's *gap* is its size
 under the bad dictionary minus its size under the good one, per byte of text. A logistic curve,
-fitted on labelled texts that the dictionaries have not seen, turns the gap into a probability.
+fitted on labelled texts that the dictionaries have not seen, turns the gap into a probability. The
+curve is shifted for texts that are very short or that compress to almost nothing, since their gap
+is near zero whatever they are like.
 
 Texts are compressed in short chunks. Otherwise a long text would soon become its own dictionary,
 and only its beginning would be judged.
@@ -10,7 +12,6 @@ and only its beginning would be judged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -20,95 +21,103 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.tasks import map_texts, text_function, whole_text
+from linkloom.llm.tasks import text_function, whole_text
 from linkloom.operators.lineage import staged
 from linkloom.operators.ordering import top_k
 
 CHUNK_BYTES = 512
 LEVEL = 3
-# Gaps are counted at this precision for the calibration, which bounds what is collected.
-GAP_DIGITS = 3
+# Sizes are divided by the text's bytes plus these, so that one odd byte can't decide a short text.
+EXTRA_BYTES = 100
+EVIDENCE = "struct<gap: double, compressed: double, shortness: double>"
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries and the calibration. A null text is scored as the empty one: gap 0."""
+    """The two dictionaries, and the calibration: a weight for each piece of evidence and a bias.
+
+    A null text is scored as the empty one, whose gap is 0.
+    """
 
     bad: bytes
     good: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
-    def gap(self, text: Column | str) -> Column:
-        """The bytes that the good dictionary saves over the bad one, per byte of the whole text."""
-        return text_function(self._gaps, "double", text)
+    def evidence(self, text: Column | str) -> Column:
+        """The whole text's ``gap``, how far it is ``compressed`` as good, and its ``shortness``."""
+        return text_function(self._evidence, EVIDENCE, text)
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good."""
-        return 1 / (1 + F.exp(-(self.gap(text) * self.slope + self.intercept)))
+        return text_function(self._scores, "double", text)
+
+    def _evidence(self, texts: pa.Array) -> list[tuple[float, ...]]:
+        compressors, rows = (_compressor(self.bad), _compressor(self.good)), []
+        for text in texts.cast(pa.binary()).to_pylist():
+            chunks = _chunks(text)
+            as_bad, as_good = (sum(map(len, map(each.compress, chunks))) for each in compressors)
+            sizes = as_bad - as_good, as_good, EXTRA_BYTES
+            rows.append(tuple(size / (len(text) + EXTRA_BYTES) for size in sizes))
+        return rows
 
-    def _gaps(self, texts: pa.Array) -> list[float]:
-        as_bad, as_good = _compressor(self.bad).compress, _compressor(self.good).compress
-        return [
-            sum(len(as_bad(chunk)) - len(as_good(chunk)) for chunk in _chunks(text)) / (len(text) or 1)
-            for text in texts.cast(pa.binary()).to_pylist()
-        ]
+    def _scores(self, texts: pa.Array) -> np.ndarray:
+        *weights, bias = self.calibration
+        return _logistic(np.multiply(self._evidence(texts), weights).sum(1) + bias)
 
 
 def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 4000,
-    max_chunks: int = 10_000,
-    dictionary_bytes: int = 1 << 16,
+    max_lines: int = 30_000,
+    dictionary_bytes: tuple[int, int] = (1 << 14, 1 << 16),
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    Of each class at most ``max_examples`` documents are used, and ``max_chunks`` of their chunks
-    build its dictionary; both are chosen by hash. Other labels, null ids and repeats are ignored.
-    Unless both classes have examples, every text gets the smoothed share of the good class.
+    Of each class at most ``max_examples`` documents are used, and ``max_lines`` of their lines build
+    its dictionary; both are chosen by hash. The good dictionary, the second, is the larger, since
+    good text is the more varied. Other labels, null ids and repeats are ignored. Unless both classes
+    have examples, every text gets the smoothed share of the good class.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
     chosen = top_k(known.distinct(), ["quality"], [F.xxhash64("doc_id")], max_examples)
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    examples = staged(texts.join(F.broadcast(chosen), "doc_id").select("quality", "text").distinct())
+    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = staged(texts.select("quality", "text").distinct())
 
     calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    chunks = _sample_chunks(examples.where(~calibrates), max_chunks)
-    model = QualityModel(*(_dictionary(chunks[label], dictionary_bytes) for label in (0, 1)))
-    gap = F.round(model.gap("text"), GAP_DIGITS).alias("gap")
-    seen = examples.where(calibrates).groupBy(gap, "quality").count().collect()
-    slope, intercept = _fit_logistic(*np.array(sorted(seen), float).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
-
-
-def keep_good(documents: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose ``text`` scores at least ``min_score``, unchanged and with their repeats."""
-    return documents.where(model.score("text") >= min_score)
+    samples = _sample_lines(examples.where(~calibrates), max_lines)
+    model = QualityModel(*map(_dictionary, samples, dictionary_bytes))
+    seen = examples.where(calibrates).select(model.evidence("text").alias("evidence"), "quality")
+    seen = np.array(sorted(seen.select("evidence.*", F.lit(1), "quality").collect())).reshape(-1, 5)
+    return replace(model, calibration=tuple(_fit_logistic(seen[:, :-1], seen[:, -1])))
 
 
 def _chunks(text: bytes) -> list[bytes]:
     return [text[start : start + CHUNK_BYTES] for start in range(0, len(text), CHUNK_BYTES)]
 
 
-def _sample_chunks(examples: DataFrame, max_chunks: int) -> dict[int, list[bytes]]:
-    def cut(batch: pa.RecordBatch) -> dict:
-        chunks = [_chunks(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-        return {"quality": batch["quality"], "chunks": chunks}
+def _sample_lines(examples: DataFrame, max_lines: int) -> list[bytes]:
+    """Bad and good text, from lines or parts of long lines that occur in only one example.
 
-    chunks = map_texts(examples, cut, "quality int, chunks array<binary>")
-    chunks = chunks.select("quality", F.explode("chunks").alias("chunk"))
-    sample = top_k(chunks, ["quality"], [F.xxhash64("chunk")], max_chunks).toArrow()
-    rows = sample.sort_by("place").to_pylist()
-    return {label: [row["chunk"] for row in rows if row["quality"] == label] for label in (0, 1)}
+    Boilerplate would make one dictionary win on every text that carries it.
+    """
+    lines = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(".{1,256}"), 0)))
+    counted = (
+        examples.select("quality", lines.alias("line"))
+        .groupBy("line")
+        .agg(F.min("quality").alias("quality"), F.count("*").alias("n"))
+    )
+    sample = top_k(counted.where("n = 1"), ["quality"], [F.xxhash64("line")], max_lines)
+    rows = sample.toArrow().sort_by("place").to_pylist()
+    return ["\n".join(row["line"] for row in rows if row["quality"] == y).encode() for y in (0, 1)]
 
 
-def _dictionary(chunks: Sequence[bytes], size: int) -> bytes:
-    """A trained dictionary, or the chunks themselves where they are too few to train on."""
+def _dictionary(text: bytes, size: int) -> bytes:
+    """A trained dictionary, or the text itself where it is too little to train on."""
     try:
-        return zstandard.train_dictionary(size, chunks, k=200, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, _chunks(text), k=50, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(chunks)[:size]
+        return text[:size]
 
 
 @lru_cache(maxsize=4)
@@ -122,22 +131,26 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     )
 
 
-def _fit_logistic(gaps: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, whose soft targets keep them finite."""
-    n_good, n_bad = counts @ labels, counts @ (1 - labels)
-    weights = np.array([0.0, np.log((n_good + 1) / (n_bad + 1))])
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights by Platt's method, whose soft targets keep them finite. The last feature is 1."""
+    n_good, n_bad = labels.sum(), (1 - labels).sum()
+    weights = np.zeros(features.shape[1])
+    weights[-1] = np.log((n_good + 1) / (n_bad + 1))
     if not n_good or not n_bad:
-        return 0.0, float(weights[1])
+        return weights
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    features = np.column_stack([gaps, np.ones_like(gaps)])
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return counts @ (np.logaddexp(0, logits) - targets * logits)
+        return (np.logaddexp(0, logits) - targets * logits).sum()
 
-    for _ in range(50):
-        chances = np.exp(-np.logaddexp(0, -features @ weights))
-        curvature = features.T * (counts * chances * (1 - chances)) @ features
-        step = np.linalg.pinv(curvature) @ features.T @ (counts * (chances - targets))
+    for _ in range(40):
+        chances = _logistic(features @ weights)
+        curvature = features.T * (chances * (1 - chances)) @ features
+        step = np.linalg.pinv(curvature) @ (features.T @ (chances - targets))
         weights = min((weights - step / 2**halvings for halvings in range(12)), key=loss)
-    return float(weights[0]), float(weights[1])
+    return weights
