@@ -64,6 +64,7 @@ HARMLESS = (
 )
 EXAMPLES_PER_EXCERPT = 4
 _CONTEXT_WORDS = 7
+_PUNCTUATION = ("_", "_", "_", "_", "_.", "_.", "_,", "_!", "_;", "(_)", "(_),", "<_>", '"_"')
 _FILLER = "the report of this week was read and it is with our team for a second look".split()
 
 
@@ -86,9 +87,10 @@ def _label_batch(batch: pa.RecordBatch) -> dict:
 
 def _example(words: list[str], random: Random) -> tuple[str, list[Span]]:
     cut = random.randrange(len(words))
-    before = "".join(f"{word} " for word in words[max(0, cut - random.randint(0, _CONTEXT_WORDS)) : cut])
-    after = random.choice(["", "", "", ".", ",", "!"])
-    after += "".join(f" {word}" for word in words[cut : cut + random.randint(0, _CONTEXT_WORDS)])
+    n_before, n_after = random.choices(range(_CONTEXT_WORDS + 1), k=2)
+    opening, closing = random.choice(_PUNCTUATION).split("_")
+    before = " ".join([*words[max(cut - n_before, 0) : cut], opening])
+    after = " ".join([closing, *words[cut : cut + n_after]])
     if random.random() < 0.5:
         return before + _invent(random.choice(HARMLESS), random) + after, []
     kind = random.choice(list(PHRASES))

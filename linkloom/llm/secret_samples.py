@@ -72,6 +72,7 @@ def _identifier(words: Column) -> Column:
     styles = [
         F.array_join(words, ""),
         F.array_join(words, "_"),
+        F.concat(F.lit("__"), F.array_join(words, "_"), F.lit("__")),
         F.array_join(words, "-"),
         F.array_join(words, "/"),
         F.upper(F.array_join(words, "")),

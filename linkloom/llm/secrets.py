@@ -94,7 +94,7 @@ class SecretModel:
 
 
 def train_secret_model(
-    samples: DataFrame, min_length: int = 16, min_log_ratio: float = 12.0
+    samples: DataFrame, min_length: int = 16, min_log_ratio: float = 22.0
 ) -> SecretModel:
     """Count both models over all ``samples``: a ``text`` and whether it ``is_random``.
 
