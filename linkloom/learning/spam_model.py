@@ -44,7 +44,9 @@ def spam_quality(scores: DataFrame, verdicts: DataFrame) -> dict[str, float | No
     examples, size = _examples(scores, _verdict_counts(verdicts))
     if not (size["n_spam"] and size["n_sound"]):
         return {**size, "area_under_roc": None}
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_score", weightCol="weight")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="spam_score", weightCol="weight", numBins=0
+    )
     return {**size, "area_under_roc": evaluator.evaluate(examples)}
 
 

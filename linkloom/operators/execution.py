@@ -1,58 +1,50 @@
-"""How Spark runs a stretch of a job: temporary settings, and independent actions side by side."""
+"""How Spark runs a stretch of a job: with other settings, or several actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import Lock
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A few megabytes of compressed links are already seconds of work, so they are worth several tasks.
 FINE_SPLITS = {"spark.sql.files.openCostInBytes": "512k"}
 
-# Per session and setting: its original value, then one entry for each block that has changed it.
-_overrides: WeakKeyDictionary[SparkSession, dict[str, dict]] = WeakKeyDictionary()
-_overrides_lock = Lock()
+# Each thread keeps one private session, since a new one would compile all its code again.
+_private = threading.local()
 
 
-@contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session until the block ends. Other threads see the change too.
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a private session that has their session's settings, and then these.
 
-    Blocks of several threads may end in any order, and the last one restores the original values.
+    Nothing else that runs at the same time sees the change. Use the result before the next call.
     """
-    block = object()
-    with _overrides_lock:
-        values = _overrides.setdefault(spark, {})
-        for name, value in settings.items():
-            if name not in values:
-                values[name] = {"original": spark.conf.get(name, None)}
-            values[name][block] = value
-            spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        with _overrides_lock:
-            for name in settings:
-                del values[name][block]
-                *others, value = values[name].values()
-                if not others:
-                    del values[name]
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    spark = rows.sparkSession
+    if getattr(_private, "context", None) is not spark.sparkContext:
+        _private.context, _private.session = spark.sparkContext, spark.newSession()
+        _private.settings = _private.session.conf.getAll
+    wanted = {**spark.conf.getAll, **settings}
+    for name in _private.settings.keys() - wanted.keys():
+        _private.session.conf.unset(name)
+    for name, value in wanted.items() - _private.settings.items():
+        _private.session.conf.set(name, value)
+    _private.settings = wanted
+    return moved(rows, _private.session)
+
+
+def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions at the same time, so that each fills the cores that the others leave idle.
 
-    Returns their results, or raises the first error once all have ended. None may change settings.
+    Returns their results, or raises the first error once all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

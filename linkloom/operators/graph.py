@@ -13,15 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.execution import FINE_SPLITS, using_settings
-from linkloom.operators.lineage import checkpoint, measured
+from linkloom.operators.execution import FINE_SPLITS, moved, with_settings
+from linkloom.operators.lineage import Save, checkpoint, measured
 from linkloom.operators.links import edges_of
 from linkloom.operators.skew import PIECE, HotKeys, broadcast_if_small, piece_rows
 from linkloom.session import shuffle_width
@@ -177,9 +176,13 @@ class Graph:
 
     def attach(self, state: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with a ``title`` and few rows per vertex to the adjacency rows."""
-        copies = self.hubs.replicate(state, "title").hint(self._join_strategy)
+        copies = self.beside(self.hubs.replicate(state, "title"))
         return copies.join(self.adjacency, self.hubs.keys("title"), how)
 
+    def beside(self, state: DataFrame) -> DataFrame:
+        """Mark vertex values as the side of a join that is hashed, if they fit in a hash table."""
+        return state.hint(self._join_strategy)
+
     def send(self, state: DataFrame, *, active: str = "true", keep_all: bool = True) -> DataFrame:
         """Copy the row of each ``active`` vertex to its targets, ready to group by ``title``.
 
@@ -213,20 +216,21 @@ class Graph:
 
         return apply
 
-    def layout(self) -> AbstractContextManager[None]:
-        """While this is entered, Spark partitions every shuffle the way the adjacency rows are."""
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows, planned so that every shuffle is partitioned as the adjacency rows are."""
         width = {"spark.sql.shuffle.partitions": str(self.partitions)}
-        return using_settings(self.adjacency.sparkSession, {**_LAYOUT_SETTINGS, **width})
+        return with_settings(rows, {**_LAYOUT_SETTINGS, **width})
 
     def save(self, state: DataFrame) -> DataFrame:
         """Checkpoint vertex values so that they join to the graph without a shuffle."""
-        with self.layout():
-            return checkpoint(state)
+        return moved(checkpoint(self.laid_out(state)), state.sparkSession)
 
-    def measure(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def measure(
+        self, state: DataFrame, save: Save = checkpoint, /, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``save``, and evaluate aggregates over the values in the same pass."""
-        with self.layout():
-            return measured(state, **measures)
+        saved, values = measured(self.laid_out(state), save, **measures)
+        return moved(saved, state.sparkSession), values
 
     def advance(self, state: DataFrame, step: Step, times: int) -> DataFrame:
         """Apply ``step`` several times. The last few steps are left for the caller to save."""

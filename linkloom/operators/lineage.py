@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from linkloom.sources.storage import scratch_folder, shared_folder
 
+Save = Callable[[DataFrame], DataFrame]
+
 # How many self-joins in a row can do without ``staged``.
 SELF_JOINS_PER_STAGING = 6
 
@@ -20,15 +23,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate numeric aggregates over them in the same pass.
+def measured(
+    rows: DataFrame, save: Save = checkpoint, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Save ``rows`` and evaluate numeric aggregates over them in the same pass.
 
-    A measure over no rows is 0. The tasks that write the checkpoint do the measuring, and Spark
+    A measure over no rows is 0. The tasks that write the rows do the measuring, and Spark
     counts each of those once even if it is retried.
     """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    saved = checkpoint(rows.observe(observation, *named))
+    saved = save(rows.observe(observation, *named))
     seen = observation.get
     return saved, {name: seen.get(name) or 0 for name in measures}
 

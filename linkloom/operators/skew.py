@@ -6,18 +6,18 @@ import math
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total
-from linkloom.operators.execution import FINE_SPLITS, using_settings
+from linkloom.operators.execution import FINE_SPLITS, with_settings
 from linkloom.operators.lineage import measured
 
 PIECE_ROWS_SETTING = "spark.linkloom.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
 
-# A hot key is broadcast as a hash and a count, so the list never exceeds a few megabytes. A key
-# that doesn't make a full list holds less than 1/100,000 of the rows and needs no splitting.
+# A hot key is broadcast as a hash and a count, so the list never exceeds a few megabytes. If more
+# keys than this are hot, the pieces are made so large that no more can be.
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -47,28 +47,25 @@ class HotKeys:
         key: Column | str,
         weight: Column | None = None,
         max_rows: int | None = None,
+        limit: int | None = None,
     ) -> HotKeys:
         """Count the rows, or add up their ``weight``, per key and note the largest keys.
 
         Nothing is counted if ``max_rows`` says that all rows together would not make a hot key.
+        ``limit`` replaces the session's number of rows in a piece.
         """
         spark = rows.sparkSession
-        limit = piece_rows(spark)
+        limit = limit or piece_rows(spark)
         if max_rows is not None and max_rows <= limit:
             return cls(None, max_rows)
         size = F.count("*") if weight is None else F.sum(weight)
-        with using_settings(spark, FINE_SPLITS):
-            # All other keys fall into one row without a hash, which completes the total.
-            sizes = (
-                rows.groupBy(F.xxhash64(key).alias("hash"))
-                .agg(size.alias("size"))
-                .groupBy(F.expr(f"IF(size > {limit}, hash, NULL) AS hot_hash"))
-                .agg(F.expr("sum(size) AS size"))
-                .orderBy(F.desc("size"))
-                .take(MAX_HOT_KEYS)
-            )
-        n_rows = sum(entry["size"] for entry in sizes)
-        largest = [entry for entry in sizes if entry["hot_hash"] is not None]
+        sizes = rows.groupBy(F.xxhash64(key).alias("hash")).agg(size.alias("size"))
+        listed = _sizes_above(sizes, limit)
+        if len(listed) > MAX_HOT_KEYS + 1:
+            limit = math.ceil(sizes.agg(F.sum("size")).first()[0] / MAX_HOT_KEYS)
+            listed = _sizes_above(sizes, limit)
+        n_rows = sum(entry["size"] for entry in listed)
+        largest = [entry for entry in listed if entry["hot_hash"] is not None]
         if not largest:
             return cls(None, n_rows)
         pieces = {
@@ -114,6 +111,13 @@ class HotKeys:
         return rows.join(F.broadcast(self.pieces), F.xxhash64(key) == F.col("hot_hash"), how)
 
 
+def _sizes_above(sizes: DataFrame, limit: int) -> list[Row]:
+    """The keys above ``limit``, and all others as one row without a hash; cut if they're too many."""
+    by_hot_key = sizes.groupBy(F.expr(f"IF(size > {limit}, hash, NULL) AS hot_hash"))
+    totals = by_hot_key.agg(F.expr("sum(size) AS size")).orderBy(F.desc("size"))
+    return with_settings(totals, FINE_SPLITS).take(MAX_HOT_KEYS + 2)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_release: ContextVar[list[str]] = ContextVar("scratch folders of the innermost block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, that holds checkpoints and intermediate files.
@@ -28,7 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/linkloom/{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/linkloom/{uuid.uuid4().hex}"
+    _to_release.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, delete the folders that ``scratch_folder`` made up within it.
+
+    Whatever is needed afterwards must have been written to a path that was chosen outside.
+    """
+    made: list[str] = []
+    token = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for folder in made:
+            files, path = _resolve(spark, folder)
+            files.delete(path, True)
 
 
 def literal_path(location: str) -> str:
@@ -50,6 +74,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    files, path = _resolve(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def create_file(spark: SparkSession, location: str, content: str | bytes = "") -> None:
     """Create a small file, and fail if it is already there."""
     files, path = _resolve(spark, location)

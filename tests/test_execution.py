@@ -1,20 +1,20 @@
-"""Temporary settings and actions that run side by side."""
+"""Private settings and actions that run side by side."""
 
 import pytest
 
-from linkloom.operators.execution import side_by_side, using_settings
+from linkloom.operators.execution import side_by_side, with_settings
 
 WIDTH = "spark.sql.shuffle.partitions"
 
 
-def test_blocks_that_end_out_of_order_still_restore_the_settings(spark):
-    original = spark.conf.get(WIDTH)
-    first, second = (using_settings(spark, {WIDTH: width}) for width in ("3", "5"))
-    first.__enter__()
-    with second:
-        first.__exit__(None, None, None)
-        assert spark.conf.get(WIDTH) == "5"
-    assert spark.conf.get(WIDTH) == original
+def test_other_settings_apply_only_to_the_given_rows(spark):
+    original, other = spark.conf.get(WIDTH), spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "Pacific/Fiji")
+    for session in (other, spark):
+        rows = with_settings(session.sql("SELECT current_timezone()"), {WIDTH: "3"})
+        assert rows.first()[0] == session.conf.get("spark.sql.session.timeZone")
+        assert (rows.sparkSession.conf.get(WIDTH), session.conf.get(WIDTH)) == ("3", original)
+    assert with_settings(spark.range(1), {}).sparkSession.conf.get(WIDTH) == original
 
 
 def test_side_by_side_returns_results_and_raises_errors(spark):

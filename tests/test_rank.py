@@ -76,8 +76,7 @@ def test_the_single_steps_compose_to_an_iteration(spark):
 
 def test_an_iteration_shuffles_once_and_broadcasts_nothing(spark):
     graph = graph_of(spark, STAR)
-    with graph.layout():
-        plan = plan_of(rank.rank_step(graph, 20)(rank.damped_ranks(graph, 1)))
+    plan = plan_of(graph.laid_out(rank.rank_step(graph, 20)(rank.damped_ranks(graph, 1))))
     assert plan.count("Exchange") == 1
     assert "partial_sum" in plan
     assert "Broadcast" not in plan
@@ -87,23 +86,22 @@ def test_a_large_graph_joins_by_sorting_only_the_ranks(spark, monkeypatch):
     monkeypatch.setattr("linkloom.operators.graph.MAX_HASHED_LINKS_PER_TASK", 1)
     graph = graph_of(spark, STAR)
     step = rank.rank_step(graph, 20)(rank.damped_ranks(graph, 7))
-    with graph.layout():
-        plan = plan_of(step)
+    plan = plan_of(graph.laid_out(step))
     assert (plan.count("SortMergeJoin"), plan.count("Sort ["), plan.count("Exchange")) == (1, 1, 1)
     assert_same_rows(step, brute_force.rank_history(STAR)[-1].items())
 
 
 def test_the_links_of_hubs_are_not_shuffled_either(spark, hot_keys):
     graph = graph_of(spark, [link[::-1] for link in STAR])
-    with graph.layout():
-        plan = plan_of(rank.rank_step(graph, 2)(rank.damped_ranks(graph, 1)))
+    plan = plan_of(graph.laid_out(rank.rank_step(graph, 2)(rank.damped_ranks(graph, 1))))
     assert graph.hubs
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_the_settings_of_the_session_are_restored(spark):
+def test_the_settings_of_the_session_are_never_touched(spark, monkeypatch):
     before = spark.conf.getAll
-    rank.damped_ranks(graph_of(spark, STAR), 1)
+    monkeypatch.setattr(spark.conf, "set", None)
+    assert rank.damped_ranks(graph_of(spark, STAR), 1).sparkSession is spark
     assert spark.conf.getAll == before
 
 

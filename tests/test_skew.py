@@ -57,6 +57,13 @@ def test_hot_keys_beyond_the_list_are_still_right(spark, hot_keys, monkeypatch):
     assert_same_rows(ranks, brute_force.rank_history(LOPSIDED, 2)[-1].items())
 
 
+def test_too_many_hot_keys_make_larger_pieces(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
+    hot = skew.HotKeys.find(spark.range(200).selectExpr("least(id DIV 10, 9) AS key"), "key")
+    assert hot.n_rows == 200
+    assert tuples(hot.pieces.select("n_pieces")) == [(3,)]
+
+
 def test_only_what_measures_small_is_broadcast(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
