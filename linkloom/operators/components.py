@@ -29,7 +29,7 @@ def weak_labels(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
     one and the search goes on in that much smaller graph. ``vertices`` may number the titles.
     """
     if vertices is None:
-        vertices = _numbered(graph, graph.sources())
+        vertices = numbered(graph, graph.sources())
     state, step = _label_spreading(graph, vertices)
     state, is_settled = graph.settle(state, step, SHALLOW_STEPS)
     labels = state.select("title", "label")
@@ -43,6 +43,11 @@ def weak_labels(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
     return checkpoint(merged.select("title", F.coalesce("wider", "label").alias("label")))
 
 
+def graph_within(graph: Graph, labels: DataFrame) -> Graph:
+    """The links whose two ends have a row in ``labels``, with the same ``label``."""
+    return Graph.from_links(*_links_within(graph, labels))
+
+
 def named_groups(labels: DataFrame, name: str, **facts: Column) -> DataFrame:
     """Name each ``label`` after its first title, and add ``n_members`` and other ``facts``."""
     groups = labels.groupBy("label").agg(
@@ -67,7 +72,7 @@ def strong_labels(graph: Graph) -> DataFrame:
         ends = _lowest_both_ways(graph, remaining)
         is_done = F.col("ancestor") == F.col("descendant")
         found.append(ends.where(is_done).select("title", F.col("ancestor").alias("label")))
-        graph = _graph_within(graph, ends.where(~is_done))
+        graph = _undecided_graph(graph, ends.where(~is_done))
         linked = graph.sources().select(layers.title_of().alias("title"))
         remaining = titles.join(linked, "title", "left_semi")
     alone = titles.select("title", F.col("number").alias("label"))
@@ -129,7 +134,7 @@ def _sides_of_pivot(graph: Graph, titles: DataFrame) -> tuple[DataFrame, bool]:
     return sides.drop("weight"), size["core"] > max(1, size["in"], size["out"], size["rest"])
 
 
-def _numbered(graph: Graph, vertices: DataFrame) -> DataFrame:
+def numbered(graph: Graph, vertices: DataFrame) -> DataFrame:
     """Add a distinct ``number``, in an order that has nothing to do with the links."""
     shuffled = vertices.sortWithinPartitions(F.xxhash64("title"), "title")
     return graph.save(shuffled.withColumn("number", F.monotonically_increasing_id()))
@@ -143,7 +148,7 @@ def _numbered_titles(graph: Graph, pivot: str | None = None) -> DataFrame:
     weight = F.when(F.count("*") == 2, F.min("out_degree")).otherwise(0)
     per_title = graph.out_degrees().groupBy(layers.title_of().alias("title"))
     weighed = per_title.agg(weight.alias("weight"))
-    titles = _numbered(graph, weighed)
+    titles = numbered(graph, weighed)
     if pivot is None:
         best = titles.orderBy(F.desc("weight"), "title").first()
         pivot = best and best["title"]
@@ -171,21 +176,26 @@ def _lowest_both_ways(graph: Graph, titles: DataFrame) -> DataFrame:
     )
 
 
-def _graph_within(graph: Graph, ends: DataFrame) -> Graph:
+def _undecided_graph(graph: Graph, ends: DataFrame) -> Graph:
     """The links between titles of ``ends`` that have the same ancestor and descendant."""
     vertices = ends.select(
         layers.in_layer(F.lit(layers.FORWARD), "title").alias("title"),
-        F.struct("ancestor", "descendant").alias("found"),
+        F.struct("ancestor", "descendant").alias("label"),
     )
+    links, max_rows = _links_within(graph, vertices)
+    kept = links.select(layers.title_of("src").alias("src"), layers.title_of("dst").alias("dst"))
+    return Graph.from_links(layers.two_directions(kept), max_rows)
+
+
+def _links_within(graph: Graph, labels: DataFrame) -> tuple[DataFrame, int]:
+    """The stored links between equal labels, and a bound on their number."""
+    labels = labels.select("title", "label")
     sent, size = graph.measure(
-        graph.attach(vertices).select("title", "found", F.explode("links").alias("dst")),
+        graph.attach(labels).selectExpr("title AS src", "label", "explode(links) AS dst"),
         n=F.count("*"),
     )
-    compared = lookup(sent, vertices.toDF("dst", "at_dst"), "dst", ["title"], max_rows=size["n"])
-    kept = compared.where("found = at_dst").select(
-        layers.title_of().alias("src"), layers.title_of("dst").alias("dst")
-    )
-    return Graph.from_links(layers.two_directions(staged(kept)), size["n"])
+    compared = lookup(sent, labels.toDF("dst", "at_dst"), "dst", ["src"], max_rows=size["n"])
+    return staged(compared.where("label = at_dst").select("src", "dst")), size["n"]
 
 
 def _label_spreading(graph: Graph, vertices: DataFrame) -> tuple[DataFrame, Step]:
