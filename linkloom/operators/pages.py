@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.columns import evaluated_once
 from linkloom.functions.titles import page_name
-from linkloom.sources.dumps import DUMP_END, PAGE_END, PAGE_START, holds_record, record_of
+from linkloom.sources.dumps import DUMP_END, PAGE_START, with_records
 
 # Elements are declared as arrays because Spark would otherwise keep the last of several, and the
 # first is wanted. _VALUE holds an element's own text, in pieces if child nodes interrupt it.
@@ -68,29 +68,24 @@ def drop_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, rejects
 
 
-def profile_files(segments: DataFrame) -> DataFrame:
-    """Per file in the rows of ``scan_segments``: its size, what it holds, whether it is whole."""
+def describe_segments(segments: DataFrame) -> DataFrame:
+    """Reduce each row of ``scan_segments`` to what ``profile_files`` needs."""
     closes = F.col("text").rlike(rf"{DUMP_END}[{_XML_SPACE}]*\z")
+    measured = segments.withColumns({"bytes": F.octet_length("text"), "closes": closes})
+    return parse_pages(with_records(measured)).drop("text", "xml")
+
+
+def profile_files(described: DataFrame) -> DataFrame:
+    """Per file in the described segments: its size, what it holds, and whether it is whole."""
     is_start = ~F.col("is_lead")
-    counted = segments.select(
-        "file_name",
-        (F.octet_length("text") + F.when(is_start, len(PAGE_START)).otherwise(0)).alias("bytes"),
-        is_start.alias("is_start"),
-        holds_record().alias("is_record"),
-        F.struct("place", closes.alias("closes")).alias("ending"),
-        F.when(holds_record(), record_of()).otherwise(PAGE_START + PAGE_END).alias("xml"),
-    )
-    is_page = F.col("reason").isNull()
-    per_title = (
-        parse_pages(counted)
-        .groupBy("file_name", F.when(is_page, F.col("title")).alias("title"))
-        .agg(
-            F.sum("bytes").alias("n_bytes"),
-            F.count_if("is_start").alias("n_starts"),
-            F.count_if("is_record").alias("n_records"),
-            F.count_if(is_page).alias("n_pages"),
-            F.max("ending").alias("ending"),
-        )
+    is_record = is_start & F.col("is_closed")
+    is_page = is_record & F.col("reason").isNull()
+    per_title = described.groupBy("file_name", F.when(is_page, F.col("title")).alias("title")).agg(
+        F.sum(F.col("bytes") + is_start.cast("int") * len(PAGE_START)).alias("n_bytes"),
+        F.count_if(is_start).alias("n_starts"),
+        F.count_if(is_record).alias("n_records"),
+        F.count_if(is_page).alias("n_pages"),
+        F.max(F.struct("place", "closes")).alias("ending"),
     )
     return per_title.groupBy("file_name").agg(
         *(F.sum(name).alias(name) for name in ("n_bytes", "n_starts", "n_records", "n_pages")),

@@ -11,7 +11,7 @@ from linkloom.functions.lines import gap_joined
 from linkloom.functions.titles import page_name
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import canonicalize_links, extract_links
-from linkloom.operators.pages import drop_malformed, parse_pages, profile_files
+from linkloom.operators.pages import describe_segments, drop_malformed, profile_files
 from linkloom.operators.rank import attach_ranks
 from linkloom.plans import inputs
 from linkloom.sources import rank_files
@@ -33,7 +33,7 @@ def scan_dump_records(
 
 def load_dump_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the name and text of every sound page in the dump."""
-    pages, _ = drop_malformed(parse_pages(scan_dump_records(spark, data_dir)))
+    pages, _ = drop_malformed(inputs.parsed_dump(spark, data_dir))
     return publish_table(pages, output)
 
 
@@ -41,13 +41,14 @@ def quarantine_dump_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the dump records that can't become pages, with the reason, for someone to repair."""
-    _, rejects = drop_malformed(parse_pages(scan_dump_records(spark, data_dir)))
+    _, rejects = drop_malformed(inputs.parsed_dump(spark, data_dir))
     return publish_table(rejects, output)
 
 
 def profile_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each dump file whether it is complete and how much of it is usable."""
-    return profile_files(scan_segments(spark, inputs.dump_folder(spark, data_dir)))
+    folder = inputs.dump_folder(spark, data_dir)
+    return profile_files(scan_segments(spark, folder, reduce=describe_segments))
 
 
 def extract_link_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from linkloom.operators.graph import Graph
 from linkloom.operators.layers import two_directions
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import both_ways, filter_links, page_links
+from linkloom.operators.pages import parse_pages
 from linkloom.operators.snapshots import latest_ranks
 from linkloom.sources.archives import restore_dump_files, restore_text_file
+from linkloom.sources.dumps import scan_records
 from linkloom.sources.rank_files import non_blank, parse_adjacency, parse_ranks
 from linkloom.sources.tables import load_table
 
@@ -19,6 +21,11 @@ def dump_folder(spark: SparkSession, data_dir: str) -> str:
     return restore_dump_files(load_table(spark, data_dir, "dump_blocks"))
 
 
+def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``parse_pages`` for every record of the archived dump."""
+    return scan_records(spark, dump_folder(spark, data_dir), reduce=parse_pages)
+
+
 def text_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     """A folder with one of the archived line tables as text files."""
     return restore_text_file(load_table(spark, data_dir, table))

@@ -14,7 +14,7 @@ from linkloom.functions.lines import gap_joined
 from linkloom.operators import links, rank, report
 from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import checkpoint
-from linkloom.operators.pages import drop_malformed, parse_pages
+from linkloom.operators.pages import drop_malformed
 from linkloom.plans import inputs, runs
 from linkloom.plans.ingest import scan_dump_records
 from linkloom.sources import rank_files
@@ -31,12 +31,12 @@ def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each page record: its title and text, or the reason that it has none."""
     is_page = F.col("reason").isNull()
     page = (F.when(is_page, F.col(name)).alias(name) for name in ("title", "text"))
-    return parse_pages(scan_dump_records(spark, data_dir)).select("file_name", *page, "reason")
+    return inputs.parsed_dump(spark, data_dir).select("file_name", *page, "reason")
 
 
 def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each dump file are kept, and how many are dropped for each reason."""
-    parsed = parse_pages(scan_dump_records(spark, data_dir)).drop("text")
+    parsed = inputs.parsed_dump(spark, data_dir).drop("text")
     pages, rejects = drop_malformed(checkpoint(parsed))
     kept = pages.select("file_name", F.lit("kept").alias("outcome"))
     outcomes = kept.union(rejects.select("file_name", "reason"))
@@ -45,7 +45,7 @@ def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_dump_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links in the pages of the dump, as they are written."""
-    pages, _ = drop_malformed(parse_pages(scan_dump_records(spark, data_dir)))
+    pages, _ = drop_malformed(inputs.parsed_dump(spark, data_dir))
     return links.extract_links(pages)
 
 

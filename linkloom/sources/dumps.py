@@ -1,21 +1,30 @@
-"""Reading large XML files as records between two literal tags."""
+"""Reading large XML files as records between two literal tags, and writing such files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.session import shuffle_width
+from linkloom.operators.lineage import checkpoint
+from linkloom.operators.skew import broadcast_if_small
 
-# The tags that delimit a page and that close a complete dump file.
+# The tags that delimit a page and a complete dump file.
 PAGE_START = "<page>"
 PAGE_END = "</page>"
+DUMP_START = "<wikidump>"
 DUMP_END = "</wikidump>"
 
 # A file may be stored in consecutive parts, as file=x<name in hex>/part=<number>/<any name>.
 PART_PATH = r"/file=x(\p{XDigit}*)/part=(\d+)/[^/]*\z"
 
-_ROW_IDS_PER_TASK = 1 << 33
+# A step that gives one row for each row and keeps the columns that it doesn't know.
+Reduction = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def scan_records(
@@ -23,55 +32,64 @@ def scan_records(
     path: str | list[str],
     start_tag: str = PAGE_START,
     end_tag: str = PAGE_END,
+    reduce: Reduction = _unchanged,
 ) -> DataFrame:
     """``file_name`` and ``xml`` of every record in the files under ``path``, tags included.
 
     A record runs from a start tag to the next end tag with no other start tag between. Text outside
     records and records that are never closed give no row. Large files are read by many tasks, and
-    compressed files are decompressed.
+    compressed files are decompressed. The files are read once and the rows checkpointed, so pass a
+    parser as ``reduce``: then only what it leaves is saved.
     """
     if not start_tag or not end_tag:
         raise ValueError("The start tag and the end tag must not be empty")
-    closed = scan_segments(spark, path, start_tag).where(holds_record(end_tag))
-    return closed.select("file_name", record_of(start_tag, end_tag).alias("xml"))
 
+    def as_records(segments: DataFrame) -> DataFrame:
+        return reduce(with_records(segments, start_tag, end_tag))
 
-def holds_record(end_tag: str = PAGE_END) -> Column:
-    """Whether a row of ``scan_segments`` follows a start tag that is closed."""
-    return ~F.col("is_lead") & F.col("text").contains(end_tag)
+    segments = scan_segments(spark, path, start_tag, as_records)
+    return segments.where("is_closed AND NOT is_lead").drop("place", "is_closed", "is_lead")
 
 
-def record_of(start_tag: str = PAGE_START, end_tag: str = PAGE_END) -> Column:
-    """The record in such a row."""
-    return F.concat(F.lit(start_tag), F.substring_index("text", end_tag, 1), F.lit(end_tag))
+def with_records(
+    segments: DataFrame, start_tag: str = PAGE_START, end_tag: str = PAGE_END
+) -> DataFrame:
+    """Replace each segment's ``text`` by its record, ``xml``, which is empty unless ``is_closed``."""
+    is_closed = F.col("text").contains(end_tag)
+    content = F.when(is_closed, F.substring_index("text", end_tag, 1)).otherwise("")
+    xml = F.concat(F.lit(start_tag), content, F.lit(end_tag))
+    return segments.withColumns({"is_closed": is_closed, "xml": xml}).drop("text")
 
 
 def scan_segments(
-    spark: SparkSession, path: str | list[str], start_tag: str = PAGE_START
+    spark: SparkSession,
+    path: str | list[str],
+    start_tag: str = PAGE_START,
+    reduce: Reduction = _unchanged,
 ) -> DataFrame:
-    """The ``text`` between the start tags of each file, with nothing left out.
+    """The ``text`` between the start tags of each file, or what ``reduce`` makes of it.
 
-    ``is_lead`` marks the text that opens a stored file and so follows no start tag. ``place`` sorts
-    the segments of one ``file_name``, also across its parts.
+    ``place`` sorts the segments of one ``file_name``, also across its parts. ``is_lead`` marks the
+    least of each stored file, which follows no start tag. That is decided on the saved rows, so it
+    doesn't depend on how splits are dealt to tasks, and no text is shuffled for it.
     """
     files = spark.read.text(path, lineSep=start_tag, recursiveFileLookup=True)
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    is_large = F.col("_metadata.file_size") > split_bytes
-
-    # The first split of a large file has a task to itself, so its lead is that task's first row.
-    opens_task = F.col("place.row") % _ROW_IDS_PER_TASK == 0
-    large = _placed(files.where(is_large)).withColumn(
-        "is_lead", (F.col("place.start") == 0) & opens_task
-    )
-    # Small files share tasks. Grouping them is safe, since none is larger than one split.
-    in_file = Window.partitionBy("path").orderBy("place.start", "place.row")
-    tasks = min(shuffle_width(spark), 2 * len(files.inputFiles()) + 1)
-    small = (
-        _placed(files.where(~is_large))
-        .repartition(tasks, "path")
-        .withColumn("is_lead", F.row_number().over(in_file) == 1)
+    segments = checkpoint(reduce(_placed(files).select(_file_name(), "place", "text")))
+    firsts = segments.where("place.start = 0").groupBy("place.path")
+    leads = broadcast_if_small(firsts.agg(F.min("place.row").alias("lead")).select("lead"))
+    marked = segments.join(leads, F.col("place.row") == F.col("lead"), "left")
+    return marked.withColumn("is_lead", F.col("lead").isNotNull()).drop("lead")
+
+
+def write_dump(records: DataFrame, path: str, file_bytes: int = 1 << 28) -> None:
+    """Write the ``xml`` of stored records as complete dump files of about ``file_bytes`` each."""
+    n_files = (records.agg(F.sum(F.octet_length("xml"))).first()[0] or 0) // file_bytes + 1
+    content = records.selectExpr(f"pmod(hash(xml), {n_files}) AS file", "1 AS section", "xml")
+    roots = records.sparkSession.range(n_files).selectExpr(
+        "int(id)", f"stack(2, 0, '{DUMP_START}', 2, '{DUMP_END}')"
     )
-    return large.unionByName(small).select(_file_name(), "place", "is_lead", "text")
+    files = content.union(roots).repartitionById(n_files, "file").sortWithinPartitions("section")
+    files.select("xml").write.option("maxRecordsPerFile", 0).text(path)
 
 
 def whole_files(stored: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from linkloom.operators.pages import drop_malformed, parse_pages
+from linkloom.operators.pages import describe_segments, drop_malformed, parse_pages, profile_files
 from linkloom.plans import archived_runs, ingest, inputs, steps
-from linkloom.sources.dumps import scan_records
+from linkloom.sources.dumps import scan_records, scan_segments
 from linkloom.streaming.replays import stream_dump_edges
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
-from tests.frames import frame
+from tests.frames import frame, plan_of
 
 
 def page(number: int) -> str:
@@ -31,6 +31,22 @@ def test_a_large_file_is_read_by_many_tasks_and_each_record_once(spark, tmp_path
     assert_same_rows(found, [("a b+%.xml", page(-1)), *(("big.xml", xml) for xml in records)])
 
 
+@pytest.mark.parametrize("max_tasks", [None, 1, 2])
+def test_leads_do_not_depend_on_how_splits_are_dealt(spark, tmp_path, configure, max_tasks):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    if max_tasks:
+        configure("spark.sql.files.maxPartitionNum", max_tasks)
+    expected = []
+    for name, n in {"a": 300, "b": 300, "c": 170, "d": 2}.items():
+        content = page(-1).removeprefix("<page>") + "".join(map(page, range(n))) + "</wikidump>"
+        (tmp_path / name).write_text(content, "utf-8")
+        expected.append((name, len(content.encode()), n, n, n, n, True))
+    assert scan_records(spark, str(tmp_path)).count() == 772
+    segments = scan_segments(spark, str(tmp_path), reduce=describe_segments)
+    assert "Exchange hashpartitioning" not in plan_of(segments)
+    assert_same_rows(profile_files(segments), expected)
+
+
 @pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
 def test_compressed_files(spark, tmp_path, suffix, compress):
     (tmp_path / f"a.xml.{suffix}").write_bytes(compress((page(1) + page(2)).encode()))
