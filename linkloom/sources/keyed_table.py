@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkloom.sources.storage import child_names, stored_bytes
 from linkloom.sources.versions import (
     CHANGE,
     Version,
@@ -24,9 +25,15 @@ _BASE = "base"
 class KeyedTable:
     """Parquet rows with a unique key, kept as a base and the changes committed since.
 
-    ``combine`` reduces any rows of the ``schema`` to one per key. It also sees a ``version`` column
-    that rises with each commit. Reading applies it to the keys that have changes, and once
-    ``max_changes`` commits have piled up they are folded into a new base. Each commit is atomic.
+    ``combine`` reduces any rows of the ``schema`` to one per key, and may be given its own results
+    again. It also sees a ``version`` column that rises with each commit. Reading applies it to the
+    keys that have changes. Each commit is atomic.
+
+    Once more than ``max_changes`` commits have piled up, the newest are folded into one. An older
+    one is included only if it is no larger than those together, so a row is rewritten about once
+    for each doubling of the table, and small batches never touch a large base.
+
+    If ``part`` is given, an integer expression in SQL, each of its values has files of its own.
     """
 
     spark: SparkSession
@@ -35,12 +42,15 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     max_changes: int = 16
+    part: str | None = None
 
     @classmethod
-    def of_distinct(cls, spark: SparkSession, folder: str, schema: str) -> KeyedTable:
+    def of_distinct(
+        cls, spark: SparkSession, folder: str, schema: str, part: str | None = None
+    ) -> KeyedTable:
         """A table that is a set: all its columns together are the key."""
         keys = StructType.fromDDL(schema).names
-        return cls(spark, folder, schema, keys, lambda rows: rows.select(*keys).distinct())
+        return cls(spark, folder, schema, keys, lambda rows: rows[keys].distinct(), part=part)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must be unique by key, the whole table."""
@@ -51,8 +61,9 @@ class KeyedTable:
         if batch is not None and self.holds(batch):
             return
         self._commit(changes, CHANGE, batch)
-        if len(live_versions(self.spark, self.folder)) > self.max_changes:
-            self._commit(self.read(), _BASE, batch)
+        live = live_versions(self.spark, self.folder)
+        if len(live) > self.max_changes:
+            self._fold(live, batch)
 
     def holds(self, batch: int) -> bool:
         """Whether this batch of a stream, or a later one, has been merged."""
@@ -78,16 +89,33 @@ class KeyedTable:
         untouched = base.join(touched, keys, "left_anti")
         return untouched.select(*columns).unionByName(merged.select(*columns))
 
-    def stored_rows(self) -> DataFrame:
-        """The rows of the base and of the changes, not combined. Filters reach the files."""
-        return self._rows(live_versions(self.spark, self.folder))
-
-    def _rows(self, versions: list[Version]) -> DataFrame:
+    def stored_rows(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the base and of the changes, not combined; if given, only of ``parts``."""
+        return self._rows(live_versions(self.spark, self.folder), parts)
+
+    def _rows(self, versions: list[Version], parts: Collection[int] | None = None) -> DataFrame:
+        folders = [version.path for version in versions]
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in wanted.intersection(child_names(self.spark, folder))
+            ]
         reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        return reader.parquet(*(version.path for version in versions))
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _fold(self, live: list[Version], batch: int | None) -> None:
+        sizes = [stored_bytes(self.spark, version.path) for version in live]
+        n = next((n for n in range(2, len(live)) if sizes[n] > sum(sizes[:n])), len(live))
+        kind = _BASE if n == len(live) else f"{CHANGE}{live[n].number + 1}"
+        self._commit(self.combine(self._rows(live[:n])), kind, batch)
 
     def _commit(self, rows: DataFrame, kind: str, batch: int | None) -> None:
         label = kind if batch is None else f"{kind}-{batch}"
         with new_version(self.spark, self.folder, label) as version:
             number = F.lit(version.number).cast("bigint").alias("version")
-            rows.select(*StructType.fromDDL(self.schema).names, number).write.parquet(version.path)
+            rows = rows.select(*StructType.fromDDL(self.schema).names, number)
+            if self.part:
+                rows = rows.withColumn("part", F.expr(self.part)).hint("rebalance", "part")
+            rows.write.parquet(version.path, partitionBy="part" if self.part else None)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.sources import storage
 
 COMMIT_MARKER = "_COMMITTED"
-# A version whose label starts like this adds to the ones before it instead of replacing them.
+# A version whose label starts like this adds to the ones before it instead of replacing them. If a
+# number follows at once, it replaces the versions from that number on and adds to the older ones.
 CHANGE = "change"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 
@@ -34,6 +35,13 @@ class Version(NamedTuple):
     def is_change(self) -> bool:
         return self.label.startswith(CHANGE)
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the oldest version whose content this one holds."""
+        if not self.is_change:
+            return 0
+        return int(self.label.removeprefix(CHANGE).partition("-")[0] or self.number)
+
 
 def committed_versions(spark: SparkSession, output: str) -> Iterator[Version]:
     """The finished versions of an output, newest first."""
@@ -44,9 +52,10 @@ def committed_versions(spark: SparkSession, output: str) -> Iterator[Version]:
 
 def live_versions(spark: SparkSession, output: str) -> list[Version]:
     """The versions that readers need: the last whole one and the changes since, newest first."""
-    live = []
+    live: list[Version] = []
     for version in committed_versions(spark, output):
-        live.append(version)
+        if not live or version.number < live[-1].covers_from:
+            live.append(version)
         if not version.is_change:
             break
     return live

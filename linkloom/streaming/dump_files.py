@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.wikitext import link_targets
-from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import filter_links
 from linkloom.operators.pages import drop_malformed, parse_pages
 from linkloom.sources.dumps import scan_records, whole_files
@@ -33,13 +32,11 @@ def follow_dump_edges(spark: SparkSession, feed: Feed, output: str) -> DataFrame
     edges = KeyedTable(spark, f"{output}/edges", schema, ["src", "dst"], combine)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        files = [literal_path(path) for (path,) in whole_files(arrivals).take(feed.files_per_batch)]
+        # A batch is bounded by the setting that it began with, which a restart may have lowered.
+        files = [literal_path(path) for (path,) in whole_files(arrivals).collect()]
         if not files or edges.holds(batch):
             return
-        parsed = parse_pages(scan_records(spark, files))
-        pages, rejects = drop_malformed(
-            checkpoint(parsed.withColumn("targets", link_targets("text")).drop("text"))
-        )
+        pages, rejects = drop_malformed(scan_records(spark, files, reduce=_with_targets))
         with publish(spark, f"{output}/quarantine/batch-{batch}") as folder:
             rejects.write.parquet(folder)
         links = pages.selectExpr("file_name", "title AS src", "explode(targets) AS dst")
@@ -50,3 +47,7 @@ def follow_dump_edges(spark: SparkSession, feed: Feed, output: str) -> DataFrame
 
     feed.consume(feed.paths(spark), output, handle)
     return edges.read()
+
+
+def _with_targets(records: DataFrame) -> DataFrame:
+    return parse_pages(records).withColumn("targets", link_targets("text")).drop("text")

@@ -62,7 +62,8 @@ def follow_watched_edits(
 
     schema = "title string, hour_start timestamp, rank double, n_edits bigint, n_wipes bigint"
     counts = KeyedTable(spark, f"{output}/counts", schema, ["title", "hour_start"], combine)
-    seen = KeyedTable.of_distinct(spark, f"{output}/seen", "micros bigint, rev_id bigint")
+    day = "micros DIV (24 * 3600 * 1000000L)"
+    seen = KeyedTable.of_distinct(spark, f"{output}/seen", "micros bigint, rev_id bigint", day)
     watched = staged(watched.select("title", "rank"))
     edits = feed.rows(spark, SCHEMAS["page_edits"]).select(
         "rev_id",
@@ -73,7 +74,7 @@ def follow_watched_edits(
 
     def handle(rows: DataFrame, batch: int) -> None:
         relevant = lookup(rows.distinct(), watched, "title", ["rev_id"])
-        count_once(relevant, batch, "micros", seen, counts, tally)
+        count_once(relevant, batch, seen, counts, tally)
 
     feed.consume(edits, output, handle)
     return counts.read()

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from linkloom.operators.lineage import checkpoint, measured
+from linkloom.operators.lineage import checkpoint
 from linkloom.sources.keyed_table import KeyedTable
-from linkloom.sources.storage import require_separate
+from linkloom.sources.storage import releasing_scratch, require_separate
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,13 @@ class Feed:
         """Call ``handle`` with the rows and number of each batch that is new to ``output``."""
         require_separate(stream.sparkSession, self.folder, output)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+        def handle_and_tidy(rows: DataFrame, batch: int) -> None:
+            with releasing_scratch(stream.sparkSession):
+                handle(rows, batch)
+
         query = (
-            stream.writeStream.foreachBatch(handle)
+            stream.writeStream.foreachBatch(handle_and_tidy)
             .option("checkpointLocation", f"{output}/progress")
             .trigger(**trigger)
             .start()
@@ -67,24 +72,22 @@ class Feed:
 def count_once(
     events: DataFrame,
     batch: int,
-    time: str,
     seen: KeyedTable,
     counts: KeyedTable,
     tally: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Merge the ``tally`` of the events that aren't in ``seen`` yet into ``counts``.
 
-    Only the part of ``seen`` within the batch's range of ``time`` is read. The counts are committed
+    ``seen`` has a part for each day, and only the batch's days are read. The counts are committed
     first, so a batch that is replayed after a stop between the two commits finds the same events.
     """
     if seen.holds(batch):
         return
-    distinct, span = measured(
-        events.distinct(), n_events=F.count("*"), first=F.min(time), last=F.max(time)
-    )
-    if not span["n_events"]:
+    distinct = checkpoint(events.distinct())
+    # The calendar bounds this list.
+    days = distinct.agg(F.collect_set(F.expr(seen.part))).first()[0]
+    if not days:
         return
-    known = seen.stored_rows().where(F.col(time).between(span["first"], span["last"]))
-    fresh = checkpoint(distinct.join(known, list(seen.keys), "left_anti"))
+    fresh = checkpoint(distinct.join(seen.stored_rows(days), list(seen.keys), "left_anti"))
     counts.merge(tally(fresh), batch)
-    seen.merge(fresh.sortWithinPartitions(time), batch)
+    seen.merge(fresh, batch)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.times import utc_day
 from linkloom.operators.graph import Graph
+from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import filter_links
 from linkloom.operators.rank import damped_ranks
+from linkloom.operators.skew import broadcast_if_small
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.tables import SCHEMAS
-from linkloom.sources.versions import is_published, publish_table, published
+from linkloom.sources.versions import committed_versions, new_version, published
 from linkloom.streaming.feeds import Feed, count_once
 
 # A page is trending on a day with this many sources, and this many times those of the day before.
@@ -51,16 +55,12 @@ def follow_daily_sources(spark: SparkSession, feed: Feed, output: str) -> DataFr
     schema = "day date, title string, n_sources bigint"
     counts = KeyedTable(spark, f"{output}/counts", schema, ["day", "title"], combine)
     sighting = "day_number int, title string, src string"
-    seen = KeyedTable.of_distinct(spark, f"{output}/seen", sighting)
+    seen = KeyedTable.of_distinct(spark, f"{output}/seen", sighting, part="day_number")
     dated = _links(spark, feed).where(F.col("seen_at").isNotNull())
     sightings = dated.select(
         F.unix_date(utc_day("seen_at")).alias("day_number"), F.col("dst").alias("title"), "src"
     )
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        count_once(rows, batch, "day_number", seen, counts, tally)
-
-    feed.consume(sightings, output, handle)
+    feed.consume(sightings, output, partial(count_once, seen=seen, counts=counts, tally=tally))
     return counts.read()
 
 
@@ -77,20 +77,28 @@ def trending(daily_sources: DataFrame) -> DataFrame:
 
 
 def follow_ranks(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
-    """Keep the graph of all links so far, and publish its ranks anew after every batch."""
+    """Keep the graph of all links so far, and publish its ranks whenever it has gained edges."""
     graph = KeyedTable.of_distinct(spark, f"{output}/edges", "src string, dst string")
     ranks = f"{output}/ranks"
 
-    def publish_ranks() -> None:
-        publish_table(damped_ranks(Graph.from_links(graph.stored_rows())), ranks)
+    def refresh_ranks() -> None:
+        """Ranks are labelled with the version of the graph, so a restart sees if they are stale."""
+        stored = next((version.number for version in committed_versions(spark, graph.folder)), 0)
+        ranked = next((version.label for version in committed_versions(spark, ranks)), None)
+        if ranked != str(stored):
+            with new_version(spark, ranks, str(stored)) as version:
+                damped_ranks(Graph.from_links(graph.stored_rows())).write.parquet(version.path)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        graph.merge(rows.distinct(), batch)
-        publish_ranks()
+        edges = checkpoint(rows.distinct())
+        known = graph.stored_rows().join(broadcast_if_small(edges), ["src", "dst"], "left_semi")
+        new, size = measured(edges.join(known, ["src", "dst"], "left_anti"), n=F.count("*"))
+        if size["n"]:
+            graph.merge(new, batch)
+        refresh_ranks()
 
     feed.consume(_links(spark, feed).select("src", "dst"), output, handle)
-    if not is_published(spark, ranks):
-        publish_ranks()
+    refresh_ranks()
     return spark.read.schema("title string, rank double").parquet(published(spark, ranks))
 
 

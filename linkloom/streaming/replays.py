@@ -79,8 +79,8 @@ def _replay(spark: SparkSession, data_dir: str, table: str) -> Feed:
 
 
 def _in_batches(spark: SparkSession, folder: str) -> Feed:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    return Feed(folder, max(1, math.ceil(len(files) / BATCHES)))
+    n_files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).count()
+    return Feed(folder, max(1, math.ceil(n_files / BATCHES)))
 
 
 def _unused(spark: SparkSession, output: str | None) -> str:

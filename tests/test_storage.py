@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkloom.operators import edits
+from linkloom.operators.lineage import staged
 from linkloom.operators.links import build_adjacency, page_links
 from linkloom.plans import updates, updates_sql
 from linkloom.sources import storage
@@ -72,6 +73,25 @@ def test_merges_survive_compaction_and_repeated_batches(spark, tmp_path):
     assert sorted(superseded(spark, str(tmp_path))) == sorted(unused)
 
 
+def test_small_batches_never_rewrite_a_large_base(spark, tmp_path):
+    table = tally_table(spark, tmp_path)
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS key", "1L AS n"))
+    for batch in range(40):
+        table.merge(frame(spark, TALLY, [(str(batch % 3), 1)]), batch)
+    assert tuples(table.read().agg(F.count("*"), F.sum("n"))) == [(20_003, 20_040)]
+    assert [folder.name for folder in tmp_path.glob("*base*")] == ["v000001-base"]
+    assert table.stored_rows().select("version").distinct().count() <= table.max_changes
+
+
+def test_only_the_scratch_folders_of_a_block_are_released(spark):
+    kept = staged(spark.range(3))
+    with storage.releasing_scratch(spark):
+        (passing, *_) = staged(kept).inputFiles()
+        assert storage.exists(spark, passing)
+    assert not storage.exists(spark, passing)
+    assert kept.count() == 3
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = tally_table(spark, tmp_path)
     table.merge(frame(spark, TALLY, [("a", 1)]), 0)

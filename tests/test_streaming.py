@@ -139,6 +139,43 @@ def test_each_dump_file_is_taken_in_once(spark, feed, output, monkeypatch):
     assert tuples(spark.read.parquet(*folders).select("reason")) == [("malformed",)] * 3
 
 
+def test_a_stopped_batch_keeps_its_files_when_batches_get_smaller(spark, feed, output, monkeypatch):
+    for n in range(6):
+        content = f"<page><title>P{n}</title><revision><text>[[B]]</text></revision></page>"
+        Path(feed.folder, f"{n}.xml").write_text(content)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(KeyedTable, "merge")
+        follow_dump_edges(spark, Feed(feed.folder, 6), output)
+    edges = follow_dump_edges(spark, Feed(feed.folder, 2), output)
+    assert_same_rows(edges, [(f"P{n}", "B", 1, 1) for n in range(6)])
+
+
+def test_a_late_row_reads_only_its_day(spark, feed, output, monkeypatch):
+    def links(*days: int) -> list[tuple]:
+        return [("A", "B", None, NEW_YEAR + timedelta(days=day)) for day in days]
+
+    def recording(table, parts):
+        rows = stored_rows(table, parts)
+        read.extend(rows.inputFiles())
+        return rows
+
+    read, stored_rows = [], KeyedTable.stored_rows
+    monkeypatch.setattr(KeyedTable, "stored_rows", recording)
+    deliver(feed, "page_links", links(*range(20)))
+    link_log.follow_daily_sources(spark, feed, output)
+    deliver(feed, "page_links", links(2, 20))
+    counts = link_log.follow_daily_sources(spark, feed, output)
+    assert tuples(counts.select("n_sources")) == [(1,)] * 21
+    assert len(read) == 1
+
+
+def test_known_edges_are_neither_stored_nor_ranked_again(spark, feed, output):
+    for _ in range(2):
+        deliver(feed, "page_links", [("A", "B"), ("B", "C")])
+        assert link_log.follow_ranks(spark, feed, output).count() == 3
+    assert [len(list(Path(output, name).iterdir())) for name in ("edges", "ranks")] == [1, 1]
+
+
 def test_a_replay_refuses_an_output_that_has_seen_the_rows(spark, tiny_wiki, output):
     replays.stream_edge_history(spark, tiny_wiki, output)
     with pytest.raises(FileExistsError):
