@@ -7,14 +7,16 @@ serves the whole batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph, own, received
+from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.rank import DAMPING, ITERATIONS
 from linkloom.operators.rank_variants import personalized_ranks
+from linkloom.operators.searches import search_levels
 
 TOPICS_PER_PASS = 16
 
@@ -38,37 +40,19 @@ def click_depths(graph: Graph, portals: DataFrame) -> DataFrame:
 
     def depths_of(seeds: DataFrame, _: list[int]) -> tuple[DataFrame, list[Column]]:
         lanes = seeds.columns[1:]
-        start = seeds.select("title", *(F.when(F.col(lane), 0).alias(lane) for lane in lanes))
-        sent = graph.send(_distances(graph, start, lanes))
-        routes = sent.groupBy("title").agg(*(_best_route(lane).alias(lane) for lane in lanes))
-        return graph.save(routes), [F.col(lane) for lane in lanes]
+        is_portal = (f"IF({lane}, title, NULL) AS {lane}" for lane in lanes)
+        start = seeds.selectExpr("title", "0 AS batch", *is_portal)
+        levels = search_levels(graph, start, 1, "min(IF({lane} IS NULL, NULL, sender))")
+        numbered = (level.withColumn("clicks", F.lit(n)) for n, level in enumerate(levels))
+        routes = [F.expr(f"struct(clicks, IF(clicks = 0, NULL, {lane}) AS via)") for lane in lanes]
+        return reduce(DataFrame.union, numbered), [
+            F.when(F.isnotnull(lane), route) for lane, route in zip(lanes, routes)
+        ]
 
     depths = _per_topic(graph, portals, "clicks int, via string", depths_of)
     return depths.where(F.col("clicks").isNotNull())
 
 
-def _offered(lane: str) -> Column:
-    """In the rows of ``Graph.send``: the distance of the receiver by way of this row."""
-    return F.col(lane) + (~F.col("is_own")).cast("int")
-
-
-def _distances(graph: Graph, start: DataFrame, lanes: list[str]) -> DataFrame:
-    """A breadth-first search in each lane. Only vertices that have just been reached send."""
-    nearest = [F.min(_offered(lane)) for lane in lanes]
-    arrivals = [own(lane).isNull() & best.isNotNull() for lane, best in zip(lanes, nearest)]
-    columns = [best.alias(lane) for lane, best in zip(lanes, nearest)]
-    changed = F.greatest(F.lit(False), *arrivals).alias("changed")
-    step = graph.step(*columns, changed, active="changed")
-    distances, _ = graph.settle(start.withColumn("changed", F.lit(True)), step)
-    return distances
-
-
-def _best_route(lane: str) -> Column:
-    route = F.struct(_offered(lane).alias("clicks"), received("sender").alias("via"))
-    is_way_in = F.when(F.col("is_own"), F.col(lane) == 0).otherwise(F.col(lane).isNotNull())
-    return F.min(F.when(is_way_in, route))
-
-
 def _per_topic(
     graph: Graph,
     portals: DataFrame,
