@@ -9,7 +9,9 @@ sources are treated in two ways, and together they give the exact answer:
 
 That leaves the partners with which a page shares long lists only. Among pages with the same set,
 such a partner is the better the fewer sources it has. So only the first few of each set, its
-leaders, can be among anyone's best, and the others need not be tried.
+leaders, can be among anyone's best, and the others need not be tried. A page meets the leader of
+another set once, at their first common list, and only if their remaining lists and their sizes allow
+a similarity as high as that of the last partner that the page already has.
 """
 
 from __future__ import annotations
@@ -47,18 +49,25 @@ def top_cocited(
     )
     pages = _pages(mentions, is_long)
     ordinary = lookup(mentions.where(~is_long), pages.select("title", "id"), "title", ["source"])
+    listed = pages.where(F.size("lists") >= MIN_SHARED).select("id", "sources", "lists")
+    leaders = checkpoint(top_k(listed, ["lists"], ["sources", "id"], k + 1))
     candidates = checkpoint(
         _tile_pairs(ordinary, tile_links)
-        .unionByName(_leader_pairs(pages, k))
+        .unionByName(_pairs_with_own_leaders(listed, leaders))
         .groupBy("a", "b")
         .agg(F.sum("counted").alias("counted"))
         .where((F.col("counted") >= MIN_SHARED) | (_is_listed("a") & _is_listed("b")))
     )
     hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    best = _best_partners(_with_similarity(candidates, pages, hot), k)
+    so_far = checkpoint(_best(_both_ways(_with_similarity(candidates, pages, hot)), k))
+    bars = so_far.where(F.col("place") == k).selectExpr("a AS id", "similarity AS bar")
+    others = _best(_both_ways(pairs_across_sets(listed, leaders, bars)), k)
+    # A pair that also shares ordinary lists was found before, with its full and higher figures.
+    merged = so_far.unionByName(others).groupBy("a", "b")
+    best = checkpoint(_best(merged.agg(*(F.max(x).alias(x) for x in ("shared", "similarity"))), k))
     titles = pages.select("id", "title")
     named = best.join(titles.toDF("a", "title"), "a")
-    named = hot.join(named, titles.toDF("b", "other"), "b", ["a"])
+    named = lookup(named, titles.toDF("b", "other"), "b", ["a"])
     return named.select("title", "place", "other", "shared", "similarity")
 
 
@@ -105,17 +114,48 @@ def _tile_pairs(mentions: DataFrame, tile_links: int) -> DataFrame:
     )
 
 
-def _leader_pairs(pages: DataFrame, k: int) -> DataFrame:
-    """Pair each page with the leaders of every set that may share two long lists with its own."""
-    listed = pages.where(F.size("lists") >= MIN_SHARED)
-    leaders = top_k(listed, ["lists"], ["sources", "id"], k + 1)
-    # Two sets with two lists in common still have one in common without the longest of each.
-    probe = F.explode(F.slice("lists", 1, F.size("lists") - 1)).alias("list")
-    leader_lists = leaders.select(F.col("id").alias("leader"), probe)
-    met = lookup(listed.select("id", probe), leader_lists, "list", ["id"])
-    return met.where("id != leader").selectExpr(
-        "least(id, leader) AS a", "greatest(id, leader) AS b", "0 AS counted"
+def _pairs_with_own_leaders(listed: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pair each page with the leaders of its set that come before it."""
+    ahead = leaders.selectExpr("lists", "struct(sources, id) AS leader")
+    met = lookup(listed, ahead, "lists", ["id"]).where("leader < struct(sources, id)")
+    return met.selectExpr("least(id, leader.id) a", "greatest(id, leader.id) b", "0 AS counted")
+
+
+def pairs_across_sets(listed: DataFrame, leaders: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each pair of a page and the leader of another set that may reach a ``bar``, just once.
+
+    ``shared`` and ``similarity`` count the long lists only.
+    """
+    probes = checkpoint(
+        listed.join(leaders.select("id", "place"), "id", "left")
+        .join(bars, "id", "left")
+        .selectExpr("*", "posexplode(lists) AS (index, list)")
+        .selectExpr(
+            "list",
+            "id",
+            "sources",
+            "place IS NOT NULL AS leads",
+            "coalesce(bar, 0) AS bar",
+            "slice(lists, 1, index) AS earlier",
+            "slice(lists, index + 1, size(lists)) AS rest",
+        )
+        .where(F.size("rest") >= MIN_SHARED)
     )
+    seekers = probes.where("size(rest) / sources >= bar").selectExpr("list", "struct(*) AS p")
+    sought = probes.where("leads").selectExpr("list", "struct(*) AS l")
+    most = "least(size(p.rest), size(l.rest))"
+    best_case = f"{most} / (p.sources + l.sources - {most})"
+    met = (
+        lookup(seekers, sought, "list", ["p.id"])
+        .where(f"{best_case} >= p.bar")
+        .where(f"NOT (p.leads AND p.id > l.id AND {best_case} >= l.bar)")
+        .where("NOT arrays_overlap(p.earlier, l.earlier)")
+        .where("p.rest != l.rest OR p.earlier != l.earlier")
+        .withColumn("shared", evaluated_once(F.expr("size(array_intersect(p.rest, l.rest))")))
+        .where(F.col("shared") >= MIN_SHARED)
+    )
+    similarity = "shared / (p.sources + l.sources - shared) AS similarity"
+    return met.selectExpr("p.id AS a", "l.id AS b", "shared", similarity)
 
 
 def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
@@ -136,6 +176,9 @@ def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFr
     )
 
 
-def _best_partners(pairs: DataFrame, k: int) -> DataFrame:
-    both = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared", "similarity")
-    return top_k(both, ["a"], [F.desc("similarity"), "b"], k)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared", "similarity")
+
+
+def _best(partners: DataFrame, k: int) -> DataFrame:
+    return top_k(partners, ["a"], [F.desc("similarity"), "b"], k)

@@ -7,19 +7,26 @@ A vertex remembers how many neighbours (``n``) it has at each ``level`` of estim
 sqrt(E) rows even for the most linked one. So only vertices whose estimate has just dropped from
 ``before`` to ``core`` need to send. And once no vertex drops below some level, none ever will, so
 the vertices at that level are finished and the long tail of steps runs on the few that are not.
+
+A drop would travel along a chain one link per step. But a vertex with no supporter to spare must
+drop as soon as any of them does, so a connected run of such vertices is lowered all at once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import graph_within, weak_labels
 from linkloom.operators.graph import Graph, Step, own
 from linkloom.operators.lineage import staged
+from linkloom.operators.skew import lookup
 
 STEPS_PER_NARROWING = 8
+NARROWINGS_PER_SHORTCUT = 3
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -34,10 +41,12 @@ def core_numbers(graph: Graph) -> DataFrame:
         "true AS changed",
     )
     finished = []
-    while True:
+    for narrowing in count(1):
         state, is_settled = graph.settle(state, _refinement(graph), STEPS_PER_NARROWING)
         if is_settled:
             break
+        if narrowing % NARROWINGS_PER_SHORTCUT == 0:
+            state = _lower_runs(graph, state)
         levels = _unsettled_levels(state)
         is_open = f"(core IN {levels} OR core < before)"
         finished.append(state.where(f"NOT {is_open}"))
@@ -85,6 +94,22 @@ def _refinement(graph: Graph) -> Step:
     return refine
 
 
+def _lower_runs(graph: Graph, state: DataFrame) -> DataFrame:
+    """Lower each run of vertices at one level, none with support to spare, in which one dropped."""
+    vertices = state.groupBy("title").agg(
+        F.max("before").alias("label"),
+        F.expr("sum(IF(level >= before, n, 0)) AS support"),
+        F.bool_or("changed").alias("dropped"),
+    )
+    tight = staged(vertices.where("support <= label AND label > 1"))
+    runs = weak_labels(graph_within(graph, tight))
+    falling = runs.join(tight.where("dropped"), "title", "left_semi").select("label").distinct()
+    lowered = lookup(runs, falling, "label", ["title"], "left_semi").selectExpr("title", "1 AS fall")
+    core = F.least("core", F.col("before") - F.col("fall"))
+    state = state.join(staged(lowered), "title", "left").withColumn("core", core).drop("fall")
+    return graph.save(state.withColumn("changed", F.expr("is_first AND core < before")))
+
+
 def _unsettled_levels(state: DataFrame) -> str:
     """The levels that some vertex has just dropped below, as an SQL list of at most sqrt(2E)."""
     crossed = state.where("changed").selectExpr("explode(sequence(core + 1, before)) AS level")

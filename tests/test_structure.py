@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from linkloom.operators.cocitation import top_cocited
+from linkloom.operators.cocitation import pairs_across_sets, top_cocited
 from linkloom.operators.cores import STEPS_PER_NARROWING
 from linkloom.operators.graph import Graph
 from linkloom.operators.skew import PIECE_ROWS_SETTING
@@ -12,6 +12,7 @@ from linkloom.plans import inputs, structure, structure_sql, wiki_sql
 from linkloom.plans.wiki import resolve_redirects
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.frames import plan_of
 from tests.odd_wiki import write_tables
 
 
@@ -57,6 +58,27 @@ def test_core_numbers_that_settle_slowly(spark, small_wiki, configure, passes):
     assert len(passes) > STEPS_PER_NARROWING
 
 
+def test_core_numbers_of_a_long_chain_take_few_passes(spark, tmp_path, passes):
+    chain, loop = shuffled_names("P", 3000), shuffled_names("R", 40)
+    links = [*path(chain), *ring(loop), (chain[0], loop[0])]
+    assert_core_numbers(spark, write_tables(tmp_path, page_links=links))
+    assert len(passes) < 100
+
+
+def test_a_level_of_a_search_shuffles_only_its_frontier(spark, tmp_path, monkeypatch):
+    def recording(graph, rows, *save, **measures):
+        plans.extend(plan_of(graph.laid_out(rows)) for _ in save)
+        return measure(graph, rows, *save, **measures)
+
+    plans, measure = [], Graph.measure
+    monkeypatch.setattr(Graph, "measure", recording)
+    links = [*ring(shuffled_names("P", 40)), *(("P0", f"Leaf {n}") for n in range(9))]
+    tables = write_tables(tmp_path, page_links=links, topic_portals=[("a", "P0"), ("b", "P1")])
+    assert_matches_sql(structure.portal_click_depth(spark, tables), structure_sql.CLICK_DEPTHS, tables)
+    # The frontier goes to its links, and both their ends and it go to the vertices that wait.
+    assert max(plan.count("Exchange") for plan in plans[1:]) == 3
+
+
 def test_a_long_chain_is_one_island_found_in_few_passes(spark, tmp_path, passes):
     names = shuffled_names("P", 3000)
     found = structure.weak_components(spark, write_tables(tmp_path, page_links=path(names)))
@@ -105,6 +127,20 @@ def test_cocitation_is_exact_whichever_lists_count_as_long(spark, tmp_path, tile
     assert_matches_sql(found, structure_sql.TOP_COCITED, tables)
 
 
+def test_pages_on_many_different_long_lists_meet_once(spark, tmp_path, monkeypatch):
+    def recording(*arguments):
+        met.append(pairs_across_sets(*arguments).checkpoint())
+        return met[0]
+
+    rng, pages, met = random.Random(3), shuffled_names("P", 600), []
+    monkeypatch.setattr("linkloom.operators.cocitation.pairs_across_sets", recording)
+    links = [(f"S{at}", dst) for at in range(20) for dst in rng.sample(pages, 300)]
+    tables = write_tables(tmp_path, page_links=links)
+    assert_matches_sql(structure.cocited_pages(spark, tables), structure_sql.TOP_COCITED, tables)
+    pairs = met[0].selectExpr("least(a, b)", "greatest(a, b)")
+    assert pairs.count() == pairs.distinct().count() > 0
+
+
 def test_long_redirect_chains_and_loops(spark, tmp_path):
     chain, loop = shuffled_names("C", 70), shuffled_names("L", 33)
     redirects = [*path([*chain, "End"]), ("End", None), *ring(loop), *path(["A", "B", "L3"])]
