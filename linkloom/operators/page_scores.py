@@ -12,8 +12,6 @@ from linkloom.operators.ordering import top_k, with_positions
 from linkloom.operators.redirects import is_redirect, named_pages
 from linkloom.operators.skew import lookup
 
-CATEGORY_PREFIX = "Category:"
-
 
 def ranks_by_page(pages: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page_id``, name (``title``) and ``rank`` of every page; null if its name has no rank."""
@@ -31,15 +29,8 @@ def rank_per_kind(pages: DataFrame, ranks: DataFrame) -> DataFrame:
     return sums.withColumn("rank_share", F.try_divide("rank_sum", F.lit(whole["rank"])))
 
 
-def category_leaders(links: DataFrame, ranks: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best-ranked members of each category that unfiltered ``links`` put pages in."""
-    category = F.substr("dst", F.lit(len(CATEGORY_PREFIX) + 1))
-    members = (
-        links.where(F.col("dst").startswith(CATEGORY_PREFIX) & (category != ""))
-        .select(category.alias("category"), F.col("src").alias("title"))
-        .distinct()
-    )
-    members = checkpoint(members)
+def category_leaders(members: DataFrame, ranks: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best-ranked of each category's saved ``members``."""
     scored = lookup(members, ranks, "title", ["category"], "left").fillna(0.0, ["rank"])
     order = [significant_digits("rank").desc(), "title"]
     sizes = members.groupBy("category").agg(F.count("*").alias("n_members"))

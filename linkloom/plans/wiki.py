@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.titles import page_name
 from linkloom.operators import page_scores
+from linkloom.operators.categories import category_members, tree_totals
 from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import canonicalize_links, extract_links, filter_links, page_links
 from linkloom.operators.rank import DAMPING, damped_ranks, uniform_rank
 from linkloom.operators.redirects import follow_redirects, redirected_links
 from linkloom.operators.skew import lookup
+from linkloom.operators.spelling import closest_names
 from linkloom.plans.inputs import page_graph
+from linkloom.session import shuffle_width
 from linkloom.sources.tables import load_table
 from linkloom.sources.versions import publish_table
 
@@ -53,10 +56,12 @@ def rank_by_page_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the best-ranked pages of every category, from the category links that ranking drops."""
-    pages = load_table(spark, data_dir, "wiki_pages").select("title", "text")
-    links = checkpoint(canonicalize_links(extract_links(pages)).select("src", "dst"))
-    ranks = damped_ranks(Graph.from_links(filter_links(links)))
-    return page_scores.category_leaders(links, ranks, k)
+    return page_scores.category_leaders(*_members_and_ranks(spark, data_dir), k)
+
+
+def category_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many pages and how much rank each subject holds, subcategories included."""
+    return tree_totals(*_members_and_ranks(spark, data_dir))
 
 
 def ranked_word_index(
@@ -73,6 +78,16 @@ def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_scores.missing_targets(pages, page_links(pages))
 
 
+def match_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for each target without a page the pages spelt most like it, to repair the links."""
+    pages = load_table(spark, data_dir, "wiki_pages")
+    names = pages.where("title != ''").select(page_name("title").alias("suggestion")).distinct()
+    broken = wanted_pages(spark, data_dir).select("title", "n_sources")
+    # Each title becomes many probes, so the tasks can't be sized by the bytes of the titles.
+    matches = closest_names(checkpoint(broken.repartition(shuffle_width(spark), "title")), names)
+    return matches.select("title", "suggestion", "distance", "n_sources")
+
+
 def orphan_and_dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the articles that nothing links to or that link to nothing."""
     pages = load_table(spark, data_dir, "wiki_pages")
@@ -82,3 +97,9 @@ def orphan_and_dead_end_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every redirect to its end, exposing long chains, loops and broken redirects."""
     return follow_redirects(load_table(spark, data_dir, "wiki_pages"))
+
+
+def _members_and_ranks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pages = load_table(spark, data_dir, "wiki_pages").select("title", "text")
+    links = checkpoint(canonicalize_links(extract_links(pages)).select("src", "dst"))
+    return category_members(links), damped_ranks(Graph.from_links(filter_links(links)))

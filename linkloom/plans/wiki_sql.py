@@ -56,10 +56,23 @@ SELECT CASE
     count(*) AS n_vertices, sum(rank) AS rank_sum, sum(rank) / sum(sum(rank)) OVER () AS rank_share
 FROM ranks LEFT JOIN named USING (title) GROUP BY kind"""
 
-CATEGORY_LEADERS = f"""{_WITH_SCORES},
+_WITH_CATEGORIES = f"""{_WITH_SCORES},
 categories AS (
     SELECT DISTINCT dst[10:] AS category, src AS title
-    FROM {link_spans("wiki_pages")} WHERE dst LIKE 'Category:_%')
+    FROM {link_spans("wiki_pages")} WHERE dst LIKE 'Category:_%')"""
+
+CATEGORY_TREE_TOTALS = f"""{_WITH_CATEGORIES},
+below AS (
+    SELECT category, title FROM categories
+    UNION
+    SELECT b.category, c.title FROM below b JOIN categories c ON b.title = 'Category:' || c.category)
+SELECT category,
+    count(*) FILTER (title LIKE 'Category:_%' AND title[10:] <> category) AS n_subcategories,
+    count(*) FILTER (title NOT LIKE 'Category:_%') AS n_pages,
+    coalesce(sum(rank) FILTER (title NOT LIKE 'Category:_%'), 0) AS rank_sum
+FROM below LEFT JOIN ranks USING (title) GROUP BY category"""
+
+CATEGORY_LEADERS = f"""{_WITH_CATEGORIES}
 SELECT category,
     row_number() OVER (
         PARTITION BY category ORDER BY {rounded("coalesce(ranks.rank, 0)")} DESC, title)::INT
