@@ -16,8 +16,7 @@ from pyspark.sql import SparkSession
 from linkloom.catalog import jobs
 from linkloom.plans import runs
 from linkloom.session import build_session
-from linkloom.sources.rank_files import read_page_count
-from linkloom.sources.storage import require_separate
+from linkloom.sources.storage import releasing_scratch, require_separate
 from linkloom.sources.versions import publish_table, published, superseded
 from linkloom.streaming import dump_files, edit_feed, link_log
 from linkloom.streaming.feeds import Feed
@@ -41,8 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig()
     logging.getLogger("linkloom").setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        print(args.action(build_session(args.master), args))
+        with releasing_scratch(spark):
+            print(args.action(spark, args))
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
@@ -63,13 +64,14 @@ def _count(spark: SparkSession, args: Namespace) -> str:
 
 
 def _iterate(spark: SparkSession, args: Namespace) -> str:
-    """Replace the state in a folder with that of the next iteration."""
-    return runs.run_iteration(spark, args.output, args.state, args.damping)
+    """Run one numbered iteration: publish its snapshot and replace the state."""
+    n = runs.stored_count(spark, args.count)
+    return runs.run_iteration(spark, args.output, args.iteration, n, args.state, args.damping)
 
 
 def _report(spark: SparkSession, args: Namespace) -> str:
     """Write the reports of saved snapshots."""
-    n = read_page_count(spark, args.count).first()["n"]
+    n = runs.stored_count(spark, args.count)
     return runs.run_report(spark, args.snapshots, n, args.output, _settings(args))
 
 
@@ -140,8 +142,9 @@ def _parser() -> ArgumentParser:
     _add_run_options(add("rank", _rank, "dump", "output"))
     add("parse", _parse, "dump", "output")
     add("count", _count, "adjacency", "output")
-    iterate = add("iterate", _iterate, "output")
-    iterate.add_argument("--state", help="a state file to start from")
+    iterate = add("iterate", _iterate, "count", "output")
+    iterate.add_argument("--iteration", type=int, required=True, help="its number, from 1")
+    iterate.add_argument("--state", help="an adjacency or state file to start from")
     iterate.add_argument("--damping", type=float, default=runs.STANDARD.damping)
     _add_run_options(add("report", _report, "snapshots", "count", "output"))
     _add_run_options(add("rank-adjacency", _rank_adjacency, "adjacency", "output"))

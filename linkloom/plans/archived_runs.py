@@ -8,12 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.editions import edition_records, parse_for_edition
+from linkloom.operators.graph import Graph
+from linkloom.operators.links import edges_of
+from linkloom.operators.pages import drop_malformed
+from linkloom.operators.rank import damped_ranks
 from linkloom.plans import inputs, runs
 from linkloom.sources import rank_files
-from linkloom.sources.archives import restore_text_file
+from linkloom.sources.dumps import scan_records, write_dump
 from linkloom.sources.storage import scratch_folder
-from linkloom.sources.tables import load_table
-from linkloom.sources.versions import publish
+from linkloom.sources.versions import publish, published
 
 ARCHIVED_STATE_ITERATION = 3
 
@@ -24,6 +28,20 @@ def rank_dump(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return runs.read_reports(spark, folder)
 
 
+def export_top_pages_dump(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the best-ranked pages and the redirects to them as a dump, for an offline edition."""
+    parsed = scan_records(spark, inputs.dump_folder(spark, data_dir), reduce=parse_for_edition)
+    pages, rejects = drop_malformed(parsed)
+    graph = Graph.from_links(edges_of(pages))
+    records = edition_records(pages, damped_ranks(graph), graph.n_sources)
+    with publish(spark, output) as folder:
+        write_dump(records, f"{folder}/dump")
+        rejects.write.parquet(f"{folder}/quarantine")
+    return records
+
+
 def dump_to_adjacency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the adjacency file of the dump: a line for each page that has a link left."""
     folder = runs.run_parse(spark, inputs.dump_folder(spark, data_dir), output)
@@ -40,10 +58,11 @@ def count_pages(spark: SparkSession, data_dir: str, output: str | None = None) -
 def rank_iteration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the state file one iteration further: every new rank, and whether the state keeps it."""
     run = output or scratch_folder(spark)
-    with publish(spark, run) as archived:
-        restore_text_file(load_table(spark, data_dir, "state_lines"), f"{archived}/state")
-    folder = runs.run_iteration(spark, run)
-    kept = rank_files.read_adjacency(spark, f"{folder}/state").select("title").distinct()
+    state = inputs.text_folder(spark, data_dir, "state_lines")
+    n = rank_files.non_blank(rank_files.read_lines(spark, state)).count()
+    folder = runs.run_iteration(spark, run, ARCHIVED_STATE_ITERATION + 1, n, state)
+    next_state = f"{published(spark, runs.state_output(run))}/state"
+    kept = rank_files.read_adjacency(spark, next_state).select("title").distinct()
     return (
         runs.read_snapshots(spark, folder)
         .join(kept.withColumn("in_state", F.lit(True)), "title", "left")
@@ -54,6 +73,8 @@ def rank_iteration(spark: SparkSession, data_dir: str, output: str | None = None
 def rank_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the reports of important pages from the saved snapshots, without ranking again."""
     snapshots = inputs.text_folder(spark, data_dir, "rank_lines")
+    # In a table, an iteration without rows is an empty snapshot.
+    rank_files.add_empty_snapshots(spark, snapshots, runs.STANDARD.reported)
     folder = runs.run_report(spark, snapshots, inputs.saved_page_count(spark, data_dir), output)
     return runs.read_reports(spark, folder)
 
@@ -66,6 +87,24 @@ def rank_adjacency_history(
     return runs.read_snapshots(spark, runs.run_from_adjacency(spark, adjacency, output))
 
 
+def rank_stage_by_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rank as a scheduler would, by stages that share only files: count, each iteration, report.
+
+    Returns every snapshot line with the ``n`` in use, and its ``position`` if it was reported.
+    """
+    run = output or scratch_folder(spark)
+    adjacency = inputs.text_folder(spark, data_dir, "adjacency_lines")
+    count = f"{runs.run_count(spark, adjacency, f'{run}/counted')}/count"
+    iterations = range(1, runs.STANDARD.iterations + 1)
+    for iteration in iterations:
+        state = adjacency if iteration == 1 else None
+        runs.run_iteration(spark, run, iteration, runs.stored_count(spark, count), state)
+    n = runs.stored_count(spark, count)
+    reports = runs.read_reports(spark, runs.run_report(spark, run, n, f"{run}/reported"))
+    history = runs.resumed_history(spark, run, iterations).withColumn("n", F.lit(n).cast("bigint"))
+    return history.join(reports.drop("rank"), ["iteration", "title"], "left")
+
+
 def resume_rank_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish the run that left the state file: every vertex's rank in the remaining iterations."""
     output = output or scratch_folder(spark)

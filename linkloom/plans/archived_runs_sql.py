@@ -20,6 +20,13 @@ ADJACENCY_HISTORY = f"""
 WITH RECURSIVE {saved_lines("adjacency_lines")}, {line_iterations(1, 8, "rank / n")}
 SELECT * FROM history"""
 
+HISTORY_WITH_REPORT_POSITIONS = f"""
+WITH RECURSIVE {saved_lines("adjacency_lines")}, {line_iterations(1, 8, "rank / n")}
+SELECT *, (SELECT n FROM size) AS n,
+    CASE WHEN iteration IN (1, 8) AND rank >= {THRESHOLD}
+        THEN row_number() OVER (PARTITION BY iteration ORDER BY rank DESC, title) END AS position
+FROM history"""
+
 RESUMED_HISTORY = f"""
 WITH RECURSIVE {saved_lines("state_lines")}, {line_iterations(4, 8, "rank")}
 SELECT * FROM history"""

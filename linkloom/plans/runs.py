@@ -31,8 +31,14 @@ from linkloom.operators.report import REPORT_FACTOR, filter_significant, sort_ra
 from linkloom.operators.skew import HotKeys
 from linkloom.sources import rank_files
 from linkloom.sources.dumps import scan_records
-from linkloom.sources.storage import require_separate, scratch_folder
-from linkloom.sources.versions import is_published, publish, published
+from linkloom.sources.storage import exists, require_separate, scratch_folder
+from linkloom.sources.versions import (
+    committed_versions,
+    is_published,
+    new_version,
+    publish,
+    published,
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +74,7 @@ def run_from_dump(
         history = rank.rank_history(graph, settings.iterations, settings.damping)
         side_by_side(
             spark,
-            partial(_write_snapshots, history, folder),
+            partial(_write_snapshots, history, folder, settings),
             partial(_write_reports, history, graph.n_sources, folder, settings),
             partial(_write_adjacency, graph.whole_lists(), folder),
             partial(_write_count, spark, graph.n_sources, folder),
@@ -98,24 +104,34 @@ def run_count(spark: SparkSession, adjacency: str, output: str | None) -> str:
 
 
 def run_iteration(
-    spark: SparkSession, run: str, state: str | None = None, damping: float = rank.DAMPING
+    spark: SparkSession,
+    run: str,
+    iteration: int,
+    n: int,
+    state: str | None = None,
+    damping: float = rank.DAMPING,
 ) -> str:
-    """The third stage alone: replace the state of the folder ``run`` with the next one.
+    """The third stage alone: one numbered iteration of the run in the folder ``run``.
 
-    The snapshot is published with it. ``state`` names a state file to start from instead. Stored
-    ranks are used as they stand, so this is not for a file that still holds placeholders.
+    It starts from the file ``state``, by default the one that the iteration before left. Iteration
+    1 divides the stored ranks, which are placeholders, by ``n``. The snapshot is published in
+    ``<run>/iteration-<k>``, and then the next state in ``<run>/state``, so a call can be repeated.
     """
+    rank.check_run(iteration, damping)
     if state:
         require_separate(spark, state, run)
-    source = state or f"{published(spark, run)}/state"
-    with publish(spark, run) as folder:
-        lines = _load_lines(spark, source)
-        ranks = checkpoint(rank.rank_state(lines.valid, lines.n, damping))
-        hot = HotKeys.find(lines.valid, "title", max_rows=lines.n)
+    lines = _load_lines(spark, state or _state_before(spark, run, iteration))
+    start = rank.init_ranks(lines.valid, n) if iteration == 1 else lines.valid
+    ranks = checkpoint(rank.rank_state(start, n, damping))
+    hot = HotKeys.find(lines.valid, "title", max_rows=lines.n)
+    with (
+        new_version(spark, state_output(run), str(iteration)) as next_state,
+        publish(spark, iteration_output(run, iteration)) as folder,
+    ):
         side_by_side(
             spark,
-            partial(_write_state, lines, ranks, hot, folder),
-            partial(_write_snapshots, ranks, folder),
+            partial(_write_state, lines, ranks, hot, next_state.path),
+            partial(_write_snapshot, ranks, iteration, folder),
             partial(lines.set_aside, folder),
         )
     return folder
@@ -128,10 +144,17 @@ def run_report(
     output: str | None,
     settings: RunSettings = STANDARD,
 ) -> str:
-    """The last stage alone: the reports of snapshots that lie in ``iteration=<k>`` folders."""
-    with publish(spark, _separate(spark, snapshots, output)) as folder:
-        parsed = rank_files.read_ranks(spark, snapshots)
-        parsed = parsed.where(F.col("iteration").isin(settings.reported))
+    """The last stage alone: the reports of a run's folder, or of ``iteration=<k>`` folders.
+
+    It fails if an iteration to be reported has no snapshot.
+    """
+    output = output or scratch_folder(spark)
+    sources = [_snapshot_of(spark, snapshots, iteration) for iteration in settings.reported]
+    for source in sources:
+        require_separate(spark, source, output)
+    tables = (rank_files.read_ranks(spark, source).drop("iteration") for source in sources)
+    parsed = rank.stack_iterations(settings.reported, tables)
+    with publish(spark, output) as folder:
         side_by_side(
             spark,
             partial(_write_reports, parsed.where("valid"), n, folder, settings),
@@ -152,7 +175,7 @@ def run_from_adjacency(
         last = history.where(F.col("iteration") == settings.iterations)
         side_by_side(
             spark,
-            partial(_write_snapshots, history, folder),
+            partial(_write_snapshots, history, folder, settings),
             partial(_write_state, lines, last, graph.hubs, folder),
             partial(_write_reports, history, n, folder, settings),
             partial(_write_count, spark, n, folder),
@@ -191,7 +214,7 @@ def resume_run(
         return
 
     lines = lines or _load_lines(spark, state)
-    n = rank_files.read_page_count(spark, f"{published(spark, start)}/count").first()["n"]
+    n = stored_count(spark, f"{published(spark, start)}/count")
     graph = Graph.from_adjacency(lines.valid)
     first = rank.rank_state(lines.valid, n, settings.damping)
     snapshots = rank.successive_ranks(graph, first, n, settings.damping)
@@ -199,7 +222,7 @@ def resume_run(
         with publish(spark, iteration_output(output, iteration)) as folder:
             side_by_side(
                 spark,
-                partial(_write_snapshots, ranks, folder),
+                partial(_write_snapshot, ranks, iteration, folder),
                 partial(_write_state, lines, ranks, graph.hubs, folder, ordered=False),
             )
             if iteration in settings.reported:
@@ -207,12 +230,22 @@ def resume_run(
 
 
 def iteration_output(output: str, iteration: int) -> str:
-    """Where ``resume_run`` publishes one iteration."""
+    """Where ``run_iteration`` and ``resume_run`` publish one iteration."""
     return f"{output}/iteration-{iteration}"
 
 
+def state_output(run: str) -> str:
+    """Where ``run_iteration`` publishes the ``state``, labelled with the iteration that left it."""
+    return f"{run}/state"
+
+
+def stored_count(spark: SparkSession, count: str) -> int:
+    """N from a page count file."""
+    return rank_files.read_page_count(spark, count).first()["n"]
+
+
 def resumed_history(spark: SparkSession, output: str, iterations: Sequence[int]) -> DataFrame:
-    """``iteration``, ``title`` and ``rank`` from the snapshots that ``resume_run`` published."""
+    """``iteration``, ``title`` and ``rank`` from snapshots that were published one by one."""
     folders = (published(spark, iteration_output(output, number)) for number in iterations)
     tables = (read_snapshots(spark, folder).drop("iteration") for folder in folders)
     return rank.stack_iterations(iterations, tables)
@@ -255,11 +288,27 @@ def _load_lines(spark: SparkSession, path: str) -> _Lines:
 
 def _parse_dump(spark: SparkSession, dump: str) -> tuple[DataFrame, DataFrame]:
     """The edges and the rejected records of XML files, which are read and parsed only once."""
-    parsed = with_links(parse_pages(scan_records(spark, dump))).drop("text")
-    pages, rejects = drop_malformed(checkpoint(parsed))
+    parsed = scan_records(spark, dump, reduce=lambda xml: with_links(parse_pages(xml)).drop("text"))
+    pages, rejects = drop_malformed(parsed)
     return edges_of(pages), rejects
 
 
+def _state_before(spark: SparkSession, run: str, iteration: int) -> str:
+    states = committed_versions(spark, state_output(run))
+    last = next((state for state in states if int(state.label) < iteration), None)
+    if last is None or int(last.label) != iteration - 1:
+        raise FileNotFoundError(f"{run} has no state to start iteration {iteration} from")
+    return f"{last.path}/state"
+
+
+def _snapshot_of(spark: SparkSession, snapshots: str, iteration: int) -> str:
+    if is_published(spark, iteration_output(snapshots, iteration)):
+        snapshots = f"{published(spark, iteration_output(snapshots, iteration))}/snapshots"
+    if not exists(spark, f"{snapshots}/iteration={iteration}"):
+        raise FileNotFoundError(f"{snapshots} has no snapshot of iteration {iteration}")
+    return f"{snapshots}/iteration={iteration}"
+
+
 def _separate(spark: SparkSession, source: str, output: str | None) -> str:
     output = output or scratch_folder(spark)
     require_separate(spark, source, output)
@@ -281,8 +330,14 @@ def _write_state(
     rank_files.write_adjacency(state, f"{folder}/state", ordered=ordered)
 
 
-def _write_snapshots(ranks: DataFrame, folder: str) -> None:
-    rank_files.write_ranks(sort_titles(ranks), f"{folder}/snapshots")
+def _write_snapshot(ranks: DataFrame, iteration: int, folder: str) -> None:
+    rank_files.write_ranks(sort_titles(ranks), f"{folder}/snapshots/iteration={iteration}")
+
+
+def _write_snapshots(history: DataFrame, folder: str, settings: RunSettings) -> None:
+    rank_files.write_ranks(sort_titles(history), f"{folder}/snapshots")
+    iterations = range(1, settings.iterations + 1)
+    rank_files.add_empty_snapshots(history.sparkSession, f"{folder}/snapshots", iterations)
 
 
 def _write_reports(history: DataFrame, n: int, folder: str, settings: RunSettings) -> None:

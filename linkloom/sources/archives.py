@@ -20,9 +20,9 @@ from linkloom.sources.storage import scratch_folder
 MIN_BLOCKS_PER_PART = 200
 
 
-def restore_text_file(lines: DataFrame, folder: str | None = None) -> str:
+def restore_text_file(lines: DataFrame) -> str:
     """Write each ``line``, in a folder per ``iteration`` if there is one. Returns the folder."""
-    folder = folder or scratch_folder(lines.sparkSession)
+    folder = scratch_folder(lines.sparkSession)
     folders = ["iteration"] if "iteration" in lines.columns else []
     lines.select(*folders, "line").write.partitionBy(*folders).text(folder)
     return folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import lines as formats
 from linkloom.functions.columns import evaluated_once
+from linkloom.sources.storage import create_file, exists
 
 Layout = Literal["initial", "rewritten"]
 
@@ -47,12 +49,7 @@ def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_adjacency(
-    state: DataFrame,
-    path: str,
-    layout: Layout = "rewritten",
-    *,
-    ordered: bool = True,
-    single_file: bool = False,
+    state: DataFrame, path: str, layout: Layout = "rewritten", *, ordered: bool = True
 ) -> None:
     """Write ``title`` and ``links``, and in the rewritten layout ``rank``, in title order.
 
@@ -64,12 +61,12 @@ def write_adjacency(
         line = formats.state_line("title", F.col("rank"), "links")
     else:
         raise ValueError(f"Unknown layout {layout!r}")
-    _write_lines(state.orderBy("title") if ordered else state, line, path, single_file)
+    _write_lines(state.orderBy("title") if ordered else state, line, path)
 
 
 def write_page_count(count: DataFrame, path: str) -> None:
     """Write the one row of ``count_pages``."""
-    _write_lines(count, formats.count_line(F.col("n")), path, single_file=False)
+    _write_lines(count, formats.count_line(F.col("n")), path)
 
 
 def read_page_count(spark: SparkSession, path: str) -> DataFrame:
@@ -126,18 +123,25 @@ def read_written_ranks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_ranks(ranks: DataFrame, path: str, *, single_file: bool = False) -> None:
+def write_ranks(ranks: DataFrame, path: str) -> None:
     """Write unquoted ``title``, tab, ``rank`` lines in the order of the rows.
 
     Rows with an ``iteration`` go to a folder per iteration, and must be sorted by it first.
     """
     folders = ["iteration"] if "iteration" in ranks.columns else []
-    _write_lines(ranks, formats.rank_line("title", F.col("rank")), path, single_file, folders)
+    _write_lines(ranks, formats.rank_line("title", F.col("rank")), path, folders)
+
+
+def add_empty_snapshots(spark: SparkSession, path: str, iterations: Iterable[int]) -> None:
+    """Give the iterations that had no rows an empty file, to tell them from missing snapshots."""
+    for iteration in iterations:
+        if not exists(spark, f"{path}/iteration={iteration}"):
+            create_file(spark, f"{path}/iteration={iteration}/part-00000.txt")
 
 
 def write_invalid_lines(parsed: DataFrame, path: str, folders: list[str] | None = None) -> None:
     """Set the lines that failed to parse aside, unchanged, in a folder per ``folders`` value."""
-    _write_lines(parsed.where(~F.col("valid")), F.col("line"), path, False, folders)
+    _write_lines(parsed.where(~F.col("valid")), F.col("line"), path, folders)
 
 
 def _iteration_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -147,11 +151,7 @@ def _iteration_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_lines(
-    rows: DataFrame, line: Column, path: str, single_file: bool, folders: list[str] | None = None
+    rows: DataFrame, line: Column, path: str, folders: list[str] | None = None
 ) -> None:
     folders = folders or []
-    lines = rows.select(*folders, line.alias("line"))
-    if single_file:
-        numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-        lines = numbered.repartition(1).sortWithinPartitions(*folders, "row_id").drop("row_id")
-    lines.write.partitionBy(*folders).text(path)
+    rows.select(*folders, line.alias("line")).write.partitionBy(*folders).text(path)

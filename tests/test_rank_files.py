@@ -69,18 +69,17 @@ def test_ranks_read_back_exactly_and_unquoted(spark, tmp_path):
         assert sorted(tuples(read(spark, path).select("title", "rank"))) == sorted(rows)
 
 
-@pytest.mark.parametrize("single_file", [False, True])
-def test_sorted_ranks_stay_sorted_across_files(spark, tmp_path, configure, single_file):
+def test_sorted_ranks_stay_sorted_across_files(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(5)
     rows = [(k, f"T{number}", rng.randrange(9) / 8) for number in range(500) for k in (1, 8)]
     ranks = frame(spark, "iteration int, title string, rank double", rows)
-    rank_files.write_ranks(sort_ranks(ranks), str(tmp_path / "out"), single_file=single_file)
+    rank_files.write_ranks(sort_ranks(ranks), str(tmp_path / "out"))
     for iteration in (1, 8):
         folder = Path(tmp_path, "out", f"iteration={iteration}")
         expected = sorted((-rank, title) for k, title, rank in rows if k == iteration)
         assert lines_in(folder) == [f"{title}\t{-rank}" for rank, title in expected]
-        assert (len(list(folder.glob("part-*"))) == 1) == single_file
+        assert len(list(folder.glob("part-*"))) > 1
 
 
 def test_a_single_iteration_stays_sorted_too(spark, tmp_path):

@@ -103,19 +103,33 @@ def test_from_dump_to_every_output(spark, command, dump, tmp_path):
 
 
 def test_the_stages_connect(command, dump, tmp_path):
-    adjacency = f"{command('parse', dump, tmp_path / 'parsed')}/adjacency"
+    adjacency, run = f"{command('parse', dump, tmp_path / 'parsed')}/adjacency", tmp_path / "run"
     count = f"{command('count', adjacency, tmp_path / 'counted')}/count"
-    ranked = command("rank-adjacency", adjacency, tmp_path / "run", "--iterations", 6)
-    command("iterate", tmp_path / "run")
-    last = command("iterate", tmp_path / "run")
-    assert last == command("current", tmp_path / "run")
-    assert ranks_in(f"{last}/snapshots") == pytest.approx(LAST_RANKS, abs=1e-11)
-
+    command("iterate", count, run, "--iteration", 1, "--state", adjacency)
+    for iteration in (2, 3, 3, 4, 5, 6, 7, 8):
+        last = command("iterate", count, run, "--iteration", iteration)
+    assert last == command("current", run / "iteration-8")
+    assert ranks_in(f"{last}/snapshots/iteration=8") == pytest.approx(LAST_RANKS, abs=1e-11)
+    reported = command("report", run, count, tmp_path / "report", "--report-factor", 0.5)
+    assert list(ranks_in(f"{reported}/reports/iteration=1")) == ["Alpha", "Gamma", "Sink", "gamma"]
+    assert list(ranks_in(f"{reported}/reports/iteration=8")) == ["Alpha", "Gamma"]
+
+    ranked = command("rank-adjacency", adjacency, tmp_path / "whole", "--iterations", 2)
     options = "--report", 2, "--report-factor", 1
     reported = command("report", f"{ranked}/snapshots", count, tmp_path / "report", *options)
     assert ranks_in(f"{reported}/reports/iteration=2") == pytest.approx({"Alpha": 0.214166666667})
 
 
+def test_stages_refuse_to_skip_an_iteration(spark, state, tmp_path):
+    run = str(tmp_path / "run")
+    runs.run_iteration(spark, run, 4, 5, state)
+    with pytest.raises(FileNotFoundError, match="start iteration 6"):
+        runs.run_iteration(spark, run, 6, 5)
+    with pytest.raises(FileNotFoundError, match="snapshot of iteration 1"):
+        runs.run_report(spark, run, 5, str(tmp_path / "report"))
+    assert not (tmp_path / "report").exists()
+
+
 @pytest.mark.parametrize("output", ["dump1", "dump1/out", ".", "other/../dump1/", "alias/out"])
 def test_an_output_that_overlaps_the_input_is_refused(spark, dump, tmp_path, output):
     (tmp_path / "alias").symlink_to(dump)
@@ -147,7 +161,7 @@ def test_resuming_after_a_stop_inside_an_iteration(spark, command, state, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(rank_files, "write_adjacency", fail)
         runs.resume_run(spark, state, 3, str(output))
-    assert list(output.glob("iteration-6/*/snapshots/part-*"))
+    assert list(output.glob("iteration-6/*/snapshots/iteration=6/part-*"))
 
     before = files()
     command("resume", state, output, "--finished", 3, "--report-factor", 0.5)
@@ -167,12 +181,17 @@ def test_resuming_after_a_stop_inside_an_iteration(spark, command, state, tmp_pa
 def test_invalid_lines_count_in_n_but_are_set_aside(command, tmp_path):
     # Made-up damage.
     (tmp_path / "state.txt").write_text("A    0.5    B    B    C\nB    NaN    A\n \nC\n")
-    folder = command("iterate", tmp_path / "run", "--state", tmp_path / "state.txt")
+    state, run = tmp_path / "state.txt", tmp_path / "run"
+    count = f"{command('count', state, tmp_path / 'counted')}/count"
+    folder = command("iterate", count, run, "--iteration", 4, "--state", state)
     assert lines_in(f"{folder}/invalid") == ["B    NaN    A", "C"]
     share = 0.85 * 0.5 / 3
     expected = {"A": 0.05, "B": 0.05 + 2 * share, "C": 0.05 + share}
-    assert ranks_in(f"{folder}/snapshots") == pytest.approx(expected)
-    assert lines_in(f"{folder}/state") == [f"A    {(1 - 0.85) / 3}    B    B    C"]
+    assert ranks_in(f"{folder}/snapshots/iteration=4") == pytest.approx(expected)
+    next_state = f"{command('current', run / 'state')}/state"
+    assert lines_in(next_state) == [f"A    {(1 - 0.85) / 3}    B    B    C"]
+    folder = command("iterate", count, run, "--iteration", 5)
+    assert ranks_in(f"{folder}/snapshots/iteration=5")["A"] == pytest.approx(0.05)
 
 
 def test_settings_are_checked():

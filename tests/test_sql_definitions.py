@@ -27,6 +27,7 @@ from tests.sweeps import started_checks
 
 DEFINITIONS = {
     archived_runs.count_pages: archived_runs_sql.PAGE_COUNT,
+    archived_runs.rank_stage_by_stage: archived_runs_sql.HISTORY_WITH_REPORT_POSITIONS,
     archived_runs.rank_iteration: archived_runs_sql.NEXT_ITERATION,
     archived_runs.rank_report: archived_runs_sql.SAVED_REPORTS,
     archived_runs.rank_adjacency_history: archived_runs_sql.ADJACENCY_HISTORY,
@@ -50,6 +51,7 @@ DEFINITIONS = {
     ranking.quarterly_rank_trend: ranking_sql.QUARTERLY_RANKS,
     ranking.explain_top_ranks: ranking_sql.TOP_CONTRIBUTIONS,
     wiki_jobs.rank_page_table: wiki_sql.PAGE_SCORES,
+    wiki_jobs.category_tree_totals: wiki_sql.CATEGORY_TREE_TOTALS,
     wiki_jobs.rank_existing_pages: wiki_sql.RANKS_AMONG_EXISTING,
     wiki_jobs.rank_through_redirects: wiki_sql.REDIRECTED_RANKS,
     wiki_jobs.rank_by_page_kind: wiki_sql.RANK_PER_KIND,
