@@ -71,11 +71,14 @@ class Passages:
 
     @cached_property
     def halves(self) -> np.ndarray:
-        """The terms of all half passages. Each text has one more of them than passages."""
+        """The terms of all half passages, of which each text has one more than passages.
+
+        A term counts once in a half, so that a repeated word can't drown those beside it.
+        """
         half_bounds = bounds_of(self.counts + 1) * HALF_WORDS
         terms = np.full(half_bounds[-1], BLANK, np.int32)
         terms[ranges(half_bounds[:-1], np.diff(self.bounds))] = terms_of(self.words)
-        return terms.reshape(-1, HALF_WORDS)
+        return _without_repeats(terms.reshape(-1, HALF_WORDS))
 
     @cached_property
     def first_half(self) -> np.ndarray:
@@ -109,12 +112,17 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(N_TERMS - 1)).view(np.int64)
 
 
+def _without_repeats(terms: np.ndarray) -> np.ndarray:
+    terms = np.sort(terms, axis=1)
+    terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = BLANK
+    return terms
+
+
 def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     """The IDF of each term over all passages of every ``text``, and the number of passages."""
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        terms = np.sort(Passages.of(batch["text"]).terms, axis=1)
-        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = BLANK
+        terms = _without_repeats(Passages.of(batch["text"]).terms)
         total[:N_TERMS] += np.bincount(terms.ravel(), minlength=N_TERMS)[:N_TERMS]
         total[BLANK] += len(terms)
 
@@ -125,27 +133,30 @@ def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, rank: int, power_iterations: int = 0
+    texts: DataFrame, idf: np.ndarray, rank: int, strong: float = 1.0, power_iterations: int = 0
 ) -> LatentSpace:
     """The leading right singular vectors of the unit TF-IDF passages of each stored ``text``.
 
-    Each passage counts ``weight`` times. The vectors are divided by their singular values, so that
-    what all texts have in common, such as their language, doesn't decide a cosine.
+    Each passage counts ``weight`` times. Axes whose squared singular value exceeds ``strong`` are
+    scaled down to it, so that what many texts share, such as their language, doesn't decide a
+    cosine. Power iterations bring the result closer to an exact SVD.
     """
     shape = (N_TERMS + 1, rank + _OVERSAMPLING)
     basis = np.random.default_rng(0).integers(0, 2, shape, np.int8) * 2 - 1
     for _ in range(power_iterations + 1):
         product = _accumulate(texts, _Products(idf, basis).add_covariance, shape, np.float32)
-        basis = (product @ _whitening(product.T @ product, shape[1])).astype(np.float16)
+        basis = _orthonormal(product).astype(np.float16)
     gram = _accumulate(texts, _Products(idf, basis).add_gram, (shape[1], shape[1]), np.float64)
-    return LatentSpace(idf, idf[:, None] * basis @ _whitening(gram, rank))
+    squares, axes = (part[..., -rank:] for part in np.linalg.eigh(gram))
+    axes = axes / np.sqrt(np.maximum(squares / strong, 1))
+    return LatentSpace(idf, idf[:, None] * basis @ axes.astype(np.float32))
 
 
-def _whitening(gram: np.ndarray, rank: int) -> np.ndarray:
-    """For the Gram matrix X'X, the W that makes XW the ``rank`` leading axes of X, or zeros."""
-    squares, rotation = (part[..., -rank:] for part in np.linalg.eigh(gram.astype(float)))
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of the columns' span, filled up with zero columns."""
+    squares, rotation = np.linalg.eigh((columns.T @ columns).astype(float))
     squares[squares <= 1e-6 * squares.max()] = np.inf
-    return (rotation / np.sqrt(squares)).astype(np.float32)
+    return columns @ (rotation / np.sqrt(squares)).astype(np.float32)
 
 
 @dataclass(frozen=True)
