@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import personal_data, secrets
+from linkloom.llm import personal_data, secret_scan
 from linkloom.llm.chat_format import format_paths, masked_texts, parsed_turns
 from linkloom.llm.context_tree import train_context_tree
 from linkloom.llm.decontamination import find_leaks
@@ -95,8 +95,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, found with models that learn the starter samples."""
     documents = load_table(spark, data_dir, "documents")
-    model = secrets.train_secret_model(starter_samples(documents))
-    return _span_report(documents, model.spans("text"), secrets.RULE_KINDS)
+    model = secret_scan.train_secret_model(starter_samples(documents))
+    return _span_report(documents, model.spans("text"), secret_scan.RULE_KINDS)
 
 
 def _span_report(documents: DataFrame, spans: Column, rule_kinds: Sequence[str]) -> DataFrame:
