@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,15 @@ _MODULES = (
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function ``job(spark, data_dir, ...)`` of the job modules."""
+    """Every job on the tables of a wiki."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function ``job(spark, data_dir, ...)`` of these modules."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
