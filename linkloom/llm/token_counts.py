@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,8 @@ from linkloom.llm.tasks import ship_library, text_function
 
 INDEX_TYPE = "struct<n_tokens: bigint, steps: binary>"
 SPACE_MARK = "▁"
+# Once so few words are left unfinished, vectors cost more than they save.
+FEW_WORDS = 32
 
 _CHAR_BITS = 21
 _VALUE_BITS = 20
@@ -165,7 +167,7 @@ class PrefixCounter:
         counts, last = np.zeros((2, len(chars)), np.int64)
         at = np.flatnonzero(opens[:-1])
         state = np.zeros(len(at), np.int64)
-        while len(at):
+        while len(at) > FEW_WORDS:
             state = self.next_state(state, chars[at])
             piece = self.longest[state]
             start = at + 1 - self.lengths[piece]
@@ -177,12 +179,30 @@ class PrefixCounter:
                 trying = trying[start[trying] < at[trying]]
             last[at] = piece
             counts[at] = np.where(opens[start], 1, counts[start - 1] + 1)
-            as_bytes = at[piece == self.unknown]
-            counts[as_bytes] += np.searchsorted([0x7F, 0x7FF, 0xFFFF], chars[as_bytes])
             goes_on = ~opens[at + 1]
             at, state = at[goes_on] + 1, state[goes_on]
+        for place, current in zip(at.tolist(), state.tolist()):
+            self._finish_word(place, current, chars, opens, last, counts)
+        as_bytes = last == self.unknown
+        counts[as_bytes] += np.searchsorted([0x7F, 0x7FF, 0xFFFF], chars[as_bytes])
         return counts
 
+    def _finish_word(self, first: int, state: int, *arrays: np.ndarray) -> None:
+        """The same recursion, one character at a time, from ``first`` to the end of its word."""
+        chars, opens, last, counts = map(memoryview, arrays)
+        longest, shorter, lengths = map(memoryview, (self.longest, self.shorter, self.lengths))
+        fits = lru_cache(1 << 14)(self._fits)
+        for at in count(first):
+            state = self._next_state(state, chars[at])
+            piece = longest[state]
+            while (start := at + 1 - lengths[piece]) < at:
+                if opens[start] or fits(last[start - 1], piece):
+                    break
+                piece = shorter[piece]
+            last[at], counts[at] = piece, 1 if opens[start] else counts[start - 1] + 1
+            if opens[at + 1]:
+                return
+
     def _encode(self, text: str) -> list[int]:
         return self.library.encode(self.fence + text)[self.fence_tokens :]
 

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -31,12 +32,14 @@ def encode_every_prefix(library, text):
     return [len(library.encode(text[:n])) for n in range(len(text) + 1)]
 
 
+@pytest.mark.parametrize("few_words", [0, 3, 1000])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 31_999) | st.text(max_size=3), max_size=12), min_size=1))
-def test_every_prefix_counts_as_if_encoded_anew(library, counter, drawn):
+def test_every_prefix_counts_as_if_encoded_anew(library, counter, few_words, drawn):
     texts = ["".join(p if type(p) is str else library.id_to_piece(p) for p in parts) for parts in drawn]
-    for text, counts in zip(texts, counter.prefix_counts(texts), strict=True):
-        assert counts.tolist() == encode_every_prefix(library, text)
+    with patch("linkloom.llm.token_counts.FEW_WORDS", few_words):
+        found = [counts.tolist() for counts in counter.prefix_counts(texts)]
+    assert found == [encode_every_prefix(library, text) for text in texts]
 
 
 def test_stored_counts_answer_questions(spark, library, model_path, tmp_path):
@@ -53,7 +56,7 @@ def test_stored_counts_answer_questions(spark, library, model_path, tmp_path):
 
 
 def test_very_long_texts_and_empty_tables(spark, library, model_path):
-    texts = [prose(0, 200_000), "ab" * 3000]
+    texts = [prose(0, 200_000), "ab" * 300_000, " " * 100_000]
     count = prefix_index("text", model_path)["n_tokens"]
     assert tuples(documents(spark, texts).select(count)) == [(len(library.encode(t)),) for t in texts]
     assert tuples(documents(spark, []).select(count)) == []
