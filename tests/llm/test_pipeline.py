@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from linkloom.llm.__main__ import main
 from linkloom.llm.queries import PACKING_TOKENIZER, tokenizer_path
 from linkloom.llm.tables import SCHEMAS, load_table
 from tests.compare import tuples
@@ -43,3 +44,8 @@ def test_each_stage_takes_odd_rows(spark, corpus, name, stage, is_empty):
         n_copies = 2 if rows and name == "near_duplicates" else 0
         assert result.dtypes == given.dtypes
         assert len(tuples(result)) == len(rows) - n_copies
+
+
+def test_a_job_runs_from_the_command_line(spark, corpus, texts, tmp_path, capsys):
+    main(["token_counts", corpus, str(tmp_path)])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(texts)
