@@ -5,17 +5,28 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from linkloom.llm.arrays import bounds_of, ranges, sums
 from linkloom.llm.tasks import text_slices
 from linkloom.llm.words import text_bytes
 
+# How a byte-level BPE splits text, and the bytes that its vocabulary writes as themselves. The other
+# bytes are written, in their order, as the characters from U+0100 on.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+# Libraries built on different Unicode versions may disagree on which of these are letters.
+_UNSETTLED = r"[\x{800}-\x{10ffff}]"
+_WORD_BREAK = "\uffff"
 # The library keeps a few hundred bytes per token, so it is given little text at a time.
-_BYTES_PER_CALL = 1 << 13
+_BYTES_PER_CALL = 1 << 15
 _WORDS_PER_COPY = 1 << 16
 
 
@@ -23,7 +34,8 @@ class Encoder:
     """Gives the library's ids, with no special tokens added and no truncation or padding.
 
     In a byte-level BPE no token runs from a visible character into a following space. Texts are cut
-    there, and each distinct word of a batch is encoded once. Other tokenizers get whole texts.
+    there, and each distinct word of a batch is encoded once: by the faster ``tiktoken`` wherever
+    that is certain to give the same ids. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -32,15 +44,17 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_words = _is_plain_byte_level(json.loads(definition))
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        settings = json.loads(self.tokenizer.to_str())
+        self.by_words = _is_plain_byte_level(settings)
+        self.by_ranks = self._as_ranks(settings) if self.by_words else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
         if not self.by_words:
-            lists = [self._ids([text]) for text in texts.to_pylist()]
+            lists = [self._library_ids([text]) for text in texts.to_pylist()]
             return np.concatenate(lists), bounds_of([len(ids) for ids in lists])
         words, word_bounds = _cut_before_spaces(texts)
         if not len(words):
@@ -54,34 +68,69 @@ class Encoder:
 
     def _spell(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all words, and for each word where its own start and how many they are."""
-        parts = text_slices(words, _BYTES_PER_CALL)
-        ids = np.concatenate([self._ids(words[part].to_pylist()) for part in parts])
-        bounds = np.searchsorted(bounds_of(self.n_bytes[ids]), text_bytes(words)[1])
-        return ids, bounds[:-1], np.diff(bounds).astype(np.int32)
-
-    def _ids(self, words: list[str]) -> np.ndarray:
+        is_slow = np.asarray(pc.match_substring_regex(words, _UNSETTLED)) | (self.by_ranks is None)
+        lists = [
+            encode(some[part].to_pylist())
+            for encode, chosen in ((self._rank_ids, ~is_slow), (self._library_ids, is_slow))
+            if len(some := words.filter(chosen))
+            for part in text_slices(some, _BYTES_PER_CALL)
+        ]
+        ids, order = np.concatenate(lists), np.argsort(is_slow, kind="stable")
+        word_bytes = bounds_of(pc.binary_length(words).to_numpy()[order])
+        bounds = np.searchsorted(bounds_of(self.n_bytes[ids]), word_bytes)
+        starts, lengths = np.empty((2, len(words)), np.int32)
+        starts[order], lengths[order] = bounds[:-1], np.diff(bounds)
+        return ids, starts, lengths
+
+    def _library_ids(self, words: list[str]) -> np.ndarray:
         (encoded,) = self.tokenizer.encode_batch_fast(
             [words], is_pretokenized=True, add_special_tokens=False
         )
         return np.array(encoded.ids, np.uint32)
 
+    def _rank_ids(self, words: list[str]) -> np.ndarray:
+        ids = self.by_ranks.encode_to_numpy(_WORD_BREAK.join(words), allowed_special="all")
+        return ids[ids < len(self.n_bytes)]
+
+    def _as_ranks(self, settings: dict) -> tiktoken.Encoding | None:
+        """The same BPE as "always make the token with the least id", if it can be put that way.
+
+        That is so if the ids rise in the order of the merges, and the merges lead to every token.
+        """
+        model, hidden = settings["model"], sorted(set(range(256)).difference(VISIBLE_BYTES))
+        byte_of = {chr(b): b for b in VISIBLE_BYTES} | {chr(256 + n): b for n, b in enumerate(hidden)}
+        ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+        if not (
+            byte_of.keys() <= ids.keys()
+            and len(settings["added_tokens"]) <= 1
+            and all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+            and all(len(self.tokenizer.model.tokenize(token)) == 1 for token in merged)
+            and not model["ignore_merges"]
+        ):
+            return None
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        return tiktoken.Encoding(
+            "ranks",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks={bytes(map(byte_of.get, t)): ids[t] for t in [*byte_of, *merged]},
+            special_tokens={**added, _WORD_BREAK: len(self.n_bytes)},
+        )
+
 
 cached_encoder = lru_cache(maxsize=1)(Encoder)
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = settings["added_tokens"]
     return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
+        settings["normalizer"] is None
+        and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("continuing_subword_prefix")
-        and not definition["model"].get("end_of_word_suffix")
-        and not any(
-            token["lstrip"] or token["rstrip"] or not all(" " < c <= "~" for c in token["content"])
-            for token in definition["added_tokens"]
-        )
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and all(" " < char <= "~" for token in added for char in token["content"])
     )
 
 
