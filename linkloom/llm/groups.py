@@ -9,9 +9,11 @@ from linkloom.operators.components import weak_labels
 from linkloom.operators.graph import Graph
 from linkloom.operators.lineage import staged
 from linkloom.operators.links import both_ways
-from linkloom.operators.skew import HotKeys
+from linkloom.operators.skew import HotKeys, piece_rows
+from linkloom.session import shuffle_width
 
 TILE = ["first_block", "second_block"]
+MIN_PIECE_ROWS = 32
 
 
 def with_group_facts(
@@ -28,8 +30,15 @@ def with_group_facts(
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join rows to one row per ``key``, whose ``n_rows`` says if the key needs to be split."""
-    return HotKeys.find(groups, key, F.col("n_rows")).join(rows, groups, key, [spread_by])
+    """Join rows to one stored row per ``key``, whose ``n_rows`` says if the key needs to be split.
+
+    No piece is larger than a task's even share of the rows.
+    """
+    spark = rows.sparkSession
+    even_share = (groups.agg(F.sum("n_rows")).first()[0] or 0) // shuffle_width(spark)
+    limit = min(max(even_share, MIN_PIECE_ROWS), piece_rows(spark))
+    hot = HotKeys.find(groups, key, F.col("n_rows"), limit=limit)
+    return hot.join(rows, groups, key, [spread_by])
 
 
 def into_tiles(rows: DataFrame, n_partners: Column) -> DataFrame:

@@ -24,7 +24,7 @@ from linkloom.llm.groups import TILE, components, into_tiles, join_groups, with_
 from linkloom.llm.minhash import HASH_TYPE, MinHashScheme
 from linkloom.llm.tasks import map_groups, map_texts, whole_text
 from linkloom.operators.lineage import staged
-from linkloom.operators.skew import broadcast_if_small, lookup
+from linkloom.operators.skew import broadcast_if_small
 
 # A document takes one place in a block, and one more for every so many shingles.
 SHINGLES_PER_PLACE = 1000
@@ -58,7 +58,9 @@ def near_duplicate_groups(
         if not more.isEmpty():
             labels = components(links.union(more), "doc_id")
 
-    copy_labels = lookup(copies, labels.toDF("original", "component_id"), "original", ["doc_id"], "left")
+    copied = copies.groupBy("original").agg(F.count("*").alias("n_rows"))
+    copied = staged(copied.join(labels.toDF("original", "component_id"), "original", "left"))
+    copy_labels = join_groups(copies, copied, "original", "doc_id")
     labels = labels.union(copy_labels.select("doc_id", F.coalesce("component_id", "original")))
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(labels, "doc_id", "left").select(
