@@ -27,10 +27,12 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
         _private.context, _private.session = spark.sparkContext, spark.newSession()
         _private.settings = _private.session.conf.getAll
     wanted = {**spark.conf.getAll, **settings}
+    # A session can hold settings of the application, which ``conf.set`` would refuse to copy.
+    copied = _private.session._jsparkSession.sessionState().conf()
     for name in _private.settings.keys() - wanted.keys():
-        _private.session.conf.unset(name)
+        copied.unsetConf(name)
     for name, value in wanted.items() - _private.settings.items():
-        _private.session.conf.set(name, value)
+        copied.setConfString(name, value)
     _private.settings = wanted
     return moved(rows, _private.session)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from linkloom.operators.execution import side_by_side, with_settings
+from linkloom.session import build_session
 
 WIDTH = "spark.sql.shuffle.partitions"
 
@@ -17,6 +18,11 @@ def test_other_settings_apply_only_to_the_given_rows(spark):
     assert with_settings(spark.range(1), {}).sparkSession.conf.get(WIDTH) == original
 
 
+def test_settings_that_a_later_builder_added_are_copied_too(spark):
+    build_session(settings={"spark.driver.maxResultSize": "2g"})
+    assert with_settings(spark.range(1), {}).sparkSession.conf.getAll == spark.conf.getAll
+
+
 def test_side_by_side_returns_results_and_raises_errors(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
