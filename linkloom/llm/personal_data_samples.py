@@ -22,7 +22,7 @@ from linkloom.llm.tasks import map_texts
 # and & a capitalised word.
 PHRASES = {
     "account": (
-        "{################}", "{#### #### #### ####}", "{####-####-####-####}",
+        "card {################}", "{#### #### #### ####}", "{####-####-####-####}",
         "{#### ###### #####}", "IBAN {^^## #### #### #### #### ##}", "{^^####################}",
         "account number {##########}",
     ),
@@ -54,13 +54,15 @@ PHRASES = {
 }
 # Look-alikes that are about nobody.
 HARMLESS = (
-    "####", "in ####", "#", "##", "###", "#####", "######", "#.#", "version #.#.", "Version #.#.#",
+    "in ####", "#", "##", "###", "#####", "######", "#.#", "version #.#.", "Version #.#.#",
     "version #.", "^^ ^^-^^ #.#.", "####-##-##", "on ##/##/####", "##.##.####", "## & ####",
     "##:##", "##:##:##", "####-####", "pages ###-###", "#,###,###", "$###.##", "##%", "(####)",
     "& &", "& & &", "& ^. &", "## & &", "### ~", "##########", "#.########", "## ## ## ##",
     "www.~.com", "https://~.org/~/####", "~.~", "~-~", "@~", "[~]", "(~)", "^^^", "^#", "~#~##~#",
     '~ = "#~##~###~#"', '"##^#^^###^####^#"', "the street", "a road", "drive", "the name of &",
     "call &", "phone", "was born in &", "a box", "the dot", "at", "passport", "dear ~", "account",
+    "------------", "............", "=-=-=-=-", "|---|---|", "- - - -", "////", "~ -- ~", "((~))",
+    "#############", "################", "order ################", "a card",
 )
 EXAMPLES_PER_EXCERPT = 4
 _CONTEXT_WORDS = 7
@@ -92,7 +94,8 @@ def _example(words: list[str], random: Random) -> tuple[str, list[Span]]:
     before = " ".join([*words[max(cut - n_before, 0) : cut], opening])
     after = " ".join([closing, *words[cut : cut + n_after]])
     if random.random() < 0.5:
-        return before + _invent(random.choice(HARMLESS), random) + after, []
+        phrases = [random.choice(HARMLESS)] * random.choice([1, 1, 1, 5])
+        return before + _invent(" ".join(phrases), random) + after, []
     kind = random.choice(list(PHRASES))
     cue, personal, rest = re.split("[{}]", _invent(random.choice(PHRASES[kind]), random))
     start = len(before + cue)

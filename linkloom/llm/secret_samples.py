@@ -65,7 +65,7 @@ def _phrases(excerpts: DataFrame) -> DataFrame:
 
 
 def _identifier(words: Column) -> Column:
-    """The words joined in one of the usual styles."""
+    """The words joined in one of the usual styles, or a serial number."""
     number = F.pmod(F.hash(words, F.lit("number")), F.lit(3000))
     day = F.date_add(F.lit("2018-01-01").cast("date"), number).cast("string")
     capitals = F.transform(words, lambda word: F.initcap(word))
@@ -75,6 +75,7 @@ def _identifier(words: Column) -> Column:
         F.concat(F.lit("__"), F.array_join(words, "_"), F.lit("__")),
         F.array_join(words, "-"),
         F.array_join(words, "/"),
+        F.xxhash64(words).cast("string"),
         F.upper(F.array_join(words, "")),
         F.upper(F.array_join(words, "_")),
         F.initcap(F.array_join(words, "")),
