@@ -24,7 +24,6 @@ from linkloom.llm.secret_samples import starter_samples
 from linkloom.llm.similar_vectors import similar_vector_groups
 from linkloom.llm.spans import listed, of_kinds
 from linkloom.llm.tables import load_table
-from linkloom.llm.tasks import whole_text
 from linkloom.llm.token_counts import chars_within_budget, prefix_index
 from linkloom.llm.unigrams import train_unigrams
 
