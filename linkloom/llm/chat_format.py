@@ -26,7 +26,7 @@ def unescaped(text: Column | str) -> Column:
 
 
 def format_paths(paths: DataFrame, learned_role: str = "assistant") -> DataFrame:
-    """One row per ``conv_id`` and ``branch`` of ``best_paths``: ``formatted`` and its ``loss_mask``.
+    """One row per ``conv_id`` and ``branch`` of ``best_paths``: ``formatted`` and ``loss_mask``.
 
     The mask lists the ``start`` and exclusive ``end``, in code points from 0, of each text of
     ``learned_role``. A null role or text is empty. A path becomes one string, so it must fit a row.
@@ -42,7 +42,8 @@ def format_paths(paths: DataFrame, learned_role: str = "assistant") -> DataFrame
     )
     piece = F.concat("header", "body", F.lit(TURN_END))
     so_far = Window.partitionBy(*path).orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
-    turns = turns.withColumn("end", len(BEGIN) + F.sum(F.length(piece)).over(so_far) - len(TURN_END))
+    after_turn = len(BEGIN) + F.sum(F.length(piece)).over(so_far)
+    turns = turns.withColumn("end", after_turn - len(TURN_END))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     pieces = F.sort_array(F.collect_list(F.struct("turn", piece.alias("piece"))))["piece"]
     return turns.groupBy(*path, "path_score").agg(

@@ -147,7 +147,9 @@ def _by_shard(grams: DataFrame, transform: Callable, schema: str) -> DataFrame:
     return map_groups(shards, ["shard"], transform, schema)
 
 
-def _decision(depth: int, shard: pa.RecordBatch, place: int) -> tuple[np.ndarray, np.ndarray, Level]:
+def _decision(
+    depth: int, shard: pa.RecordBatch, place: int
+) -> tuple[np.ndarray, np.ndarray, Level]:
     """For one of the eight decisions: each gram's node and bit, and the deepest level."""
     grams, counts = shard["key"].to_numpy(), shard["n"].to_numpy()
     keys = grams & ~0xFF | (0x100 | grams & 0xFF) >> (8 - place)

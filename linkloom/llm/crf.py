@@ -99,7 +99,7 @@ class ChainCrf:
 
 
 def _steps(bounds: np.ndarray) -> list[np.ndarray]:
-    """For each position, the tokens at it. Longer sequences come first, so rows keep their place."""
+    """For each position, the tokens at it. Longer sequences come first, so each keeps its row."""
     order = np.argsort(-np.diff(bounds), kind="stable")
     starts, lengths = bounds[order], np.diff(bounds)[order]
     n_longer = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))

@@ -17,8 +17,8 @@ from linkloom.llm.arrays import bounds_of, ranges, sums
 from linkloom.llm.tasks import text_slices
 from linkloom.llm.words import text_bytes
 
-# How a byte-level BPE splits text, and the bytes that its vocabulary writes as themselves. The other
-# bytes are written, in their order, as the characters from U+0100 on.
+# How a byte-level BPE splits text, and the bytes that its vocabulary writes as themselves. The
+# other bytes are written, in their order, as the characters from U+0100 on.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -98,7 +98,8 @@ class Encoder:
         That is so if the ids rise in the order of the merges, and the merges lead to every token.
         """
         model, hidden = settings["model"], sorted(set(range(256)).difference(VISIBLE_BYTES))
-        byte_of = {chr(b): b for b in VISIBLE_BYTES} | {chr(256 + n): b for n, b in enumerate(hidden)}
+        byte_of = {chr(byte): byte for byte in VISIBLE_BYTES}
+        byte_of |= {chr(0x100 + n): byte for n, byte in enumerate(hidden)}
         ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
         if not (
             byte_of.keys() <= ids.keys()
@@ -135,7 +136,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts, cut before each space that follows visible ASCII, and the bounds of their parts."""
+    """The texts, cut before each space that follows visible ASCII, and the parts' bounds."""
     data, bounds = text_bytes(texts)
     opens = np.zeros(len(data) + 1, bool)
     np.equal(data, ord(" "), out=opens[:-1])

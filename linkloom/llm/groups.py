@@ -53,7 +53,7 @@ def into_tiles(rows: DataFrame, n_partners: Column) -> DataFrame:
 
 
 def components(links: DataFrame, id_column: str) -> DataFrame:
-    """For each end of the stored ``src``, ``dst`` links, the least id it reaches: ``component_id``."""
+    """For each end of the stored links, the least id that it reaches: its ``component_id``."""
     graph = Graph.from_links(both_ways(links), 2 * links.count())
     labels = weak_labels(graph, graph.sources().withColumn("number", F.col("title")))
     return labels.toDF(id_column, "component_id")

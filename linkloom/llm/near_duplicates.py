@@ -72,7 +72,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, scheme: MinHashScheme = MinHashScheme()
+) -> DataFrame:
     """One row, with all its columns, of each kept document. Rows without a ``doc_id`` all stay."""
     groups = staged(near_duplicate_groups(documents, scheme).where("NOT kept OR n_rows > 1"))
     single = documents.join(broadcast_if_small(groups.select("doc_id")), "doc_id", "left_anti")
@@ -158,7 +160,9 @@ def _without_loners(members: DataFrame, texts: DataFrame, scheme: MinHashScheme)
         ids, sizes = batch["doc_id"].take(owner), np.diff(bounds)[owner]
         return {"doc_id": ids, "size": sizes, "shingle": shingles.view(np.int64)}
 
-    shingles = map_texts(_texts_of(texts, huge), explode, "doc_id bigint, size bigint, shingle bigint")
+    shingles = map_texts(
+        _texts_of(texts, huge), explode, "doc_id bigint, size bigint, shingle bigint"
+    )
     holders = shingles.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
     )
@@ -202,7 +206,9 @@ def _links_in(
         .join(_texts_of(texts, tiles), "doc_id")
         .join(sketches.select("doc_id", "signature"), "doc_id")
     )
-    forest = map_groups(rows, ["leader", *TILE], partial(_connect, scheme), "src bigint, dst bigint")
+    forest = map_groups(
+        rows, ["leader", *TILE], partial(_connect, scheme), "src bigint, dst bigint"
+    )
     return staged(forest)
 
 

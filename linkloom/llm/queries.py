@@ -1,4 +1,4 @@
-"""Each operator applied to a whole stored table, with a compact result that runs can be compared by.
+"""Each operator applied to a whole stored table, with a result that is easy to compare.
 
 Tokenizer files are looked for in ``tokenizer_dir``, by default the variable ``TOKENIZER_DIR``.
 """
@@ -64,7 +64,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A third of the labels is held out to judge by."""
     documents, held_out = load_table(spark, data_dir, "documents"), is_in_fold(3, 1)
     model = train_quality_model(documents, load_table(spark, data_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    scored = documents.select(
+        "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -100,9 +102,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_report(documents: DataFrame, spans: Column, rule_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of what the rules found, which no training changes, and all spans."""
+    counts = {f"n_{kind}": F.size(of_kinds("found", [kind])) for kind in rule_kinds}
     return documents.select("doc_id", spans.alias("found")).select(
         "doc_id",
-        *(F.size(of_kinds("found", [kind])).cast("bigint").alias(f"n_{kind}") for kind in rule_kinds),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
         F.sha2(listed(of_kinds("found", rule_kinds)), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
@@ -115,7 +118,9 @@ def packed_pieces(
     path = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     pieces = pack_documents(load_table(spark, data_dir, "documents"), path, window)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -127,7 +132,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.array_join(masked_texts("formatted", "loss_mask"), "").alias("learned"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read_back.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

@@ -1,5 +1,6 @@
 """What some of the queries compute, stated in DuckDB's SQL."""
 
+# The folds go by CRC-32, which DuckDB lacks; 3988292384 is its polynomial.
 UNIGRAM_SCORES = r"""
 WITH RECURSIVE checksums(doc_id, digits, step, crc) AS (
     SELECT doc_id, doc_id::VARCHAR, 0, 4294967295::BIGINT FROM documents
@@ -20,7 +21,8 @@ WITH RECURSIVE checksums(doc_id, digits, step, crc) AS (
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
     (SELECT coalesce(sum(n), 0)::BIGINT FROM counts) AS train_tokens,
-    sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n + 1), 0) + 1 FROM counts))) AS base_score
+    sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n + 1), 0) + 1 FROM counts)))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """

@@ -52,9 +52,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         messages.dropna(subset=["conv_id", "message_id"])
         .groupBy("conv_id", "message_id")
         .agg(content.alias("content"))
-        .select(_node("message_id").alias("node"), _node("content.parent_id").alias("up"), "content.*")
+        .select("conv_id", "message_id", "content.*")
+        .withColumns({"node": _node("message_id"), "up": _node("parent_id")})
+        .select("node", "up", "score", "role", "text")
     )
-    parents = unique.select("up").distinct().join(unique.selectExpr("node AS up"), "up", "left_semi")
+    answered = unique.select("up").distinct()
+    parents = answered.join(unique.selectExpr("node AS up"), "up", "left_semi")
     parents = staged(parents.withColumn("exists", F.lit(True)))
     start = lookup(unique.select("node", "up", "score"), parents, "up", ["node"], "left")
     rooted, ancestors = _climb(
@@ -68,8 +71,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     # At most ``branches`` paths pass through a message, so none of these joins has a hot key.
     for level, above in reversed(list(enumerate(ancestors))):
         both = f"array(struct(node, turn), struct(up AS node, turn - {1 << level} AS turn))"
-        steps = steps.join(above, "node", "left").selectExpr("branch", "path_score", f"inline({both})")
-        steps = steps.where("turn >= 0")
+        joined = steps.join(above, "node", "left")
+        steps = joined.selectExpr("branch", "path_score", f"inline({both})").where("turn >= 0")
     return steps.join(unique, "node").select(
         "node.conv_id", "branch", "path_score", "turn", "node.message_id", "role", "text"
     )

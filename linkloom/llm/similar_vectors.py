@@ -90,7 +90,9 @@ def similar_vector_groups(
 
     # Equal vectors are compared as one, which stands for its n_rows.
     distinct = usable.groupBy("fingerprint").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("n_rows"), F.first("content").alias("one")
+        F.min("vec_id").alias("vec_id"),
+        F.count("*").alias("n_rows"),
+        F.first("content").alias("one"),
     )
     distinct = staged(distinct.select("fingerprint", "vec_id", "n_rows", "one.*"))
     found = map_groups(
@@ -111,7 +113,9 @@ def similar_vector_groups(
             "coalesce(component_id, vec_id) AS component_id",
         )
     )
-    linked = join_groups(usable.select("vec_id", "fingerprint"), staged(facts), "fingerprint", "vec_id")
+    linked = join_groups(
+        usable.select("vec_id", "fingerprint"), staged(facts), "fingerprint", "vec_id"
+    )
     alone = rows.where("fingerprint IS NULL").selectExpr("vec_id", "0L", "vec_id AS component_id")
     groups = linked.select("vec_id", "n_links", "component_id").union(alone)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -137,10 +141,9 @@ def _tiles(distinct: DataFrame, scheme: CollisionScheme, block_size: int) -> Dat
     n_blocks = F.ceil(F.count("*") / block_size).cast("int")
     cells = with_group_facts(routed, "cell", "vec_id", "n_rows > 1", n_blocks=n_blocks)
     cells = cells.withColumn("block", F.pmod(F.hash("cell", "vec_id"), "n_blocks"))
-    return into_tiles(cells, F.col("n_blocks")).select(
-        "cell", *TILE, "block", "vec_id", "embedding", "weight",
-        F.slice("codes", 1, F.col("division")).alias("earlier_codes"),
-    )
+    earlier_codes = F.slice("codes", 1, F.col("division")).alias("earlier_codes")
+    tiles = into_tiles(cells, F.col("n_blocks"))
+    return tiles.select("cell", *TILE, "block", "vec_id", "embedding", "weight", earlier_codes)
 
 
 def _cheapest_layout(n_vectors: Column, scheme: CollisionScheme, block_size: int) -> Column:
@@ -202,7 +205,7 @@ def collision_counts(
 
 
 def _search_tile(scheme: CollisionScheme, tile: pa.RecordBatch) -> dict:
-    """For each vector with links here: how many vectors they reach, and the ``root`` of its tree."""
+    """For each vector with links here: how many vectors they reach, and its tree's ``root``."""
     ids, weights, blocks = (tile[name].to_numpy() for name in ("vec_id", "weight", "block"))
     units, earlier_codes = _unit_vectors(tile["embedding"]), _matrix(tile["earlier_codes"])
     queries, stored = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)

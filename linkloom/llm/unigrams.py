@@ -32,7 +32,9 @@ class UnigramModel:
         as one. Other columns are ignored.
         """
         table = self.counts.withColumns({"known": F.lit(1.0), "weight": F.log10(F.col("n") + 1)})
-        totals = sum_over_keys(documents, _tokens, table, {"known": 0.0, "weight": 0.0}, max_frequent)
+        totals = sum_over_keys(
+            documents, _tokens, table, {"known": 0.0, "weight": 0.0}, max_frequent
+        )
         # One more than the distinct tokens leaves room for the unknown ones.
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         return totals.select(

@@ -57,7 +57,9 @@ class Tokens:
         """Tokenize a batch of texts."""
         data, bounds = text_bytes(texts, after=b"\n")
         classes = translated(data, _CLASSES)
-        edges = np.flatnonzero((np.diff(classes, prepend=np.uint8(_SPACE)) != 0) | (classes == _MARK))
+        edges = np.flatnonzero(
+            (np.diff(classes, prepend=np.uint8(_SPACE)) != 0) | (classes == _MARK)
+        )
         visible = np.flatnonzero(classes[edges] != _SPACE)
         starts, ends = edges[visible], edges[visible + 1]
         breaks = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
@@ -67,7 +69,9 @@ class Tokens:
         """For offsets in ``data``, the number of the text and the code point within it."""
         rows = np.searchsorted(self.text_bounds, offsets, "right") - 1
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
-        here, first = (at - np.searchsorted(continuations, at) for at in (offsets, self.text_bounds))
+        here, first = (
+            at - np.searchsorted(continuations, at) for at in (offsets, self.text_bounds)
+        )
         return rows, here - first[rows]
 
     def words(self) -> np.ndarray:
@@ -76,7 +80,9 @@ class Tokens:
 
     def shapes(self) -> np.ndarray:
         """A hash of how a token begins and ends, its digits, and whether it follows a space."""
-        first, last, before = (self.data[at] for at in (self.starts, self.ends - 1, self.starts - 1))
+        first, last, before = (
+            self.data[at] for at in (self.starts, self.ends - 1, self.starts - 1)
+        )
         is_number = translated(first, _CLASSES) == _DIGIT
         length = np.minimum(self.ends - self.starts, np.where(is_number, _LONGEST_NUMBER, 2))
         shape = length << 1 | (translated(before, _CLASSES) == _SPACE)

@@ -16,7 +16,7 @@ def least_reachable(ids: Iterable[int], links: list[tuple[int, int]]) -> dict[in
 
 
 def decisions(text: str | None, depth: int) -> Iterator[tuple[str, bytes, int]]:
-    """Each bit of a text and its end: the byte's earlier bits, the context newest first, the bit."""
+    """Per bit of a text and its end: the earlier bits, the context newest first, the bit."""
     data = b"\xff" * depth + (text or "").encode() + b"\xff"
     for place in range(depth, len(data)):
         bits = f"{data[place]:08b}"

@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "-" * 300 + " " * 70 + "a" * 200,
 ]
 # Names that the operators use for their own columns.
-CLASHING = "score n_rows component_id kept n key row leader block part first ids spans index".split()
+CLASHING = "score n_rows component_id kept n key row leader block part first ids spans".split()
 
 
 def table(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:

@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, tuples
 from tests.frames import plan_of
 from tests.llm.samples import ODD_TEXTS, prose, table
 
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGES = "conv_id int, message_id bigint, parent_id bigint, role string, text string, score float"
 TURNS = SCHEMAS["conversations"]
 
 
@@ -39,15 +39,21 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     parts = ["<", "[", "\\", "/", "s>", "ROLE]", "INST]", "é"]
     texts = table(spark, "text string", (("".join(drawn),) for drawn in product(parts, repeat=5)))
-    for text, safe, back in tuples(texts.select("text", escaped("text"), unescaped(escaped("text")))):
+    for text, safe, back in tuples(
+        texts.select("text", escaped("text"), unescaped(escaped("text")))
+    ):
         assert back == text
         assert not any(mark in safe for mark in "<s> </s> [ROLE] [/ROLE] [INST] [/INST]".split())
 
 
 def test_conversations_read_back_unchanged(spark, corpus):
     rows = tuples(load_table(spark, corpus, "conversations"))
-    rows += [(-1, n // 2, "assistant" if n % 3 else "user", text) for n, text in enumerate(ODD_TEXTS)]
-    rows += [(-2, None, None, None), (-2, 4, "[/ROLE]</s>", "</"), *[(-2, 4, "assistant", "s>")] * 2]
+    rows += [
+        (-1, n // 2, "assistant" if n % 3 else "user", text) for n, text in enumerate(ODD_TEXTS)
+    ]
+    rows += [
+        (-2, None, None, None), (-2, 4, "[/ROLE]</s>", "</"), *[(-2, 4, "assistant", "s>")] * 2
+    ]
     rows += [(-3, 3 * n, "assistant" if n % 2 else "user", str(n)) for n in range(150)]
     rows += [(-4, 0, "assistant", prose(0, 200_000))]
     digests = chat_digests(table(spark, TURNS, [*rows, (None, 0, "user", "lost")]))
@@ -58,14 +64,17 @@ def test_conversations_read_back_unchanged(spark, corpus):
 def test_the_best_branches_of_random_trees(spark, hot_keys):
     random, rows, expected = Random(0), [], []
     for conv_id in range(12):
-        parents = {n: random.choice([0, n - 1, n - 1, n // 2]) if n else None for n in range(4 * conv_id + 1)}
+        replies = range(1, 4 * conv_id + 1)
+        parents = {0: None} | {n: random.choice([0, n - 1, n - 1, n // 2]) for n in replies}
         scores = {n: float(random.randint(0, 3)) for n in parents}
         rows += [(conv_id, n, parents[n], "user", "", scores[n]) for n in parents]
         paths = {None: []}
         for n, parent in parents.items():
             paths[n] = [*paths[parent], n]
         leaves = [paths[n] for n in parents if n not in parents.values()]
-        leaves.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
+        leaves.sort(
+            key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1])
+        )
         for branch, path in enumerate(leaves[:3], 1):
             expected += [(conv_id, branch, turn, n) for turn, n in enumerate(path)]
     found = best_paths(table(spark, MESSAGES, rows), branches=3)
@@ -83,7 +92,9 @@ def test_orphans_cycles_and_repeats(spark):
     ]
     formatted = "<s>[ROLE]user[/ROLE]orphan</s>[ROLE]assistant[/ROLE]<\\/s></s>"
     chats = format_paths(best_paths(table(spark, MESSAGES, rows)))
-    assert tuples(chats.select("*", F.inline("loss_mask")).drop("loss_mask")) == [(1, 1, 1.0, formatted, 52, 57)]
+    assert tuples(
+        chats.select("*", F.inline("loss_mask")).drop("loss_mask")
+    ) == [(1, 1, 1.0, formatted, 52, 57)]
 
 
 def test_no_conversations(spark):

@@ -39,7 +39,8 @@ def test_the_space_is_that_of_an_exact_svd(spark):
     random = Random(0)
     topics = [words(random, 12) for _ in range(5)]
     texts = [" ".join(random.choices(topics[n % 5], k=40) + words(random, 3)) for n in range(60)]
-    rows, passages = documents(spark, texts).select("text", F.lit(1.0).alias("weight")), Passages.of(pa.array(texts))
+    rows = documents(spark, texts).select("text", F.lit(1.0).alias("weight"))
+    passages = Passages.of(pa.array(texts))
     idf, n_passages = inverse_frequencies(rows)
     vectors = fit_latent_space(rows, idf, rank=5, strong=120, power_iterations=2).embed(passages)
 
@@ -70,12 +71,14 @@ def test_the_corpus_has_exactly_its_copied_items_flagged(spark, corpus, texts):
 def test_recall_of_paraphrases_against_a_search_without_the_index(spark):
     random = Random(1)
     items = [words(random, random.randint(15, 90)) for _ in range(300)]
-    reworded = [[w.upper() + "," if random.random() < 0.8 else "so to" for w in item] for item in items]
-    texts = [f"{prose(n, n % 70)} {' '.join(item)} {prose(-n, 40)}" for n, item in enumerate(reworded, 10)]
+    reworded = [
+        [w.upper() + "," if random.random() < 0.8 else "so to" for w in item] for item in items
+    ]
+    texts = [" ".join([prose(n, n % 70), *w, prose(-n, 40)]) for n, w in enumerate(reworded, 10)]
     rows = documents(spark, texts + [prose(n, 300) for n in range(1000, 1100)])
     benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
     found, possible = (
-        set(tuples(find_leaks(rows, benchmark, rules, block_bytes=50_000).select("doc_id", "item_id")))
+        {leak[:2] for leak in tuples(find_leaks(rows, benchmark, rules, block_bytes=50_000))}
         for rules in (LeakRules(), LeakRules(min_cosine=-1.0, min_overlap=0.15))
     )
     assert found <= possible <= {(n, n) for n in range(300)}
@@ -85,8 +88,11 @@ def test_recall_of_paraphrases_against_a_search_without_the_index(spark):
 def test_answers_odd_rows_and_long_texts(spark):
     question, other = words(Random(2), 30), prose(3, 40)
     half = " ".join(word if n % 2 else "well" for n, word in enumerate(question))
-    items = [(1, " ".join(question), "Forty Two"), (None, other), (None, other), (3, None), (4, "Tie")]
-    leaking = [(50, f"{half}: “forty-two”"), (None, other), (None, other), (52, f"{prose(4, 99_999)} {other}")]
+    items = [
+        (1, " ".join(question), "Forty Two"), (None, other), (None, other), (3, None), (4, "Tie")
+    ]
+    leaking = [(50, f"{half}: “forty-two”"), (None, other), (None, other)]
+    leaking += [(52, f"{prose(4, 99_999)} {other}")]
     clean = [*enumerate(ODD_TEXTS), (53, f"{half} seven"), (54, "forty two"), (54, "forty two")]
     rows = table(spark, "doc_id bigint, text string", leaking + clean)
     leaks = find_leaks(rows, table(spark, ITEMS, items), answer_column="solution")

@@ -19,7 +19,9 @@ def test_scores_follow_the_definition(spark, monkeypatch, depth, max_frequent):
     monkeypatch.setattr("linkloom.llm.context_tree.GRAMS_PER_SHARD", 40)
     training = ["the cat sat on the mat", "the cat sat on the mat", "that é hat", None, "ab" * 30]
     scored = ["the cat ate", "never seen 😀\x00", "abababab", "", None]
-    scores = train_context_tree(documents(spark, training), depth).score(documents(spark, scored), max_frequent)
+    scores = train_context_tree(documents(spark, training), depth).score(
+        documents(spark, scored), max_frequent
+    )
     expected = [context_tree_score(training, text, depth) for text in scored]
     assert_same_rows(scores.select("doc_id", "score"), enumerate(expected))
 
@@ -34,14 +36,22 @@ def test_without_training_a_byte_costs_eight_bits(spark):
 @pytest.mark.parametrize("max_frequent", [0, 2, 100])
 def test_unigrams_by_hand(spark, max_frequent):
     model = train_unigrams(documents(spark, ["a A\tb", None, "É"]))
-    rows = table(spark, "doc_id bigint, text string", [(1, "A é"), (2, " "), (None, "b"), (None, "b")])
+    rows = table(
+        spark, "doc_id bigint, text string", [(1, "A é"), (2, " "), (None, "b"), (None, "b")]
+    )
     expected = [(1, 3, 2, 3 * 1 * 4 / 12**3), (2, 1, 1, 4 / 12), (None, 4, 4, (2 * 4 / 12**2) ** 2)]
-    assert_same_rows(model.score(rows, max_frequent), [(*row, math.log10(p)) for *row, p in expected])
+    assert_same_rows(
+        model.score(rows, max_frequent), [(*row, math.log10(p)) for *row, p in expected]
+    )
 
 
 def test_the_corpus_scores(spark, corpus):
     scores = language_model_scores(spark, corpus)
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{corpus}/documents.parquet'")
-        assert_same_rows(scores.drop("score", "bits_per_byte"), pa.table(database.sql(UNIGRAM_SCORES)))
-    assert np.median([row["bits_per_byte"] for row in by_id(scores).values() if row["held_out"]]) < 3
+        assert_same_rows(
+            scores.drop("score", "bits_per_byte"), pa.table(database.sql(UNIGRAM_SCORES))
+        )
+    assert np.median(
+        [row["bits_per_byte"] for row in by_id(scores).values() if row["held_out"]]
+    ) < 3

@@ -1,6 +1,6 @@
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -24,7 +24,9 @@ def expected_groups(texts: dict[int, str | None]) -> list[tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [
+        (a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)
+    ]
     least = least_reachable(texts, links)
     return [(n, len(sets[n]), least[n], least[n] == n) for n in texts]
 
@@ -32,7 +34,9 @@ def expected_groups(texts: dict[int, str | None]) -> list[tuple]:
 def variants(random: Random, n: int, n_words: int, n_edits: int) -> list[str]:
     base = words(random, n_words)
     edits = (random.sample(range(n_words), random.randint(0, n_edits)) for _ in range(n))
-    return [" ".join(w + "x" * (place in edited) for place, w in enumerate(base)) for edited in edits]
+    return [
+        " ".join(w + "x" * (place in edited) for place, w in enumerate(base)) for edited in edits
+    ]
 
 
 def test_the_corpus_is_grouped_as_by_brute_force(spark, corpus, texts):
@@ -61,13 +65,16 @@ def test_the_threshold_is_inclusive_and_exact(spark):
     numbered = [f"w{n}" for n in range(900)]
     cuts = [(0, 404), (0, 304), (450, 854), (450, 753)]
     groups = near_duplicate_groups(documents(spark, (" ".join(numbered[a:b]) for a, b in cuts)))
-    assert_same_rows(groups.select("n_shingles", "component_id"), [(400, 0), (300, 0), (400, 2), (299, 3)])
+    assert_same_rows(
+        groups.select("n_shingles", "component_id"), [(400, 0), (300, 0), (400, 2), (299, 3)]
+    )
 
 
 @pytest.mark.parametrize(("n_shared", "least", "most"), [(150, 0.96, 1.0), (100, 0.0, 0.02)])
 def test_pruning_keeps_its_miss_probability(n_shared, least, most):
     scheme = MinHashScheme(miss_probability=0.02)
-    texts = [" ".join(f"{pair}.{n}" for n in range(size + 4)) for pair in range(500) for size in (200, n_shared)]
+    sizes = product(range(500), (200, n_shared))
+    texts = [" ".join(f"{pair}.{n}" for n in range(size + 4)) for pair, size in sizes]
     signatures = scheme.signatures(*scheme.shingle_sets(pa.array(texts)))
     survives = [len(scheme.survivors(signatures, n, np.array([n + 1]))) for n in range(0, 1000, 2)]
     assert least <= np.mean(survives) <= most
@@ -75,7 +82,9 @@ def test_pruning_keeps_its_miss_probability(n_shared, least, most):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 50)
-    rows = [(3, text), (3, text), (5, text + " end"), (None, text), (None, text), (7, None), (8, "")]
+    rows = [
+        (3, text), (3, text), (5, text + " end"), (None, text), (None, text), (7, None), (8, "")
+    ]
     given = table(spark, "doc_id bigint, text string", rows).select("text", "doc_id", "kept", "row")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

@@ -37,7 +37,9 @@ def ids_of(text: str | None, name: str = PACKING_TOKENIZER) -> list[int]:
 @given(st.lists(st.lists(PARTS | st.text(max_size=3)).map("".join), min_size=1))
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, texts):
     ids, bounds = encoder(name).encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(t, name) for t in texts]
+    assert [
+        part.tolist() for part in np.split(ids, bounds[1:-1])
+    ] == [ids_of(t, name) for t in texts]
 
 
 def test_every_character_of_the_faster_path_is_split_alike():
@@ -49,7 +51,9 @@ def test_every_character_of_the_faster_path_is_split_alike():
 def test_sequences_unpack_to_the_documents(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     texts = [*ODD_TEXTS, prose(0, 100_000)]
-    pieces = pack_documents(documents(spark, texts), tokenizer_path(PACKING_TOKENIZER), 48, end_id=9)
+    pieces = pack_documents(
+        documents(spark, texts), tokenizer_path(PACKING_TOKENIZER), 48, end_id=9
+    )
     sequences = records(assemble_sequences(pieces, 48).orderBy("sequence_id"))
     assert [row["sequence_id"] for row in sequences] == list(range(len(sequences)))
     assert {row["n_tokens"] for row in sequences[:-1]} == {48}
@@ -62,7 +66,9 @@ def test_sequences_unpack_to_the_documents(spark, configure):
     assert unpacked == {doc_id: [*ids_of(text), 9] for doc_id, text in enumerate(texts)}
 
 
-@pytest.mark.parametrize(("n_rows", "expected"), [(0, []), (3, [[0, 0, 0, 7, 7, 7]]), (4, [[0] * 4])])
+@pytest.mark.parametrize(
+    ("n_rows", "expected"), [(0, []), (3, [[0, 0, 0, 7, 7, 7]]), (4, [[0] * 4])]
+)
 def test_repeated_rows_are_all_packed_and_padded(spark, n_rows, expected):
     rows = table(spark, "doc_id bigint, text string", [(None, None)] * n_rows)
     sequences = assemble_sequences(pack_documents(rows, tokenizer_path(PACKING_TOKENIZER), 6), 6, 7)
@@ -76,7 +82,9 @@ def test_the_corpus_is_packed_without_gaps(spark, corpus, texts):
         doc_id, start, length = piece["doc_id"], piece["start"], piece["length"]
         assert (piece["sequence_id"], piece["offset"]) == divmod(place, 1024)
         assert (start, piece["doc_tokens"]) == (done[doc_id], len(ids[doc_id]))
-        assert piece["ids_crc32"] == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        assert piece["ids_crc32"] == zlib.crc32(
+            np.array(ids[doc_id][start : start + length], "<u4")
+        )
         assert piece["offset"] + length <= 1024
         place, done[doc_id] = place + length, start + length
     assert done == {doc_id: len(listed) for doc_id, listed in ids.items()}

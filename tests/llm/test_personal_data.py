@@ -25,7 +25,9 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PARTS = ["a", "_", "@", "b.c", ".", "1.2", "255", "256", "00", " ", "-", "+4", "(", "4242", "é", "٣"]
+PARTS = [
+    "a", "_", "@", "b.c", ".", "1.2", "255", "256", "00", " ", "-", "+4", "(", "4242", "é", "٣"
+]
 
 
 def is_valid(kind: str, found: str) -> bool:
@@ -89,11 +91,15 @@ def test_gradient_is_that_of_the_likelihood():
     labels = np.arange(12) % 3
 
     def likelihood() -> float:
-        scores = [(path_scores(crf, features[a:b]), tuple(labels[a:b])) for a, b in pairwise(bounds)]
+        scores = [
+            (path_scores(crf, features[a:b]), tuple(labels[a:b])) for a, b in pairwise(bounds)
+        ]
         return sum(s[path] - np.logaddexp.reduce(list(s.values())) for s, path in scores)
 
     used, by_feature, by_transition = crf.gradient(features, labels, bounds)
-    for values, slopes in ((crf.weights[used[1]], by_feature[1]), (crf.transitions[0], by_transition[0])):
+    for values, slopes in (
+        (crf.weights[used[1]], by_feature[1]), (crf.transitions[0], by_transition[0])
+    ):
         before = likelihood()
         values[1] += 1e-6
         assert (likelihood() - before) / 1e-6 == pytest.approx(slopes[1], abs=1e-4)
@@ -115,7 +121,9 @@ def test_redaction_covers_what_no_rule_knows(spark, model):
         "Released in 2019 as version 3.1 under the Apache License.",
         *ODD_TEXTS,
     ]
-    first, long, *rest = (t for (t,) in tuples(documents(spark, texts).select(model.redacted("text"))))
+    first, long, *rest = (
+        t for (t,) in tuples(documents(spark, texts).select(model.redacted("text")))
+    )
     assert first == "😀 Grüße an Dr. [NAME] ([EMAIL]), SSN [ID_NUMBER]."
     assert long == prose(0, 60_000) + " call [TELEPHONE]"
     assert rest == texts[2:]

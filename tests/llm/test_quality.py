@@ -43,7 +43,9 @@ def test_held_out_labels_have_no_effect(spark, corpus, scores, tmp_path):
     flipped = F.when(is_in_fold(3, 1), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = load_table(spark, corpus, "labels").withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    load_table(spark, corpus, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    load_table(spark, corpus, "documents").repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert by_id(quality_scores(spark, str(tmp_path))) == scores
 
 
@@ -63,7 +65,10 @@ def test_kept_rows_are_unchanged(spark, model):
     assert tuples(keep_good(rows, model)) == tuples(rows)
 
 
-@pytest.mark.parametrize(("texts", "labels"), [([], []), (ODD_TEXTS, []), (ODD_TEXTS, [(0, 1), (4, 1)])])
+@pytest.mark.parametrize(
+    ("texts", "labels"), [([], []), (ODD_TEXTS, []), (ODD_TEXTS, [(0, 1), (4, 1)])]
+)
 def test_nothing_is_rejected_without_bad_examples(spark, texts, labels):
     rows = documents(spark, texts)
-    assert keep_good(rows, train_quality_model(rows, table(spark, LABELS, labels))).count() == len(texts)
+    model = train_quality_model(rows, table(spark, LABELS, labels))
+    assert keep_good(rows, model).count() == len(texts)

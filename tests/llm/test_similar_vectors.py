@@ -18,7 +18,7 @@ def expected_groups(rows: list[tuple]) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
     least = least_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(n, count, least[n], least[n] == n) for n, count in zip(ids.tolist(), linked.sum(1).tolist())]
+    return [(n, count, least[n], least[n] == n) for n, count in zip(least, linked.sum(1).tolist())]
 
 
 def test_the_stored_table(spark, corpus):
@@ -32,7 +32,9 @@ def test_links_are_those_of_brute_force(spark, hot_keys, block_size):
     centres = random.normal(size=(80, 32))[np.maximum(random.integers(-40, 80, 400), 0)]
     vectors = (centres + 0.27 * random.normal(size=centres.shape)).tolist()
     rows = [(n - 9, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors + vectors[:2] * 30)]
-    groups = similar_vector_groups(table(spark, VECTORS, rows), CollisionScheme(recall=1 - 1e-6), block_size)
+    groups = similar_vector_groups(
+        table(spark, VECTORS, rows), CollisionScheme(recall=1 - 1e-6), block_size
+    )
     assert_same_rows(groups, expected_groups(rows))
 
 
@@ -53,7 +55,9 @@ def test_odd_vectors(spark):
     rows += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0], 2), (7, [1.0], 1)]
     expected = [(n, 2, 1, n == 1) for n in (1, 2, 3)]
     expected += [(n, 0, n, True) for n in (4, 5, 6, 7, *range(10, 22))]
-    assert_same_rows(similar_vector_groups(table(spark, VECTORS, [*rows, (None, [1.0, 0.0], 1)])), expected)
+    assert_same_rows(
+        similar_vector_groups(table(spark, VECTORS, [*rows, (None, [1.0, 0.0], 1)])), expected
+    )
 
 
 def test_no_vectors(spark):

@@ -36,7 +36,9 @@ def encode_every_prefix(library, text):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.integers(0, 31_999) | st.text(max_size=3), max_size=12), min_size=1))
 def test_every_prefix_counts_as_if_encoded_anew(library, counter, few_words, drawn):
-    texts = ["".join(p if type(p) is str else library.id_to_piece(p) for p in parts) for parts in drawn]
+    texts = [
+        "".join(p if type(p) is str else library.id_to_piece(p) for p in parts) for parts in drawn
+    ]
     with patch("linkloom.llm.token_counts.FEW_WORDS", few_words):
         found = [counts.tolist() for counts in counter.prefix_counts(texts)]
     assert found == [encode_every_prefix(library, text) for text in texts]
@@ -45,9 +47,13 @@ def test_every_prefix_counts_as_if_encoded_anew(library, counter, few_words, dra
 def test_stored_counts_answer_questions(spark, library, model_path, tmp_path):
     indexed = documents(spark, ODD_TEXTS).withColumn("index", prefix_index("text", model_path))
     indexed.write.parquet(f"{tmp_path}/indexed")
-    asked = spark.read.parquet(f"{tmp_path}/indexed").withColumn("n", F.explode(F.lit([-1, 0, 1, 7, 40])))
+    asked = spark.read.parquet(f"{tmp_path}/indexed").withColumn(
+        "n", F.explode(F.lit([-1, 0, 1, 7, 40]))
+    )
     index, n = F.col("index"), F.col("n")
-    answers = asked.select("text", n, "index.n_tokens", tokens_in_prefix(index, n), truncated("text", index, n))
+    answers = asked.select(
+        "text", n, "index.n_tokens", tokens_in_prefix(index, n), truncated("text", index, n)
+    )
     for text, number, n_tokens, in_prefix, shortened in tuples(answers):
         counts, number = encode_every_prefix(library, text or ""), max(number, 0)
         assert (n_tokens, in_prefix) == (counts[-1], counts[: number + 1][-1])
@@ -58,7 +64,9 @@ def test_stored_counts_answer_questions(spark, library, model_path, tmp_path):
 def test_very_long_texts_and_empty_tables(spark, library, model_path):
     texts = [prose(0, 200_000), "ab" * 300_000, " " * 100_000]
     count = prefix_index("text", model_path)["n_tokens"]
-    assert tuples(documents(spark, texts).select(count)) == [(len(library.encode(t)),) for t in texts]
+    assert tuples(documents(spark, texts).select(count)) == [
+        (len(library.encode(t)),) for t in texts
+    ]
     assert tuples(documents(spark, []).select(count)) == []
 
 
