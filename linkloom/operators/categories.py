@@ -24,7 +24,7 @@ def category_members(links: DataFrame) -> DataFrame:
 
 
 def tree_totals(members: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Per category with members: the other categories and the distinct pages below it, and their rank.
+    """Per category with members: the other categories, distinct pages and rank below it.
 
     Categories may have several parents and form cycles. Pages that are in the same categories are
     added up first, and go up the trees as one.

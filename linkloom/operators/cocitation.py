@@ -10,8 +10,8 @@ sources are treated in two ways, and together they give the exact answer:
 That leaves the partners with which a page shares long lists only. Among pages with the same set,
 such a partner is the better the fewer sources it has. So only the first few of each set, its
 leaders, can be among anyone's best, and the others need not be tried. A page meets the leader of
-another set once, at their first common list, and only if their remaining lists and their sizes allow
-a similarity as high as that of the last partner that the page already has.
+another set once, at their first common list, and only if their remaining lists and their sizes
+allow a similarity as high as that of the last partner that the page already has.
 """
 
 from __future__ import annotations

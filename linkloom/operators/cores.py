@@ -104,7 +104,7 @@ def _lower_runs(graph: Graph, state: DataFrame) -> DataFrame:
     tight = staged(vertices.where("support <= label AND label > 1"))
     runs = weak_labels(graph_within(graph, tight))
     falling = runs.join(tight.where("dropped"), "title", "left_semi").select("label").distinct()
-    lowered = lookup(runs, falling, "label", ["title"], "left_semi").selectExpr("title", "1 AS fall")
+    lowered = lookup(runs, falling, "label", ["title"]).selectExpr("title", "1 AS fall")
     core = F.least("core", F.col("before") - F.col("fall"))
     state = state.join(staged(lowered), "title", "left").withColumn("core", core).drop("fall")
     return graph.save(state.withColumn("changed", F.expr("is_first AND core < before")))

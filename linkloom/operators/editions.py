@@ -14,7 +14,7 @@ from linkloom.operators.skew import broadcast_if_small, lookup
 
 
 def parse_for_edition(records: DataFrame) -> DataFrame:
-    """Like ``parse_pages``, with the ``links``, the whole ``record`` and its redirect's ``target``."""
+    """Like ``parse_pages``, with ``links``, the whole ``record`` and a redirect's ``target``."""
     parsed = with_links(parse_pages(records.withColumn("record", F.col("xml")))).drop("text")
     # XPath fails on malformed XML and is slow, so it sees only the sound records that need it.
     may_redirect = F.col("reason").isNull() & F.col("record").contains("<redirect")
@@ -27,8 +27,8 @@ def edition_records(pages: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
 
     The choice is made on titles and targets, so that only the chosen records need to move.
     """
-    names = lookup(staged(pages.select("title", "target").distinct()), ranks, "title", ["target"], "left")
-    names = staged(names)
+    names = staged(pages.select("title", "target").distinct())
+    names = staged(lookup(names, ranks, "title", ["target"], "left"))
     ranked = filter_significant(names, n)
     others = names.join(ranked, ["title", "target"], "left_anti")
     goals = ranked.selectExpr("title AS target").distinct()

@@ -112,7 +112,7 @@ class HotKeys:
 
 
 def _sizes_above(sizes: DataFrame, limit: int) -> list[Row]:
-    """The keys above ``limit``, and all others as one row without a hash; cut if they're too many."""
+    """The keys above ``limit``, and all others as one row without a hash; cut if too many."""
     by_hot_key = sizes.groupBy(F.expr(f"IF(size > {limit}, hash, NULL) AS hot_hash"))
     totals = by_hot_key.agg(F.expr("sum(size) AS size")).orderBy(F.desc("size"))
     return with_settings(totals, FINE_SPLITS).take(MAX_HOT_KEYS + 2)

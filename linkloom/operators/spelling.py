@@ -33,7 +33,7 @@ def closest_names(titles: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _with_remainders(rows: DataFrame, text: str, growths: Sequence[int]) -> DataFrame:
-    """A row for each two segments ``a`` and ``b`` of a name, if ``text`` is that name grown there."""
+    """A ``remainder`` of ``text`` for each two segments of a name, and each growth of theirs."""
     cases = product(combinations(range(SEGMENTS), 2), growths, growths)
     gaps = ", ".join(f"({a} AS a, {b} AS b, {x} AS in_a, {y} AS in_b)" for (a, b), x, y in cases)
 

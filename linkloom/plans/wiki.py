@@ -69,7 +69,8 @@ def ranked_word_index(
 ) -> DataFrame:
     """Store a search index that gives every word its best-ranked pages."""
     pages = load_table(spark, data_dir, "wiki_pages")
-    return publish_table(page_scores.word_leaders(pages, damped_ranks(page_graph(pages)), k), output)
+    ranks = damped_ranks(page_graph(pages))
+    return publish_table(page_scores.word_leaders(pages, ranks, k), output)
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:

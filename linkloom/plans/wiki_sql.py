@@ -65,7 +65,8 @@ CATEGORY_TREE_TOTALS = f"""{_WITH_CATEGORIES},
 below AS (
     SELECT category, title FROM categories
     UNION
-    SELECT b.category, c.title FROM below b JOIN categories c ON b.title = 'Category:' || c.category)
+    SELECT b.category, c.title
+    FROM below b JOIN categories c ON b.title = 'Category:' || c.category)
 SELECT category,
     count(*) FILTER (title LIKE 'Category:_%' AND title[10:] <> category) AS n_subcategories,
     count(*) FILTER (title NOT LIKE 'Category:_%') AS n_pages,

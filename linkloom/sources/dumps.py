@@ -54,7 +54,7 @@ def scan_records(
 def with_records(
     segments: DataFrame, start_tag: str = PAGE_START, end_tag: str = PAGE_END
 ) -> DataFrame:
-    """Replace each segment's ``text`` by its record, ``xml``, which is empty unless ``is_closed``."""
+    """Replace each ``text`` by its record, ``xml``, which is an empty one unless ``is_closed``."""
     is_closed = F.col("text").contains(end_tag)
     content = F.when(is_closed, F.substring_index("text", end_tag, 1)).otherwise("")
     xml = F.concat(F.lit(start_tag), content, F.lit(end_tag))

@@ -74,7 +74,9 @@ def test_a_level_of_a_search_shuffles_only_its_frontier(spark, tmp_path, monkeyp
     monkeypatch.setattr(Graph, "measure", recording)
     links = [*ring(shuffled_names("P", 40)), *(("P0", f"Leaf {n}") for n in range(9))]
     tables = write_tables(tmp_path, page_links=links, topic_portals=[("a", "P0"), ("b", "P1")])
-    assert_matches_sql(structure.portal_click_depth(spark, tables), structure_sql.CLICK_DEPTHS, tables)
+    assert_matches_sql(
+        structure.portal_click_depth(spark, tables), structure_sql.CLICK_DEPTHS, tables
+    )
     # The frontier goes to its links, and both their ends and it go to the vertices that wait.
     assert max(plan.count("Exchange") for plan in plans[1:]) == 3
 
