@@ -64,10 +64,16 @@ def parsed_turns(formatted: Column | str) -> Column:
 
 
 def masked_texts(formatted: Column | str, loss_mask: Column | str) -> Column:
-    """The texts under the mask, unescaped."""
+    """The texts under the mask, unescaped.
 
-    def cut(span: Column) -> Column:
-        start, end = span["start"].cast("int"), span["end"].cast("int")
-        return unescaped(F.substring(formatted, start + 1, end - start))
+    They are cut from UTF-32, where finding a code point doesn't take a scan from the beginning.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        # One more character is decoded in front, or a leading U+FEFF would be taken for a mark.
+        start, end = span["start"].cast("int") - 1, span["end"].cast("int")
+        text = F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+        return unescaped(F.substr(text, F.lit(2)))
 
-    return F.transform(loss_mask, cut)
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(loss_mask, lambda span: cut(wide, span)))[0]

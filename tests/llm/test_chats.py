@@ -55,7 +55,7 @@ def test_conversations_read_back_unchanged(spark, corpus):
         (-2, None, None, None), (-2, 4, "[/ROLE]</s>", "</"), *[(-2, 4, "assistant", "s>")] * 2
     ]
     rows += [(-3, 3 * n, "assistant" if n % 2 else "user", str(n)) for n in range(150)]
-    rows += [(-4, 0, "assistant", prose(0, 200_000))]
+    rows += [(-4, 0, "assistant", prose(0, 200_000)), (-4, 1, "assistant", "\ufeff\ufffe")]
     digests = chat_digests(table(spark, TURNS, [*rows, (None, 0, "user", "lost")]))
     assert_same_rows(digests.drop("formatted_chars"), expected_digests(rows))
     assert not any(name in plan_of(digests) for name in ("Python", "Pandas", "Arrow"))
