@@ -12,11 +12,12 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import sums
-from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, text_slices, whole_text
+from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, map_texts, text_slices, whole_text
 from linkloom.operators.lineage import staged
 
 # The keys of a batch of texts, end to end, and their bounds.
@@ -28,15 +29,14 @@ MAX_FREQUENT_KEYS = 500_000
 def count_keys(documents: DataFrame, keys_of: KeysOf) -> DataFrame:
     """Each ``key`` of any ``text`` with its number of occurrences, ``n``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for texts in (b["text"][wide] for b in batches for wide in text_slices(b["text"], WIDE_BATCH_BYTES)):
-            parts = [pa.array(keys_of(texts[part])[0]).value_counts() for part in text_slices(texts)]
-            keys, counts = pa.concat_arrays(parts).flatten()
-            keys = keys.dictionary_encode()
-            yield {"key": keys.dictionary, "n": np.bincount(keys.indices, counts).astype(np.int64)}
+    def count(batch: pa.RecordBatch) -> dict:
+        texts = (batch["text"][part] for part in text_slices(batch["text"]))
+        keys, counts = pa.concat_arrays(pc.value_counts(keys_of(some)[0]) for some in texts).flatten()
+        keys = keys.dictionary_encode()
+        return {"key": keys.dictionary, "n": np.bincount(keys.indices, counts).astype(np.int64)}
 
-    texts = documents.select(whole_text().alias("text"))
-    return map_batches(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = map_texts(documents.select("text"), count, "key bigint, n bigint", WIDE_BATCH_BYTES)
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def sum_over_keys(

@@ -55,18 +55,23 @@ def map_batches(
         for columns in transform(batch for batch in batches if batch.num_rows):
             arrays = [pa.array(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker lives on, and Arrow would keep for it all the memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_texts(
-    rows: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    transform: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``transform`` to batches of rows with a bounded amount of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield from (transform(batch[part]) for part in text_slices(batch["text"]))
+            yield from (transform(batch[part]) for part in text_slices(batch["text"], max_bytes))
 
     return map_batches(rows.withColumn("text", whole_text()), run, schema)
 
