@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from linkloom.llm.arrays import bounds_of, owners, ranges
-from linkloom.llm.tasks import map_batches, text_slices, whole_text
+from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, map_texts, text_slices
 from linkloom.llm.words import hashed_words
 
 N_TERMS = 1 << 15
@@ -121,12 +121,17 @@ def _without_repeats(terms: np.ndarray) -> np.ndarray:
 def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     """The IDF of each term over all passages of every ``text``, and the number of passages."""
 
-    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        terms = _without_repeats(Passages.of(batch["text"]).terms)
-        total[:N_TERMS] += np.bincount(terms.ravel(), minlength=N_TERMS)[:N_TERMS]
-        total[BLANK] += len(terms)
-
-    counts = _accumulate(documents.select(whole_text().alias("text")), count, (N_TERMS + 1,), np.int64)
+    def count(batch: pa.RecordBatch) -> dict:
+        counts = np.zeros(N_TERMS + 1, np.int64)
+        for part in text_slices(batch["text"]):
+            terms = _without_repeats(Passages.of(batch["text"][part]).terms)
+            counts[:BLANK] += np.bincount(terms.ravel(), minlength=N_TERMS)[:BLANK]
+            counts[BLANK] += len(terms)
+        return {"term": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+    counted = map_texts(documents.select("text"), count, "term int, n bigint", WIDE_BATCH_BYTES)
+    terms, totals = counted.groupBy("term").sum("n").toArrow().columns
+    counts = np.bincount(terms.to_numpy(), totals.to_numpy(), N_TERMS + 1)
     idf = np.log((counts[BLANK] + 2) / (counts + 1)).astype(np.float32)
     idf[BLANK] = 0
     return idf, int(counts[BLANK])
