@@ -29,7 +29,7 @@ from linkloom.operators.skew import broadcast_if_small
 # A document takes one place in a block, and one more for every so many shingles.
 SHINGLES_PER_PLACE = 1000
 # Beyond so many blocks, counting a circle's shingles costs less than copying its texts into tiles.
-MANY_BLOCKS = 16
+MANY_BLOCKS = 4
 
 
 def near_duplicate_groups(
@@ -54,7 +54,8 @@ def near_duplicate_groups(
     labels = components(links, "doc_id")
     split = members.where("n_blocks > 1")
     if not split.isEmpty():
-        more = links_in(_open_tiles(_without_loners(split, texts, scheme), labels, block_size))
+        hopeful = _without_loners(split, texts, sketches, scheme)
+        more = links_in(_open_tiles(hopeful, labels, block_size))
         if not more.isEmpty():
             labels = components(links.union(more), "doc_id")
 
@@ -145,10 +146,13 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return placed.withColumns({"known": F.col("doc_id"), **dict.fromkeys(TILE, F.col("block"))})
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _without_loners(
+    members: DataFrame, texts: DataFrame, sketches: DataFrame, scheme: MinHashScheme
+) -> DataFrame:
     """Drop from huge circles the members with too many shingles of their own to be linked there.
 
-    Such circles form around a passage that many otherwise different documents share.
+    These are documents that share just one long passage, and copies with a few edits too many. Even
+    if the circle's smallest member had all their other shingles, they would miss the threshold.
     """
     huge = members.where(F.col("n_blocks") > MANY_BLOCKS)
     if huge.isEmpty():
@@ -156,20 +160,17 @@ def _without_loners(members: DataFrame, texts: DataFrame, scheme: MinHashScheme)
 
     def explode(batch: pa.RecordBatch) -> dict:
         shingles, bounds = scheme.shingle_sets(batch["text"])
-        owner = owners(bounds)
-        ids, sizes = batch["doc_id"].take(owner), np.diff(bounds)[owner]
-        return {"doc_id": ids, "size": sizes, "shingle": shingles.view(np.int64)}
-
-    shingles = map_texts(
-        _texts_of(texts, huge), explode, "doc_id bigint, size bigint, shingle bigint"
-    )
-    holders = shingles.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
-    )
-    own = holders.where("n = 1").groupBy("doc_id", "size").count()
-    loners = own.where(~scheme.is_link(F.col("size") - F.col("count"), F.col("size")))
-    others = members.where(F.col("n_blocks") <= MANY_BLOCKS)
-    return others.unionByName(staged(huge.join(loners, "doc_id", "left_anti")))
+        return {"doc_id": batch["doc_id"].take(owners(bounds)), "shingle": shingles.view(np.int64)}
+
+    shingles = map_texts(_texts_of(texts, huge), explode, "doc_id bigint, shingle bigint")
+    holders = shingles.groupBy("shingle").agg(F.expr("count(*) n"), F.expr("min(doc_id) doc_id"))
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+    sized = huge.join(sketches.select("doc_id", "n_shingles"), "doc_id").join(own, "doc_id", "left")
+    sized = with_group_facts(staged(sized), "leader", "doc_id", smallest=F.min("n_shingles"))
+    shared = F.expr("n_shingles - coalesce(n_own, 0)")
+    union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    hopeful = sized.where(scheme.is_link(shared, union)).select(*members.columns)
+    return members.where(F.col("n_blocks") <= MANY_BLOCKS).union(hopeful)
 
 
 def _open_tiles(members: DataFrame, labels: DataFrame, block_size: int) -> DataFrame:
