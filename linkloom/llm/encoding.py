@@ -121,6 +121,11 @@ class Encoder:
 cached_encoder = lru_cache(maxsize=1)(Encoder)
 
 
+def greatest_id(definition: str) -> int:
+    """The greatest id that a tokenizer can give."""
+    return max(Tokenizer.from_str(definition).get_vocab().values())
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     added = settings["added_tokens"]

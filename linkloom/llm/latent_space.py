@@ -93,10 +93,15 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The ``idf`` of each term, and the vector that one occurrence of it adds to a passage."""
+    """The ``idf`` of each term, and its row of the ``basis``."""
 
     idf: np.ndarray
-    term_vectors: np.ndarray
+    basis: np.ndarray
+
+    @cached_property
+    def term_vectors(self) -> np.ndarray:
+        """What one occurrence of each term adds to a passage."""
+        return self.idf[:, None] * self.basis
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The unit vector of each passage; zero if the space knows none of its terms."""
@@ -150,49 +155,49 @@ def fit_latent_space(
     basis = np.random.default_rng(0).integers(0, 2, shape, np.int8) * 2 - 1
     for _ in range(power_iterations + 1):
         product = _accumulate(texts, _Products(idf, basis).add_covariance, shape, np.float32)
-        basis = _orthonormal(product).astype(np.float16)
+        basis = _orthonormal(product)
     gram = _accumulate(texts, _Products(idf, basis).add_gram, (shape[1], shape[1]), np.float64)
     squares, axes = (part[..., -rank:] for part in np.linalg.eigh(gram))
     axes = axes / np.sqrt(np.maximum(squares / strong, 1))
-    return LatentSpace(idf, idf[:, None] * basis @ axes.astype(np.float32))
+    return LatentSpace(idf, _times(basis, axes))
+
+
+def _times(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """The product in half precision, which is enough for a basis and halves what tasks are sent."""
+    parts = np.array_split(tall, _SUM_STRIPES)
+    return np.vstack([(part.astype(float) @ small).astype(np.float16) for part in parts])
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns' span, filled up with zero columns."""
-    squares, rotation = np.linalg.eigh((columns.T @ columns).astype(float))
-    squares[squares <= 1e-6 * squares.max()] = np.inf
-    return columns @ (rotation / np.sqrt(squares)).astype(np.float32)
+    parts = (part.astype(float) for part in np.array_split(columns, _SUM_STRIPES))
+    squares, rotation = np.linalg.eigh(sum(part.T @ part for part in parts))
+    squares[squares <= 1e-12 * squares.max()] = np.inf
+    return _times(columns, rotation / np.sqrt(squares))
 
 
-@dataclass(frozen=True)
-class _Products:
+class _Products(LatentSpace):
     """With A a batch's weighted unit TF-IDF rows and B the ``basis``: A'AB, and B'A'AB."""
 
-    idf: np.ndarray
-    basis: np.ndarray
-
     def add_covariance(self, batch: pa.RecordBatch, total: np.ndarray) -> None:
         terms, scales, projected = self._project(batch)
         used, which = np.unique(terms.ravel(), return_inverse=True)
-        columns = (projected * scales[:, None]).T
-        spread = [np.bincount(which, np.repeat(column, PASSAGE_WORDS)) for column in columns]
-        total[used] += self.idf[used, None] * np.transpose(spread)
+        spread = np.empty((total.shape[1], len(used)), np.float32)
+        for row, column in zip(spread, projected.T):
+            row[:] = self.idf[used] * np.bincount(which, np.repeat(scales * column, PASSAGE_WORDS))
+        total[used] += spread.T
 
     def add_gram(self, batch: pa.RecordBatch, total: np.ndarray) -> None:
         *_, projected = self._project(batch)
         total += projected.T @ projected
 
-    @cached_property
-    def _term_vectors(self) -> np.ndarray:
-        return self.idf[:, None] * self.basis
-
     def _project(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         passages = Passages.of(batch["text"])
         terms = passages.terms
         frequencies = (terms[:, :, None] == terms[:, None, :]).sum(2)
         squares = (frequencies * self.idf[terms] ** 2).sum(1)
         scales = np.sqrt(batch["weight"].to_numpy()[passages.owner] / squares)
-        return terms, scales, scales[:, None] * _combine(self._term_vectors, terms)
+        return terms, scales, scales[:, None] * _combine(self.term_vectors, terms)
 
 
 def _combine(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -227,7 +232,7 @@ def _accumulate(
 
     schema = "stripe int, values binary"
     stripes = map_batches(texts, add_up, schema).repartitionById(_SUM_STRIPES, "stripe")
-    merged = map_batches(stripes, merge, schema).toArrow().sort_by("stripe")["values"]
-    if not len(merged):
-        return np.zeros(shape, kind)
-    return np.frombuffer(b"".join(merged.to_pylist()), kind).reshape(shape)
+    total = np.zeros(shape, kind)
+    for number, values in map_batches(stripes, merge, schema).toLocalIterator():
+        np.array_split(total.ravel(), _SUM_STRIPES)[number][:] = np.frombuffer(values, kind)
+    return total

@@ -23,8 +23,9 @@ from linkloom.llm.arrays import bounds_of, owners, ranges, sums, unite
 from linkloom.llm.groups import TILE, components, into_tiles, join_groups, with_group_facts
 from linkloom.llm.minhash import HASH_TYPE, MinHashScheme
 from linkloom.llm.tasks import map_groups, map_texts, whole_text
-from linkloom.operators.lineage import staged
+from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.skew import broadcast_if_small
+from linkloom.sources.storage import releasing_scratch
 
 # A document takes one place in a block, and one more for every so many shingles.
 SHINGLES_PER_PLACE = 1000
@@ -77,7 +78,9 @@ def drop_near_duplicates(
     documents: DataFrame, scheme: MinHashScheme = MinHashScheme()
 ) -> DataFrame:
     """One row, with all its columns, of each kept document. Rows without a ``doc_id`` all stay."""
-    groups = staged(near_duplicate_groups(documents, scheme).where("NOT kept OR n_rows > 1"))
+    with releasing_scratch(documents.sparkSession):
+        groups = near_duplicate_groups(documents, scheme)
+        groups = checkpoint(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     single = documents.join(broadcast_if_small(groups.select("doc_id")), "doc_id", "left_anti")
     repeated = groups.where("kept").select("doc_id")
     if not repeated.isEmpty():
