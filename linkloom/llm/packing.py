@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, ranges
-from linkloom.llm.encoding import cached_encoder
-from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, text_slices, whole_text
+from linkloom.llm.encoding import cached_encoder, greatest_id
+from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, rebatched, text_slices, whole_text
 from linkloom.llm.words import text_bytes
 from linkloom.operators.lineage import staged
 from linkloom.operators.skew import broadcast_if_small
@@ -44,8 +44,7 @@ def pack_documents(
     if window < 1:
         raise ValueError("The window must hold at least one token")
     definition = Path(tokenizer_path).read_text("utf-8")
-    n_ids = max(len(cached_encoder(definition).n_bytes), end_id + 1)
-    id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
+    id_type = np.dtype("<u2" if max(greatest_id(definition), end_id) < 1 << 16 else "<u4")
     encoded = map_batches(
         documents.select("doc_id", whole_text().alias("text")),
         partial(_encode_partition, definition, end_id, id_type),
@@ -84,18 +83,17 @@ def _encode_partition(
     definition: str, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     so_far = 0
-    for batch in batches:
-        for part in text_slices(batch["text"], WIDE_BATCH_BYTES):
-            ids, bounds = cached_encoder(definition).encode(batch["text"][part])
-            ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
-            bounds = bounds + np.arange(len(bounds))
-            yield {
-                "doc_id": batch["doc_id"][part],
-                "first": so_far + bounds[:-1],
-                "doc_tokens": np.diff(bounds),
-                "ids": _as_binary(ids, bounds),
-            }
-            so_far += bounds[-1]
+    for batch in rebatched(batches, WIDE_BATCH_BYTES):
+        ids, bounds = cached_encoder(definition).encode(batch["text"])
+        ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        bounds = bounds + np.arange(len(bounds))
+        yield {
+            "doc_id": batch["doc_id"],
+            "first": so_far + bounds[:-1],
+            "doc_tokens": np.diff(bounds),
+            "ids": _as_binary(ids, bounds),
+        }
+        so_far += bounds[-1]
 
 
 def _cut(window: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

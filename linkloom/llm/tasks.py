@@ -25,7 +25,10 @@ from linkloom.sources.storage import create_file, scratch_folder
 # Small enough that the arrays made from a batch, many times its size, stay near the CPU.
 BATCH_BYTES = 1 << 19
 # For steps that work on a batch's distinct words, and so gain from seeing many at once.
-WIDE_BATCH_BYTES = 1 << 24
+WIDE_BATCH_BYTES = 1 << 23
+# Spark holds each batch for Python several times over, outside its heap.
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 1 << 21
 
 Columns = Mapping[str, Any]
 
@@ -44,11 +47,25 @@ def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``max_bytes`` of ``text``."""
+    held, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch["text"], max_bytes // 4):
+            held.append(batch[part])
+            size += held[-1].nbytes
+            if size >= max_bytes:
+                joined, held, size = pa.concat_batches(held), [], 0
+                yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists or any kind of array."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +87,7 @@ def map_texts(
     """Apply ``transform`` to batches of rows with a bounded amount of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield from (transform(batch[part]) for part in text_slices(batch["text"], max_bytes))
+        return map(transform, rebatched(batches, max_bytes))
 
     return map_batches(rows.withColumn("text", whole_text()), run, schema)
 
@@ -80,7 +96,7 @@ def text_function(
     compute: Callable[[pa.Array], Any], result_type: str, text: Column | str
 ) -> Column:
     """The column of the values that ``compute`` gives for batches of texts, one for each."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(texts: pa.Array) -> pa.Array:
@@ -113,7 +129,14 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Send executors this library, and keep batches for Python small unless the user has chosen."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it already came as an archive."""
     package = Path(linkloom.__file__).parent
     if spark.sparkContext in _shipped_to or not package.is_dir():

@@ -26,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, bounds_of
-from linkloom.llm.tasks import ship_library, text_function
+from linkloom.llm.tasks import prepare_session, text_function
 
 INDEX_TYPE = "struct<n_tokens: bigint, steps: binary>"
 SPACE_MARK = "▁"
@@ -67,7 +67,7 @@ def truncated(text: Column | str, index: Column, budget: Column | int) -> Column
 
 def _ask(index: Column, number: Column | int, answer: Callable[[np.ndarray, int], int]) -> Column:
     """An answer from the stored counts. A negative number is taken as 0, and null gives null."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def run(stored: pa.Array, numbers: pa.Array) -> pa.Array:
         unpack = zstandard.ZstdDecompressor().decompress

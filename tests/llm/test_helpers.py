@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from linkloom.llm.arrays import unite
 from linkloom.llm.groups import components, with_group_facts
-from linkloom.llm.tasks import map_groups, text_function, text_slices
+from linkloom.llm.tasks import map_groups, rebatched, text_function, text_slices
 from linkloom.llm.words import hashed_words
 from tests.compare import tuples
 
@@ -29,6 +29,13 @@ def test_slices_are_bounded_and_cover_all_rows():
     assert all(sum(map(len, part[1:])) <= 64 for part in parts)
 
 
+def test_small_batches_are_joined_and_large_ones_cut():
+    rows = pa.record_batch({"text": [f"{n:100}" for n in range(300)]})
+    batches = list(rebatched([*(rows[n : n + 1] for n in range(100)), rows[100:]], 2000))
+    assert pa.concat_batches(batches) == rows
+    assert all(15 < len(batch) < 30 for batch in batches[:-1])
+
+
 def test_unite_follows_long_chains():
     roots, order = np.arange(200), np.random.default_rng(0).permutation(100) + 50
     unite(roots, order[:-1], order[1:])
