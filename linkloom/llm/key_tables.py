@@ -31,7 +31,8 @@ def count_keys(documents: DataFrame, keys_of: KeysOf) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> dict:
         texts = (batch["text"][part] for part in text_slices(batch["text"]))
-        keys, counts = pa.concat_arrays(pc.value_counts(keys_of(some)[0]) for some in texts).flatten()
+        tallies = (pc.value_counts(keys_of(some)[0]) for some in texts)
+        keys, counts = pa.concat_arrays(tallies).flatten()
         keys = keys.dictionary_encode()
         return {"key": keys.dictionary, "n": np.bincount(keys.indices, counts).astype(np.int64)}
 
