@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm.sampling import sample_rows
 from linkloom.llm.tasks import text_function, whole_text
 from linkloom.operators.lineage import staged
 from linkloom.operators.ordering import top_k
@@ -74,15 +75,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    Of each class at most ``max_examples`` documents are used, and ``max_lines`` of their lines build
-    its dictionary; both are chosen by hash. The good dictionary, the second, is the larger, since
-    good text is the more varied. Other labels, null ids and repeats are ignored. Unless both classes
-    have examples, every text gets the smoothed share of the good class.
+    Of each class at most ``max_examples`` documents are used, and ``max_lines`` of their lines
+    build its dictionary; both are chosen by hash. The good dictionary, the second, is the larger,
+    since good text is the more varied. Other labels, null ids and repeats are ignored. Unless both
+    classes have examples, every text gets the smoothed share of the good class.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
-    chosen = top_k(known.distinct(), ["quality"], [F.xxhash64("doc_id")], max_examples)
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = staged(texts.select("quality", "text").distinct())
+    known = labels.where("doc_id IS NOT NULL").select("doc_id", "quality")
+    bad, good = (sample_rows(known.where(F.col("quality") == y), max_examples) for y in (0, 1))
+    texts = documents.select("doc_id", "text").join(F.broadcast(bad.union(good)), "doc_id")
+    examples = staged(texts.select("quality", whole_text().alias("text")).distinct())
 
     calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     samples = _sample_lines(examples.where(~calibrates), max_lines)

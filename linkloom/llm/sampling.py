@@ -1,19 +1,27 @@
-"""Small, repeatable samples of a corpus, from which training examples are made."""
+"""Small, repeatable samples, from which the classifiers are trained."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import unit_hash
 from linkloom.llm.tasks import whole_text
 
 
-def sample_excerpts(documents: DataFrame, max_excerpts: int, length: int = 400) -> DataFrame:
-    """``length`` characters of ``text`` from each of at most ``max_excerpts`` documents.
+def sample_rows(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, chosen by hash, so the table's layout has no effect.
 
-    Both the documents and the places are chosen by hash, so the layout of the table has no effect.
+    A filter first leaves about twice that many. A limit alone would take them from every partition.
     """
-    texts = documents.select(F.xxhash64("doc_id").alias("lot"), whole_text().alias("text"))
-    start = F.pmod("lot", F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
-    excerpts = texts.select("lot", F.substring("text", start, length).alias("text"))
-    return excerpts.orderBy("lot", "text").limit(max_excerpts).select("text")
+    lot = unit_hash(F.struct(*rows.columns), 0)
+    likely = rows.where(lot * rows.count() <= 2 * max_rows)
+    return likely.distinct().orderBy(lot).limit(max_rows)
+
+
+def sample_excerpts(documents: DataFrame, max_excerpts: int, length: int = 400) -> DataFrame:
+    """``length`` characters of ``text``, from anywhere in at most ``max_excerpts`` documents."""
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    start = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - length, F.lit(1))) + 1
+    excerpts = texts.withColumn("text", F.substring("text", start, length))
+    return sample_rows(excerpts, max_excerpts).select("text")
