@@ -187,10 +187,10 @@ class Graph:
         """Copy the row of each ``active`` vertex to its targets, ready to group by ``title``.
 
         In the result ``title`` is the receiver, ``sender`` the vertex that the row came from, and
-        ``share`` the link's fraction of the sender's out-degree. Every vertex also keeps a row for
-        itself, with ``is_own`` true and share 0, so a step reads its state only once. With
-        ``keep_all=False`` only sources do, once per piece, which is cheaper if other vertices need
-        no memory.
+        ``share`` the fraction that the ``link_weight`` is of the sender's out-degree. Every vertex
+        also keeps a row for itself, with ``is_own`` true and weight 0, so a step reads its state
+        only once. With ``keep_all=False`` only sources do, once per piece, which is cheaper if
+        other vertices need no memory.
         """
         # Written as SQL text because this runs in every iteration, and text costs a single call.
         targets = f"IF(links IS NOT NULL AND {active}, concat(array(title), links), array(title))"
@@ -203,6 +203,7 @@ class Graph:
             "receiver AS title",
             "title AS sender",
             "slot = 0 AS is_own",
+            f"IF(slot = 0, 0, {weight}) AS link_weight",
             f"IF(slot = 0, 0D, {weight} / out_degree) AS share",
             *(f"`{name}`" for name in state.columns if name != "title"),
         )

@@ -8,17 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import compress, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import Graph
-from linkloom.operators.lineage import checkpoint
+from linkloom.operators.graph import Graph, own, received
+from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.rank import DAMPING, ITERATIONS
 from linkloom.operators.rank_variants import personalized_ranks
 from linkloom.operators.searches import search_levels
+from linkloom.operators.shortcuts import shortest_distances
+from linkloom.operators.skew import lookup
 
 TOPICS_PER_PASS = 16
+# Nearly all of a wiki lies within so many clicks, and mostly chains lie beyond.
+NEAR_CLICKS = 20
 
 
 def topic_ranks(
@@ -35,24 +40,55 @@ def topic_ranks(
     return _per_topic(graph, portals, "rank double", ranks_of).where(F.col("rank") > 0)
 
 
-def click_depths(graph: Graph, portals: DataFrame) -> DataFrame:
-    """The fewest ``clicks`` from a ``topic``'s portals to each ``title``, and ``via`` where."""
+def click_depths(graph: Graph, portals: DataFrame, near_clicks: int = NEAR_CLICKS) -> DataFrame:
+    """The fewest ``clicks`` from a ``topic``'s portals to each ``title``, and ``via`` where.
+
+    The search takes one pass per click up to ``near_clicks``. What lies further is reached with
+    shortcuts along chains; the result is the same wherever that begins.
+    """
 
     def depths_of(seeds: DataFrame, _: list[int]) -> tuple[DataFrame, list[Column]]:
         lanes = seeds.columns[1:]
         is_portal = (f"IF({lane}, title, NULL) AS {lane}" for lane in lanes)
         start = seeds.selectExpr("title", "0 AS batch", *is_portal)
-        levels = search_levels(graph, start, 1, "min(IF({lane} IS NULL, NULL, sender))")
-        numbered = (level.withColumn("clicks", F.lit(n)) for n, level in enumerate(levels))
-        routes = [F.expr(f"struct(clicks, IF(clicks = 0, NULL, {lane}) AS via)") for lane in lanes]
-        return reduce(DataFrame.union, numbered), [
-            F.when(F.isnotnull(lane), route) for lane, route in zip(lanes, routes)
-        ]
+        search = search_levels(graph, start, 1, "min(IF({lane} IS NULL, NULL, sender))")
+        levels = list(islice(search, near_clicks + 1))
+        routes = reduce(DataFrame.union, (_routes(x, lanes, n) for n, x in enumerate(levels)))
+        if len(levels) > near_clicks:
+            frontiers = levels[-1].agg(*map(F.count, lanes)).first()
+            near = routes.select("title", *compress(lanes, frontiers))
+            far = _far_routes(graph, near, near_clicks)
+            routes = routes.unionByName(far, allowMissingColumns=True)
+        return routes, [F.col(lane) for lane in lanes]
 
     depths = _per_topic(graph, portals, "clicks int, via string", depths_of)
     return depths.where(F.col("clicks").isNotNull())
 
 
+def _routes(level: DataFrame, lanes: list[str], clicks: int) -> DataFrame:
+    """A level of the search with a struct of ``clicks`` and ``via`` in each lane that arrived."""
+    route = f"struct({clicks} AS clicks, IF({clicks} = 0, NULL, {{0}}) AS via)"
+    return level.selectExpr(
+        "title", *(f"IF({lane} IS NULL, NULL, {route.format(lane)}) AS {lane}" for lane in lanes)
+    )
+
+
+def _far_routes(graph: Graph, near: DataFrame, depth: int) -> DataFrame:
+    """The routes of more than ``depth`` clicks, found in what the ``near`` ones have left."""
+    lanes = near.columns[1:]
+    reached = near.groupBy("title").agg(*(F.min(f"{lane}.clicks").alias(lane) for lane in lanes))
+    is_open = " OR ".join(f"coalesce({lane}, {depth}) = {depth}" for lane in lanes)
+    known = staged(graph.vertices().join(reached, "title", "left").where(is_open))
+    rest = graph.with_sources(known.select("title"))
+    edges = lookup(rest.edges(), known.selectExpr("title AS dst"), "dst", ["src"], "left_semi")
+
+    def route(lane: str) -> Column:
+        offer = F.expr(f"IF({lane} IS NULL, NULL, struct({lane} + 1 AS clicks, sender AS via))")
+        return F.when(own(lane) > depth, F.min(received(offer))).alias(lane)
+
+    return rest.save(rest.step(*map(route, lanes))(shortest_distances(staged(edges), known)))
+
+
 def _per_topic(
     graph: Graph,
     portals: DataFrame,
