@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from linkloom.operators.rank import (
 )
 from linkloom.operators.skew import broadcast_if_small
 
+MOMENTS_PER_PASS = 16
+
 
 def personalized_ranks(
     graph: Graph, restart: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
@@ -67,6 +69,46 @@ def ranks_by_damping(
     return graph.repeat(start, graph.step(*columns, keep_all=False), iterations)
 
 
+def ranks_over_time(
+    edges: DataFrame, moments: Sequence[int], iterations: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """``moment``, ``title`` and ``rank`` in a growing graph, each moment ranked with its own N.
+
+    Each of the stored, distinct ``edges`` exists from the integer ``since`` on. The links are laid
+    out once, with that number as their weight, and each moment is a column of the same passes.
+    """
+    check_run(iterations, damping)
+    graph = Graph.from_weighted_edges(edges.selectExpr("src", "dst", "since AS weight"))
+    result = edges.limit(0).selectExpr("since AS moment", "src AS title", "0D AS rank")
+    for first in range(0, len(moments), MOMENTS_PER_PASS):
+        batch = moments[first : first + MOMENTS_PER_PASS]
+        result = result.unionByName(_ranks_at(graph, edges, batch, iterations, damping))
+    return result
+
+
+def _ranks_at(
+    graph: Graph, edges: DataFrame, moments: Sequence[int], iterations: int, damping: float
+) -> DataFrame:
+    lanes = {f"lane_{n}": moment for n, moment in enumerate(moments)}
+    counts = (F.expr(f"count_if(since <= {at}) AS {lane}_degree") for lane, at in lanes.items())
+    degrees, sizes = graph.measure(
+        edges.groupBy(F.col("src").alias("title")).agg(*counts),
+        **{lane: F.expr(f"count_if({lane}_degree > 0)") for lane in lanes},
+    )
+    columns = []
+    for lane, at in lanes.items():
+        degree = own(f"{lane}_degree")
+        sent = F.expr(f"sum(IF(is_own OR link_weight > {at}, NULL, {lane} / {lane}_degree))")
+        # Null for a vertex that has no link yet, in either direction.
+        inflow_then = F.coalesce(sent, F.when(degree > 0, 0.0))
+        rank = damped(inflow_then, sizes[lane], damping)
+        columns += [rank.alias(lane), degree.alias(f"{lane}_degree")]
+    start = degrees.withColumns({lane: F.lit(uniform_rank(sizes[lane])) for lane in lanes})
+    ranks = graph.repeat(start, graph.step(*columns, keep_all=False), iterations)
+    entries = ", ".join(f"struct({at} AS moment, {lane} AS rank)" for lane, at in lanes.items())
+    return ranks.selectExpr("title", f"inline(array({entries}))").where("rank IS NOT NULL")
+
+
 def layer_ranks(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """``layer``, ``title`` and ``rank`` in a layered graph, each layer ranked with its own N.
 

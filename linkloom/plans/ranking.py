@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from linkloom.functions.times import utc_quarter
 from linkloom.operators import convergence, rank_variants
 from linkloom.operators.graph import Graph
-from linkloom.operators.layers import layered
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import reversed_links
 from linkloom.operators.rank import DAMPING, ITERATIONS, damped_ranks, uniform_rank
@@ -96,12 +95,10 @@ def quarterly_rank_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = logged_links(spark, data_dir).where(F.col("seen_at").isNotNull())
     dated = dated.select("src", "dst", F.unix_date(utc_quarter("seen_at")).alias("quarter"))
     # The calendar bounds this list.
-    quarters = F.lit(dated.agg(F.collect_set("quarter")).first()[0]).cast("array<int>")
+    quarters = sorted(dated.agg(F.collect_set("quarter")).first()[0])
     edges = checkpoint(dated.groupBy("src", "dst").agg(F.min("quarter").alias("since")))
-    in_force = edges.withColumn("quarter", F.explode(quarters)).where("quarter >= since")
-    graph = Graph.from_links(layered(in_force, F.date_from_unix_date("quarter").cast("string")))
-    ranks = rank_variants.layer_ranks(graph)
-    return ranks.select(F.col("layer").cast("date").alias("quarter_start"), "title", "rank")
+    ranks = rank_variants.ranks_over_time(edges, quarters)
+    return ranks.select(F.date_from_unix_date("moment").alias("quarter_start"), "title", "rank")
 
 
 def audit_rank_iterations(spark: SparkSession, data_dir: str) -> DataFrame:

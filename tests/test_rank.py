@@ -8,6 +8,7 @@ from linkloom.operators import rank
 from linkloom.operators.convergence import ranks_until_settled
 from linkloom.operators.graph import Graph
 from linkloom.operators.links import build_adjacency
+from linkloom.operators.rank_variants import ranks_over_time
 from linkloom.operators.report import filter_significant, sort_ranks
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
@@ -43,6 +44,17 @@ def test_the_threshold_is_inclusive_and_nothing_passes_it_without_pages(spark):
     assert tuples(filter_significant(ranks, 0)) == []
 
 
+def test_each_moment_is_ranked_as_a_graph_of_its_own(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr("linkloom.operators.rank_variants.MOMENTS_PER_PASS", 3)
+    dated = [("Hub", f"L{n}", n % 3 - 1) for n in range(9)] + [("L1", "Hub", 0), ("L0", "New", 5)]
+    moments, expected = [-1, 0, 1, 5], []
+    for moment in moments:
+        ranks = brute_force.rank_history([link[:2] for link in dated if link[2] <= moment], 3)[-1]
+        expected += [(moment, *entry) for entry in ranks.items()]
+    edges = frame(spark, "src string, dst string, since int", dated)
+    assert_same_rows(ranks_over_time(edges, [-7, *moments], 3), expected)
+
+
 def test_an_empty_graph(spark):
     graph = graph_of(spark, [])
     assert graph.n_sources == 0
