@@ -8,6 +8,7 @@ only those products, whose size doesn't depend on the corpus, are added up.
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,6 +32,9 @@ PASSAGE_WORDS = 2 * HALF_WORDS
 _SEPARATORS = (" " + string.punctuation).encode() + bytes(range(32))
 # Spaces and punctuation beyond ASCII: Latin-1, general, and those of East Asian scripts.
 _OTHER_SEPARATORS = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\x{ff0f}]"
+# What is left of Latin-1 without those has only one form, and spaces between its words.
+_BEYOND_LATIN_1 = r"[^\x00-\x{ff}]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
 _SUM_STRIPES = 8
@@ -45,9 +49,12 @@ class Passages:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Passages:
-        """Cut texts into words, without regard to case and punctuation."""
-        plain = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "))
-        return cls(*hashed_words(plain, _SEPARATORS))
+        """Cut texts into words, without regard to case, punctuation and Unicode form.
+
+        In Chinese and Japanese, which are written without spaces, each character is a word.
+        """
+        plain = _in_one_form(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "))
+        return cls(*hashed_words(pc.utf8_lower(plain), _SEPARATORS))
 
     def words_of(self, text: int) -> np.ndarray:
         """The words of one text."""
@@ -117,6 +124,16 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(N_TERMS - 1)).view(np.int64)
 
 
+def _in_one_form(texts: pa.Array) -> pa.Array:
+    """The texts in NFKC, with spaces around each character of a script that has none."""
+    may_change = pc.match_substring_regex(texts, _BEYOND_LATIN_1)
+    if not may_change.true_count:
+        return texts
+    normal = [unicodedata.normalize("NFKC", text) for text in texts.filter(may_change).to_pylist()]
+    spaced = pc.replace_substring_regex(pa.array(normal, texts.type), _UNSPACED, r" \0 ")
+    return pc.replace_with_mask(texts, may_change, spaced)
+
+
 def _without_repeats(terms: np.ndarray) -> np.ndarray:
     terms = np.sort(terms, axis=1)
     terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = BLANK

@@ -1,3 +1,4 @@
+import unicodedata
 from functools import cache
 from random import Random
 
@@ -102,6 +103,29 @@ def test_answers_odd_rows_and_long_texts(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_words_do_not_depend_on_unicode_form_or_on_the_batch():
+    variants = ["x", "ﬁne ＴＥＡ，ｔｈｅ\u0301", "", "東京タワ 3d", "plain thé"]
+    plain = ["x", "fine tea thé", "", "東 京 タ ワ 3D", "plain thé"]
+    together = Passages.of(pa.array(["skipped", *variants])[1:])
+    for row, text in enumerate(plain):
+        assert together.words_of(row).tolist() == Passages.of(pa.array([text])).words.tolist()
+
+
+def test_items_without_spaces_and_in_another_unicode_form(spark):
+    random = Random(5)
+
+    def chinese(n: int) -> str:
+        return "".join(chr(0x4E00 + random.randrange(3000)) for _ in range(n))
+
+    question, accented = chinese(40), prose(6, 30).replace("e", "é").replace("a", "à")
+    reworded = "".join(char if n % 5 else "的" for n, char in enumerate(question))
+    texts = [chinese(90) + question + chinese(70), chinese(33) + reworded + chinese(200)]
+    texts += [f"{prose(7, 50)} {unicodedata.normalize('NFD', accented)}"]
+    texts += [chinese(400) for _ in range(50)]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, [(1, question), (2, accented)]))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(0, 1), (1, 1), (2, 2)])
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], []), ([], [(1, prose(0, 20))]), (ODD_TEXTS, [])])
 def test_empty_tables(spark, texts, items):
     assert tuples(find_leaks(documents(spark, texts), table(spark, ITEMS, items), rank=8)) == []
