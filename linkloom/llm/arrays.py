@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,6 +38,19 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def matrix(lists: pa.Array) -> np.ndarray:
+    """One or more lists of equal length as rows."""
+    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
+
+
+def unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    """Finite vectors of one size, none of them zero, as rows of length 1."""
+    vectors = matrix(embeddings)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

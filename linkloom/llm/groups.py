@@ -41,11 +41,18 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
     return hot.join(rows, groups, key, [spread_by])
 
 
-def into_tiles(rows: DataFrame, n_partners: Column) -> DataFrame:
-    """Copy each row to the tiles where its ``block`` meets the blocks 0 to ``n_partners`` - 1."""
-    partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
+def into_tiles(rows: DataFrame, is_inner: Column, lot: Column) -> DataFrame:
+    """Deal a group's rows into blocks by ``lot``, and copy each to the tiles of its ``block``.
+
+    The inner rows, in ``n_inner`` blocks, need not meet each other. The rest, in ``n_outer``
+    blocks, meet all rows. So a huge inner part adds only linear work.
+    """
+    n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
+    block = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     return (
-        rows.withColumn("partner", partner)
+        rows.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
         .drop("partner")

@@ -137,14 +137,15 @@ def _blocks_for(places: Column, block_size: int) -> Column:
     return F.ceil(places / block_size).cast("int")
 
 
-def _dealt(n_blocks: str) -> Column:
-    return F.pmod(F.hash("leader", "doc_id"), n_blocks)
+def _lot() -> Column:
+    return F.hash("leader", "doc_id")
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Every block as a tile of its own, with the leader in each."""
     everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(F.expr("doc_id = leader"), everywhere).otherwise(F.array(_dealt("n_blocks")))
+    dealt = F.array(F.pmod(_lot(), "n_blocks"))
+    blocks = F.when(F.expr("doc_id = leader"), everywhere).otherwise(dealt)
     placed = members.withColumn("block", F.explode(blocks))
     return placed.withColumns({"known": F.col("doc_id"), **dict.fromkeys(TILE, F.col("block"))})
 
@@ -189,10 +190,7 @@ def _open_tiles(members: DataFrame, labels: DataFrame, block_size: int) -> DataF
         _blocks_for(F.max("places"), block_size).alias("n_inner"),
     )
     placed = join_groups(labelled, staged(circles.where("n_outer > 0")), "leader", "doc_id")
-    is_inner, n_outer = F.expr("known = main"), F.col("n_outer")
-    block = F.when(is_inner, n_outer + _dealt("n_inner")).otherwise(_dealt("n_outer"))
-    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
-    return staged(into_tiles(placed.withColumn("block", block), n_partners))
+    return staged(into_tiles(placed, F.expr("known = main"), _lot()))
 
 
 def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:

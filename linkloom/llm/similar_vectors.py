@@ -7,7 +7,8 @@ Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
 
 Counting is done in tiles of bounded size. A label with very many vectors is first divided into
 cells by the signs of further projections, several times over, so that its cost stays far below that
-of all pairs. Pairs are never listed: a tile returns link counts and a spanning forest.
+of all pairs. No division parts a mass of near copies; its members are counted as a crowd, and meet
+only the other vectors. Pairs are never listed: a tile returns link counts and a spanning forest.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import unite
+from linkloom.llm.arrays import matrix, unit_vectors, unite
 from linkloom.llm.binomial import fewest_successes
+from linkloom.llm.crowds import NO_CROWD, Crowds, find_crowds
 from linkloom.llm.groups import TILE, components, into_tiles, join_groups, with_group_facts
 from linkloom.llm.tasks import map_batches, map_groups
 from linkloom.operators.lineage import staged
@@ -68,7 +70,10 @@ class CollisionScheme:
 
 
 def similar_vector_groups(
-    vectors: DataFrame, scheme: CollisionScheme = CollisionScheme(), block_size: int = 4096
+    vectors: DataFrame,
+    scheme: CollisionScheme = CollisionScheme(),
+    block_size: int = 4096,
+    crowd_sample: int = 2048,
 ) -> DataFrame:
     """One row per ``vec_id``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -77,6 +82,8 @@ def similar_vector_groups(
     non-finite number, is linked with nothing. ``n_links`` counts direct links, ``component_id`` is
     the least id that links reach, and that vector is ``kept``. Rows without an id are left out. Of
     several rows with one id, the greatest label and embedding count. Other columns are ignored.
+
+    ``crowd_sample`` vectors are looked at to spot masses of near copies, which only saves work.
     """
     content = F.expr("max(struct(label, CAST(embedding AS array<double>) AS embedding))")
     rows = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(content.alias("content"))
@@ -95,13 +102,14 @@ def similar_vector_groups(
         F.first("content").alias("one"),
     )
     distinct = staged(distinct.select("fingerprint", "vec_id", "n_rows", "one.*"))
+    routed = staged(_routed(distinct, scheme, block_size, crowd_sample))
     found = map_groups(
-        _tiles(distinct, scheme, block_size),
+        _tiles(routed, block_size),
         ["cell", *TILE],
         partial(_search_tile, scheme),
         "vec_id bigint, n_links bigint, root bigint",
     )
-    found = staged(found)
+    found = staged(found.union(_links_within_crowds(routed)))
     links = found.where("vec_id != root").selectExpr("vec_id AS src", "root AS dst")
     facts = (
         distinct.join(found.groupBy("vec_id").agg(F.sum("n_links").alias("n")), "vec_id", "left")
@@ -121,8 +129,10 @@ def similar_vector_groups(
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _tiles(distinct: DataFrame, scheme: CollisionScheme, block_size: int) -> DataFrame:
-    """Each vector in every tile of its ``cell`` in every ``division`` of its label."""
+def _routed(
+    distinct: DataFrame, scheme: CollisionScheme, block_size: int, crowd_sample: int
+) -> DataFrame:
+    """Each vector's ``space`` of comparable ones, its ``crowd``, and its cells' ``codes``."""
     rows = distinct.select(
         "vec_id",
         "embedding",
@@ -131,19 +141,39 @@ def _tiles(distinct: DataFrame, scheme: CollisionScheme, block_size: int) -> Dat
     )
     layout = _cheapest_layout(F.count("*"), scheme, block_size)
     rows = with_group_facts(rows, "kind", "vec_id", space=F.min("vec_id"), layout=layout)
-    routed = map_batches(
+    large = rows.where(F.col("n_rows") > block_size)
+    return map_batches(
         rows.select("vec_id", "embedding", "weight", "space", "layout.bits"),
-        partial(_route, scheme),
-        "vec_id bigint, embedding array<double>, weight bigint, space bigint, codes array<int>",
+        partial(_route, scheme, find_crowds(large, scheme.threshold, block_size, crowd_sample)),
+        "vec_id bigint, embedding array<double>, weight bigint, space bigint, crowd int,"
+        " codes array<int>",
+    )
+
+
+def _tiles(routed: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of each ``cell``, in which all pairs meet but those of its largest crowd."""
+    rows = routed.select("*", F.posexplode("codes").alias("division", "code"))
+    rows = rows.withColumn("cell", F.concat_ws(" ", "space", "division", "code"))
+    n_members = F.expr(f"IF(crowd = {NO_CROWD}, 0, n)")
+    parts = rows.groupBy("cell", "crowd").agg(F.count("*").alias("n"))
+    cells = parts.groupBy("cell").agg(
+        F.sum("n").alias("n_rows"),
+        F.max(F.struct(n_members, "crowd"))["crowd"].alias("main"),
+        F.ceil((F.sum("n") - F.max(n_members)) / block_size).cast("int").alias("n_outer"),
+        F.ceil(F.max(n_members) / block_size).cast("int").alias("n_inner"),
     )
-    routed = staged(routed).select("*", F.posexplode("codes").alias("division", "code"))
-    routed = routed.withColumn("cell", F.concat_ws(" ", "space", "division", "code"))
-    n_blocks = F.ceil(F.count("*") / block_size).cast("int")
-    cells = with_group_facts(routed, "cell", "vec_id", "n_rows > 1", n_blocks=n_blocks)
-    cells = cells.withColumn("block", F.pmod(F.hash("cell", "vec_id"), "n_blocks"))
-    earlier_codes = F.slice("codes", 1, F.col("division")).alias("earlier_codes")
-    tiles = into_tiles(cells, F.col("n_blocks"))
-    return tiles.select("cell", *TILE, "block", "vec_id", "embedding", "weight", earlier_codes)
+    placed = join_groups(rows, staged(cells.where("n_rows > 1 AND n_outer > 0")), "cell", "vec_id")
+    tiles = into_tiles(placed, F.expr("n_inner > 0 AND crowd = main"), F.hash("cell", "vec_id"))
+    earlier = F.slice("codes", 1, F.col("division")).alias("earlier_codes")
+    return tiles.select("cell", *TILE, "block", "vec_id", "embedding", "weight", "crowd", earlier)
+
+
+def _links_within_crowds(routed: DataFrame) -> DataFrame:
+    """Per member of a crowd: ``n_links`` to the others, and the least of them all as ``root``."""
+    members = routed.where(F.col("crowd") != NO_CROWD)
+    members = members.select("vec_id", "weight", F.struct("space", "crowd").alias("crowd"))
+    sized = with_group_facts(members, "crowd", "vec_id", n=F.sum("weight"), root=F.min("vec_id"))
+    return sized.selectExpr("vec_id", "n - weight AS n_links", "root")
 
 
 def _cheapest_layout(n_vectors: Column, scheme: CollisionScheme, block_size: int) -> Column:
@@ -158,28 +188,23 @@ def _cheapest_layout(n_vectors: Column, scheme: CollisionScheme, block_size: int
     return F.least(*layouts)
 
 
-def _route(scheme: CollisionScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _route(
+    scheme: CollisionScheme, crowds: Crowds, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     for batch in batches:
         shapes = np.column_stack([batch["bits"], batch["embedding"].value_lengths()])
         for bits, size in np.unique(shapes, axis=0).tolist():
             rows = batch.filter((shapes == (bits, size)).all(1))
-            units, random = _unit_vectors(rows["embedding"]), np.random.default_rng(1)
+            units, random = unit_vectors(rows["embedding"]), np.random.default_rng(1)
             codes = [
                 (units @ random.standard_normal((size, bits)) > 0) @ (1 << np.arange(bits))
                 for _ in range(scheme.n_divisions(bits))
             ]
-            yield dict(zip(rows.schema.names, rows.columns), codes=np.transpose(codes).tolist())
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
-
-
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    vectors = _matrix(embeddings)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            yield dict(
+                zip(rows.schema.names, rows.columns),
+                crowd=crowds.of(rows["space"].to_numpy(), units),
+                codes=np.transpose(codes).tolist(),
+            )
 
 
 def collision_counts(
@@ -207,8 +232,9 @@ def collision_counts(
 def _search_tile(scheme: CollisionScheme, tile: pa.RecordBatch) -> dict:
     """For each vector with links here: how many vectors they reach, and its tree's ``root``."""
     ids, weights, blocks = (tile[name].to_numpy() for name in ("vec_id", "weight", "block"))
-    units, earlier_codes = _unit_vectors(tile["embedding"]), _matrix(tile["earlier_codes"])
+    units, earlier_codes = unit_vectors(tile["embedding"]), matrix(tile["earlier_codes"])
     queries, stored = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)
+    crowds = tile["crowd"].to_numpy()
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for part, counts in collision_counts(scheme, units[queries], units[stored]):
         passed = counts >= scheme.min_collisions
@@ -219,6 +245,7 @@ def _search_tile(scheme: CollisionScheme, tile: pa.RecordBatch) -> dict:
         left, right = left[row], right[column]
         # A pair counts in one direction, and in the first division that puts it in one cell.
         is_new = (blocks[left] != blocks[right]) | (left < right)
+        is_new &= (crowds[left] != crowds[right]) | (crowds[left] == NO_CROWD)
         for codes in earlier_codes.T:
             is_new &= codes[left] != codes[right]
         left, right = left[is_new], right[is_new]

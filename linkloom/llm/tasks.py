@@ -108,9 +108,10 @@ def text_function(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], transform: Callable[
-        [pa.RecordBatch], Columns
-    ], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.RecordBatch], Columns],
+    schema: str,
 ) -> DataFrame:
     """Apply ``transform`` to each group, whose size the caller must have bounded.
 

@@ -6,6 +6,7 @@ import pytest
 from linkloom.llm.queries import near_duplicate_vectors
 from linkloom.llm.similar_vectors import CollisionScheme, collision_counts, similar_vector_groups
 from linkloom.llm.tables import load_table
+from linkloom.llm.tasks import map_groups
 from tests.compare import assert_same_rows, tuples
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import table
@@ -38,6 +39,35 @@ def test_links_are_those_of_brute_force(spark, hot_keys, block_size):
     assert_same_rows(groups, expected_groups(rows))
 
 
+@pytest.mark.parametrize("block_size", [100, 12], ids=["tiles", "cells"])
+def test_crowds_their_fringes_and_their_copies_are_counted_exactly(spark, block_size):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(2, 32))[np.arange(450) % 3 // 2]
+    noise = random.choice([0.02, 0.1, 0.2, 0.35], (450, 1), p=[0.5, 0.3, 0.1, 0.1])
+    vectors = (centres + noise * random.normal(size=centres.shape)).tolist()
+    rows = [(n, vector, int(n % 11 == 0)) for n, vector in enumerate(vectors + vectors[:20])]
+    scheme = CollisionScheme(recall=1 - 1e-6)
+    groups = similar_vector_groups(table(spark, VECTORS, rows), scheme, block_size, 200)
+    assert_same_rows(groups, expected_groups(rows))
+
+
+def test_a_mass_of_near_copies_takes_linear_work(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    mass = random.normal(size=32) + 0.03 * random.normal(size=(1400, 32))
+    vectors = mass.tolist() + random.normal(size=(100, 32)).tolist()
+    rows, tiled = [(n, vector, 0) for n, vector in enumerate(vectors)], []
+
+    def counted(tiles, *arguments):
+        tiled.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr("linkloom.llm.similar_vectors.map_groups", counted)
+    groups = similar_vector_groups(table(spark, VECTORS, rows), block_size=200)
+    expected = [(n, 1399, 0, n == 0) if n < 1400 else (n, 0, n, True) for n in range(1500)]
+    assert_same_rows(groups, expected)
+    assert sum(tiled) < 2 * len(rows)
+
+
 def test_the_count_keeps_its_recall_and_rejects_strangers():
     scheme = CollisionScheme(recall=0.95)
     planes = np.linalg.qr(np.random.default_rng(1).normal(size=(1000, 64, 2))).Q
