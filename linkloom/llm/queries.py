@@ -153,13 +153,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by the context tree, and by unigrams as ``base_score``.
 
-    A seventh of the documents is held out of both models.
+    A seventh of the documents is held out of both models. Rows that share an id are scored as one.
+    So are those without an id, which neither model learns from.
     """
     documents, held_out = load_table(spark, data_dir, "documents"), is_in_fold(7, 2)
     unigrams = train_unigrams(documents.where(~held_out))
     base = unigrams.score(documents).withColumnRenamed("score", "base_score")
     scores = train_context_tree(documents.where(~held_out), fold_case=True).score(documents)
-    return base.join(scores, "doc_id").select(
+    scores = scores.withColumnRenamed("doc_id", "scored_id")
+    return base.join(scores, F.expr("doc_id <=> scored_id")).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

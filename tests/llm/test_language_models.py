@@ -8,6 +8,7 @@ import pytest
 from linkloom.llm.context_tree import train_context_tree
 from linkloom.llm.queries import language_model_scores
 from linkloom.llm.queries_sql import UNIGRAM_SCORES
+from linkloom.llm.tables import SCHEMAS
 from linkloom.llm.unigrams import train_unigrams
 from tests.compare import assert_same_rows, tuples
 from tests.llm.brute_force import context_tree_score
@@ -55,3 +56,11 @@ def test_the_corpus_scores(spark, corpus):
     assert np.median(
         [row["bits_per_byte"] for row in by_id(scores).values() if row["held_out"]]
     ) < 3
+
+
+def test_the_report_keeps_rows_without_an_id(spark, tmp_path):
+    rows = table(spark, SCHEMAS["documents"], [(1, "one two"), (None, "two"), (None, None)])
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    report = by_id(language_model_scores(spark, str(tmp_path)))
+    assert {doc_id: row["n_tokens"] for doc_id, row in report.items()} == {1: 3, None: 3}
+    assert all(row["score"] < 0 for row in report.values())
