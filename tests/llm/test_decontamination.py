@@ -86,6 +86,42 @@ def test_recall_of_paraphrases_against_a_search_without_the_index(spark):
     assert len(found) >= 0.97 * len(possible) and len(possible) >= 290
 
 
+def test_the_weakest_leaks_are_found_among_thousands_of_items(spark):
+    random = Random(8)
+    items = [words(random, random.randint(30, 90)) for _ in range(2000)]
+
+    def thinned(item: list[str], kept: int) -> list[str]:
+        return [word if n * 3 % 10 < kept else words(random, 1)[0] for n, word in enumerate(item)]
+
+    # Made up for the test: runs of 13 words, rewordings, and looser ones with the closing words.
+    parts = [item[9:22] for item in items[:50]]
+    parts += [thinned(item, 8) for item in items[50:100]]
+    parts += [thinned(item[:-4], 6) + item[-4:] for item in items[100:150]]
+    texts = [" ".join(words(random, n) + part + words(random, 40)) for n, part in enumerate(parts)]
+    rows = documents(spark, texts + [prose(n, 300) for n in range(1000, 1100)])
+    leaks = find_leaks(rows, table(spark, ITEMS, enumerate(map(" ".join, items))))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(n, n) for n in range(150)])
+
+
+def test_a_poor_space_finds_what_checking_every_stretch_does(spark):
+    random = Random(9)
+    vocabulary = words(random, 150)
+    items = [random.choices(vocabulary, k=random.randint(8, 100)) for _ in range(20)]
+    texts = []
+    # Made up for the test: copies with words lost and added, on both sides of every threshold.
+    for item in items * 6:
+        kept, text = random.uniform(0.3, 0.8), random.choices(vocabulary, k=random.randrange(50))
+        for word in item[:-4]:
+            text += [word] * (random.random() < kept) + words(random, random.randrange(2))
+        texts.append(" ".join(text + item[-4:] * random.randrange(2)))
+    rows, benchmark = documents(spark, texts), table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found, possible = (
+        {leak[:2] for leak in tuples(find_leaks(rows, benchmark, rules, rank=2))}
+        for rules in (LeakRules(min_cosine=2.0), LeakRules(min_cosine=-2.0, min_overlap=0.0))
+    )
+    assert found == possible and 40 <= len(possible) <= 100
+
+
 def test_answers_odd_rows_and_long_texts(spark):
     question, other = words(Random(2), 30), prose(3, 40)
     half = " ".join(word if n % 2 else "well" for n, word in enumerate(question))
