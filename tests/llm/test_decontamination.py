@@ -139,6 +139,20 @@ def test_answers_odd_rows_and_long_texts(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_short_items_leak_where_they_stand_whole_and_not_by_chance(spark):
+    # The questions and the documents that hold them are made up for the test.
+    items = [(1, "Which river runs through Velmora?", "The Quorn"), (2, "Zephyrine wrote Oxhollow")]
+    items += [(3, "it is"), (4, "Velmora")]
+    parts = ["which river runs through Velmora: the QUORN", "Zephyrine wrote Oxhollow."]
+    parts += ["Which river runs through Velmora? The Wye", "Oxhollow wrote Zephyrine"]
+    parts += ["it is"] * 50
+    texts = [f"{prose(n, 60)} {part} {prose(-n - 100, 60)}" for n, part in enumerate(parts)]
+    rows = documents(spark, [*texts, parts[1]])
+    leaks = find_leaks(rows, table(spark, ITEMS, items), answer_column="solution")
+    expected = [(0, 1, 7), (1, 2, 3), (54, 2, 3)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "longest_run"), expected)
+
+
 def test_words_do_not_depend_on_unicode_form_or_on_the_batch():
     variants = ["x", "ﬁne ＴＥＡ，ｔｈｅ\u0301", "", "東京タワ 3d", "plain thé"]
     plain = ["x", "fine tea thé", "", "東 京 タ ワ 3D", "plain thé"]
