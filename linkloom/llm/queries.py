@@ -15,6 +15,9 @@ from linkloom.llm import personal_data, secret_scan
 from linkloom.llm.chat_format import format_paths, masked_texts, parsed_turns
 from linkloom.llm.context_tree import train_context_tree
 from linkloom.llm.decontamination import find_leaks
+from linkloom.llm.divergence import profile_sources
+from linkloom.llm.exact_copies import exact_copy_groups
+from linkloom.llm.importance import draw_by_weight, fit_importance
 from linkloom.llm.near_duplicates import near_duplicate_groups
 from linkloom.llm.packing import pack_documents
 from linkloom.llm.personal_data_samples import starter_examples
@@ -176,3 +179,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links and group among those with its label, and whether to keep it."""
     return similar_vector_groups(load_table(spark, data_dir, "embeddings"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies that differ only in white space, and the one to keep."""
+    return exact_copy_groups(load_table(spark, data_dir, "documents"))
+
+
+def source_divergence(
+    spark: SparkSession, data_dir: str, min_documents: int = 30, k: int = 50
+) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that set it apart."""
+    return profile_sources(load_table(spark, data_dir, "documents"), min_documents).report(k)
+
+
+def importance_sample(
+    spark: SparkSession, data_dir: str, percent: int = 10, seed: int = 2024
+) -> DataFrame:
+    """Each document's likeness to the benchmark, and its ``rank`` if it is drawn for that."""
+    documents = load_table(spark, data_dir, "documents")
+    model = fit_importance(documents, load_table(spark, data_dir, "benchmark"))
+    return draw_by_weight(model.weigh(documents), percent, seed=seed).drop("n_words")

@@ -1,4 +1,4 @@
-"""Cutting a batch of texts into hashed words, without making a Python string of any."""
+"""Cutting a batch of texts into words or their hashes, without making a Python string of any."""
 
 from __future__ import annotations
 
@@ -49,10 +49,25 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def hashed_words(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the runs between ``separators``, with A-Z in lower case, and their bounds."""
+    data, _, starts, ends, bounds = _word_spans(texts, separators)
+    return hash_slices(data, starts, ends), bounds
+
+
+def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The runs between the ASCII ``separators``, with A-Z in lower case, and their bounds."""
+    data, in_word, starts, ends, bounds = _word_spans(texts, separators)
+    offsets, letters = bounds_of(ends - starts).astype(np.int32), data[in_word]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers), bounds
+
+
+def _word_spans(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, ...]:
+    """The bytes, which of them are in a word, the words' starts and ends, and their bounds."""
     data, bounds = text_bytes(pc.ascii_lower(texts), after=separators[:1])
     is_letter = bytearray(b"\1" * 256)
     for byte in separators:
         is_letter[byte] = 0
-    edges = np.flatnonzero(np.diff(translated(data, is_letter).view(bool), prepend=False))
+    in_word = translated(data, is_letter).view(bool)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2]
-    return hash_slices(data, starts, ends), np.searchsorted(starts, bounds)
+    return data, in_word, starts, ends, np.searchsorted(starts, bounds)
