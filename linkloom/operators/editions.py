@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import evaluated_once
 from linkloom.functions.titles import page_name
 from linkloom.operators.lineage import staged
 from linkloom.operators.links import with_links
 from linkloom.operators.pages import parse_pages
 from linkloom.operators.report import filter_significant
+from linkloom.operators.sieve import Sieve
 from linkloom.operators.skew import broadcast_if_small, lookup
 
 
 def parse_for_edition(records: DataFrame) -> DataFrame:
-    """Like ``parse_pages``, with ``links``, the whole ``record`` and a redirect's ``target``."""
+    """Like ``parse_pages``, with ``links``, a ``digest`` and a redirect's ``target`` for text."""
     parsed = with_links(parse_pages(records.withColumn("record", F.col("xml")))).drop("text")
     # XPath fails on malformed XML and is slow, so it sees only the sound records that need it.
     may_redirect = F.col("reason").isNull() & F.col("record").contains("<redirect")
     target = F.xpath_string("record", F.lit("/page/redirect[1]/@title"))
-    return parsed.withColumn("target", F.when(may_redirect, page_name(target)).otherwise(""))
+    target = F.when(may_redirect, page_name(target)).otherwise("")
+    return parsed.withColumns({"target": target, "digest": _digest("record")}).drop("record")
 
 
-def edition_records(pages: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
+def edition_records(records: DataFrame, pages: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
     """The distinct records that are ``ranked`` significantly, or an ``alias`` of one that is.
 
-    The choice is made on titles and targets, so that only the chosen records need to move.
+    The choice is made on their stored ``pages``, which hold no text. The ``records`` are then
+    scanned again, and known by their digests, so that only the chosen ones are moved and stored.
     """
     names = staged(pages.select("title", "target").distinct())
     names = staged(lookup(names, ranks, "title", ["target"], "left"))
@@ -38,5 +42,12 @@ def edition_records(pages: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
     )
     name = F.concat_ws("\t", "title", "target").alias("name")
     chosen = broadcast_if_small(chosen.select(name, "title", "reason", "rank"))
-    records = lookup(pages.select(name, F.col("record").alias("xml")), chosen, "name", ["xml"])
-    return staged(records.drop("name").distinct())
+    chosen = lookup(pages.select(name, "digest"), chosen, "name", ["digest"])
+    chosen = staged(chosen.drop("name").distinct())
+    digested = records.select(evaluated_once(_digest("xml")).alias("digest"), "xml")
+    likely = Sieve.of(chosen, "digest").passing(digested, "digest").dropDuplicates(["digest"])
+    return staged(chosen.join(likely, "digest").drop("digest"))
+
+
+def _digest(xml: str) -> Column:
+    return F.unhex(F.sha2(xml, 256))

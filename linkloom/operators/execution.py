@@ -18,11 +18,15 @@ _private = threading.local()
 
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a private session that has their session's settings, and then these.
+    """The same rows in the ``private_session`` with these settings."""
+    return moved(rows, private_session(rows.sparkSession, settings))
+
+
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that has this one's settings, and then these.
 
     Nothing else that runs at the same time sees the change. Use the result before the next call.
     """
-    spark = rows.sparkSession
     if getattr(_private, "context", None) is not spark.sparkContext:
         _private.context, _private.session = spark.sparkContext, spark.newSession()
         _private.settings = _private.session.conf.getAll
@@ -34,7 +38,7 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     for name, value in wanted.items() - _private.settings.items():
         copied.setConfString(name, value)
     _private.settings = wanted
-    return moved(rows, _private.session)
+    return _private.session
 
 
 def moved(rows: DataFrame, session: SparkSession) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.editions import edition_records, parse_for_edition
 from linkloom.operators.graph import Graph
+from linkloom.operators.lineage import staged
 from linkloom.operators.links import edges_of
 from linkloom.operators.pages import drop_malformed
 from linkloom.operators.rank import damped_ranks
@@ -32,10 +33,10 @@ def export_top_pages_dump(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the best-ranked pages and the redirects to them as a dump, for an offline edition."""
-    parsed = scan_records(spark, inputs.dump_folder(spark, data_dir), reduce=parse_for_edition)
-    pages, rejects = drop_malformed(parsed)
+    dump = scan_records(spark, inputs.dump_folder(spark, data_dir))
+    pages, rejects = drop_malformed(staged(parse_for_edition(dump)))
     graph = Graph.from_links(edges_of(pages))
-    records = edition_records(pages, damped_ranks(graph), graph.n_sources)
+    records = edition_records(dump, pages, damped_ranks(graph), graph.n_sources)
     with publish(spark, output) as folder:
         write_dump(records, f"{folder}/dump")
         rejects.write.parquet(f"{folder}/quarantine")

@@ -23,7 +23,7 @@ def dump_folder(spark: SparkSession, data_dir: str) -> str:
 
 def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``parse_pages`` for every record of the archived dump."""
-    return scan_records(spark, dump_folder(spark, data_dir), reduce=parse_pages)
+    return parse_pages(scan_records(spark, dump_folder(spark, data_dir)))
 
 
 def text_folder(spark: SparkSession, data_dir: str, table: str) -> str:

@@ -288,7 +288,7 @@ def _load_lines(spark: SparkSession, path: str) -> _Lines:
 
 def _parse_dump(spark: SparkSession, dump: str) -> tuple[DataFrame, DataFrame]:
     """The edges and the rejected records of XML files, which are read and parsed only once."""
-    parsed = scan_records(spark, dump, reduce=lambda xml: with_links(parse_pages(xml)).drop("text"))
+    parsed = checkpoint(with_links(parse_pages(scan_records(spark, dump))).drop("text"))
     pages, rejects = drop_malformed(parsed)
     return edges_of(pages), rejects
 

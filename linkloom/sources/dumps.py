@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.execution import private_session
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.skew import broadcast_if_small
 
@@ -19,36 +21,31 @@ DUMP_END = "</wikidump>"
 # A file may be stored in consecutive parts, as file=x<name in hex>/part=<number>/<any name>.
 PART_PATH = r"/file=x(\p{XDigit}*)/part=(\d+)/[^/]*\z"
 
-# A step that gives one row for each row and keeps the columns that it doesn't know.
-Reduction = Callable[[DataFrame], DataFrame]
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+# With these settings, no task reads more than one file, and few tasks share one.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 def scan_records(
-    spark: SparkSession,
-    path: str | list[str],
-    start_tag: str = PAGE_START,
-    end_tag: str = PAGE_END,
-    reduce: Reduction = _unchanged,
+    spark: SparkSession, path: str | list[str], start_tag: str = PAGE_START, end_tag: str = PAGE_END
 ) -> DataFrame:
     """``file_name`` and ``xml`` of every record in the files under ``path``, tags included.
 
     A record runs from a start tag to the next end tag with no other start tag between. Text outside
     records and records that are never closed give no row. Large files are read by many tasks, and
-    compressed files are decompressed. The files are read once and the rows checkpointed, so pass a
-    parser as ``reduce``: then only what it leaves is saved.
+    compressed files are decompressed.
+
+    Only the head of each file is read now. The result is a plain scan that stores nothing, and into
+    which later filters and projections are pushed, so save whatever you need from it twice.
     """
     if not start_tag or not end_tag:
         raise ValueError("The start tag and the end tag must not be empty")
-
-    def as_records(segments: DataFrame) -> DataFrame:
-        return reduce(with_records(segments, start_tag, end_tag))
-
-    segments = scan_segments(spark, path, start_tag, as_records)
-    return segments.where("is_closed AND NOT is_lead").drop("place", "is_closed", "is_lead")
+    closed = _segments(spark, path, start_tag).where(F.col("text").contains(end_tag))
+    closed = _without_leads(closed.drop("start"), _closed_leads(spark, path, start_tag, end_tag))
+    return with_records(closed, start_tag, end_tag).select(_file_name(), "xml")
 
 
 def with_records(
@@ -64,17 +61,19 @@ def with_records(
 def scan_segments(
     spark: SparkSession,
     path: str | list[str],
+    reduce: Callable[[DataFrame], DataFrame],
     start_tag: str = PAGE_START,
-    reduce: Reduction = _unchanged,
 ) -> DataFrame:
-    """The ``text`` between the start tags of each file, or what ``reduce`` makes of it.
+    """What ``reduce`` makes of each ``text`` between the start tags of each file, saved.
 
-    ``place`` sorts the segments of one ``file_name``, also across its parts. ``is_lead`` marks the
-    least of each stored file, which follows no start tag. That is decided on the saved rows, so it
-    doesn't depend on how splits are dealt to tasks, and no text is shuffled for it.
+    ``reduce`` gives one row for each row, and keeps the columns that it doesn't know. ``place``
+    sorts the segments of one ``file_name``, also across its parts. ``is_lead`` marks the least of
+    each stored file, which follows no start tag. That is decided on the saved rows, so it doesn't
+    depend on how splits are dealt to tasks, and no text is shuffled for it.
     """
-    files = spark.read.text(path, lineSep=start_tag, recursiveFileLookup=True)
-    segments = checkpoint(reduce(_placed(files).select(_file_name(), "place", "text")))
+    place = F.struct("path", "start", F.monotonically_increasing_id().alias("row"))
+    placed = _segments(spark, path, start_tag).select(_file_name(), place.alias("place"), "text")
+    segments = checkpoint(reduce(placed))
     firsts = segments.where("place.start = 0").groupBy("place.path")
     leads = broadcast_if_small(firsts.agg(F.min("place.row").alias("lead")).select("lead"))
     marked = segments.join(leads, F.col("place.row") == F.col("lead"), "left")
@@ -99,14 +98,43 @@ def whole_files(stored: DataFrame) -> DataFrame:
     return stored.where(part.isNull() | (part == 0)).select(folder.alias("path"))
 
 
-def _placed(files: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path").alias("path")
-    place = F.struct(
-        path,
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("row"),
+def _segments(spark: SparkSession, path: str | list[str], start_tag: str) -> DataFrame:
+    """The ``text`` between start tags, with its file's ``path`` and the ``start`` of its split."""
+    return spark.read.text(path, lineSep=start_tag, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS start", "value AS text"
     )
-    return files.select(path, place.alias("place"), F.col("value").alias("text"))
+
+
+def _closed_leads(
+    spark: SparkSession, path: str | list[str], start_tag: str, end_tag: str
+) -> dict[str, int]:
+    """The files that begin inside a record, each with the ``_mark`` of its lead.
+
+    A lead is what precedes the first start tag; one with an end tag looks like a record. Under a
+    limit every task stops at its first row, which it observes before the limit discards it.
+    """
+    segments = _segments(private_session(spark, _TASK_PER_FILE), path, start_tag)
+    is_lead = (F.col("start") == 0) & (F.monotonically_increasing_id() % (1 << 33) == 0)
+    lead = F.when(is_lead & F.col("text").contains(end_tag), F.concat_ws(" ", "path", _mark()))
+    heads = Observation()
+    listed = F.to_json(F.collect_set("lead")).alias("leads")
+    segments.select(lead.alias("lead")).observe(heads, listed).limit(1).count()
+    leads = (entry.rsplit(" ", 1) for entry in json.loads(heads.get.get("leads", "[]")))
+    return {file: int(mark) for file, mark in leads}
+
+
+def _without_leads(segments: DataFrame, leads: dict[str, int]) -> DataFrame:
+    """Drop each lead, but no record that equals it. Only the files of these are read twice."""
+    if not leads:
+        return segments
+    is_like_lead = F.col("path").isin(*leads) & _mark().isin(*leads.values())
+    counted = segments.where(is_like_lead).groupBy("path", "text").count().where("count > 1")
+    twins = counted.withColumn("count", F.expr("explode(sequence(2, count))")).drop("count")
+    return segments.where(~is_like_lead).unionByName(twins)
+
+
+def _mark() -> Column:
+    return F.xxhash64("path", "text")
 
 
 def _file_name() -> Column:

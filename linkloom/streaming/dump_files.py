@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.wikitext import link_targets
+from linkloom.operators.lineage import checkpoint
 from linkloom.operators.links import filter_links
 from linkloom.operators.pages import drop_malformed, parse_pages
 from linkloom.sources.dumps import scan_records, whole_files
@@ -36,7 +37,7 @@ def follow_dump_edges(spark: SparkSession, feed: Feed, output: str) -> DataFrame
         files = [literal_path(path) for (path,) in whole_files(arrivals).collect()]
         if not files or edges.holds(batch):
             return
-        pages, rejects = drop_malformed(scan_records(spark, files, reduce=_with_targets))
+        pages, rejects = drop_malformed(checkpoint(_with_targets(scan_records(spark, files))))
         with publish(spark, f"{output}/quarantine/batch-{batch}") as folder:
             rejects.write.parquet(folder)
         links = pages.selectExpr("file_name", "title AS src", "explode(targets) AS dst")

@@ -47,6 +47,30 @@ def test_leads_do_not_depend_on_how_splits_are_dealt(spark, tmp_path, configure,
     assert_same_rows(profile_files(segments), expected)
 
 
+def test_records_that_equal_a_lead_stay(spark, tmp_path):
+    lead = page(1).removeprefix("<page>")
+    (tmp_path / "a").write_text(lead + page(1) + page(2) + page(1), "utf-8")
+    (tmp_path / "b").write_text(page(1), "utf-8")
+    (tmp_path / "c.gz").write_bytes(gzip.compress(lead.encode()))
+    (tmp_path / "d").touch()
+    expected = [("a", page(1)), ("a", page(2)), ("a", page(1)), ("b", page(1))]
+    assert_same_rows(scan_records(spark, str(tmp_path)), expected)
+
+
+def test_a_scan_reads_only_heads_in_advance_and_stores_nothing(spark, tmp_path):
+    def bytes_moved() -> int:
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() + system.getBytesWritten() for system in systems)
+
+    size = sum((tmp_path / name).write_bytes(page(0).encode() * 20_000) for name in "abc")
+    before = bytes_moved()
+    records = scan_records(spark, str(tmp_path))
+    assert bytes_moved() - before < 0.05 * size
+    assert records.count() == 60_000
+    assert size <= bytes_moved() - before < 1.2 * size
+    assert "Exchange" not in plan_of(records)
+
+
 @pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
 def test_compressed_files(spark, tmp_path, suffix, compress):
     (tmp_path / f"a.xml.{suffix}").write_bytes(compress((page(1) + page(2)).encode()))
