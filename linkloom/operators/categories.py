@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import named_groups, strong_labels
+from linkloom.operators.graph import Graph
+from linkloom.operators.layers import two_directions
 from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.skew import lookup
 
@@ -26,27 +29,49 @@ def category_members(links: DataFrame) -> DataFrame:
 def tree_totals(members: DataFrame, ranks: DataFrame) -> DataFrame:
     """Per category with members: the other categories, distinct pages and rank below it.
 
-    Categories may have several parents and form cycles. Pages that are in the same categories are
-    added up first, and go up the trees as one.
+    Categories may have several parents and form cycles. Those on a cycle have one tree, so they are
+    condensed into one *node* before any tree is listed. Pages that are in the same nodes are added
+    up first, and go up the trees as one bundle.
     """
     members = members.withColumn("below", category_named("title"))
-    itself = members.selectExpr("category AS src", "category AS dst").distinct()
-    nested = members.where("below IS NOT NULL").selectExpr("category AS src", "below AS dst")
-    trees = staged(_reachable_pairs(nested).where("src != dst").union(itself))
-
-    pages = members.where("below IS NULL").groupBy("title")
-    pages = pages.agg(F.sort_array(F.collect_list("category")).alias("categories"))
-    bundles = pages.join(ranks, "title", "left").groupBy("categories").agg(
-        F.min("title").alias("bundle"), F.count("*").alias("n"), F.sum("rank").alias("rank")
+    nested = staged(members.where("below != category").selectExpr("category src", "below dst"))
+    nodes = _condensed(members, nested)
+
+    def as_node(rows: DataFrame, name: str, other: str) -> DataFrame:
+        found = lookup(rows, nodes.selectExpr(f"category AS {name}", "node"), name, [other])
+        return found.selectExpr(f"node AS {name}", other).distinct()
+
+    links = as_node(staged(as_node(nested, "dst", "src")), "src", "dst").where("src != dst")
+    trees = reachable_pairs(links).union(nodes.select("node", "node").distinct())
+
+    pages = as_node(members.where("below IS NULL"), "category", "title").groupBy("title")
+    pages = pages.agg(F.sort_array(F.collect_list("category")).alias("nodes"))
+    pages = pages.join(ranks, "title", "left")
+    contents = pages.selectExpr("nodes", "0 AS categories", "1 AS pages", "rank")
+    contents = contents.union(nodes.selectExpr("array(node)", "1", "0", "0D"))
+    sums = [F.sum(name).alias(name) for name in ("categories", "pages", "rank")]
+    bundles = contents.groupBy("nodes").agg(*sums).withColumn("id", F.monotonically_increasing_id())
+    placed = bundles.selectExpr("*", "size(nodes) = 1 AS is_alone", "explode(nodes) AS dst")
+    placed, trees = staged(placed.drop("nodes")), staged(trees)
+    # A tree reaches a bundle of one node just once, so only the others need to be made distinct.
+    once = lookup(trees, placed.where("is_alone"), "dst", ["src"]).drop("dst")
+    others = lookup(placed.where("NOT is_alone"), trees, "dst", ["id"]).drop("dst").distinct()
+    totals = once.unionByName(others).groupBy(F.col("src").alias("node")).agg(*sums)
+    return lookup(nodes.where("has_members"), totals, "node", ["category"]).selectExpr(
+        "category", "categories - 1 AS n_subcategories", "pages AS n_pages", "rank AS rank_sum"
     )
-    placed = staged(bundles.select("bundle", "n", "rank", F.explode("categories").alias("dst")))
-    held = lookup(placed, trees, "dst", ["bundle"]).drop("dst").distinct()
-    totals = held.groupBy("src").agg(F.sum("n").alias("n_pages"), F.sum("rank").alias("rank_sum"))
-    sizes = trees.groupBy("src").agg((F.count("*") - 1).alias("n_subcategories"))
-    return sizes.join(totals, "src", "left").fillna(0).withColumnRenamed("src", "category")
 
 
-def _reachable_pairs(links: DataFrame) -> DataFrame:
+def _condensed(members: DataFrame, nested: DataFrame) -> DataFrame:
+    """Each ``category``, if it ``has_members``, and the first on a cycle with it as ``node``."""
+    named = members.selectExpr("stack(2, category, true, below, false) AS (title, has_members)")
+    categories = named.dropna().groupBy("title").agg(F.max("has_members").alias("has_members"))
+    graph = Graph.from_links(two_directions(nested), 2 * nested.count())
+    nodes = categories.join(named_groups(strong_labels(graph), "node"), "title", "left")
+    return staged(nodes.selectExpr("title category", "has_members", "coalesce(node, title) node"))
+
+
+def reachable_pairs(links: DataFrame) -> DataFrame:
     """Every ``src`` with every ``dst`` that it reaches. Each join doubles the distance covered."""
     pairs, reach = staged(links.withColumn("steps", F.lit(1))), 1
     while n_farthest := (farthest := pairs.where(F.col("steps") == reach)).count():

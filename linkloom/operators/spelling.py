@@ -1,22 +1,32 @@
 """The names that are spelt most like a title, exactly and without trying all pairs.
 
-A name is cut into segments. Two edits touch at most two of them, so a title within two edits equals
-the name outside some two segments. Names are indexed by what is left without each two, and a title
-looks up what is left of it if either gap is one character shorter, as long, or one longer.
+A name of n characters has 2n + 1 *slots*: at an even one an edit inserts, and at an odd one it
+replaces or deletes. The slots are cut into segments. A title within d edits equals the name outside
+some d segments, its *gaps*, each of which is one character shorter in the title, as long, or one
+longer. Titles and names meet in a *bucket* for each choice of gaps and what is left around them.
+
+Wikis have large families of names that differ in just a few places, and these crowd a bucket. Its
+rows are not paired. Instead its gaps are cut into finer segments, again and again, until it is
+small or its gaps are single slots, where every pair is a match. Titles with a match at one edit
+don't go on to two. So besides those of the result, there are at most ``PAIRS_PER_ROW``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations, product
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import lookup
+from linkloom.operators.lineage import measured, staged
+from linkloom.operators.skew import HotKeys, piece_rows
+from linkloom.session import shuffle_width
 
 MAX_DISTANCE = 2
-SEGMENTS = 6
+FAN_OUT = 4
+PAIRS_PER_ROW = 2
 
 
 def closest_names(titles: DataFrame, names: DataFrame) -> DataFrame:
@@ -24,27 +34,76 @@ def closest_names(titles: DataFrame, names: DataFrame) -> DataFrame:
 
     ``names`` holds the distinct suggestions. An edit inserts, deletes or replaces one code point.
     """
-    probes = _with_remainders(titles, "title", (-1, 0, 1))
-    met = lookup(probes, _with_remainders(names, "suggestion", (0,)), "remainder", ["title"])
-    close = met.withColumn("distance", F.levenshtein("title", "suggestion", MAX_DISTANCE))
-    matches = close.where("distance > 0").drop("remainder").distinct()
-    place = F.rank().over(Window.partitionBy("title").orderBy("distance"))
-    return matches.withColumn("place", place).where("place = 1").drop("place")
+    names, unmatched, found = staged(names), titles.select("title"), []
+    for distance in range(1, MAX_DISTANCE + 1):
+        pairs = reduce(DataFrame.union, candidate_pairs(unmatched, names, distance))
+        pairs = pairs.withColumn("distance", F.levenshtein("title", "suggestion", distance))
+        found.append(staged(pairs.where(F.col("distance") == distance).distinct()))
+        unmatched = unmatched.join(found[-1], "title", "left_anti")
+    return titles.join(reduce(DataFrame.union, found), "title")
+
+
+def candidate_pairs(titles: DataFrame, names: DataFrame, distance: int) -> Iterator[DataFrame]:
+    """Level by level, pairs of ``title`` and ``suggestion``; among them all at this distance."""
+    spark, gaps = titles.sparkSession, range(distance)
+    rows = titles.selectExpr("title AS text", "false AS is_name")
+    rows = rows.union(names.selectExpr("suggestion", "true")).withColumn("size", F.length("text"))
+    for gap in gaps:
+        growths = F.expr("explode(IF(is_name, array(0), array(-1, 0, 1)))")
+        rows = rows.withColumn(f"growth{gap}", growths)
+        rows = rows.withColumns({"size": F.expr(f"size - growth{gap}"), f"gap{gap}": F.expr("0L")})
 
+    for level in count(1):
+        # Each row becomes many, so the tasks can't be sized by the bytes of the rows.
+        rows = _refined(rows.repartition(shuffle_width(spark), "text"), gaps, FAN_OUT**level)
+        buckets, size = measured(
+            _buckets(rows, FAN_OUT**level),
+            staged,
+            n_crowded=F.count_if("is_crowded"),
+            largest=F.max("n_rows"),
+        )
+        hot, hot_titles = (
+            HotKeys.find(buckets, "bucket", F.col(weight), size["largest"])
+            for weight in ("n_rows", "n_titles")
+        )
+        met = staged(hot.join(rows, buckets.select("bucket", "is_crowded"), "bucket", ["text"]))
+        probes = met.where("NOT is_crowded AND NOT is_name").selectExpr("bucket", "text AS title")
+        entries = met.where("NOT is_crowded AND is_name").selectExpr("bucket", "text AS suggestion")
+        yield hot_titles.join(probes, entries, "bucket", ["title"]).drop("bucket")
+        if not size["n_crowded"]:
+            return
+        rows = met.where("is_crowded").drop("is_crowded", "bucket")
 
-def _with_remainders(rows: DataFrame, text: str, growths: Sequence[int]) -> DataFrame:
-    """A ``remainder`` of ``text`` for each two segments of a name, and each growth of theirs."""
-    cases = product(combinations(range(SEGMENTS), 2), growths, growths)
-    gaps = ", ".join(f"({a} AS a, {b} AS b, {x} AS in_a, {y} AS in_b)" for (a, b), x, y in cases)
 
-    def start(segment: str) -> str:
-        return f"CAST(size * ({segment}) DIV {SEGMENTS} AS INT)"
+def _refined(rows: DataFrame, gaps: range, n_segments: int) -> DataFrame:
+    """A row and its ``bucket`` for each way to narrow the gaps to one of ``n_segments`` each."""
+    for gap in gaps:
+        parts = f"explode(sequence(gap{gap} * {FAN_OUT}, (gap{gap} + 1) * {FAN_OUT} - 1))"
+        low, high = (f"int((gap{gap} + {end}) * (2 * size + 1) DIV {n_segments})" for end in (0, 1))
+        suits_edit = f"is_name OR ({low} % 2 = 0) = (growth{gap} = 1)"
+        rows = (
+            rows.withColumn(f"gap{gap}", F.expr(parts))
+            .where(f"gap{gap} >= gap{max(gap - 1, 0)} AND {high} - {low} > IF({suits_edit}, 0, 1)")
+            .selectExpr("*", f"{low} >> 1 AS start{gap}", f"{high} >> 1 AS end{gap}")
+        )
+    left_over = ["left(text, start0)", f"right(text, size - end{gaps[-1]})"]
+    for gap, after in pairwise(gaps):
+        grown = " + ".join(f"growth{earlier}" for earlier in range(after))
+        left_over.append(f"substr(text, end{gap} + {grown} + 1, start{after} - end{gap})")
+    bucket = F.xxhash64("size", *(f"gap{gap}" for gap in gaps), *map(F.expr, left_over))
+    kept = [f"{name}{gap}" for name in ("gap", "growth") for gap in gaps]
+    return rows.select("text", "is_name", "size", *kept, bucket.alias("bucket"))
 
-    before = f"left({text}, {start('a')})"
-    between = f"substr({text}, {start('a + 1')} + in_a + 1, {start('b')} - {start('a + 1')})"
-    after = f"right({text}, size - {start('b + 1')})"
+
+def _buckets(rows: DataFrame, n_segments: int) -> DataFrame:
+    """The buckets that hold both titles and names, and whether each ``is_crowded``."""
+    is_large = (
+        f"n_titles * (n_rows - n_titles) > {PAIRS_PER_ROW} * n_rows"
+        f" OR n_rows > {piece_rows(rows.sparkSession)}"
+    )
     return (
-        rows.selectExpr("*", f"inline(array({gaps}))")
-        .withColumn("size", F.expr(f"length({text}) - in_a - in_b"))
-        .selectExpr(*rows.columns, f"xxhash64(size, a, b, {before}, {between}, {after}) remainder")
+        rows.groupBy("bucket")
+        .agg(*map(F.expr, ["count(*) n_rows", "count_if(NOT is_name) n_titles", "max(size) size"]))
+        .where("n_titles BETWEEN 1 AND n_rows - 1")
+        .withColumn("is_crowded", F.expr(f"({is_large}) AND 2 * size + 1 > {n_segments}"))
     )

@@ -1,18 +1,25 @@
 """Category trees, misspelt links and offline editions."""
 
 import random
+import string
 from pathlib import Path
 from xml.etree import ElementTree
 
+from linkloom.operators import categories, spelling
+from linkloom.operators.editions import edition_records, parse_for_edition
+from linkloom.operators.lineage import staged
+from linkloom.operators.pages import drop_malformed
 from linkloom.plans import archived_runs, wiki_sql
 from linkloom.plans.wiki import category_tree_totals, match_broken_links
 from linkloom.sources.dumps import scan_records, write_dump
 from linkloom.sources.versions import published
 from tests import brute_force
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.frames import frame
 from tests.odd_wiki import NEW_YEAR, write_tables
 
+MEMBERS, RANKS = "category string, title string", "title string, rank double"
+
 
 def page_tables(folder: Path, links: dict[str, list[str]]) -> str:
     texts = {title: " ".join(f"[[{dst}]]" for dst in targets) for title, targets in links.items()}
@@ -29,6 +36,15 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def closest(titles: set[str], names: list[str]) -> list[tuple[str, str, int]]:
+    matches = []
+    for title in titles:
+        distances = {name: edit_distance(title, name) for name in names}
+        least = min(*distances.values(), 2)
+        matches += [(title, name, least) for name in names if distances[name] == least]
+    return matches
+
+
 def test_category_trees_with_cycles_shortcuts_and_depth(spark, tmp_path, hot_keys):
     links = {f"Category:C {n + 1}": [f"Category:C {n}", f"Category:C_{n // 9}"] for n in range(40)}
     links["Category:C 30"] += ["Category:C 35", "Category:C 30"]
@@ -37,6 +53,57 @@ def test_category_trees_with_cycles_shortcuts_and_depth(spark, tmp_path, hot_key
     assert_matches_sql(category_tree_totals(spark, tables), wiki_sql.CATEGORY_TREE_TOTALS, tables)
 
 
+def test_category_totals_worked_by_hand(spark):
+    # Art and Music contain each other and Jazz, Science contains Jazz too, and Blues is empty.
+    members = {
+        "Art": ["Category:Music", "Canvas"],
+        "Music": ["Category:Art", "Category:Jazz", "Piano"],
+        "Science": ["Category:Jazz", "Category:Science", "Sound"],
+        "Jazz": ["Category:Blues", "Piano", "Unranked"],
+    }
+    rows = [(category, title) for category, titles in members.items() for title in titles]
+    ranks = frame(spark, RANKS, [("Canvas", 1.0), ("Piano", 0.5), ("Sound", 0.25)])
+    assert_same_rows(
+        categories.tree_totals(frame(spark, MEMBERS, rows), ranks),
+        [("Art", 3, 3, 1.5), ("Music", 3, 3, 1.5), ("Science", 2, 3, 0.75), ("Jazz", 1, 2, 0.5)],
+    )
+
+
+def test_a_ring_of_categories_stores_a_few_rows_for_each(spark, monkeypatch):
+    def recording(rows):
+        stored.append(staged(rows))
+        return stored[-1]
+
+    n, stored = 5000, []
+    monkeypatch.setattr(categories, "staged", recording)
+    rows = [(f"C{at}", f"Category:C{(at + 1) % n}") for at in range(n)]
+    rows += [(f"C{at}", f"P{at}") for at in range(n)]
+    members = frame(spark, MEMBERS, [*rows, ("Top", "Category:C7")])
+    expected = [(f"C{at}", n - 1, n, 0.5) for at in range(n)] + [("Top", n, n, 0.5)]
+    assert_same_rows(categories.tree_totals(members, frame(spark, RANKS, [("P3", 0.5)])), expected)
+    assert sum(table.count() for table in stored) < 4 * n
+
+
+def test_a_family_of_names_is_matched_without_pairing_its_members(spark, monkeypatch):
+    def recording(*arguments):
+        levels = list(candidate_pairs(*arguments))
+        n_pairs.extend(pairs.count() for pairs in levels)
+        return levels
+
+    rng, family, n_pairs = random.Random(5), "List_of_railway_stations_in_", []
+    candidate_pairs = spelling.candidate_pairs
+    monkeypatch.setattr(spelling, "candidate_pairs", recording)
+    ends = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(500)]
+    # Made-up mistakes: a letter lost, two replaced, two added, and three replaced.
+    slips = [[e[1:], f"0{e[1:5]}0", f"{e[:3]}00{e[3:]}", f"{e[:3]}000"] for e in ends]
+    broken = {slip[n % 4] for n, slip in enumerate(slips)}
+    titles = frame(spark, "title string", [(family + end,) for end in broken])
+    names = frame(spark, "suggestion string", [(family + end,) for end in ends])
+    expected = [(family + a, family + b, least) for a, b, least in closest(broken, ends)]
+    assert_same_rows(spelling.closest_names(titles, names), expected)
+    assert sum(n_pairs) < 20 * len(broken)
+
+
 def test_no_close_spelling_is_missed(spark, tmp_path):
     rng, letters = random.Random(11), "abA_é𐐀"
 
@@ -49,11 +116,7 @@ def test_no_close_spelling_is_missed(spark, tmp_path):
 
     names = sorted({"".join(rng.choices(letters, k=1 + n % 25)) for n in range(100)})
     broken = {misspelt(name) for name in names * 6} - {"", *names}
-    expected = []
-    for title in broken:
-        distances = {name: edit_distance(title, name) for name in names}
-        least = min(*distances.values(), 2)
-        expected += [(title, name, least, 1) for name in names if distances[name] == least]
+    expected = [(*match, 1) for match in closest(broken, names)]
     links = {name.replace("_", " "): [] for name in ["", *names]} | {names[0]: list(broken) * 2}
     assert_same_rows(match_broken_links(spark, page_tables(tmp_path, links)), expected)
 
@@ -74,6 +137,18 @@ def test_an_edition_holds_the_best_pages_and_their_aliases(spark, wiki, tmp_path
     assert_same_rows(written.select("xml"), [row[3:] for row in expected])
 
 
+def test_an_edition_stores_no_text_that_it_does_not_choose(spark):
+    def record(title: str, text: str) -> str:
+        return f"<page><title>{title}</title><revision><text>{text}</text></revision></page>"
+
+    xml = [record("Hub", "chosen [[P0]]")] * 3 + [record(f"P{n}", "left [[Hub]]") for n in range(9)]
+    records = frame(spark, "file_name string, xml string", [("a", one) for one in xml])
+    pages, _ = drop_malformed(parse_for_edition(records))
+    ranks = frame(spark, "title string, rank double", [("Hub", 0.6), ("P0", 0.4)])
+    assert "left" not in str(tuples(pages.drop("digest")))
+    assert tuples(edition_records(records, pages, ranks, 10)) == [("Hub", "ranked", 0.6, xml[0])]
+
+
 def test_written_dump_files_are_well_formed(spark, tmp_path):
     records = [(f"<page>\r\n<title>{n} &amp; é</title></page>",) for n in range(50)]
     write_dump(frame(spark, "xml string", records), str(tmp_path / "dump"), file_bytes=500)
