@@ -1,17 +1,19 @@
 """The pages most often linked together with each page, exactly.
 
 A source with d links makes d * d pairs of pages, which is out of reach for the longest lists. So
-sources are treated in two ways, and together they give the exact answer:
+sources are treated in three ways, and together they give the exact answer:
 
 * Ordinary lists are cut into tiles of a fixed size, and the pairs are counted tile by tile.
-* The longest lists are never paired up. Each page just remembers the set of them that name it, and
-  the long lists that two pages share are counted from those sets.
-
-That leaves the partners with which a page shares long lists only. Among pages with the same set,
-such a partner is the better the fewer sources it has. So only the first few of each set, its
-leaders, can be among anyone's best, and the others need not be tried. A page meets the leader of
-another set once, at their first common list, and only if their remaining lists and their sizes
-allow a similarity as high as that of the last partner that the page already has.
+* Long lists, however many, are never paired up. Each page just remembers the set of the longest few
+  that name it, and the long lists that two pages share are counted from those sets.
+* A page on yet more long lists forgets the rest. What it shares with others on those is counted by
+  ``overlaps``, in which all *twins*, the pages on exactly the same long lists, are one member.
+
+That leaves the partners with which a page shares long lists only. Among pages that share as many
+with it, such a partner is the better the fewer sources it has. So only the first few of each set,
+its leaders, can be among anyone's best, and the others need not be tried. A page meets the leader
+of another set once, at their first two common lists, and only if their remaining lists and their
+sizes allow a similarity as high as that of the last partner that the page already has.
 """
 
 from __future__ import annotations
@@ -22,19 +24,19 @@ from pyspark.sql import functions as F
 from linkloom.functions.columns import evaluated_once
 from linkloom.operators.graph import Graph
 from linkloom.operators.indexes import number_titles
-from linkloom.operators.lineage import checkpoint
+from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.ordering import top_k
+from linkloom.operators.overlaps import shared_lists
 from linkloom.operators.skew import HotKeys, lookup
 from linkloom.session import shuffle_width
 
 MIN_SHARED = 2
 TILE_LINKS = 256
-# This bounds the set that a page remembers. Any further lists are counted as ordinary ones.
-MAX_LONG_LISTS = 1024
+REMEMBERED_LISTS = 16
 
 
 def top_cocited(
-    graph: Graph, k: int, tile_links: int = TILE_LINKS, max_long_lists: int = MAX_LONG_LISTS
+    graph: Graph, k: int, tile_links: int = TILE_LINKS, remembered: int = REMEMBERED_LISTS
 ) -> DataFrame:
     """Each ``title``'s ``k`` most similar ``other`` pages among those sharing two sources with it.
 
@@ -42,26 +44,28 @@ def top_cocited(
     last two parameters affect only the cost.
     """
     sources = graph.save(graph.out_degrees().withColumn("source", F.monotonically_increasing_id()))
-    runner_up = sources.orderBy(F.desc("out_degree")).offset(max_long_lists).first()
-    is_long = F.col("out_degree") > max(tile_links, runner_up["out_degree"] if runner_up else 0)
+    is_long = F.col("out_degree") > tile_links
     mentions = graph.attach(sources.drop("out_degree")).select(
         "source", "out_degree", F.explode("links").alias("title")
     )
-    pages = _pages(mentions, is_long)
+    pages = _pages(mentions, is_long, remembered)
     ordinary = lookup(mentions.where(~is_long), pages.select("title", "id"), "title", ["source"])
     listed = pages.where(F.size("lists") >= MIN_SHARED).select("id", "sources", "lists")
     leaders = checkpoint(top_k(listed, ["lists"], ["sources", "id"], k + 1))
+    pairs = _tile_pairs(ordinary, tile_links).unionByName(_pairs_with_own_leaders(listed, leaders))
+    overlaps = None
+    if not pages.where("n_long > size(lists)").isEmpty():
+        overlaps = _twin_overlaps(mentions.where(is_long), pages, tile_links)
+        pairs = pairs.unionByName(_pairs_of_twins(pages, overlaps, k))
     candidates = checkpoint(
-        _tile_pairs(ordinary, tile_links)
-        .unionByName(_pairs_with_own_leaders(listed, leaders))
-        .groupBy("a", "b")
+        pairs.groupBy("a", "b")
         .agg(F.sum("counted").alias("counted"))
         .where((F.col("counted") >= MIN_SHARED) | (_is_listed("a") & _is_listed("b")))
     )
     hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
-    so_far = checkpoint(_best(_both_ways(_with_similarity(candidates, pages, hot)), k))
+    so_far = checkpoint(_best(_both_ways(_with_similarity(candidates, pages, overlaps, hot)), k))
     bars = so_far.where(F.col("place") == k).selectExpr("a AS id", "similarity AS bar")
-    others = _best(_both_ways(pairs_across_sets(listed, leaders, bars)), k)
+    others = _best(_both_ways(pairs_across_sets(listed, leaders, bars, k)), k)
     # A pair that also shares ordinary lists was found before, with its full and higher figures.
     merged = so_far.unionByName(others).groupBy("a", "b")
     best = checkpoint(_best(merged.agg(*(F.max(x).alias(x) for x in ("shared", "similarity"))), k))
@@ -71,18 +75,49 @@ def top_cocited(
     return named.select("title", "place", "other", "shared", "similarity")
 
 
-def _pages(mentions: DataFrame, is_long: Column) -> DataFrame:
-    """The pages that can have partners, with their number of ``sources`` and their long ``lists``.
+def _pages(mentions: DataFrame, is_long: Column, remembered: int) -> DataFrame:
+    """The pages that can have partners, with their ``sources`` and the ``lists`` they remember.
 
-    ``id`` sorts like the title, and its last bit says whether the page is on any long list.
+    A page is on ``n_long`` long lists, of which ``twin`` is a 128-bit digest. ``id`` sorts like the
+    title, and its last bit says whether the page is on any long list.
     """
-    long_lists = F.collect_list(F.when(is_long, F.struct("out_degree", "source")))
-    pages = number_titles(
-        mentions.groupBy("title")
-        .agg(F.count("*").alias("sources"), F.sort_array(long_lists)["source"].alias("lists"))
-        .where(F.col("sources") >= MIN_SHARED)
+    digests = [F.bit_xor(F.when(is_long, F.xxhash64(F.lit(seed), "source"))) for seed in (1, 2)]
+    counted = mentions.groupBy("title").agg(
+        F.count("*").alias("sources"),
+        F.count_if(is_long).alias("n_long"),
+        F.struct(digests[0].alias("high"), digests[1].alias("low")).alias("twin"),
     )
-    return pages.withColumn("id", 2 * F.col("id") + F.least(F.size("lists"), F.lit(1)))
+    order = [F.desc("out_degree"), F.desc("source")]
+    longest = top_k(mentions.where(is_long), ["title"], order, remembered).groupBy("title")
+    lists = F.sort_array(F.collect_list(F.struct("out_degree", "source")))["source"].alias("lists")
+    pages = counted.where(F.col("sources") >= MIN_SHARED).join(longest.agg(lists), "title", "left")
+    pages = number_titles(checkpoint(pages.withColumn("lists", F.coalesce("lists", F.array()))))
+    return pages.withColumn("id", 2 * F.col("id") + F.least("n_long", F.lit(1)))
+
+
+def _twin_overlaps(mentions: DataFrame, pages: DataFrame, block_rows: int) -> DataFrame:
+    """The long lists that two kinds of twins share ``in_all``, if either has forgotten any."""
+    kinds = pages.where("n_long > 0").groupBy("twin")
+    kinds = staged(kinds.agg(F.min("title").alias("title"), F.first("lists").alias("lists")))
+    entries = lookup(mentions, kinds, "title", ["source"]).selectExpr(
+        "source AS list", "twin AS member", "NOT array_contains(lists, source) AS counts"
+    )
+    pairs = staged(shared_lists(staged(entries), block_rows))
+    hot = HotKeys.find(pairs, "a")
+    for end, other in (("a", "b"), ("b", "a")):
+        pairs = hot.join(pairs, kinds.select("twin", "lists").toDF(end, f"of_{end}"), end, [other])
+    in_all = "n + size(array_intersect(of_a, of_b)) AS in_all"
+    return staged(pairs.selectExpr("a AS twin_a", "b AS twin_b", in_all))
+
+
+def _pairs_of_twins(pages: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
+    """Pair each page with the first few among all pages that overlap with it equally."""
+    pages, order = pages.where(F.col("n_long") >= MIN_SHARED), ["sources", "id"]
+    leaders = top_k(pages.selectExpr("twin AS twin_b", *order), ["twin_b"], order, k + 1)
+    offered = lookup(overlaps.where(F.col("in_all") >= MIN_SHARED), leaders, "twin_b", ["twin_a"])
+    best = top_k(offered, ["twin_a", "in_all"], order, k + 1).selectExpr("twin_a twin", "id other")
+    met = lookup(pages.select("twin", "id"), best, "twin", ["id"]).where("id != other")
+    return met.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "0 AS counted")
 
 
 def _is_listed(page_id: str) -> Column:
@@ -121,32 +156,39 @@ def _pairs_with_own_leaders(listed: DataFrame, leaders: DataFrame) -> DataFrame:
     return met.selectExpr("least(id, leader.id) a", "greatest(id, leader.id) b", "0 AS counted")
 
 
-def pairs_across_sets(listed: DataFrame, leaders: DataFrame, bars: DataFrame) -> DataFrame:
+def pairs_across_sets(listed: DataFrame, leaders: DataFrame, bars: DataFrame, k: int) -> DataFrame:
     """Each pair of a page and the leader of another set that may reach a ``bar``, just once.
 
-    ``shared`` and ``similarity`` count the long lists only.
+    ``shared`` and ``similarity`` count the remembered lists only. Pages that share a single list,
+    as most of those on it do, never meet.
     """
-    probes = checkpoint(
-        listed.join(leaders.select("id", "place"), "id", "left")
-        .join(bars, "id", "left")
-        .selectExpr("*", "posexplode(lists) AS (index, list)")
-        .selectExpr(
-            "list",
-            "id",
-            "sources",
-            "place IS NOT NULL AS leads",
-            "coalesce(bar, 0) AS bar",
-            "slice(lists, 1, index) AS earlier",
-            "slice(lists, index + 1, size(lists)) AS rest",
+
+    def probes(pages: DataFrame) -> DataFrame:
+        return (
+            pages.join(bars, "id", "left")
+            .selectExpr("*", "posexplode(lists) AS (index, second)")
+            .selectExpr("*", "explode(slice(lists, 1, index)) AS first")
+            .selectExpr(
+                "struct(first, second) AS two_lists",
+                "id",
+                "sources",
+                "coalesce(bar, 0) AS bar",
+                "array_remove(slice(lists, 1, index), first) AS earlier",
+                "concat(array(first), slice(lists, index + 1, size(lists))) AS rest",
+            )
         )
-        .where(F.size("rest") >= MIN_SHARED)
-    )
-    seekers = probes.where("size(rest) / sources >= bar").selectExpr("list", "struct(*) AS p")
-    sought = probes.where("leads").selectExpr("list", "struct(*) AS l")
+
+    # Leaders with the same rest share the same lists with whoever meets them here.
+    sought = staged(top_k(probes(leaders), ["rest"], ["sources", "id"], k + 1))
+    place = ["two_lists", "id"]
+    seekers = probes(listed).where("size(rest) / sources >= bar")
+    seekers = seekers.join(sought.select(*place, "place"), place, "left")
+    seekers = staged(seekers.selectExpr("two_lists", "struct(*, place IS NOT NULL AS leads) AS p"))
+    sought = sought.selectExpr("two_lists", "struct(*) AS l")
     most = "least(size(p.rest), size(l.rest))"
     best_case = f"{most} / (p.sources + l.sources - {most})"
     met = (
-        lookup(seekers, sought, "list", ["p.id"])
+        lookup(seekers, sought, "two_lists", ["p.id"])
         .where(f"{best_case} >= p.bar")
         .where(f"NOT (p.leads AND p.id > l.id AND {best_case} >= l.bar)")
         .where("NOT arrays_overlap(p.earlier, l.earlier)")
@@ -158,10 +200,12 @@ def pairs_across_sets(listed: DataFrame, leaders: DataFrame, bars: DataFrame) ->
     return met.selectExpr("p.id AS a", "l.id AS b", "shared", similarity)
 
 
-def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFrame:
-    facts = pages.select("id", "sources", "lists")
+def _with_similarity(
+    pairs: DataFrame, pages: DataFrame, overlaps: DataFrame | None, hot: HotKeys
+) -> DataFrame:
     for end, other in (("a", "b"), ("b", "a")):
-        pairs = hot.join(pairs, facts.toDF(end, f"sources_{end}", f"lists_{end}"), end, [other])
+        facts = (F.col(name).alias(f"{name}_{end}") for name in ("sources", "lists", "twin"))
+        pairs = hot.join(pairs, pages.select(F.col("id").alias(end), *facts), end, [other])
     lists_a, lists_b = F.col("lists_a"), F.col("lists_b")
     # The first two cases only spare most rows the costly intersection.
     in_long = (
@@ -169,6 +213,12 @@ def _with_similarity(pairs: DataFrame, pages: DataFrame, hot: HotKeys) -> DataFr
         .when(F.least(F.size(lists_a), F.size(lists_b)) == 0, 0)
         .otherwise(F.size(F.array_intersect(lists_a, lists_b)))
     )
+    if overlaps is not None:
+        twins = F.struct("twin_a", "twin_b").alias("twins")
+        kept = ["a", "b", "counted", "sources_a", "sources_b"]
+        pairs = staged(pairs.select(*kept, twins, in_long.alias("in_sets")))
+        pairs = lookup(pairs, overlaps.select(twins, "in_all"), "twins", ["a", "b"], "left")
+        in_long = F.coalesce("in_all", "in_sets")
     return (
         pairs.withColumn("shared", evaluated_once(F.col("counted") + in_long))
         .where(F.col("shared") >= MIN_SHARED)

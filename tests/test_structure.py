@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from linkloom.operators import cocitation
 from linkloom.operators.cocitation import pairs_across_sets, top_cocited
 from linkloom.operators.cores import STEPS_PER_NARROWING
 from linkloom.operators.graph import Graph
@@ -143,6 +144,29 @@ def test_pages_on_many_different_long_lists_meet_once(spark, tmp_path, monkeypat
     assert pairs.count() == pairs.distinct().count() > 0
 
 
+def test_thousands_of_long_lists_are_not_paired(spark, tmp_path, monkeypatch):
+    def counted(name: str) -> None:
+        def recording(*arguments):
+            pairs = step(*arguments).checkpoint()
+            n_pairs[name] = pairs.count()
+            return pairs
+
+        step = getattr(cocitation, name)
+        monkeypatch.setattr(cocitation, name, recording)
+
+    rng, n_pairs = random.Random(4), {}
+    for name in ("_tile_pairs", "shared_lists", "pairs_across_sets"):
+        counted(name)
+    # A thousand pages carry one navigation box each, and a thousand have lists of their own.
+    box, pages = shuffled_names("B", 40), shuffled_names("P", 20_000)
+    lists = [rng.sample(box, 39) if at % 2 else rng.sample(pages, 39) for at in range(2000)]
+    links = [(f"S{at}", dst) for at, one in enumerate(lists) for dst in [*one, box[at % 3]]]
+    tables = write_tables(tmp_path, page_links=links)
+    found = top_cocited(inputs.logged_graph(spark, tables), 10, tile_links=20)
+    assert_matches_sql(found, structure_sql.TOP_COCITED, tables)
+    assert n_pairs["_tile_pairs"] == 0 and sum(n_pairs.values()) < len(links)
+
+
 def test_long_redirect_chains_and_loops(spark, tmp_path):
     chain, loop = shuffled_names("C", 70), shuffled_names("L", 33)
     redirects = [*path([*chain, "End"]), ("End", None), *ring(loop), *path(["A", "B", "L3"])]
