@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +20,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def given(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with ``value`` computed once even if it is used within a lambda."""
+    return F.transform(F.array(value), expression)[0]
+
+
 def total(values: Iterable[Column]) -> Column:
     """The sum of several values of one row."""
     return reduce(operator.add, values)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import given
 from linkloom.functions.titles import page_name
 
 # A link runs from "[[" to the nearest "]]" on its line. The second branch consumes the rest of a
 # line that closes nothing, which keeps the scan linear on long runs of unclosed brackets.
 _LINK_OR_UNCLOSED = r"\[\[(?:(.*?\]\])|.*)"
+_NOT_IN_WRITTEN_TARGET = r"[\[\]|\n\r\x{85}\x{2028}\x{2029}]"
 
 # Characters that disqualify a target: a namespace or other wiki, a section, and the field
 # separator of rank files.
@@ -59,3 +61,59 @@ def link_targets(text: Column | str) -> Column:
 def kept_targets(src: Column, targets: Column | str) -> Column:
     """The distinct ``targets`` that are edges of the page named ``src``, in code point order."""
     return F.sort_array(F.filter(F.array_distinct(targets), lambda dst: is_kept_target(src, dst)))
+
+
+def without_links(text: Column | str, marker: str) -> Column:
+    """The text with ``marker`` in place of each link."""
+
+    def joined(before: Column, found: Column) -> Column:
+        return F.concat_ws("", before, F.when(found.endswith("]]"), marker).otherwise(found))
+
+    found = F.regexp_extract_all(text, F.lit(_LINK_OR_UNCLOSED), 0)
+    return F.array_join(F.zip_with(F.split(text, _LINK_OR_UNCLOSED), found, joined), "")
+
+
+def can_be_written(name: Column) -> Column:
+    """Whether a link with this name as its target would still be one link, to that name."""
+    return ~name.rlike(_NOT_IN_WRITTEN_TARGET)
+
+
+def retargeted(inside: Column | str, name: Column) -> Column:
+    """The inside of a link with ``name`` as its target. The old one is the label if it has none."""
+    nested = F.replace(inside, F.lit("[["), F.lit("\n"))
+    up_to_innermost = F.rtrim(nested, F.lit("\n"))
+    innermost = F.substring_index(up_to_innermost, "\n", -1)
+    start = F.length(up_to_innermost) - F.length(innermost)
+    label = F.substr(nested, start + F.instr(innermost, "|") + 1)
+    rewritten = F.concat(F.left(nested, start), name, F.lit("|"), label)
+    return F.replace(rewritten, F.lit("\n"), F.lit("[["))
+
+
+def relinked(text: Column | str, changes: Column | str) -> Column:
+    """The text with some links replaced: ``changes`` lists each ``link_no`` and ``raw`` inside.
+
+    Pieces and changes are merged by sorting, so a page with thousands of links takes no longer per
+    link than another.
+    """
+
+    def numbered(pieces: Column, offset: int) -> Column:
+        return F.transform(pieces, lambda piece, n: _piece(2 * n + offset, False, piece))
+
+    def replacements(links: Column) -> Column:
+        def replacement(change: Column) -> Column:
+            span = F.concat(F.lit("[["), change["raw"], F.lit("]]"))
+            return _piece(links[change["link_no"] - 1]["place"], True, span)
+
+        return F.transform(changes, replacement)
+
+    def latest(pieces: Column) -> Column:
+        return F.filter(pieces, lambda _, n: ~F.get(pieces, n + 1)["is_new"].eqNullSafe(True))
+
+    between = numbered(F.split(text, _LINK_OR_UNCLOSED), 0)
+    found = numbered(F.regexp_extract_all(text, F.lit(_LINK_OR_UNCLOSED), 0), 1)
+    new = given(F.filter(found, lambda piece: piece["text"].endswith("]]")), replacements)
+    return F.array_join(given(F.sort_array(F.concat(between, found, new)), latest)["text"], "")
+
+
+def _piece(place: Column, is_new: bool, text: Column) -> Column:
+    return F.struct(place.alias("place"), F.lit(is_new).alias("is_new"), text.alias("text"))

@@ -9,14 +9,15 @@ from linkloom.functions.titles import page_name
 from linkloom.operators import page_scores
 from linkloom.operators.categories import category_members, tree_totals
 from linkloom.operators.graph import Graph
-from linkloom.operators.lineage import checkpoint, measured
+from linkloom.operators.lineage import checkpoint, measured, staged
 from linkloom.operators.links import canonicalize_links, extract_links, filter_links, page_links
+from linkloom.operators.mentions import unlinked_mentions
 from linkloom.operators.rank import DAMPING, damped_ranks, uniform_rank
 from linkloom.operators.redirects import follow_redirects, redirected_links
+from linkloom.operators.relinking import bypassing_links, rewrite_links
 from linkloom.operators.skew import lookup
 from linkloom.operators.spelling import closest_names
 from linkloom.plans.inputs import page_graph
-from linkloom.session import shuffle_width
 from linkloom.sources.tables import load_table
 from linkloom.sources.versions import publish_table
 
@@ -84,8 +85,7 @@ def match_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load_table(spark, data_dir, "wiki_pages")
     names = pages.where("title != ''").select(page_name("title").alias("suggestion")).distinct()
     broken = wanted_pages(spark, data_dir).select("title", "n_sources")
-    # Each title becomes many probes, so the tasks can't be sized by the bytes of the titles.
-    matches = closest_names(checkpoint(broken.repartition(shuffle_width(spark), "title")), names)
+    matches = closest_names(staged(broken), names)
     return matches.select("title", "suggestion", "distance", "n_sources")
 
 
@@ -100,6 +100,20 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_redirects(load_table(spark, data_dir, "wiki_pages"))
 
 
+def bypass_redirect_links(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the page table with its links pointing past redirects, which lose rank at every hop."""
+    pages = load_table(spark, data_dir, "wiki_pages")
+    repaired = rewrite_links(pages, bypassing_links(pages, follow_redirects(pages)))
+    return publish_table(repaired, output).select("page_id", "text", "n_rewritten")
+
+
+def find_unlinked_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the articles that a page names in plain text but never links to, for editors to link."""
+    return unlinked_mentions(load_table(spark, data_dir, "wiki_pages"))
+
+
 def _members_and_ranks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     pages = load_table(spark, data_dir, "wiki_pages").select("title", "text")
     links = checkpoint(canonicalize_links(extract_links(pages)).select("src", "dst"))

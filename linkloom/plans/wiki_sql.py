@@ -105,3 +105,26 @@ SELECT * FROM (
 WHERE is_orphan OR is_dead_end"""
 
 REDIRECT_ENDS = f"WITH RECURSIVE {NAMED_PAGES}, {_REDIRECTS} SELECT * FROM redirects"
+
+_SPAN = r"\[\[([^\n\r\x{85}\x{2028}\x{2029}]*?)\]\]"
+
+BYPASSED_TEXTS = rf"""WITH RECURSIVE {NAMED_PAGES}, {_REDIRECTS},
+links AS (
+    SELECT page_id, link_no, raw, replace(raw, '[[', chr(10)) AS nested,
+        regexp_extract(nested, '(?s)^(.*\n)?([^\n]+)(\n*)$', ['outer', 'inner', 'after']) AS cut,
+        replace(cut['outer'] || final_title || '|' || cut['inner'][instr(cut['inner'], '|') + 1:]
+            || cut['after'], chr(10), '[[') AS rewritten
+    FROM {link_spans("wiki_pages")} spans LEFT JOIN redirects r
+    ON r.title = dst AND status = 'ok' AND coalesce(redirect_to, '') = ''
+        AND dst NOT IN ('', src) AND final_title NOT IN ('', src)
+        AND NOT regexp_matches(dst || final_title, '[:#\t]')
+        AND NOT regexp_matches(final_title, '[\[\]|\n\r\x{{85}}\x{{2028}}\x{{2029}}]')),
+pieces AS (
+    SELECT page_id, 2 * link_no AS place, '[[' || coalesce(rewritten, raw) || ']]' AS piece,
+        rewritten
+    FROM links
+    UNION ALL
+    SELECT page_id, 2 * generate_subscripts(stretches, 1) - 1, unnest(stretches), NULL
+    FROM (SELECT page_id, regexp_split_to_array(text, '{_SPAN}') AS stretches FROM wiki_pages))
+SELECT page_id, string_agg(piece, '' ORDER BY place) AS text, count(rewritten) AS n_rewritten
+FROM wiki_pages LEFT JOIN pieces USING (page_id) GROUP BY page_id"""

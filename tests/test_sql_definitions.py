@@ -60,6 +60,7 @@ DEFINITIONS = {
     wiki_jobs.wanted_pages: wiki_sql.MISSING_TARGETS,
     wiki_jobs.orphan_and_dead_end_pages: wiki_sql.UNCONNECTED_ARTICLES,
     wiki_jobs.resolve_redirects: wiki_sql.REDIRECT_ENDS,
+    wiki_jobs.bypass_redirect_links: wiki_sql.BYPASSED_TEXTS,
     structure.build_adjacency_table: structure_sql.ADJACENCY_LISTS,
     structure.link_graph_summary: structure_sql.GRAPH_SUMMARY,
     structure.page_degrees: structure_sql.VERTEX_DEGREES,
