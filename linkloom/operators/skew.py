@@ -100,6 +100,10 @@ class HotKeys:
         """The rows of the hot keys."""
         return self._with_piece_count(rows, key, "left_semi")
 
+    def without(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows of all other keys."""
+        return self._with_piece_count(rows, key, "left_anti")
+
     def join(
         self, rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], how: str = "inner"
     ) -> DataFrame:
