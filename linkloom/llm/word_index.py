@@ -17,8 +17,9 @@ from linkloom.llm.arrays import GOLDEN, bounds_of, owners, ranges
 from linkloom.llm.latent_space import HALF_WORDS, PASSAGE_WORDS, Passages
 
 # The share of the needed weight that isn't looked up. It trades lookups for needless stretches.
-_TAKEN_AS_PRESENT = 0.5
+_TAKEN_AS_PRESENT = 0.65
 _ENOUGH_VOTES = 1 << 20
+_RUN_VOTES = 1 << 36
 _MATCHES_AT_ONCE = 1 << 17
 
 
@@ -39,8 +40,10 @@ class WordIndex:
         self.items, self.n_words = items, np.diff(items.bounds)
         self.run_lengths = np.union1d(run_words, [1])
         owner = owners(items.bounds)
-        lightest_first = pd.Series(weights).sort_values()
-        so_far = lightest_first.groupby(owner[lightest_first.index]).cumsum().sort_index()
+        # Weights are shared by many words, so the items' own counts help to tell the rare ones.
+        word, _ = pd.factorize(items.words)
+        order = np.argsort(weights - np.log(np.bincount(word)[word]), kind="stable")
+        so_far = pd.Series(weights[order], order).groupby(owner[order]).cumsum().sort_index()
         is_rare = so_far.to_numpy() >= _TAKEN_AS_PRESENT * needed[owner]
         left = needed - np.bincount(owner, weights * ~is_rare, len(needed))
         votes = (_ENOUGH_VOTES * weights / np.maximum(left[owner], weights)).astype(np.int64) + 1
@@ -49,14 +52,14 @@ class WordIndex:
             n_runs = np.where(run_words == n, np.maximum(self.n_words - n + 1, 0), 0)
             at = ranges(items.bounds[:-1], n_runs)
             runs = _run_hashes(items.words, n)[at]
-            parts.append(pd.DataFrame({"item": owner[at], "key": runs, "votes": _ENOUGH_VOTES}))
+            parts.append(pd.DataFrame({"item": owner[at], "key": runs, "votes": _RUN_VOTES}))
         grouped = pd.concat(parts).groupby(["item", "key"])["votes"]
         entries = grouped.agg(["max", "size"]).reset_index()
         self.item, self.votes, self.copies = entries[["item", "max", "size"]].to_numpy(np.int64).T
         self.key, self.keys = pd.factorize(entries["key"])
 
-    def stretches(self, texts: Passages) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the shift of each stretch, with those of a pair together.
+    def stretches(self, texts: Passages) -> Iterator[np.ndarray]:
+        """For some stretches at a time, four rows: the text, item, shift, and if it holds a run.
 
         The shift says how many half passages into the text the item would begin.
         """
@@ -73,11 +76,11 @@ class WordIndex:
         for some in np.split(entries, np.flatnonzero(np.diff(portion)) + 1):
             match = by_key[ranges(key_bounds[self.key[some]], n_matches[some])]
             entry = np.repeat(some, n_matches[some])
-            yield from self._with_enough_votes(texts, entry, rows[match], places[match])
+            yield self._with_enough_votes(texts, entry, rows[match], places[match])
 
     def _with_enough_votes(
         self, texts: Passages, entry: np.ndarray, row: np.ndarray, place: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
+    ) -> np.ndarray:
         item = self.item[entry]
         n_words, lead = self.n_words[item], self.items.counts[item] - 1
         first = np.maximum((place - n_words - margin(n_words)) // HALF_WORDS + 1, -lead)
@@ -90,12 +93,14 @@ class WordIndex:
         width = texts.counts.max(initial=1) + lead.max(initial=0)
         origin = (item * len(texts.counts) + row) * width + lead
         edges = np.concatenate([origin + first, origin + end])
-        order = np.argsort(edges)
+        order = np.argsort(edges, kind="stable")
         votes = np.cumsum(np.concatenate([self.votes[entry], -self.votes[entry]])[order])
         edges, enough = edges[order], np.flatnonzero(votes >= _ENOUGH_VOTES)
-        pair, step = np.divmod(ranges(edges[enough], edges[enough + 1] - edges[enough]), width)
+        n_shifts = edges[enough + 1] - edges[enough]
+        pair, step = np.divmod(ranges(edges[enough], n_shifts), width)
         item, row = np.divmod(pair, len(texts.counts))
-        return zip(row, item, step - self.items.counts[item] + 1)
+        has_run = np.repeat(votes[enough] >= _RUN_VOTES, n_shifts)
+        return np.array([row, item, step - self.items.counts[item] + 1, has_run])
 
 
 def _run_hashes(words: np.ndarray, n: int) -> np.ndarray:

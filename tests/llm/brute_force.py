@@ -5,6 +5,11 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import product
+
+import pyarrow as pa
+
+from linkloom.llm.latent_space import N_TERMS, Passages
 
 
 def least_reachable(ids: Iterable[int], links: list[tuple[int, int]]) -> dict[int, int]:
@@ -47,3 +52,51 @@ def context_tree_score(training: list[str | None], text: str | None, depth: int)
         log_weighted([*trees[earlier], (context, bit)]) - log_weighted(trees[earlier])
         for earlier, context, bit in decisions(text, depth)
     ) / math.log(10)
+
+
+def leaks_by_the_rules(texts: list[str], items: list[str], idf) -> list[tuple[int, int, bool]]:
+    """Each text and item of eight or more words that make a leak, and whether it is reordered."""
+    words = {text: Passages.of(pa.array([text])).words.tolist() for text in texts + items}
+    pairs = product(enumerate(texts), enumerate(items))
+    kinds = ((a, b, leak_kind(words[text], words[item], idf)) for (a, text), (b, item) in pairs)
+    return [(a, b, kind == "reordered") for a, b, kind in kinds if kind]
+
+
+def leak_kind(text: list[int], item: list[int], idf) -> str | None:
+    """How the default rules find an item in a text, by trying every shift and every clause."""
+
+    def weight(words: Iterable[int]) -> float:
+        return sum(float(idf[word % N_TERMS]) for word in words)
+
+    def heaviest(matches: list[tuple[int, int]], measure) -> float:
+        best = {}
+        for i, j in sorted(matches, key=lambda match: (match[0], -match[1])):
+            earlier = (value for end, value in best.items() if end < j)
+            best[j] = measure([item[i]]) + max(earlier, default=0)
+        return max(best.values(), default=0)
+
+    def clauses(words: list[int]) -> dict[tuple, tuple]:
+        starts = product(range(len(words)), (1, 2, 3), (1, 2, 3))
+        places = [(at, at + a, at + a + b) for at, a, b in starts if at + a + b < len(words)]
+        return {three: tuple(words[at] for at in three) for three in places}
+
+    def in_clauses(one: list[int], other: list[int]) -> list[int]:
+        known = set(clauses(other).values())
+        places = {at for three, clause in clauses(one).items() if clause in known for at in three}
+        return [one[at] for at in places]
+
+    n, slack = len(item), max(32, len(item) // 2)
+    equal = [(i, j) for i, word in enumerate(item) for j, other in enumerate(text) if word == other]
+    for shift in range(-16 * max((n - 17) // 16, 0), max(len(text) - 16, 1), 16):
+        matches = [(i, j) for i, j in equal if abs(j - i - shift) <= slack]
+        stretch = text[max(shift - slack, 0) : shift + n + slack]
+        has_answer = any(stretch[at : at + 4] == item[-4:] for at in range(len(stretch)))
+        in_question = [(i, j) for i, j in matches if i < n - 4]
+        if heaviest(matches, len) >= 8 and (
+            heaviest(matches, weight) >= 0.6 * weight(item)
+            or any(i + 13 <= n and item[i : i + 13] == text[j : j + 13] for i, j in matches)
+            or (has_answer and heaviest(in_question, weight) >= 0.4 * weight(item[:-4]))
+        ):
+            return "in order"
+    common = min(in_clauses(item, text), in_clauses(text, item), key=weight)
+    return "reordered" if len(common) >= 8 and weight(common) >= 0.7 * weight(item) else None

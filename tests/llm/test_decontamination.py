@@ -1,6 +1,8 @@
 import unicodedata
+from collections import Counter
 from functools import cache
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,31 +11,77 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkloom.llm.decontamination import LeakRules, align, drop_contaminated, find_leaks
+from linkloom.llm.alignment import Stretches, align, common_weights
+from linkloom.llm.arrays import bounds_of
+from linkloom.llm.decontamination import drop_contaminated, find_leaks
+from linkloom.llm.latent_index import LatentIndex
 from linkloom.llm.latent_space import Passages, fit_latent_space, inverse_frequencies
+from linkloom.llm.leak_search import LeakRules, Search
 from linkloom.llm.queries import benchmark_contamination
 from linkloom.llm.tables import load_table
 from tests.compare import assert_same_rows, tuples
+from tests.llm.brute_force import leaks_by_the_rules
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, table, words
 
 ITEMS = "item_id bigint, text string, solution string"
+FEW_WORDS = st.lists(st.integers(2, 5), max_size=9)
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 4), max_size=9), st.lists(st.integers(1, 4), max_size=9))
-def test_alignment_follows_its_recursion(item, text):
+def stretches(lists: list[list[int]]) -> Stretches:
+    bounds = bounds_of([len(one) for one in lists])
+    return Stretches(np.array([*sum(lists, []), 2], np.uint64), bounds[:-1], bounds[1:])
+
+
+def plain_alignment(item: list[int], text: list[int], low: int, high: int, head: int) -> list[int]:
+    def meet(i: int, j: int) -> bool:
+        return min(i, j) > 0 and item[i - 1] == text[j - 1] and low <= j - i <= high
+
     @cache
     def best(i: int, j: int, power: int) -> int:
         if not i or not j:
             return 0
-        both = best(i - 1, j - 1, power) + (item[i - 1] == text[j - 1]) * item[i - 1] ** power
+        both = best(i - 1, j - 1, power) + meet(i, j) * item[i - 1] ** power
         return max(both, best(i - 1, j, power), best(i, j - 1, power))
 
-    n_common, heaviest, longest_run = align(np.array(item), np.array(item), np.array(text))
-    runs = (item[a:b] for b in range(len(item) + 1) for a in range(b + 1))
-    assert n_common == best(len(item), len(text), 0)
-    assert heaviest.tolist() == [best(i, len(text), 1) for i in range(len(item) + 1)]
-    assert longest_run == max(len(run) for run in runs if bytes(run) in bytes(text))
+    def run(i: int, j: int) -> int:
+        return 1 + run(i - 1, j - 1) if meet(i, j) else 0
+
+    n, m = len(item), len(text)
+    longest_run = max(run(i, j) for i in range(n + 1) for j in range(m + 1))
+    return [best(n, m, 0), best(n, m, 1), best(head, m, 1), longest_run]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(FEW_WORDS, FEW_WORDS, st.integers(-9, 9), st.integers(0, 9)), min_size=1))
+def test_alignment_follows_its_recursion(drawn):
+    cases = [
+        (item, text, *band, head)
+        for item, text, low, width in drawn
+        for band in [(-9, 9), (low, low + width)]
+        for head in range(len(item) + 1)
+    ]
+    items, texts, *bands, heads = map(list, zip(*cases))
+    pairs, weights = (stretches(items), stretches(texts)), np.arange(6.0)
+    found = align(*pairs, np.array(bands), np.array(heads), weights)
+    assert found.T.tolist() == [plain_alignment(*case) for case in cases]
+    in_any_order = [sum((Counter(a) & Counter(b)).elements()) for a, b in zip(items, texts)]
+    assert common_weights(*pairs, weights).tolist() == in_any_order
+
+
+def test_the_index_finds_close_vectors_in_few_cells():
+    def units(vectors: np.ndarray) -> np.ndarray:
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+    random, costs = np.random.default_rng(0), []
+    for n in (2000, 20_000):
+        stored = units(random.normal(size=(n, 192)))
+        queries = units(0.85 * stored[:500] + 0.5 * units(random.normal(size=(500, 192))))
+        index = LatentIndex(stored)
+        found = set(zip(*np.hstack(list(index.search(queries, 0.45)))))
+        close = set(zip(*np.nonzero(queries @ stored.T >= 0.45)))
+        assert found <= close and len(found) >= 0.9 * len(close)
+        costs.append(len(index.centres) + (np.diff(index.bounds) @ index.visits(queries)).mean())
+    assert costs[1] < 5 * costs[0] and costs[1] < 1000
 
 
 def test_the_space_is_that_of_an_exact_svd(spark):
@@ -122,6 +170,71 @@ def test_a_poor_space_finds_what_checking_every_stretch_does(spark):
     assert found == possible and 40 <= len(possible) <= 100
 
 
+def test_leaks_are_those_of_a_plain_reading_of_the_rules(spark):
+    random = Random(10)
+    vocabulary = words(random, 200)
+    items = [random.choices(vocabulary, k=random.randint(8, 70)) for _ in range(12)]
+    texts = []
+    # Made up for the test: copies with words lost and added, half of them with their clauses mixed.
+    for n, item in enumerate(items * 7):
+        kept = random.uniform(0.3, 1)
+        copy = [word if random.random() < kept else random.choice(vocabulary) for word in item]
+        clauses = [copy[at : at + 7] for at in range(0, len(copy), 7)]
+        clauses = random.sample(clauses, len(clauses)) if n % 7 > 3 else [*clauses, item[-4:]]
+        texts.append(" ".join(random.choices(vocabulary, k=n) + sum(clauses, [])))
+    rows, items = documents(spark, texts), list(map(" ".join, items))
+    leaks = find_leaks(rows, table(spark, ITEMS, enumerate(items)))
+    expected = leaks_by_the_rules(texts, items, inverse_frequencies(rows)[0])
+    found = set(tuples(leaks.select("doc_id", "item_id", "is_reordered")))
+    # Only a reordered leak needs a hit, which the plain version doesn't ask for.
+    reordered = {leak for leak in expected if leak[2]}
+    assert set(expected) - reordered <= found <= set(expected)
+    assert 30 < len(expected) < 75 and len(found & reordered) > len(reordered) / 2
+
+
+def test_only_the_cosine_finds_items_whose_clauses_changed_places(spark):
+    random = Random(11)
+    items = [words(random, random.randint(24, 90)) for _ in range(1000)]
+    texts = []
+    # Made up for the test: items with their clauses of six words in reverse order.
+    for n, item in enumerate(items[:40]):
+        clauses = [" ".join(item[at : at + 6]) for at in range(0, len(item), 6)]
+        texts.append(" ".join([prose(100 + n, 2 * n), *reversed(clauses), prose(200 + n, 50)]))
+    rows = documents(spark, texts + [prose(n, 300) for n in range(1000, 1100)])
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found, without_cosine = (
+        {leak[:2] for leak in tuples(find_leaks(rows, benchmark, rules))}
+        for rules in (LeakRules(), LeakRules(min_cosine=2.0))
+    )
+    assert found <= {(n, n) for n in range(40)} and len(found) >= 38 and not without_cosine
+
+
+def test_a_long_item_is_aligned_a_few_times_only(spark):
+    item = words(Random(12), 3000)
+    near_miss = Random(13).sample(item, len(item))
+    reworded = [word if n % 4 else "so" for n, word in enumerate(item)]
+    texts = pa.record_batch({"doc_id": [0, 1], "text": [" ".join(near_miss), " ".join(reworded)]})
+    rows = documents(spark, [prose(n, 300) for n in range(100, 150)])
+    rows = rows.select("text", F.lit(1.0).alias("weight"))
+    space = fit_latent_space(rows, inverse_frequencies(rows)[0], rank=64)
+    block = pa.table({"item_id": [7], "text": [" ".join(item)], "answer": [""]})
+    search = Search(space, LeakRules(), block)
+    with patch("linkloom.llm.leak_search.align", wraps=align) as aligned:
+        assert search.leaks_in(texts)["doc_id"] == [1]
+    assert sum(len(call.args[0].starts) for call in aligned.call_args_list) <= 3
+
+
+def test_a_short_item_leaks_in_a_corpus_of_any_size(spark, monkeypatch):
+    def as_if_huge(rows):
+        idf, n_passages = inverse_frequencies(rows)
+        return idf, n_passages if "item_id" in rows.columns else n_passages * 10**9
+
+    monkeypatch.setattr("linkloom.llm.decontamination.inverse_frequencies", as_if_huge)
+    texts = [prose(n, 100) for n in range(50)]
+    items = table(spark, ITEMS, [(1, " ".join(texts[3].split()[10:14]))])
+    assert [leak[:2] for leak in tuples(find_leaks(documents(spark, texts), items))] == [(3, 1)]
+
+
 def test_answers_odd_rows_and_long_texts(spark):
     question, other = words(Random(2), 30), prose(3, 40)
     half = " ".join(word if n % 2 else "well" for n, word in enumerate(question))
