@@ -1,67 +1,131 @@
 """Masses of nearly equal vectors, whose links can be counted without comparing any two of them.
 
 Two vectors that both lie within half the threshold's angle of a centre are linked, by the triangle
-inequality. Those around one centre are a *crowd*. Centres are guessed from a sample, but a poor or
-missed centre costs only time: whatever stays outside a crowd is compared in the usual way.
+inequality. Those around one centre are a *crowd*. A poor or missed centre costs only time: whatever
+stays outside a crowd is compared in the usual way.
+
+The signs of a sketch put a vector into a *spot*, so fine that unrelated vectors hardly share one,
+and into a coarser *area*. Every well-filled spot proposes a centre to the areas around it, and a
+vector joins the first centre that is near enough, by the size of its spot. So a mass shows however
+small a share of the table it is, and it ends up in one crowd however many spots it covers.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from linkloom.functions.columns import unit_hash
 from linkloom.llm.arrays import unit_vectors
-from linkloom.llm.sampling import sample_rows
+from linkloom.llm.collisions import CollisionScheme
+from linkloom.llm.groups import join_groups, with_group_facts
+from linkloom.llm.tasks import map_groups
+from linkloom.operators.lineage import staged
+from linkloom.operators.ordering import top_k
 
 NO_CROWD = -1
+AREA_ROWS = 4096
+# A centre is the mean of about so many vectors of its spot.
+ROWS_PER_CENTRE = 64
+CENTRES_PER_AREA = 256
 # Far more than rounding can move a cosine.
 _MARGIN = 1e-9
 
 
-@dataclass(frozen=True)
-class Crowds:
-    """The unit ``centres`` in each space, and the cosine with one that makes a vector a member."""
+def signs_of(sketches: np.ndarray) -> np.ndarray:
+    """The signs of each sketch as one number, with the first line's lowest."""
+    signs = sketches[:, :48] >= 0
+    return signs @ (1 << np.arange(signs.shape[1]))
 
-    centres: dict[int, np.ndarray]
-    min_cosine: float
 
-    def of(self, spaces: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The number of each vector's crowd within its space, or ``NO_CROWD``."""
-        numbers = np.full(len(units), NO_CROWD, np.int32)
-        for space in self.centres.keys() & set(spaces.tolist()):
-            is_here = spaces == space
-            cosines = units[is_here] @ self.centres[space].T
-            is_member = cosines.max(1) >= self.min_cosine
-            numbers[is_here] = np.where(is_member, cosines.argmax(1), NO_CROWD)
-        return numbers
+def with_crowds(
+    rows: DataFrame,
+    with_vectors: Callable[[DataFrame], DataFrame],
+    scheme: CollisionScheme,
+    min_rows: int,
+) -> DataFrame:
+    """Add the number of each ``vec_id``'s ``crowd``, or ``NO_CROWD``, to stored rows.
 
+    They have ``signs``, and a ``space`` of ``n_in_space`` comparable vectors. ``with_vectors`` adds
+    the ``embedding`` to stored rows. A spot proposes a centre if it has ``min_rows``.
+    """
+    area_bits = F.ceil(F.log2(F.ceil(F.col("n_in_space") / AREA_ROWS)))
+    placed = rows.select(
+        "vec_id",
+        "space",
+        area_bits.alias("area_bits"),
+        _part_of_space(area_bits).alias("area"),
+        _part_of_space(F.ceil(F.log2("n_in_space"))).alias("spot"),
+    )
+    filled = with_group_facts(placed, "spot", "vec_id", f"n_rows >= {min_rows}")
+    sample = staged(filled.where(unit_hash("vec_id", 0) * F.col("n_rows") <= ROWS_PER_CENTRE))
+    if sample.isEmpty():
+        return rows.withColumn("crowd", F.lit(NO_CROWD).cast("bigint"))
 
-def find_crowds(vectors: DataFrame, threshold: float, min_size: int, sample_size: int) -> Crowds:
-    """The crowds of about ``min_size`` or more values of ``embedding`` in one ``space``.
+    schema = "spot string, support bigint, area string, embedding array<double>"
+    centres = map_groups(with_vectors(sample), ["spot"], partial(_proposals, scheme), schema)
+    centres = top_k(centres, ["area"], [F.desc("support"), "spot"], CENTRES_PER_AREA)
+    number = F.shiftrightunsigned(F.xxhash64("spot"), 1).alias("crowd")
+    centres = staged(centres.select("area", "place", number, "embedding"))
 
-    A crowd is seen if it holds two of the at most ``sample_size`` rows that are looked at.
-    """
-    n_vectors, centres = vectors.count(), {}
-    if n_vectors:
-        sample = sample_rows(vectors.select("space", "embedding"), sample_size).toArrow()
-        min_sampled = max(min_size * len(sample) / n_vectors, 2)
-        for space in pc.unique(sample["space"]).to_pylist():
-            embeddings = sample.filter(pc.field("space") == space)["embedding"].combine_chunks()
-            if found := list(_dense_spots(unit_vectors(embeddings), threshold, min_sampled)):
-                centres[space] = np.array(found)
-    return Crowds(centres, math.cos(math.acos(threshold) / 2) + _MARGIN)
-
-
-def _dense_spots(units: np.ndarray, threshold: float, min_count: float) -> Iterator[np.ndarray]:
-    """The mean direction of the largest neighbourhood, then of the largest among the rest, etc."""
-    is_near = units @ units.T >= threshold
-    while (sizes := is_near.sum(1)).max() >= min_count:
-        members = np.flatnonzero(is_near[sizes.argmax()])
-        total = units[members].sum(0)
-        yield total / np.linalg.norm(total)
-        is_near[:, members] = False
+    areas = placed.groupBy("area").agg(F.count("*").alias("n_rows"))
+    areas = staged(areas.join(centres, "area", "left_semi"))
+    n_lots = F.ceil(F.col("n_rows") / AREA_ROWS)
+    nearby = join_groups(placed, areas, "area", "vec_id")
+    nearby = staged(nearby.select("area", F.pmod(F.hash("vec_id"), n_lots).alias("lot"), "vec_id"))
+    offered = centres.join(areas, "area")
+    offered = offered.withColumn("lot", F.explode(F.sequence(F.lit(0), n_lots - 1)))
+    lots = with_vectors(nearby).unionByName(offered, allowMissingColumns=True)
+    schema = "vec_id bigint, crowd bigint"
+    members = map_groups(lots, ["area", "lot"], partial(_members, scheme.threshold), schema)
+    return rows.join(members, "vec_id", "left").fillna(NO_CROWD, ["crowd"])
+
+
+def _part_of_space(n_signs: Column) -> Column:
+    return F.concat_ws(" ", "space", F.col("signs") % F.pow(F.lit(2), n_signs).cast("bigint"))
+
+
+def _min_cosine(threshold: float) -> float:
+    return math.cos(math.acos(threshold) / 2) + _MARGIN
+
+
+def _proposals(scheme: CollisionScheme, sample: pa.RecordBatch) -> dict:
+    """The mean of a spot's largest neighbourhood, for each area that its crowd may reach into."""
+    sample = sample.sort_by("vec_id")
+    units, facts = unit_vectors(sample["embedding"]), sample[:1].to_pylist()[0]
+    is_near = units @ units.T >= scheme.threshold
+    centre = units[is_near[is_near.sum(1).argmax()]].sum(0)
+    centre /= np.linalg.norm(centre)
+    members = units[units @ centre >= _min_cosine(scheme.threshold)]
+    support, codes = facts["n_rows"] * len(members) // len(units), []
+    if len(members) > 2:
+        sketch = scheme.sketches(centre[None])[:, : facts["area_bits"]]
+        margins, spread = np.abs(sketch[0] + 0.5), scheme.sketches(members).std(0).mean()
+        codes = signs_of(sketch).tolist()
+        for line in np.argsort(margins).tolist():
+            if margins[line] <= 1 + 4 * spread and 2 * len(codes) <= support:
+                codes += [code ^ 1 << line for code in codes]
+    return {
+        "spot": [facts["spot"]] * len(codes),
+        "support": [support] * len(codes),
+        "area": [f"{facts['space']} {code}" for code in codes],
+        "embedding": [centre] * len(codes),
+    }
+
+
+def _members(threshold: float, lot: pa.RecordBatch) -> dict:
+    vectors = lot.filter(lot["crowd"].is_null())
+    centres = lot.filter(lot["crowd"].is_valid()).sort_by("place")
+    if not len(vectors):
+        return {"vec_id": [], "crowd": []}
+    cosines = unit_vectors(vectors["embedding"]) @ unit_vectors(centres["embedding"]).T
+    is_near = cosines >= _min_cosine(threshold)
+    joins = np.flatnonzero(is_near.any(1))
+    crowds = centres["crowd"].take(is_near[joins].argmax(1))
+    return {"vec_id": vectors["vec_id"].take(joins), "crowd": crowds}

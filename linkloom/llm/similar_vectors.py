@@ -1,79 +1,49 @@
 """Groups of near-duplicate embeddings, by counting collisions in one-dimensional projections.
 
-Unit vectors are projected on random lines. Each line is sorted, and a vector collides with those in
-a window centred on it. Close vectors collide on most lines and unrelated ones on few, so only pairs
-with a high count are checked by their exact cosine. See Huang and others, "Query-Aware
-Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
-
-Counting is done in tiles of bounded size. A label with very many vectors is first divided into
-cells by the signs of further projections, several times over, so that its cost stays far below that
-of all pairs. No division parts a mass of near copies; its members are counted as a crowd, and meet
-only the other vectors. Pairs are never listed: a tile returns link counts and a spanning forest.
+1. Each vector is reduced to a sketch of its projections, and equal vectors to one.
+2. Masses of near copies are counted as ``crowds``, and meet only the other vectors.
+3. The sketches of a label are dealt into tiles of bounded size. A very large label is first divided
+   into cells by signs, several times over, so that few tiles need a copy of each sketch.
+4. A task sweeps along its tile's sorted lines for the pairs with enough ``collisions``.
+5. Only the vectors of those pairs are fetched, and their exact cosines decide. Links are never
+   listed: a tile returns their counts and a spanning forest.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import matrix, unit_vectors, unite
-from linkloom.llm.binomial import fewest_successes
-from linkloom.llm.crowds import NO_CROWD, Crowds, find_crowds
+from linkloom.llm.collisions import CollisionScheme, candidates, cell_codes, centred_sketches
+from linkloom.llm.crowds import NO_CROWD, signs_of, with_crowds
 from linkloom.llm.groups import TILE, components, into_tiles, join_groups, with_group_facts
 from linkloom.llm.tasks import map_batches, map_groups
+from linkloom.llm.words import text_bytes
 from linkloom.operators.lineage import staged
+from linkloom.operators.sieve import Sieve
 
 MAX_CELL_BITS = 30
-_QUERIES_AT_ONCE = 256
-
-
-@dataclass(frozen=True)
-class CollisionScheme:
-    """Pairs with a cosine of at least ``threshold`` are links; each is found with ``recall``."""
-
-    threshold: float = 0.93
-    recall: float = 0.9999
-    n_lines: int = 64
-    # Half a window, in units of the distance between vectors at the threshold.
-    reach: float = 1.5
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.n_lines < 256):
-            raise ValueError("Threshold and recall must lie between 0 and 1, and lines below 256")
-
-    @property
-    def risk(self) -> float:
-        """The share of links at the threshold that the cells may lose, and the count as well."""
-        return (1 - self.recall) / 2
-
-    @property
-    def half_window(self) -> float:
-        """How far from a vector, on a line, others collide with it."""
-        return self.reach * math.sqrt(2 - 2 * self.threshold)
-
-    @property
-    def min_collisions(self) -> int:
-        """The highest count that keeps the recall."""
-        return fewest_successes(self.n_lines, math.erf(self.reach / math.sqrt(2)), self.risk)
-
-    def n_divisions(self, bits: int) -> int:
-        """How often to divide a label into cells by ``bits`` signs, so that the recall holds."""
-        stay_together = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.risk) / math.log1p(-stay_together)) if bits else 1
+# A block of long vectors has fewer rows, so that it fits in memory even if all are candidates.
+MAX_BLOCK_NUMBERS = 1 << 22
+_NUMBERS_AT_ONCE = 1 << 21
+_CANDIDATES = (
+    "tile string, vec_id bigint, weight bigint, row int, partners array<int>, thicket int,"
+    " marks array<int>"
+)
 
 
 def similar_vector_groups(
     vectors: DataFrame,
     scheme: CollisionScheme = CollisionScheme(),
-    block_size: int = 4096,
-    crowd_sample: int = 2048,
+    block_size: int = 65_536,
+    min_crowd: int = 128,
 ) -> DataFrame:
     """One row per ``vec_id``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -81,81 +51,139 @@ def similar_vector_groups(
     and the same ``label``, which isn't null. One that is null, empty or zero, or holds a null or
     non-finite number, is linked with nothing. ``n_links`` counts direct links, ``component_id`` is
     the least id that links reach, and that vector is ``kept``. Rows without an id are left out. Of
-    several rows with one id, the greatest label and embedding count. Other columns are ignored.
+    several rows with one id, the greatest label and embedding count. Other columns are ignored, and
+    an empty table gives no rows.
 
-    ``crowd_sample`` vectors are looked at to spot masses of near copies, which only saves work.
+    ``vectors`` is read several times, so store it first if it is costly. ``block_size`` and
+    ``min_crowd`` affect only the cost.
     """
-    content = F.expr("max(struct(label, CAST(embedding AS array<double>) AS embedding))")
-    rows = vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(content.alias("content"))
-    is_usable = F.expr(
-        "content.label IS NOT NULL AND exists(content.embedding, x -> x != 0)"
-        " AND forall(content.embedding, x -> abs(x) < double('inf'))"
-    )
-    fingerprint = F.struct(F.xxhash64("content"), F.xxhash64(F.lit("again"), "content"))
-    rows = staged(rows.withColumn("fingerprint", F.when(is_usable, fingerprint)))
-    usable = rows.where("fingerprint IS NOT NULL")
-
-    # Equal vectors are compared as one, which stands for its n_rows.
-    distinct = usable.groupBy("fingerprint").agg(
-        F.min("vec_id").alias("vec_id"),
-        F.count("*").alias("n_rows"),
-        F.first("content").alias("one"),
+    rows = _one_per_id(vectors)
+
+    def with_vectors(wanted: DataFrame) -> DataFrame:
+        likely = Sieve.of(wanted, "vec_id").passing(rows.drop("label"), "vec_id")
+        return wanted.join(likely, "vec_id")
+
+    # Equal vectors are compared as one, which stands for their number, its weight.
+    sketched = staged(_sketched(rows, scheme, block_size))
+    shared = (F.first(name).alias(name) for name in ("space", "block_size", "signs", "sketch"))
+    distinct = sketched.groupBy("fingerprint").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), *shared
     )
-    distinct = staged(distinct.select("fingerprint", "vec_id", "n_rows", "one.*"))
-    routed = staged(_routed(distinct, scheme, block_size, crowd_sample))
+    distinct = staged(distinct)
+    spaces = with_group_facts(distinct, "space", "vec_id").withColumnRenamed("n_rows", "n_in_space")
+    routed = staged(_routed(with_crowds(spaces, with_vectors, scheme, min_crowd), scheme))
+    likely = map_groups(_tiles(routed), ["cell", *TILE], partial(_screen_tile, scheme), _CANDIDATES)
     found = map_groups(
-        _tiles(routed, block_size),
-        ["cell", *TILE],
-        partial(_search_tile, scheme),
+        with_vectors(staged(likely)),
+        ["tile"],
+        partial(_verify_tile, scheme.threshold),
         "vec_id bigint, n_links bigint, root bigint",
     )
     found = staged(found.union(_links_within_crowds(routed)))
+
     links = found.where("vec_id != root").selectExpr("vec_id AS src", "root AS dst")
     facts = (
         distinct.join(found.groupBy("vec_id").agg(F.sum("n_links").alias("n")), "vec_id", "left")
+        .where("n > 0 OR weight > 1")
         .join(components(links, "vec_id"), "vec_id", "left")
         .selectExpr(
             "fingerprint",
-            "n_rows",
-            "coalesce(n, 0) + n_rows - 1 AS n_links",
-            "coalesce(component_id, vec_id) AS component_id",
+            "weight AS n_rows",
+            "coalesce(n, 0) + weight - 1 AS n",
+            "coalesce(component_id, vec_id) AS least",
         )
     )
-    linked = join_groups(
-        usable.select("vec_id", "fingerprint"), staged(facts), "fingerprint", "vec_id"
+    members = sketched.select("vec_id", "fingerprint")
+    linked = join_groups(members, staged(facts), "fingerprint", "vec_id")
+    return rows.join(linked, "vec_id", "left").selectExpr(
+        "vec_id",
+        "coalesce(n, 0) AS n_links",
+        "coalesce(least, vec_id) AS component_id",
+        "coalesce(least = vec_id, true) AS kept",
     )
-    alone = rows.where("fingerprint IS NULL").selectExpr("vec_id", "0L", "vec_id AS component_id")
-    groups = linked.select("vec_id", "n_links", "component_id").union(alone)
-    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _routed(
-    distinct: DataFrame, scheme: CollisionScheme, block_size: int, crowd_sample: int
-) -> DataFrame:
-    """Each vector's ``space`` of comparable ones, its ``crowd``, and its cells' ``codes``."""
-    rows = distinct.select(
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """The rows that count. The vectors are shuffled for this only if some id is repeated."""
+    rows = vectors.where("vec_id IS NOT NULL").selectExpr(
+        "bigint(vec_id) AS vec_id", "label", "CAST(embedding AS array<double>) AS embedding"
+    )
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
+    greatest = rows.groupBy("vec_id").agg(F.expr("max(struct(label, embedding)) AS content"))
+    return staged(greatest.select("vec_id", "content.*"))
+
+
+def _sketched(rows: DataFrame, scheme: CollisionScheme, block_size: int) -> DataFrame:
+    """Each usable vector's ``fingerprint``, ``space`` of comparable ones and ``sketch``."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            sizes = batch["embedding"].value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                some = batch.filter(sizes == size)
+                sketches = scheme.sketches(unit_vectors(some["embedding"]))
+                yield dict(
+                    zip(some.schema.names, some.columns),
+                    block_size=[min(block_size, MAX_BLOCK_NUMBERS // size + 1)] * len(some),
+                    signs=signs_of(sketches),
+                    sketch=list(map(bytes, sketches)),
+                )
+
+    usable = rows.where(
+        "label IS NOT NULL AND exists(embedding, x -> x != 0)"
+        " AND forall(embedding, x -> abs(x) < double('inf'))"
+    ).selectExpr(
         "vec_id",
+        "struct(xxhash64(label, embedding) a, xxhash64('again', label, embedding) b) fingerprint",
+        "concat_ws(' ', size(embedding), string(label)) AS space",
         "embedding",
-        F.col("n_rows").alias("weight"),
-        F.struct("label", F.size("embedding")).alias("kind"),
     )
-    layout = _cheapest_layout(F.count("*"), scheme, block_size)
-    rows = with_group_facts(rows, "kind", "vec_id", space=F.min("vec_id"), layout=layout)
-    large = rows.where(F.col("n_rows") > block_size)
-    return map_batches(
-        rows.select("vec_id", "embedding", "weight", "space", "layout.bits"),
-        partial(_route, scheme, find_crowds(large, scheme.threshold, block_size, crowd_sample)),
-        "vec_id bigint, embedding array<double>, weight bigint, space bigint, crowd int,"
-        " codes array<int>",
+    schema = (
+        "vec_id bigint, fingerprint struct<a: bigint, b: bigint>, space string, block_size int,"
+        " signs bigint, sketch binary"
+    )
+    return map_batches(usable, sketch, schema)
+
+
+def _routed(rows: DataFrame, scheme: CollisionScheme) -> DataFrame:
+    """Add the ``codes`` of a vector's cells, one for each division of its space."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for bits in pc.unique(batch["bits"]).to_pylist():
+                some = batch.filter(pc.equal(batch["bits"], bits))
+                codes = _codes(_sketches_in(some), bits, scheme.n_divisions(bits))
+                yield dict(zip(some.schema.names, some.columns), codes=np.transpose(codes).tolist())
+
+    layout = _cheapest_layout(F.expr("n_in_space / block_size"), scheme)
+    kept = ["vec_id", "weight", "space", "block_size", "crowd", "sketch"]
+    schema = (
+        "vec_id bigint, weight bigint, space string, block_size int, crowd bigint, sketch binary,"
+        " bits int, codes array<int>"
     )
+    return map_batches(rows.select(*kept, layout["bits"].alias("bits")), route, schema)
 
 
-def _tiles(routed: DataFrame, block_size: int) -> DataFrame:
-    """The tiles of each ``cell``, in which all pairs meet but those of its largest crowd."""
-    rows = routed.select("*", F.posexplode("codes").alias("division", "code"))
+def _cheapest_layout(n_blocks: Column, scheme: CollisionScheme) -> Column:
+    """The number of sign ``bits`` with which a sketch is copied into the fewest tiles."""
+    layouts = [
+        F.struct(
+            (F.ceil(n_blocks / (1 << bits)) * scheme.n_divisions(bits)).alias("copies"),
+            F.lit(bits).alias("bits"),
+        )
+        for bits in range(MAX_CELL_BITS + 1)
+    ]
+    return F.least(*layouts)
+
+
+def _tiles(routed: DataFrame) -> DataFrame:
+    """The tiles of each ``cell``, in which all pairs meet but those of one large crowd."""
+    rows = routed.select("*", F.posexplode("codes").alias("division", "code")).drop("codes")
     rows = rows.withColumn("cell", F.concat_ws(" ", "space", "division", "code"))
-    n_members = F.expr(f"IF(crowd = {NO_CROWD}, 0, n)")
-    parts = rows.groupBy("cell", "crowd").agg(F.count("*").alias("n"))
+    n_members = F.expr(f"IF(crowd = {NO_CROWD} OR 2 * n < block_size, 0, n)")
+    block_size = F.max("block_size")
+    parts = rows.groupBy("cell", "block_size", "crowd").agg(F.count("*").alias("n"))
     cells = parts.groupBy("cell").agg(
         F.sum("n").alias("n_rows"),
         F.max(F.struct(n_members, "crowd"))["crowd"].alias("main"),
@@ -164,93 +192,102 @@ def _tiles(routed: DataFrame, block_size: int) -> DataFrame:
     )
     placed = join_groups(rows, staged(cells.where("n_rows > 1 AND n_outer > 0")), "cell", "vec_id")
     tiles = into_tiles(placed, F.expr("n_inner > 0 AND crowd = main"), F.hash("cell", "vec_id"))
-    earlier = F.slice("codes", 1, F.col("division")).alias("earlier_codes")
-    return tiles.select("cell", *TILE, "block", "vec_id", "embedding", "weight", "crowd", earlier)
+    facts = ["vec_id", "weight", "crowd", "sketch"]
+    return tiles.select("cell", *TILE, "block", "bits", "division", *facts)
 
 
 def _links_within_crowds(routed: DataFrame) -> DataFrame:
     """Per member of a crowd: ``n_links`` to the others, and the least of them all as ``root``."""
-    members = routed.where(F.col("crowd") != NO_CROWD)
-    members = members.select("vec_id", "weight", F.struct("space", "crowd").alias("crowd"))
+    members = routed.where(F.col("crowd") != NO_CROWD).select("vec_id", "weight", "crowd")
     sized = with_group_facts(members, "crowd", "vec_id", n=F.sum("weight"), root=F.min("vec_id"))
     return sized.selectExpr("vec_id", "n - weight AS n_links", "root")
 
 
-def _cheapest_layout(n_vectors: Column, scheme: CollisionScheme, block_size: int) -> Column:
-    """The number of sign ``bits`` with which a vector is copied into the fewest tiles."""
-    layouts = [
-        F.struct(
-            (F.ceil(n_vectors / (block_size << bits)) * scheme.n_divisions(bits)).alias("copies"),
-            F.lit(bits).alias("bits"),
-        )
-        for bits in range(MAX_CELL_BITS + 1)
-    ]
-    return F.least(*layouts)
+def _sketches_in(rows: pa.RecordBatch) -> np.ndarray:
+    return text_bytes(rows["sketch"])[0].view(np.int8).reshape(len(rows), -1)
+
+
+def _codes(sketches: np.ndarray, bits: int, n_divisions: int) -> list[np.ndarray]:
+    centred = centred_sketches(sketches)
+    return [cell_codes(centred, bits, (2, division)) for division in range(n_divisions)]
 
 
-def _route(
-    scheme: CollisionScheme, crowds: Crowds, batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    for batch in batches:
-        shapes = np.column_stack([batch["bits"], batch["embedding"].value_lengths()])
-        for bits, size in np.unique(shapes, axis=0).tolist():
-            rows = batch.filter((shapes == (bits, size)).all(1))
-            units, random = unit_vectors(rows["embedding"]), np.random.default_rng(1)
-            codes = [
-                (units @ random.standard_normal((size, bits)) > 0) @ (1 << np.arange(bits))
-                for _ in range(scheme.n_divisions(bits))
-            ]
-            yield dict(
-                zip(rows.schema.names, rows.columns),
-                crowd=crowds.of(rows["space"].to_numpy(), units),
-                codes=np.transpose(codes).tolist(),
-            )
-
-
-def collision_counts(
-    scheme: CollisionScheme, queries: np.ndarray, stored: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """For some queries at a time, in how many of each one's windows each stored vector lies."""
-    lines = np.random.default_rng(0).standard_normal((scheme.n_lines, stored.shape[1]))
-    place_type = np.min_scalar_type(len(stored))
-    places = np.empty((scheme.n_lines, len(stored)), place_type)
-    lows, highs = np.empty((2, scheme.n_lines, len(queries)), place_type)
-    for line, (values, centres) in enumerate(zip(lines @ stored.T, lines @ queries.T)):
-        order = np.argsort(values)
-        places[line, order] = np.arange(len(order))
-        lows[line] = np.searchsorted(values[order], centres - scheme.half_window, "left")
-        highs[line] = np.searchsorted(values[order], centres + scheme.half_window, "right")
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        counts = np.zeros((len(queries[part]), len(stored)), np.uint8)
-        for place, low, high in zip(places, lows[:, part, None], highs[:, part, None]):
-            # A place before the window wraps around to a large unsigned number.
-            counts += (place - low < high - low).view(np.uint8)
-        yield part, counts
-
-
-def _search_tile(scheme: CollisionScheme, tile: pa.RecordBatch) -> dict:
+def _screen_tile(scheme: CollisionScheme, tile: pa.RecordBatch) -> dict:
+    """Each ``row`` with a candidate: the later rows that are its ``partners``, and its ``thicket``.
+
+    Two rows with an equal one of their ``marks`` are counted elsewhere: in their crowd, in the tile
+    of their own block, or in an earlier division that put them into one cell.
+    """
+    tile = tile.sort_by("vec_id")
+    facts, sketches, rows = tile[:1].to_pylist()[0], _sketches_in(tile), np.arange(len(tile))
+    crowds, firsts, which = np.unique(tile["crowd"], return_index=True, return_inverse=True)
+    thickets = np.where(crowds[which] == NO_CROWD, rows, firsts[which])
+    blocks = rows if facts["first_block"] == facts["second_block"] else tile["block"].to_numpy()
+    marks = np.transpose([thickets, blocks, *_codes(sketches, facts["bits"], facts["division"])])
+
+    pairs = candidates(scheme, sketches, thickets)
+    left, right = pairs[:, (marks[pairs[0]] != marks[pairs[1]]).all(1)]
+    varies = np.zeros(marks.shape, bool)
+    member, mark = np.nonzero(marks != marks[thickets])
+    varies[thickets[member], mark] = True
+    in_thicket = varies.all(1)[thickets]
+    wanted = np.unique(np.concatenate([left, right, rows[in_thicket]]))
+    bounds = np.searchsorted(left, np.append(wanted, len(tile)))
+    return {
+        "tile": [" ".join(str(facts[name]) for name in ["cell", *TILE])] * len(wanted),
+        "vec_id": tile["vec_id"].take(wanted),
+        "weight": tile["weight"].take(wanted),
+        "row": wanted,
+        "partners": pa.ListArray.from_arrays(bounds, right.astype(np.int32)),
+        "thicket": np.where(in_thicket, thickets, -1)[wanted],
+        "marks": marks[wanted].tolist(),
+    }
+
+
+def _verify_tile(threshold: float, tile: pa.RecordBatch) -> dict:
     """For each vector with links here: how many vectors they reach, and its tree's ``root``."""
-    ids, weights, blocks = (tile[name].to_numpy() for name in ("vec_id", "weight", "block"))
-    units, earlier_codes = unit_vectors(tile["embedding"]), matrix(tile["earlier_codes"])
-    queries, stored = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)
-    crowds = tile["crowd"].to_numpy()
-    n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for part, counts in collision_counts(scheme, units[queries], units[stored]):
-        passed = counts >= scheme.min_collisions
-        rows, columns = np.flatnonzero(passed.any(1)), np.flatnonzero(passed.any(0))
-        left, right = queries[part][rows], stored[columns]
-        is_close = units[left] @ units[right].T >= scheme.threshold
-        row, column = np.nonzero(passed[np.ix_(rows, columns)] & is_close)
-        left, right = left[row], right[column]
-        # A pair counts in one direction, and in the first division that puts it in one cell.
-        is_new = (blocks[left] != blocks[right]) | (left < right)
-        is_new &= (crowds[left] != crowds[right]) | (crowds[left] == NO_CROWD)
-        for codes in earlier_codes.T:
-            is_new &= codes[left] != codes[right]
-        left, right = left[is_new], right[is_new]
-        np.add.at(n_links, left, weights[right])
-        np.add.at(n_links, right, weights[left])
-        unite(roots, left, right)
-    has_links = n_links > 0
-    return {"vec_id": ids[has_links], "n_links": n_links[has_links], "root": ids[roots[has_links]]}
+    tile = tile.sort_by("row")
+    links = _Links(unit_vectors(tile["embedding"]), tile["weight"].to_numpy(), threshold)
+    partners = np.searchsorted(tile["row"], tile["partners"].flatten())
+    links.add_pairs(tile["partners"].value_parent_indices().to_numpy(), partners)
+
+    thickets, marks = tile["thicket"].to_numpy(), matrix(tile["marks"])
+    order = np.argsort(thickets, kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(thickets[order], prepend=-1)))[1:]:
+        links.add_thicket(members, marks[members])
+    ids, linked = tile["vec_id"].to_numpy(), links.counts > 0
+    columns = {"vec_id": ids, "n_links": links.counts, "root": ids[links.roots]}
+    return {name: column[linked] for name, column in columns.items()}
+
+
+class _Links:
+    """The links found among some vectors: their ``counts`` by weight, and a forest's ``roots``."""
+
+    def __init__(self, units: np.ndarray, weights: np.ndarray, threshold: float) -> None:
+        self.units, self.weights, self.threshold = units, weights, threshold
+        self.counts, self.roots = np.zeros(len(units), np.int64), np.arange(len(units))
+
+    def add_pairs(self, left: np.ndarray, right: np.ndarray) -> None:
+        n_parts = len(left) * self.units.shape[1] // _NUMBERS_AT_ONCE + 1
+        for pairs in np.array_split(np.array([left, right]), n_parts, axis=1):
+            pairs = pairs[:, np.einsum("ij,ij->i", *self.units[pairs]) >= self.threshold]
+            np.add.at(self.counts, pairs, self.weights[pairs[::-1]])
+            unite(self.roots, *pairs)
+
+    def add_thicket(self, members: np.ndarray, marks: np.ndarray) -> None:
+        """Check each member against the later ones. The largest crowd is last, and checks none."""
+        is_main = marks[:, 0] == pc.mode(marks[:, 0])[0]["mode"].as_py()
+        order, n_outer = np.argsort(is_main, kind="stable"), len(members) - is_main.sum()
+        members, marks = members[order], marks[order].T.copy()
+        units, step = self.units[members], _NUMBERS_AT_ONCE // len(members) + 1
+        for start in range(0, n_outer, step):
+            some, later = slice(start, min(start + step, n_outer)), slice(start, None)
+            is_link = np.triu(units[some] @ units[later].T >= self.threshold, 1)
+            for mark in marks:
+                is_link &= mark[some, None] != mark[later]
+            left, right = members[some], members[later]
+            self.counts[left] += np.einsum("ij,j", is_link, self.weights[right])
+            self.counts[right] += np.einsum("i,ij", self.weights[left], is_link)
+            while (is_new := is_link & (self.roots[left, None] != self.roots[right])).any():
+                reached = is_new.any(0)
+                unite(self.roots, left[is_new[:, reached].argmax(0)], right[reached])

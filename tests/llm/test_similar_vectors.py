@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from linkloom.llm.collisions import CollisionScheme, candidates
 from linkloom.llm.queries import near_duplicate_vectors
-from linkloom.llm.similar_vectors import CollisionScheme, collision_counts, similar_vector_groups
+from linkloom.llm.similar_vectors import similar_vector_groups
 from linkloom.llm.tables import load_table
 from linkloom.llm.tasks import map_groups
 from tests.compare import assert_same_rows, tuples
@@ -47,7 +48,7 @@ def test_crowds_their_fringes_and_their_copies_are_counted_exactly(spark, block_
     vectors = (centres + noise * random.normal(size=centres.shape)).tolist()
     rows = [(n, vector, int(n % 11 == 0)) for n, vector in enumerate(vectors + vectors[:20])]
     scheme = CollisionScheme(recall=1 - 1e-6)
-    groups = similar_vector_groups(table(spark, VECTORS, rows), scheme, block_size, 200)
+    groups = similar_vector_groups(table(spark, VECTORS, rows), scheme, block_size, min_crowd=10)
     assert_same_rows(groups, expected_groups(rows))
 
 
@@ -72,17 +73,59 @@ def test_the_count_keeps_its_recall_and_rejects_strangers():
     scheme = CollisionScheme(recall=0.95)
     planes = np.linalg.qr(np.random.default_rng(1).normal(size=(1000, 64, 2))).Q
     queries, stored = planes[:, :, 0], planes @ [0.93, math.sqrt(1 - 0.93**2)]
-    counts = np.vstack([counts for _, counts in collision_counts(scheme, queries, stored)])
+    left, right = np.divmod(np.arange(1000**2), 1000)
+    sketches = scheme.sketches(np.vstack([queries, stored]))
+    counts = scheme.counts(sketches, left, 1000 + right).reshape(1000, 1000)
     passed = counts >= scheme.min_collisions
     assert 0.95 <= passed.diagonal().mean() < 1
     assert passed.sum() - passed.trace() < 10
 
 
+def at_the_threshold(n_pairs: int) -> np.ndarray:
+    """Random unit vectors, of which each in the first half just links with one in the second."""
+    planes = np.linalg.qr(np.random.default_rng(4).normal(size=(n_pairs, 64, 2))).Q
+    return np.vstack([planes[:, :, 0], planes @ [0.9301, math.sqrt(1 - 0.9301**2)]])
+
+
+def test_sweeps_keep_their_recall_and_visit_few_pairs(monkeypatch):
+    scheme, counts, visits = CollisionScheme(recall=0.99), CollisionScheme.counts, []
+
+    def recording(scheme, sketches, left, right):
+        visits[-1] += len(left)
+        return counts(scheme, sketches, left, right)
+
+    monkeypatch.setattr(CollisionScheme, "counts", recording)
+    for n in (5000, 10_000):
+        visits.append(0)
+        thickets = np.arange(2 * n)
+        left, right = candidates(scheme, scheme.sketches(at_the_threshold(n)), thickets)
+        assert (right - left == n).sum() + (thickets[:n] == thickets[n:]).sum() >= 0.99 * n
+    assert visits[1] < 2.8 * visits[0] and visits[1] < 0.02 * math.comb(20_000, 2)
+
+
+def test_only_candidates_are_fetched_and_small_masses_are_none(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    masses = np.repeat(random.normal(size=(40, 64)), 60, 0) + 0.02 * random.normal(size=(2400, 64))
+    vectors = np.vstack([masses, random.normal(size=(3000, 64)), at_the_threshold(50)])
+    rows, tiled = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], {}
+
+    def counted(tiles, *arguments):
+        tiled["embedding" in tiles.columns] = tiles.count()
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr("linkloom.llm.similar_vectors.map_groups", counted)
+    monkeypatch.setattr("linkloom.llm.crowds.AREA_ROWS", 100)
+    groups = similar_vector_groups(table(spark, VECTORS, rows), min_crowd=10)
+    assert_same_rows(groups, expected_groups(rows))
+    assert tiled == {False: len(rows), True: 100}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1e300, -0.0], 1), (3, [1e-300, 0.0], 1)]
     rows += [(4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0], 2), (7, [1.0], 1)]
+    rows += [(3, [5.0, 5.0], 0), (2, [0.0, 1.0], 1), (6, [1.0, 0.0], 1)]
     expected = [(n, 2, 1, n == 1) for n in (1, 2, 3)]
     expected += [(n, 0, n, True) for n in (4, 5, 6, 7, *range(10, 22))]
     assert_same_rows(
