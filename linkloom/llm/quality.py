@@ -77,8 +77,9 @@ def train_quality_model(
 
     Of each class at most ``max_examples`` documents are used, and ``max_lines`` of their lines
     build its dictionary; both are chosen by hash. The good dictionary, the second, is the larger,
-    since good text is the more varied. Other labels, null ids and repeats are ignored. Unless both
-    classes have examples, every text gets the smoothed share of the good class.
+    since good text is the more varied. Other labels, null ids, repeats and other columns are
+    ignored. Unless both classes have examples, which empty tables haven't, every text gets the
+    smoothed share of the good class.
     """
     known = labels.where("doc_id IS NOT NULL").select("doc_id", "quality")
     bad, good = (sample_rows(known.where(F.col("quality") == y), max_examples) for y in (0, 1))

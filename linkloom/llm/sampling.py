@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.columns import unit_hash
 from linkloom.llm.tasks import whole_text
+from linkloom.operators.lineage import measured, staged
 
 
 def sample_rows(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by hash, so the table's layout has no effect.
+    """The ``max_rows`` distinct rows with the least hashes, or all if there are no more.
 
-    A filter first leaves about twice that many. A limit alone would take them from every partition.
+    So neither the table's layout nor its repeats have any effect. A filter first leaves about twice
+    that many, as a limit alone would take them from every partition. If repeats make it leave too
+    few, it is widened.
     """
-    lot = unit_hash(F.struct(*rows.columns), 0)
-    likely = rows.where(lot * rows.count() <= 2 * max_rows)
-    return likely.distinct().orderBy(lot).limit(max_rows)
+    lot, share = unit_hash(F.struct(*rows.columns), 0), 2 * max_rows / max(rows.count(), 1)
+    while True:
+        likely, size = measured(rows.where(lot <= share).distinct(), staged, n=F.count("*"))
+        if size["n"] >= max_rows or share >= 1:
+            return likely.orderBy(lot).limit(max_rows)
+        share *= 2 * max_rows / (size["n"] + 1)
 
 
 def sample_excerpts(documents: DataFrame, max_excerpts: int, length: int = 400) -> DataFrame:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from linkloom.llm.arrays import unite
 from linkloom.llm.groups import components, with_group_facts
+from linkloom.llm.sampling import sample_rows
 from linkloom.llm.tasks import map_groups, rebatched, text_function, text_slices
 from linkloom.llm.words import hashed_words
 from tests.compare import tuples
@@ -49,6 +50,12 @@ def test_groups_that_span_batches_arrive_whole(spark, configure):
     assert sorted(tuples(sizes)) == [(16,), (16,), (17,), (17,), (17,), (17,)]
 
 
+def test_repeats_have_no_effect_on_a_sample(spark):
+    repeated = spark.range(200_000).selectExpr("id % 50 AS id")
+    assert sorted(tuples(sample_rows(repeated, 2048))) == [(n,) for n in range(50)]
+    assert tuples(sample_rows(repeated, 7)) == tuples(sample_rows(spark.range(50), 50))[:7]
+
+
 def test_broken_utf8_is_read_as_replacement_characters(spark):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     assert tuples(broken.select(text_function(lambda texts: texts, "string", "text"))) == [("a�b",)]

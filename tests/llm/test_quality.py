@@ -1,7 +1,9 @@
+import math
 from random import Random
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from linkloom.llm.quality import keep_good, train_quality_model
@@ -49,6 +51,32 @@ def test_held_out_labels_have_no_effect(spark, corpus, scores, tmp_path):
     assert by_id(quality_scores(spark, str(tmp_path))) == scores
 
 
+def test_scores_are_those_of_plain_compression(spark, model):
+    def size(data: bytes, dictionary: bytes) -> int:
+        known = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(3, known, write_content_size=False, write_dict_id=False)
+        return sum(len(packer.compress(data[at : at + 512])) for at in range(0, len(data), 512))
+
+    def plain_score(text: str | None) -> float:
+        data, (gap, compressed, shortness, bias) = (text or "").encode(), model.calibration
+        bad, good = size(data, model.bad), size(data, model.good)
+        logit = (gap * (bad - good) + compressed * good + shortness * 100) / (len(data) + 100)
+        return 1 / (1 + math.exp(-logit - bias))
+
+    texts = [*ODD_TEXTS, prose(500, 400), junk(501, 400), prose(502, 60) + junk(503, 30)]
+    scores = [score for (score,) in tuples(documents(spark, texts).select(model.score("text")))]
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_repeated_labels_give_the_same_model(spark):
+    rows = documents(spark, [prose(n, 150) if n % 3 else junk(n, 150) for n in range(90)])
+    once, repeated = (
+        spark.range(n).selectExpr("id % 90 AS doc_id", "int(id % 3 > 0) AS quality")
+        for n in (90, 180_000)
+    )
+    assert train_quality_model(rows, repeated, 40) == train_quality_model(rows, once, 40)
+
+
 def test_the_whole_of_a_long_text_is_judged(spark, model):
     texts = [prose(1, 500) + junk(2, 200_000), junk(3, 500) + prose(4, 200_000)]
     assert tuples(keep_good(documents(spark, texts), model).select("doc_id")) == [(1,)]
