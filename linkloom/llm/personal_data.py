@@ -68,7 +68,8 @@ class PersonalDataModel:
         """The personal data in the whole text, by kind and then by start.
 
         The matches of ``RULES`` come first and all stay. The tagger's spans follow, except those
-        that the matches already cover. A null or empty text has none.
+        that the matches already cover. A null or empty text has none. Each row is judged alone:
+        repeats get equal spans, other columns are ignored, and an empty table gives no rows.
         """
         return text_function(self.find, SPANS_TYPE, text)
 

@@ -22,7 +22,7 @@ from linkloom.llm.near_duplicates import near_duplicate_groups
 from linkloom.llm.packing import pack_documents
 from linkloom.llm.personal_data_samples import starter_examples
 from linkloom.llm.quality import train_quality_model
-from linkloom.llm.reply_trees import as_reply_chains, best_paths
+from linkloom.llm.reply_trees import conversation_paths
 from linkloom.llm.secret_samples import starter_samples
 from linkloom.llm.similar_vectors import similar_vector_groups
 from linkloom.llm.spans import listed, of_kinds
@@ -96,10 +96,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(documents, model.spans("text"), personal_data.RULE_KINDS)
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_spans(
+    spark: SparkSession, data_dir: str, min_log_ratio: float = secret_scan.MIN_LOG_RATIO
+) -> DataFrame:
     """The secrets in each document, found with models that learn the starter samples."""
     documents = load_table(spark, data_dir, "documents")
-    model = secret_scan.train_secret_model(starter_samples(documents))
+    model = secret_scan.train_secret_model(starter_samples(documents), min_log_ratio)
     return _span_report(documents, model.spans("text"), secret_scan.RULE_KINDS)
 
 
@@ -128,7 +130,7 @@ def packed_pieces(
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, read it back, and digest its turns and its text under the mask."""
-    chats = format_paths(best_paths(as_reply_chains(turns)))
+    chats = format_paths(conversation_paths(turns))
     read_back = chats.select(
         "conv_id",
         parsed_turns("formatted").alias("turns"),

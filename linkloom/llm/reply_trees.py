@@ -2,37 +2,50 @@
 
 Going up, every message learns its ancestor 1, 2, 4, ... steps above and the scores on the way, so a
 depth of d takes log2(d) joins. The leaves are then ranked, and the same tables of ancestors list
-the messages of the chosen paths. Texts join only at the end.
+the messages of the chosen paths. All of that moves ids and scores only. The texts are shuffled
+once, to their conversations, and can be formatted where they then lie.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.execution import with_settings
 from linkloom.operators.lineage import staged
-from linkloom.operators.ordering import top_k, with_positions
-from linkloom.operators.skew import lookup
+from linkloom.operators.ordering import top_k
+from linkloom.operators.skew import HotKeys, lookup
+from linkloom.sources.storage import releasing_scratch, scratch_folder
 
+MESSAGE = ["conv_id", "message_id"]
+_LAST_TURN = 2**63 - 1
+# Each join's result is stored, so the files of its shuffles needn't wait for a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
 
-    Every row stays. Equal turns are ordered by role and then text, a null turn or role comes last,
-    and a null text is empty.
+def conversation_paths(turns: DataFrame) -> DataFrame:
+    """Like ``best_paths``, for trees in which each ``turn`` of a ``conv_id`` answers the last.
+
+    Every row with a conversation stays. Equal turns are ordered by ``role`` and then ``text``, a
+    null turn or role comes last, and a null text is empty. Other columns are ignored, and an empty
+    table has no paths.
     """
-    rows = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text"]
-    return with_positions(rows.where("conv_id IS NOT NULL"), order, ["conv_id"]).selectExpr(
+    rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
-        "position AS message_id",
-        "nullif(position - 1, 0) AS parent_id",
+        f"coalesce(turn, {_LAST_TURN}) AS message_id",
+        "turn IS NULL AS is_unnumbered",
         "role",
-        "text",
-        "0D AS score",
+        "coalesce(text, '') AS text",
     )
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    nodes = rows.select(*MESSAGE).distinct()
+    nodes = nodes.withColumns({"parent_id": previous, "score": F.lit(0.0)})
+    order = ["turn", "is_unnumbered", F.asc_nulls_last("role"), "text"]
+    turn = F.row_number().over(Window.partitionBy("conv_id", "branch").orderBy(*order)) - 1
+    placed = _with_steps(rows, _best_steps(nodes, 1))
+    return _as_paths(placed.withColumn("turn", turn.cast("bigint")))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -44,18 +57,48 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     A null or NaN score is 0. A message whose parent is null or missing is a root. Rows without a
     conversation or an id are left out, as are messages on or below a cycle, which have no root. Of
-    rows with the same ids, that with the greatest score, parent, role and text counts.
+    rows with the same ids, that with the greatest score, parent, role and text counts. Other
+    columns are ignored, and an empty table has no paths.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.max(F.struct(score.alias("score"), "parent_id", "role", "text"))
-    unique = staged(
-        messages.dropna(subset=["conv_id", "message_id"])
-        .groupBy("conv_id", "message_id")
-        .agg(content.alias("content"))
-        .select("conv_id", "message_id", "content.*")
-        .withColumns({"node": _node("message_id"), "up": _node("parent_id")})
-        .select("node", "up", "score", "role", "text")
-    )
+    content = ["score", "parent_id", "role", "text"]
+    rows = messages.dropna(subset=MESSAGE).withColumn("score", score).select(*MESSAGE, *content)
+    nodes = rows.groupBy(*MESSAGE).agg(F.max(F.struct("score", "parent_id")).alias("node"))
+    steps = _best_steps(nodes.select(*MESSAGE, "node.*"), branches)
+    # A tree can be far larger than its best paths, so a huge one is cut down before it is gathered.
+    if hot := HotKeys.find(rows, "conv_id"):
+        chosen = hot.only(rows, "conv_id").join(steps, MESSAGE, "left_semi")
+        rows = hot.without(rows, "conv_id").unionByName(chosen)
+    greatest = [F.struct(*content).desc()]
+    return _as_paths(top_k(_with_steps(rows, steps), ["conv_id", "branch", "turn"], greatest, 1))
+
+
+def _as_paths(rows: DataFrame) -> DataFrame:
+    return rows.select("conv_id", "branch", "path_score", "turn", "message_id", "role", "text")
+
+
+def _with_steps(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each row with each step on its message: a join that is partitioned by ``conv_id`` alone."""
+    steps = steps.select(*MESSAGE, F.struct("branch", "path_score", "turn").alias("step"))
+    both = rows.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+    met = both.withColumn("steps", F.collect_list("step").over(Window.partitionBy(*MESSAGE)))
+    return met.where("step IS NULL").select(*rows.columns, F.inline("steps"))
+
+
+def _best_steps(nodes: DataFrame, branches: int) -> DataFrame:
+    """The stored result of ``_steps``, with nothing left of the tables that led to it."""
+    spark = nodes.sparkSession
+    folder = scratch_folder(spark)
+    with releasing_scratch(spark):
+        steps = _steps(with_settings(nodes, _PROMPT_CLEANUP), branches)
+        steps.write.parquet(folder)
+    return spark.read.schema(steps.schema).parquet(folder)
+
+
+def _steps(nodes: DataFrame, branches: int) -> DataFrame:
+    """The ``branch``, ``path_score`` and ``turn`` of the distinct messages on the best paths."""
+    ends = _node("message_id").alias("node"), _node("parent_id").alias("up")
+    unique = staged(nodes.select(*ends, "score"))
     answered = unique.select("up").distinct()
     parents = answered.join(unique.selectExpr("node AS up"), "up", "left_semi")
     parents = staged(parents.withColumn("exists", F.lit(True)))
@@ -73,9 +116,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         both = f"array(struct(node, turn), struct(up AS node, turn - {1 << level} AS turn))"
         joined = steps.join(above, "node", "left")
         steps = joined.selectExpr("branch", "path_score", f"inline({both})").where("turn >= 0")
-    return steps.join(unique, "node").select(
-        "node.conv_id", "branch", "path_score", "turn", "node.message_id", "role", "text"
-    )
+    return steps.select("node.*", "branch", "path_score", "turn")
 
 
 def _node(message_id: str) -> Column:

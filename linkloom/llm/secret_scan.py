@@ -1,14 +1,15 @@
 """Finding credentials: by their known forms, and by looking more random than any identifier.
 
 Two character Markov models are counted from labelled samples, one of random strings and one of
-ordinary identifiers. A long run of key characters is a secret if the log-likelihood ratio of the
-two is high. Unlike a bound on entropy, this passes long words, paths and ``camelCaseNames``.
+ordinary identifiers. A stretch of key characters is a secret if the log-likelihood ratio of the two
+is high. Unlike a bound on entropy, this passes long words, paths and ``camelCaseNames``. The best
+stretches are sought within every run of any length, so a path can't hide a key among its words.
 """
 
 from __future__ import annotations
 
-import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import sums
-from linkloom.llm.spans import SPANS_TYPE, Rule, Span, not_covered, redact, rule_spans
+from linkloom.llm.spans import SPANS_TYPE, Rule, Span, merged, not_covered, redact, rule_spans
 from linkloom.llm.tasks import map_texts, text_function
 from linkloom.llm.words import text_bytes, translated
 
@@ -31,46 +32,54 @@ RULES = (
         rf"""(?ai){_NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         f"(?i){_NAMES}",
         lambda match: len(match[2]) >= 6,
+        value_group=2,
     ),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA", lambda match: len(match[0]) >= 20),
     Rule("hex", "[0-9a-f]{24,}", "[0-9a-f]{24}"),
 )
 RULE_KINDS = [rule.kind for rule in RULES]
 RANDOM_KIND = "random"
+MIN_LOG_RATIO = 22.0
 
 KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_FIRST_SIGN = KEY_CHARACTERS.index("+")
 _EDGE = len(KEY_CHARACTERS)
 _N_SYMBOLS = _EDGE + 1
 _SYMBOLS = bytes(KEY_CHARACTERS.find(chr(byte)) % _N_SYMBOLS for byte in range(256))
 # How many observations the estimate from the next shorter context counts for.
 _SMOOTHING = 30.0
+# This share of ordinary characters may be any small letter, or every foreign word would be a key.
+_FOREIGN_SHARE = 0.05
+# A key takes along the rest of its run if that is this short, like a prefix that names its issuer.
+_AFFIX = 8
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """``log_ratios`` of each character after two others, random over ordinary, and the limits."""
+    """``log_ratios`` of each character after two others, random over ordinary, and the limit."""
 
     log_ratios: np.ndarray
-    min_length: int
     min_log_ratio: float
 
     def spans(self, text: Column | str) -> Column:
         """The secrets in the whole text, by start and then in the order of ``RULES``.
 
-        Every match of a rule stays, and runs that reach beyond those are added as ``random``. A
-        null or empty text has none.
+        Every match of a rule stays, and keys that reach beyond those are added as ``random``. A
+        null or empty text has none. Each row is judged alone: repeats get equal spans, other
+        columns are ignored, and an empty table gives no rows.
         """
         return text_function(self.find, SPANS_TYPE, text)
 
     def redacted(self, text: Column | str) -> Column:
-        """The text with a marker in place of each secret. Null stays null."""
-        return F.when(F.isnotnull(text), text_function(partial(redact, self.find), "string", text))
+        """The text with a marker in place of each secret, whose name stays. Null stays null."""
+        blank_out = partial(redact, partial(self.find, values_only=True))
+        return F.when(F.isnotnull(text), text_function(blank_out, "string", text))
 
-    def find(self, texts: pa.Array) -> list[list[Span]]:
-        """What ``spans`` gives, for a batch of texts."""
+    def find(self, texts: pa.Array, values_only: bool = False) -> list[list[Span]]:
+        """What ``spans`` gives, for a batch of texts; or of an assignment only the value."""
         return [
-            sorted(known + not_covered(runs, known), key=lambda span: span.start)
-            for known, runs in zip(rule_spans(texts, RULES), self._random_runs(texts))
+            sorted(known + not_covered(keys, known), key=lambda span: span.start)
+            for known, keys in zip(rule_spans(texts, RULES, values_only), self._random_keys(texts))
         ]
 
     def score(self, strings: pa.Array) -> np.ndarray:
@@ -78,29 +87,61 @@ class SecretModel:
         trigrams, bounds = _trigrams(strings)
         return sums(self.log_ratios[trigrams], bounds)
 
-    def _random_runs(self, texts: pa.Array) -> list[list[Span]]:
-        pattern = f"[{KEY_CHARACTERS}]{{{self.min_length},}}"
-        runs = [
-            (row, match)
-            for row in np.flatnonzero(pc.match_substring_regex(texts, pattern))
-            for match in re.finditer(pattern, texts[row].as_py())
-        ]
-        ratios = self.score(pa.array([match[0] for _, match in runs], pa.string()))
+    def _random_keys(self, texts: pa.Array) -> list[list[Span]]:
+        data, bounds = text_bytes(texts, before=b" ", after=b" ")
+        symbols = translated(data, _SYMBOLS)
+        ratios, edges = self.log_ratios[_in_context(symbols)], np.flatnonzero(symbols == _EDGE)
+        # The best sum that ends at each character shows the few runs that are worth a closer look.
+        ratios[edges] = -10 * self.min_log_ratio
+        totals = np.cumsum(ratios)
+        is_high = totals - np.minimum.accumulate(totals) >= 0.999 * self.min_log_ratio
+        runs = np.unique(np.searchsorted(edges, np.flatnonzero(is_high & (symbols != _EDGE))))
+
         found: list[list[Span]] = [[] for _ in range(len(texts))]
-        for (row, match), ratio in zip(runs, ratios):
-            if ratio >= self.min_log_ratio:
-                found[row].append(Span(*match.span(), RANDOM_KIND))
-        return found
+        continuations = np.flatnonzero(data >> 6 == 2)
+        for start, end in zip(edges[runs - 1] + 1, edges[runs]):
+            row = np.searchsorted(bounds, start) - 1
+            signs = np.flatnonzero(symbols[start - 1 : end + 1] >= _FIRST_SIGN) - 1
+            for segment in best_segments(ratios[start:end].tolist(), self.min_log_ratio):
+                places = np.append(bounds[row] + 1, start + _widened(*segment, signs))
+                origin, first, last = (places - np.searchsorted(continuations, places)).tolist()
+                found[row].append(Span(first - origin, last - origin, RANDOM_KIND))
+        return list(map(merged, found))
+
 
+def best_segments(ratios: list[float], threshold: float) -> Iterator[tuple[int, int]]:
+    """The start and end of each segment, chosen so that their sums exceed ``threshold`` the most.
 
-def train_secret_model(
-    samples: DataFrame, min_length: int = 16, min_log_ratio: float = 22.0
-) -> SecretModel:
+    A segment ends at its peak, once the sum has fallen to nothing or by the threshold.
+    """
+    start = end = 0
+    height = peak = 0.0
+    for place, ratio in enumerate([*ratios, -np.inf], 1):
+        height += ratio
+        if height > peak:
+            peak, end = height, place
+        elif height <= max(peak - threshold, 0):
+            if peak >= threshold:
+                yield start, end
+            start, height, peak = place, 0.0, 0.0
+
+
+def _widened(start: int, end: int, signs: np.ndarray) -> np.ndarray:
+    """A segment out to the nearest ``signs`` of its run, the first and last of which enclose it."""
+    start = signs[np.searchsorted(signs, start, "right") - 1] + 1
+    end = max(signs[np.searchsorted(signs, end - 1)], start)
+    return np.where([start <= _AFFIX, signs[-1] - end <= _AFFIX], [0, signs[-1]], [start, end])
+
+
+def train_secret_model(samples: DataFrame, min_log_ratio: float = MIN_LOG_RATIO) -> SecretModel:
     """Count both models over all ``samples``: a ``text`` and whether it ``is_random``.
 
-    Runs of at least ``min_length`` characters are judged. Samples with a null text or label are
-    ignored, and repeats count each time. Unless both labels occur, only the rules find anything.
+    A lower ``min_log_ratio`` finds more short keys, and raises more false alarms. Samples with a
+    null text or label are ignored, as are other columns, and repeats count each time. Unless both
+    labels occur, which they don't in an empty table, only the rules find anything.
     """
+    if min_log_ratio <= 0:
+        raise ValueError("The least log-likelihood ratio must be positive")
 
     def count(batch: pa.RecordBatch) -> dict:
         trigrams, bounds = _trigrams(batch["text"])
@@ -113,18 +154,26 @@ def train_secret_model(
     counts = np.zeros((2, _N_SYMBOLS, _N_SYMBOLS, _N_SYMBOLS))
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     if not all(model.any() for model in counts):
-        counts[:] = 0
+        return SecretModel(np.zeros(_N_SYMBOLS**3), min_log_ratio)
     ordinary, random = map(_transition_chances, counts)
-    return SecretModel(np.log(random / ordinary).ravel(), min_length, min_log_ratio)
+    ordinary *= 1 - _FOREIGN_SHARE
+    ordinary[..., : len(string.ascii_lowercase)] += _FOREIGN_SHARE / len(string.ascii_lowercase)
+    return SecretModel(np.log(random / ordinary).ravel(), min_log_ratio)
 
 
 def _trigrams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the two before it, as one number. Foreign characters count as edges."""
-    data, bounds = text_bytes(strings, before=b"  ")
-    symbols = translated(data, _SYMBOLS).astype(np.int64)
-    trigrams = (np.roll(symbols, 2) * _N_SYMBOLS + np.roll(symbols, 1)) * _N_SYMBOLS + symbols
+    """The key characters of each string ``_in_context``, and their bounds."""
+    data, bounds = text_bytes(strings, before=b" ")
+    symbols = translated(data, _SYMBOLS)
     inside = np.flatnonzero(symbols != _EDGE)
-    return trigrams[inside], np.searchsorted(inside, bounds)
+    return _in_context(symbols)[inside], np.searchsorted(inside, bounds)
+
+
+def _in_context(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol with the two before it in its run, as one number. Others count as edges."""
+    last = np.roll(symbols, 1)
+    second_last = np.where(last == _EDGE, last, np.roll(symbols, 2)).astype(np.int32)
+    return (second_last * _N_SYMBOLS + last) * _N_SYMBOLS + symbols
 
 
 def _transition_chances(counts: np.ndarray) -> np.ndarray:

@@ -34,22 +34,26 @@ class Rule:
     """The leftmost, non-overlapping matches of ``pattern`` that ``accepts`` lets stand.
 
     Every text with such a match also matches ``hint``. That is searched in a whole batch at once,
-    so most texts never become Python strings.
+    so most texts never become Python strings. ``value_group`` is the part that must not be seen.
     """
 
     kind: str
     pattern: str
     hint: str
     accepts: Callable[[regex.Match], bool] = bool
+    value_group: int = 0
 
 
-def rule_spans(texts: pa.Array, rules: Sequence[Rule]) -> list[list[Span]]:
+def rule_spans(
+    texts: pa.Array, rules: Sequence[Rule], values_only: bool = False
+) -> list[list[Span]]:
     """The spans of each text, by rule and then by start. Those of two rules may overlap."""
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for rule in rules:
+        group = rule.value_group if values_only else 0
         for row in np.flatnonzero(pc.match_substring_regex(texts, rule.hint)):
             matches = filter(rule.accepts, regex.finditer(rule.pattern, texts[row].as_py()))
-            spans[row] += [Span(*match.span(), rule.kind) for match in matches]
+            spans[row] += [Span(*match.span(group), rule.kind) for match in matches]
     return spans
 
 

@@ -44,6 +44,7 @@ def prefix_index(text: Column | str, model_path: str) -> Column:
 
     No special tokens are added, and their strings are ordinary text. A null text is empty and has
     no tokens. The model file is read here and sent along, so executors need no copy of it.
+    Each row is counted alone: repeats get equal counts, and an empty table gives no rows.
     """
     model = Path(model_path).read_bytes()
     _counter(model)

@@ -61,6 +61,11 @@ def test_conversations_read_back_unchanged(spark, corpus):
     assert not any(name in plan_of(digests) for name in ("Python", "Pandas", "Arrow"))
 
 
+def test_texts_are_shuffled_once_and_never_stored(spark, corpus):
+    plan = plan_of(chat_digests(load_table(spark, corpus, "conversations")))
+    assert plan.count("Exchange") == 1 and "conversations.parquet" in plan
+
+
 def test_the_best_branches_of_random_trees(spark, hot_keys):
     random, rows, expected = Random(0), [], []
     for conv_id in range(12):
