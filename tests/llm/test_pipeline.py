@@ -7,9 +7,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkloom.llm.__main__ import main
+from linkloom.llm.quality import train_quality_model
 from linkloom.llm.queries import PACKING_TOKENIZER, tokenizer_path
 from linkloom.llm.tables import SCHEMAS, load_table
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 from tests.llm.samples import ODD_TEXTS, prose, records, table
 
 
@@ -40,12 +41,33 @@ def test_each_stage_takes_odd_rows(spark, corpus, name, stage, is_empty):
     result = stage(spark, given, corpus)
     if name == "packing":
         assert result.where("start = 0").count() == len(rows)
+    elif name == "quality":
+        stored = (load_table(spark, corpus, table) for table in ("documents", "labels"))
+        scores = tuples(given.select(train_quality_model(*stored).score("text")))
+        assert result.dtypes == given.dtypes
+        assert_same_rows(result, [row for row, (p,) in zip(tuples(given), scores) if p >= 0.5])
     else:
         n_copies = 2 if rows and name == "near_duplicates" else 0
         assert result.dtypes == given.dtypes
         assert len(tuples(result)) == len(rows) - n_copies
 
 
+def test_a_shard_without_labels_is_filtered_like_the_whole(spark, corpus):
+    docs, labels = (load_table(spark, corpus, name) for name in ("documents", "labels"))
+    shard = docs.join(labels, "doc_id", "left_anti")
+    kept, kept_of_all = (corpus_pipeline.filter_quality(spark, d, corpus) for d in (shard, docs))
+    assert_same_rows(kept, kept_of_all.join(labels, "doc_id", "left_anti"))
+    assert 0 < kept.count() < 0.95 * shard.count()
+
+
+def test_redaction_keeps_names_and_adds_no_column(spark, corpus):
+    # The credential is made up for the test.
+    given = table(spark, "doc_id bigint, text string", [(1, 'db_password = "abcdef123456";')])
+    redacted = corpus_pipeline.redact_secrets(spark, given, corpus)
+    assert redacted.dtypes == given.dtypes
+    assert tuples(redacted.select("text")) == [('db_password = "[ASSIGN]";',)]
+
+
 def test_a_job_runs_from_the_command_line(spark, corpus, texts, tmp_path, capsys):
     main(["token_counts", corpus, str(tmp_path)])
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(texts)
