@@ -48,8 +48,9 @@ _N_SYMBOLS = _EDGE + 1
 _SYMBOLS = bytes(KEY_CHARACTERS.find(chr(byte)) % _N_SYMBOLS for byte in range(256))
 # How many observations the estimate from the next shorter context counts for.
 _SMOOTHING = 30.0
-# This share of ordinary characters may be any small letter, or every foreign word would be a key.
-_FOREIGN_SHARE = 0.05
+# Whatever the samples lack, ordinary text has at least these chances of each small letter, each
+# capital or digit, and each sign. Otherwise a foreign word, or a lone plus, would pass for a key.
+_LEAST_CHANCES = np.repeat([0.002, 0.000_005, 0.02, 0], [26, 36, 4, 1])
 # A key takes along the rest of its run if that is this short, like a prefix that names its issuer.
 _AFFIX = 8
 
@@ -127,9 +128,13 @@ def best_segments(ratios: list[float], threshold: float) -> Iterator[tuple[int,
 
 
 def _widened(start: int, end: int, signs: np.ndarray) -> np.ndarray:
-    """A segment out to the nearest ``signs`` of its run, the first and last of which enclose it."""
+    """A segment out to the nearest ``signs`` of its run, the first and last of which enclose it.
+
+    Its last two characters may only look random for following the key, so they bring in no word.
+    """
+    last = max(end - 3, start + 1)
     start = signs[np.searchsorted(signs, start, "right") - 1] + 1
-    end = max(signs[np.searchsorted(signs, end - 1)], start)
+    end = signs[np.searchsorted(signs, last)]
     return np.where([start <= _AFFIX, signs[-1] - end <= _AFFIX], [0, signs[-1]], [start, end])
 
 
@@ -156,8 +161,7 @@ def train_secret_model(samples: DataFrame, min_log_ratio: float = MIN_LOG_RATIO)
     if not all(model.any() for model in counts):
         return SecretModel(np.zeros(_N_SYMBOLS**3), min_log_ratio)
     ordinary, random = map(_transition_chances, counts)
-    ordinary *= 1 - _FOREIGN_SHARE
-    ordinary[..., : len(string.ascii_lowercase)] += _FOREIGN_SHARE / len(string.ascii_lowercase)
+    ordinary = (1 - _LEAST_CHANCES.sum()) * ordinary + _LEAST_CHANCES
     return SecretModel(np.log(random / ordinary).ravel(), min_log_ratio)
 
 
