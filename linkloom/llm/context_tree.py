@@ -6,16 +6,17 @@ is half its Krichevsky-Trofimov estimate plus half the product of its children's
 ways of choosing context lengths. A bit is predicted by the ratio of the root's weighted probability
 with and without it. The counts stay as trained, so a text's score doesn't depend on other texts.
 
-A *gram* is a byte with its context, as one number with the oldest byte highest. Everything below a
-context of two bytes is weighted by one task, and only the two levels above, at most 257 * 255
-nodes, are collected. So the model may grow with the corpus.
+A *gram* is a byte with its context, as one number with the oldest byte highest. Grams are dealt
+into shards by two bytes of context, and by the third where that leaves too many together. The nodes
+of those two bytes are a table that goes to the shards, and only the two levels above, at most
+257 * 255 nodes, are collected. So the model may grow with the corpus.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -33,6 +34,7 @@ from linkloom.operators.lineage import staged
 EDGE = b"\xff"
 SHARD_DEPTH = 2
 GRAMS_PER_SHARD = 10_000
+_NODE = ("key", "zeros", "ones", "log_below")
 
 
 @dataclass(frozen=True)
@@ -83,11 +85,12 @@ class Level:
 
 @dataclass(frozen=True)
 class ContextTreeModel:
-    """The stored count ``n`` of each gram (``key``), and the level of the one-byte contexts."""
+    """The stored count ``n`` of each gram (``key``), and the nodes of two bytes and of one."""
 
     depth: int
     fold_case: bool
     grams: DataFrame
+    middle: DataFrame
     top: Level
 
     def score(self, documents: DataFrame, max_frequent: int = MAX_FREQUENT_KEYS) -> DataFrame:
@@ -100,7 +103,7 @@ class ContextTreeModel:
         wanted = count_keys(documents, grams_of).selectExpr("key", "0L AS n", "n AS wanted")
         grams = staged(self.grams.withColumn("wanted", F.lit(0)).union(wanted))
         predict = partial(_code_lengths, self.depth, self.top)
-        table = staged(_by_shard(grams, predict, "key bigint, n bigint, bits double"))
+        table = staged(_by_shard(grams, predict, "key bigint, n bigint, bits double", self.middle))
         totals = sum_over_keys(documents, grams_of, table, {"bits": math.nan}, max_frequent)
         return totals.select(
             "doc_id",
@@ -120,11 +123,10 @@ def train_context_tree(
     if not SHARD_DEPTH <= depth <= 6:
         raise ValueError(f"The depth must be from {SHARD_DEPTH} to 6 bytes")
     grams = staged(count_keys(documents, partial(_grams, depth, fold_case)))
-    schema = "key bigint, zeros double, ones double, log_below double"
-    parts = _by_shard(grams, partial(_top_nodes, depth), schema)
-    top = parts.groupBy("key").sum("zeros", "ones", "log_below").toArrow().sort_by("key")
+    middle = staged(_summed_nodes(grams, partial(_middle_nodes, depth)))
+    top = _summed_nodes(middle, partial(_top_nodes, depth)).toArrow().sort_by("key")
     level = Level(SHARD_DEPTH - 1, *(column.to_numpy() for column in top.columns))
-    return ContextTreeModel(depth, fold_case, grams, level)
+    return ContextTreeModel(depth, fold_case, grams, middle, level)
 
 
 def _grams(depth: int, fold_case: bool, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,13 +142,39 @@ def _shortened(keys: np.ndarray, depth: int) -> np.ndarray:
     return keys & (1 << 8 * (depth + 1)) - 1
 
 
-def _by_shard(grams: DataFrame, transform: Callable, schema: str) -> DataFrame:
-    n_shards = grams.count() // GRAMS_PER_SHARD + 1
-    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARD_DEPTH) - 1)
-    shards = grams.withColumn("shard", F.pmod(F.hash(context), F.lit(n_shards)))
+def _by_shard(
+    grams: DataFrame, transform: Callable, schema: str, middle: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``transform`` to each shard, with the ``middle`` nodes of its contexts if given."""
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARD_DEPTH) - 1).alias("context")
+    next_byte = F.shiftright("key", 8 * (SHARD_DEPTH + 1)).bitwiseAND(0xFF)
+    n_pieces = F.least(F.ceil(F.count("*") / GRAMS_PER_SHARD), F.lit(256)).alias("n_pieces")
+    # Two bytes make at most 65,536 contexts.
+    contexts = F.broadcast(staged(grams.groupBy(context).agg(n_pieces)))
+
+    def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
+        return rows.select("*", context).join(contexts, "context").withColumn("piece", piece)
+
+    rows = in_pieces(grams, next_byte % F.col("n_pieces"))
+    if middle is not None:
+        copies = in_pieces(middle, F.expr("explode(sequence(0, n_pieces - 1))"))
+        rows = rows.unionByName(copies, allowMissingColumns=True)
+    shard = F.pmod(F.hash("context", "piece"), F.lit(grams.count() // GRAMS_PER_SHARD + 1))
+    shards = rows.withColumn("shard", shard).drop("context", "n_pieces", "piece")
     return map_groups(shards, ["shard"], transform, schema)
 
 
+def _summed_nodes(rows: DataFrame, levels_of: Callable[[pa.RecordBatch], list[Level]]) -> DataFrame:
+    """Add up the parts of the nodes that each shard gives."""
+
+    def nodes_of(shard: pa.RecordBatch) -> dict:
+        columns = [(part.keys, part.zeros, part.ones, part.log_below) for part in levels_of(shard)]
+        return dict(zip(_NODE, map(np.concatenate, zip(*columns))))
+
+    parts = _by_shard(rows, nodes_of, "key bigint, zeros double, ones double, log_below double")
+    return parts.groupBy("key").sum(*_NODE[1:]).toDF(*_NODE)
+
+
 def _decision(
     depth: int, shard: pa.RecordBatch, place: int
 ) -> tuple[np.ndarray, np.ndarray, Level]:
@@ -159,25 +187,37 @@ def _decision(
     return keys, bits, Level.summed(depth, keys[seen], counts[seen] - ones, ones)
 
 
-def _top_nodes(depth: int, shard: pa.RecordBatch) -> dict:
-    columns = []
-    for place in range(8):
-        *_, level = _decision(depth, shard, place)
-        while level.depth >= SHARD_DEPTH:
-            level = level.above
-        columns.append((level.keys, level.zeros, level.ones, level.log_below))
-    return dict(zip(("key", "zeros", "ones", "log_below"), map(np.concatenate, zip(*columns))))
+def _middle_nodes(depth: int, shard: pa.RecordBatch) -> list[Level]:
+    levels = [_decision(depth, shard, place)[-1] for place in range(8)]
+    if depth == SHARD_DEPTH:
+        return [replace(level, log_below=np.zeros(len(level.keys))) for level in levels]
+    for _ in range(depth - SHARD_DEPTH):
+        levels = [level.above for level in levels]
+    return levels
+
+
+def _top_nodes(depth: int, middle: pa.RecordBatch) -> list[Level]:
+    return [_middle_level(depth, middle).above]
+
+
+def _middle_level(depth: int, nodes: pa.RecordBatch) -> Level:
+    *counts, log_below = (column.to_numpy() for column in nodes.select(_NODE).sort_by("key"))
+    return Level(SHARD_DEPTH, *counts, log_below if depth > SHARD_DEPTH else None)
 
 
 def _code_lengths(depth: int, top: Level, shard: pa.RecordBatch) -> dict:
-    wanted, root = np.flatnonzero(shard["wanted"].to_numpy()), top.above
+    middle = _middle_level(depth, shard.filter(shard["n"].is_null()))
+    shard = shard.filter(shard["n"].is_valid())
+    wanted = np.flatnonzero(shard["wanted"].to_numpy())
     lengths = np.zeros(len(wanted))
     for place in range(8):
         keys, bits, level = _decision(depth, shard, place)
         keys, bits, chance = keys[wanted], bits[wanted], np.full(len(wanted), 0.5)
-        while level.depth >= SHARD_DEPTH:
+        while level.depth > SHARD_DEPTH:
             chance, level = level.predict(keys, bits, chance), level.above
-        lengths -= np.log2(root.predict(keys, bits, top.predict(keys, bits, chance)))
+        for level in (middle, top, top.above):
+            chance = level.predict(keys, bits, chance)
+        lengths -= np.log2(chance)
     return {"key": shard["key"].take(wanted), "n": shard["wanted"].take(wanted), "bits": lengths}
 
 

@@ -2,7 +2,8 @@
 
 A table of keys grows with the corpus, so it can't be broadcast; and a few keys make up most
 occurrences, so it can't simply be joined. Hence a bounded number of the most frequent keys travels
-with the tasks, and only the occurrences of the others, none of which is hot, are joined.
+with the tasks, and only the occurrences of the others are joined. Among those, only a key that the
+table lacks can be hot, and it is split.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.arrays import sums
 from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, map_texts, text_slices, whole_text
 from linkloom.operators.lineage import staged
+from linkloom.operators.skew import lookup
 
 # The keys of a batch of texts, end to end, and their bounds.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -74,7 +76,8 @@ def sum_over_keys(
     sum_columns = ", ".join(f"{name} double" for name in names)
     schema = f"doc_id bigint, n_keys bigint, rare array<bigint>, {sum_columns}"
     partly = staged(map_batches(texts, look_up, schema))
-    rare = partly.select("doc_id", F.explode("rare").alias("key")).join(table, "key", "left")
+    rare = partly.select("doc_id", F.explode("rare").alias("key"))
+    rare = lookup(rare, table, "key", ["doc_id"], "left")
     rest = [F.coalesce(name, F.lit(default)) for name, default in defaults.items()]
     terms = partly.select("doc_id", "n_keys", *names).union(rare.select("doc_id", F.lit(0), *rest))
     return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_keys", *names]))

@@ -9,6 +9,7 @@ from linkloom.llm.context_tree import train_context_tree
 from linkloom.llm.queries import language_model_scores
 from linkloom.llm.queries_sql import UNIGRAM_SCORES
 from linkloom.llm.tables import SCHEMAS
+from linkloom.llm.tasks import map_groups
 from linkloom.llm.unigrams import train_unigrams
 from tests.compare import assert_same_rows, tuples
 from tests.llm.brute_force import context_tree_score
@@ -64,3 +65,18 @@ def test_the_report_keeps_rows_without_an_id(spark, tmp_path):
     report = by_id(language_model_scores(spark, str(tmp_path)))
     assert {doc_id: row["n_tokens"] for doc_id, row in report.items()} == {1: 3, None: 3}
     assert all(row["score"] < 0 for row in report.values())
+
+
+def test_a_crowded_context_is_split_without_changing_any_score(spark, monkeypatch):
+    def recording(shards, *arguments):
+        sizes.append(max(n for _, n in tuples(shards.groupBy("shard").count())))
+        return map_groups(shards, *arguments)
+
+    letters, sizes = "cdefghijklmnopqrstuv", []
+    texts = [f"{first}{second}ab" for first in letters for second in letters]
+    monkeypatch.setattr("linkloom.llm.context_tree.GRAMS_PER_SHARD", 20)
+    monkeypatch.setattr("linkloom.llm.context_tree.map_groups", recording)
+    model = train_context_tree(documents(spark, texts))
+    [(score,)] = tuples(model.score(documents(spark, ["cdab"])).select("score"))
+    assert score == pytest.approx(context_tree_score(texts, "cdab", 4))
+    assert sizes[0] < len(texts) / 2
