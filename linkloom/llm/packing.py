@@ -59,6 +59,16 @@ def pack_documents(
     return map_batches(placed, partial(_cut, window, id_type), PIECES)
 
 
+def in_fixed_order(documents: DataFrame, n_parts: int, seed: int = 0) -> DataFrame:
+    """The rows in an order that looks random, but depends only on them and on these two numbers.
+
+    Packing them gives the same sequences however the table is stored, at the price of a shuffle.
+    """
+    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
+    parts = documents.repartitionById(n_parts, F.pmod(lot, F.lit(n_parts)).cast("int"))
+    return parts.sortWithinPartitions(lot, "doc_id", "text")
+
+
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per ``sequence_id``, with its ``n_tokens``, ``ids`` and ordered ``boundaries``.
 

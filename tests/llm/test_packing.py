@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from linkloom.llm.encoding import Encoder
-from linkloom.llm.packing import assemble_sequences, pack_documents
+from linkloom.llm.packing import assemble_sequences, in_fixed_order, pack_documents
 from linkloom.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_path
 from tests.llm.samples import ODD_TEXTS, documents, prose, records, table
 
@@ -88,3 +88,10 @@ def test_the_corpus_is_packed_without_gaps(spark, corpus, texts):
         assert piece["offset"] + length <= 1024
         place, done[doc_id] = place + length, start + length
     assert done == {doc_id: len(listed) for doc_id, listed in ids.items()}
+
+
+def test_a_fixed_order_packs_alike_from_any_layout(spark):
+    rows = documents(spark, [prose(n, n) for n in range(60)])
+    path = tokenizer_path(PACKING_TOKENIZER)
+    one, other = (pack_documents(in_fixed_order(rows.repartition(n), 4), path, 64) for n in (1, 7))
+    assert sorted(one.collect()) == sorted(other.collect())
