@@ -1,12 +1,9 @@
 """The jobs that SQL can define return what their definitions say."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from linkloom.llm import queries, queries_sql
-from linkloom.llm.tables import SCHEMAS
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql
 
 DEFINITIONS = {
     queries.exact_duplicate_documents: queries_sql.EXACT_COPY_GROUPS,
@@ -17,11 +14,4 @@ DEFINITIONS = {
 
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 def test_job_matches_its_definition(spark, corpus, job):
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{corpus}/{name}.parquet'")
-        expected = pa.table(database.sql(DEFINITIONS[job]))
-    found = job(spark, corpus).toArrow()
-    assert found.column_names == expected.column_names
-    assert found.schema.types == expected.schema.types
-    assert_same_rows(found, expected)
+    assert_matches_sql(job(spark, corpus), DEFINITIONS[job], corpus)
