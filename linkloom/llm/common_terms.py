@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, owners, sums
-from linkloom.llm.tasks import WIDE_BATCH_BYTES, map_batches, rebatched, whole_text
+from linkloom.llm.tasks import map_batches, rebatched, whole_text
 from linkloom.llm.words import split_words
 from linkloom.operators.lineage import measured, staged
 from linkloom.operators.sieve import Sieve
 
 FIRST_PREFIX_BYTES = 4
+# The more text a batch has, the fewer tallies repeat a term. A task needs ten times this in memory.
+TALLY_BYTES = 1 << 25
 # A term is a run of ASCII letters and of characters beyond ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _TALLIES = (
@@ -46,7 +48,7 @@ def tally_terms(documents: DataFrame) -> DataFrame:
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in rebatched(batches, WIDE_BATCH_BYTES):
+        for batch in rebatched(batches, TALLY_BYTES):
             for lang in pc.unique(batch["lang"]):
                 yield _tally(batch.filter(pc.equal(batch["lang"], lang)))
 

@@ -132,10 +132,10 @@ def _source_counts(documents: DataFrame, min_documents: int) -> DataFrame:
         # A term has one tally per batch however common it is, so no key of this shuffle is hot.
         counts = (
             likely.repartition(*key)
-            .join(terms, key)
-            .selectExpr(*key, "n_in_lang", "inline(arrays_zip(sources, counts)) AS (source, n)")
-            .groupBy(*key, "n_in_lang", "source")
+            .selectExpr(*key, "inline(arrays_zip(sources, counts)) AS (source, n)")
+            .groupBy(*key, "source")
             .agg(F.sum("n").alias("n"))
+            .join(terms, key)
         )
         counts = counts.withColumn("term", F.col("term").cast("string"))
         counts.write.parquet(folder)
