@@ -64,7 +64,7 @@ def plain_mentions(pages: list[tuple]) -> list[tuple]:
     names = {title.replace(" ", "_"): folded(title) for _, title, ns, _ in pages if ns == 0}
     found = []
     for page_id, title, _, text in pages:
-        stretches = re.split("\\[\\[[^\n\r\x85  ]*?]]", text or "")
+        stretches = re.split(r"\[\[[^\n\r\x85\u2028\u2029]*?]]", text or "")
         stretches = list(map(folded, stretches))
         linked = set(map(brute_force.target, brute_force.raw_links(text or "")))
         for name, phrase in names.items():
