@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.components import named_groups, strong_labels
 from linkloom.operators.graph import Graph
+from linkloom.operators.hierarchy import Hierarchy
 from linkloom.operators.layers import two_directions
 from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.skew import lookup
@@ -30,8 +31,7 @@ def tree_totals(members: DataFrame, ranks: DataFrame) -> DataFrame:
     """Per category with members: the other categories, distinct pages and rank below it.
 
     Categories may have several parents and form cycles. Those on a cycle have one tree, so they are
-    condensed into one *node* before any tree is listed. Pages that are in the same nodes are added
-    up first, and go up the trees as one bundle.
+    condensed into one *node* of a ``Hierarchy``. No tree is ever listed.
     """
     members = members.withColumn("below", category_named("title"))
     nested = staged(members.where("below != category").selectExpr("category src", "below dst"))
@@ -42,21 +42,13 @@ def tree_totals(members: DataFrame, ranks: DataFrame) -> DataFrame:
         return found.selectExpr(f"node AS {name}", other).distinct()
 
     links = as_node(staged(as_node(nested, "dst", "src")), "src", "dst").where("src != dst")
-    trees = reachable_pairs(links).union(nodes.select("node", "node").distinct())
+    hierarchy = Hierarchy.of(nodes.where("category = node"), links)
 
     pages = as_node(members.where("below IS NULL"), "category", "title").groupBy("title")
     pages = pages.agg(F.sort_array(F.collect_list("category")).alias("nodes"))
     pages = pages.join(ranks, "title", "left")
     contents = pages.selectExpr("nodes", "0 AS categories", "1 AS pages", "rank")
-    contents = contents.union(nodes.selectExpr("array(node)", "1", "0", "0D"))
-    sums = [F.sum(name).alias(name) for name in ("categories", "pages", "rank")]
-    bundles = contents.groupBy("nodes").agg(*sums).withColumn("id", F.monotonically_increasing_id())
-    placed = bundles.selectExpr("*", "size(nodes) = 1 AS is_alone", "explode(nodes) AS dst")
-    placed, trees = staged(placed.drop("nodes")), staged(trees)
-    # A tree reaches a bundle of one node just once, so only the others need to be made distinct.
-    once = lookup(trees, placed.where("is_alone"), "dst", ["src"]).drop("dst")
-    others = lookup(placed.where("NOT is_alone"), trees, "dst", ["id"]).drop("dst").distinct()
-    totals = once.unionByName(others).groupBy(F.col("src").alias("node")).agg(*sums)
+    totals = hierarchy.totals(contents.union(nodes.selectExpr("array(node)", "1", "0", "0D")))
     return lookup(nodes.where("has_members"), totals, "node", ["category"]).selectExpr(
         "category", "categories - 1 AS n_subcategories", "pages AS n_pages", "rank AS rank_sum"
     )
@@ -69,15 +61,3 @@ def _condensed(members: DataFrame, nested: DataFrame) -> DataFrame:
     graph = Graph.from_links(two_directions(nested), 2 * nested.count())
     nodes = categories.join(named_groups(strong_labels(graph), "node"), "title", "left")
     return staged(nodes.selectExpr("title category", "has_members", "coalesce(node, title) node"))
-
-
-def reachable_pairs(links: DataFrame) -> DataFrame:
-    """Every ``src`` with every ``dst`` that it reaches. Each join doubles the distance covered."""
-    pairs, reach = staged(links.withColumn("steps", F.lit(1))), 1
-    while n_farthest := (farthest := pairs.where(F.col("steps") == reach)).count():
-        onward = pairs.toDF("dst", "further", "more")
-        longer = lookup(farthest, onward, "dst", ["src"], max_rows=n_farthest)
-        pairs = pairs.union(longer.selectExpr("src", "further", "steps + more"))
-        pairs = staged(pairs.groupBy("src", "dst").agg(F.min("steps").alias("steps")))
-        reach *= 2
-    return pairs.drop("steps")
