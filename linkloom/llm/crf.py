@@ -6,11 +6,16 @@ laid out as (label, token), so that each step of a recursion is a few long vecto
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-from linkloom.llm.arrays import bounds_of, ranges
+from linkloom.llm.arrays import bounds_of, owners, ranges
+
+# A longer sequence is decoded in pieces, side by side. That changes no label.
+PIECE_TOKENS = 128
 
 
 @dataclass(frozen=True)
@@ -30,8 +35,13 @@ class ChainCrf:
         epochs: int = 6,
         batch_size: int = 64,
         rate: float = 0.3,
+        dropout: float = 0.0,
     ) -> ChainCrf:
-        """Maximise the likelihood of the labels by AdaGrad. ``shape`` is that of the weights."""
+        """Maximise the likelihood of the labels by AdaGrad. ``shape`` is that of the weights.
+
+        Each time a sequence is seen, a share ``dropout`` of its feature columns is hidden behind
+        feature 0, so that the model learns to do with part of the evidence.
+        """
         model = cls(np.zeros(shape, np.float32), np.zeros((shape[1], shape[1]), np.float32))
         squares = cls(np.ones_like(model.weights), np.ones_like(model.transitions))
         lengths, random = np.diff(bounds), np.random.default_rng(0)
@@ -40,8 +50,10 @@ class ChainCrf:
             for start in range(0, len(order), batch_size):
                 batch = order[start : start + batch_size]
                 tokens = ranges(bounds[batch], lengths[batch])
+                is_shown = random.random((len(batch), features.shape[1])) >= dropout
+                shown = features[tokens] * np.repeat(is_shown, lengths[batch], axis=0)
                 used, by_feature, by_transition = model.gradient(
-                    features[tokens], labels[tokens], bounds_of(lengths[batch])
+                    shown, labels[tokens], bounds_of(lengths[batch])
                 )
                 squares.weights[used] += by_feature**2
                 squares.transitions[:] += by_transition**2
@@ -51,17 +63,24 @@ class ChainCrf:
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The label of each token on the best path, by Viterbi. Ties go to the lower label."""
-        emissions, steps = self.emissions(features), _steps(bounds)
-        best: list[np.ndarray] = []
-        for tokens in steps:
-            scores = emissions[tokens].T.copy()
-            if best:
-                scores += (best[-1][:, None, : len(tokens)] + self.transitions[:, :, None]).max(0)
-            best.append(scores)
-        labels, following = np.zeros(len(features), np.int64), np.zeros(0, np.int64)
-        for tokens, scores in zip(reversed(steps), reversed(best)):
-            scores[:, : len(following)] += self.transitions[:, following]
-            labels[tokens] = following = scores.argmax(0)
+        emissions = self.emissions(features)
+        # Up to a constant per token, the score of the best path that gives it each label.
+        best = emissions.copy()
+
+        def advance(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+            scores = before[0] + self.transitions[0, :, None]
+            for score, onward in zip(before[1:], self.transitions[1:]):
+                np.maximum(scores, score + onward[:, None], out=scores)
+            scores += emissions[tokens].T
+            return scores - scores.max(0)
+
+        def trace_back(following: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+            return (best[tokens] + self.transitions.T[following]).argmax(1)
+
+        n_links = np.maximum(np.diff(bounds) - 1, 0)
+        _recur(best, advance, bounds[:-1], n_links, 1)
+        labels = best.argmax(1)
+        _recur(labels, trace_back, bounds[1:] - 1, n_links, -1)
         return labels
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
@@ -98,6 +117,42 @@ class ChainCrf:
         return used, np.column_stack(by_label), by_transition
 
 
+def _recur(
+    states: np.ndarray,
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    origins: np.ndarray,
+    lengths: np.ndarray,
+    direction: int,
+) -> None:
+    """From each origin on, give so many tokens the state that ``step`` makes of their neighbour's.
+
+    All pieces start at once from whatever state lies before them, and a piece is run again if that
+    changes. Best paths merge, so as a rule the second run soon meets the first and can stop
+    (Maleki, Musuvathi and Mytkowicz, 2014). Where it doesn't, the next pieces wait their turn.
+    """
+    n_pieces = -(-lengths // PIECE_TOKENS)
+    sequence, offsets = owners(bounds_of(n_pieces)), ranges(0, n_pieces) * PIECE_TOKENS
+    origins = origins[sequence] + direction * offsets
+    lengths = np.minimum(lengths[sequence] - offsets, PIECE_TOKENS)
+    assumed, due = states[origins], np.arange(len(origins))
+    for n_runs in count():
+        if not len(due):
+            return
+        due = due[np.argsort(-lengths[due], kind="stable")]
+        starts = origins[due]
+        assumed[due] = states[starts]
+        current = assumed[due].T.copy()
+        n_longer = np.searchsorted(-lengths[due], -np.arange(lengths[due[0]]))
+        for distance, n in enumerate(n_longer, 1):
+            tokens = starts[:n] + direction * distance
+            current = step(current[..., :n], tokens)
+            if n_runs and np.array_equal(states[tokens], current.T):
+                break
+            states[tokens] = current.T
+        is_stale = (assumed != states[origins]).reshape(len(origins), -1).any(1)
+        due = np.flatnonzero(is_stale & ~np.roll(is_stale, 1) if n_runs else is_stale)
+
+
 def _steps(bounds: np.ndarray) -> list[np.ndarray]:
     """For each position, the tokens at it. Longer sequences come first, so each keeps its row."""
     order = np.argsort(-np.diff(bounds), kind="stable")

@@ -101,12 +101,17 @@ class PersonalDataModel:
         return spans
 
 
-def train_personal_data_model(examples: DataFrame, max_examples: int = 10_000) -> PersonalDataModel:
+def train_personal_data_model(
+    examples: DataFrame, max_examples: int = 10_000, dropout: float = 0.0
+) -> PersonalDataModel:
     """Fit the tagger on short labelled texts: a ``text`` and all its ``spans``.
 
     At most ``max_examples`` distinct rows are used, chosen by hash; a text of over
     ``MAX_EXAMPLE_CHARS`` characters is an error. Null texts are empty, and null or incomplete spans
     are ignored. Without any span to learn from, only the rules find anything.
+
+    With a ``dropout`` such as 0.4 the tagger learns from partly hidden features. It then finds more
+    forms that no example has, but also marks more harmless text.
     """
     too_long = F.raise_error(f"Cut examples into texts of at most {MAX_EXAMPLE_CHARS} characters")
     text = F.when(F.length("text") > MAX_EXAMPLE_CHARS, too_long).otherwise(whole_text())
@@ -121,7 +126,7 @@ def train_personal_data_model(examples: DataFrame, max_examples: int = 10_000) -
     labels = _labels(tokens, spans, kinds)
     cues = _cue_words(tokens, labels)
     shape = (1 << FEATURE_BITS, 2 * len(kinds) + 1)
-    crf = ChainCrf.fit(tokens.features(cues), labels, tokens.lines, shape)
+    crf = ChainCrf.fit(tokens.features(cues), labels, tokens.lines, shape, dropout=dropout)
     return PersonalDataModel(crf, kinds, cues)
 
 

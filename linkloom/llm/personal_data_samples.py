@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Mapping, Sequence
+from functools import partial
 from random import Random
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ from linkloom.llm.sampling import sample_excerpts
 from linkloom.llm.spans import SPANS_TYPE, Span
 from linkloom.llm.tasks import map_texts
 
+Phrases = Mapping[str, Sequence[str]]
+
 # Made-up phrases by kind. Braces hold the personal part; # is a digit, ^ a capital letter, ~ a word
 # and & a capitalised word.
 PHRASES = {
@@ -45,7 +49,9 @@ PHRASES = {
     "name": (
         "Mr. {& &}", "Mr {&}", "Mrs. {& &}", "Mrs {&}", "Ms. {& &}", "Dr. {& &}", "Dr {& ^. &}",
         "Prof. {& &}", "Herr {& &}", "Frau {& &}", "Madame {& &}", "Monsieur {& &}",
-        "Señora {& &}", "Dear {& &},", "my name is {& &}", "Name: {& &}",
+        "Señora {& &}", "Dear {& &},", "my name is {& &}", "Name: {& &}", "contact {& &}",
+        "Please contact {& &}", "Contact: {& &}", "signed by {& &}", "Regards, {& &}",
+        "Sincerely, {& &}", "Attn: {& &}",
     ),
     "telephone": (
         "{(###) ###-####}", "{###-###-####}", "{###.###.####}", "{+# (###) ###-####}",
@@ -62,7 +68,7 @@ HARMLESS = (
     '~ = "#~##~###~#"', '"##^#^^###^####^#"', "the street", "a road", "drive", "the name of &",
     "call &", "phone", "was born in &", "a box", "the dot", "at", "passport", "dear ~", "account",
     "------------", "............", "=-=-=-=-", "|---|---|", "- - - -", "////", "~ -- ~", "((~))",
-    "#############", "################", "order ################", "a card",
+    "#############", "################", "order ################", "a card", "contact ~", "please ~",
 )
 EXAMPLES_PER_EXCERPT = 4
 _CONTEXT_WORDS = 7
@@ -70,24 +76,29 @@ _PUNCTUATION = ("_", "_", "_", "_", "_.", "_.", "_,", "_!", "_;", "(_)", "(_),",
 _FILLER = "the report of this week was read and it is with our team for a second look".split()
 
 
-def starter_examples(documents: DataFrame, max_excerpts: int = 1500) -> DataFrame:
-    """Labelled ``text`` and ``spans``, from at most ``max_excerpts`` excerpts and some filler."""
+def starter_examples(
+    documents: DataFrame, max_excerpts: int = 1500, phrases: Phrases = PHRASES
+) -> DataFrame:
+    """Labelled ``text`` and ``spans``, from at most ``max_excerpts`` excerpts and some filler.
+
+    To teach the tagger other forms or kinds, pass ``phrases`` written like ``PHRASES``.
+    """
     filler = documents.sparkSession.range(500, numPartitions=1).select(F.col("id").cast("string"))
     excerpts = sample_excerpts(documents, max_excerpts).union(filler)
-    return map_texts(excerpts, _label_batch, f"text string, spans {SPANS_TYPE}")
+    return map_texts(excerpts, partial(_label_batch, phrases), f"text string, spans {SPANS_TYPE}")
 
 
-def _label_batch(batch: pa.RecordBatch) -> dict:
-    examples = []
+def _label_batch(phrases: Phrases, batch: pa.RecordBatch) -> dict:
+    examples, forms = [], [(kind, form) for kind, listed in phrases.items() for form in listed]
     for excerpt in batch["text"].to_pylist():
         random = Random(excerpt)
         # Whatever holds a digit or an @ might be personal data that nobody has labelled.
         words = [word[:30] for word in excerpt.split() if not re.search(r"[\d@]", word)]
-        examples += [_example(words or _FILLER, random) for _ in range(EXAMPLES_PER_EXCERPT)]
+        examples += [_example(words or _FILLER, forms, random) for _ in range(EXAMPLES_PER_EXCERPT)]
     return dict(zip(("text", "spans"), zip(*examples)))
 
 
-def _example(words: list[str], random: Random) -> tuple[str, list[Span]]:
+def _example(words: list[str], forms: list[tuple], random: Random) -> tuple[str, list[Span]]:
     cut = random.randrange(len(words))
     n_before, n_after = random.choices(range(_CONTEXT_WORDS + 1), k=2)
     opening, closing = random.choice(_PUNCTUATION).split("_")
@@ -96,8 +107,8 @@ def _example(words: list[str], random: Random) -> tuple[str, list[Span]]:
     if random.random() < 0.5:
         phrases = [random.choice(HARMLESS)] * random.choice([1, 1, 1, 5])
         return before + _invent(" ".join(phrases), random) + after, []
-    kind = random.choice(list(PHRASES))
-    cue, personal, rest = re.split("[{}]", _invent(random.choice(PHRASES[kind]), random))
+    kind, form = random.choice(forms)
+    cue, personal, rest = re.split("[{}]", _invent(form, random))
     start = len(before + cue)
     return before + cue + personal + rest + after, [Span(start, start + len(personal), kind)]
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -10,12 +11,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linkloom.llm import crf as crf_module
 from linkloom.llm.crf import ChainCrf
 from linkloom.llm.personal_data import RULES, train_personal_data_model
-from linkloom.llm.personal_data_samples import starter_examples
+from linkloom.llm.personal_data_samples import PHRASES, starter_examples
 from linkloom.llm.queries import personal_data_spans
 from linkloom.llm.spans import SPANS_TYPE, Span, rule_spans
 from linkloom.llm.tables import load_table
+from linkloom.operators.lineage import staged
 from tests.compare import tuples
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, records, table
 
@@ -80,12 +83,44 @@ def path_scores(crf: ChainCrf, features: np.ndarray) -> dict[tuple, float]:
     }
 
 
-def test_viterbi_finds_the_best_of_all_paths():
+@pytest.mark.parametrize("piece_tokens", [1, 3, 128])
+def test_viterbi_finds_the_best_of_all_paths(monkeypatch, piece_tokens):
+    monkeypatch.setattr(crf_module, "PIECE_TOKENS", piece_tokens)
     crf, features, bounds = random_chain()
     scores = [path_scores(crf, features[start:end]) for start, end in pairwise(bounds)]
     assert crf.decode(features, bounds).tolist() == [y for s in scores for y in max(s, key=s.get)]
 
 
+def plain_viterbi(crf: ChainCrf, features: np.ndarray) -> list[int]:
+    best, labels = [], []
+    for scores in crf.emissions(features):
+        best.append(scores + ((best[-1][:, None] + crf.transitions).max(0) if best else 0))
+    for scores in reversed(best):
+        labels.append((scores + (crf.transitions[:, labels[-1]] if labels else 0)).argmax())
+    return labels[::-1]
+
+
+@pytest.mark.parametrize("stickiness", [0, 20, 10_000])
+def test_pieces_change_no_label_even_if_paths_tie_or_never_merge(monkeypatch, stickiness):
+    monkeypatch.setattr(crf_module, "PIECE_TOKENS", 7)
+    random = np.random.default_rng(stickiness)
+    weights, transitions = (random.integers(-3, 4, (n, 4)).astype(float) for n in (9, 4))
+    crf = ChainCrf(weights, transitions + stickiness * np.eye(4))
+    features, bounds = random.integers(9, size=(900, 2)), np.array([0, 0, 1, 9, 500, 515, 900, 900])
+    expected = [y for a, b in pairwise(bounds) for y in plain_viterbi(crf, features[a:b])]
+    assert crf.decode(features, bounds).tolist() == expected
+
+
+def test_a_long_line_takes_few_steps(model, monkeypatch):
+    def counting(states, step, *chains):
+        recur(states, lambda *arguments: steps.append(1) or step(*arguments), *chains)
+
+    steps, recur = [], crf_module._recur
+    monkeypatch.setattr(crf_module, "_recur", counting)
+    assert model.tag(pa.array([prose(0, 200_000).replace("\n", " ")])) == [[]]
+    assert len(steps) < 8 * crf_module.PIECE_TOKENS
+
+
 def test_gradient_is_that_of_the_likelihood():
     crf, features, bounds = random_chain()
     labels = np.arange(12) % 3
@@ -114,6 +149,31 @@ def test_held_out_examples_are_tagged(spark, corpus, model):
     assert np.mean([[Span(**s) for s in row["spans"]] == t for row, t in zip(rows, tagged)]) >= 0.95
 
 
+def test_dropout_trades_false_alarms_for_forms_that_were_held_out(spark, corpus):
+    stored = load_table(spark, corpus, "documents")
+    touched, false_alarms = defaultdict(list), defaultdict(list)
+    for fold in range(3):
+        unseen = {kind: forms[fold::3] for kind, forms in PHRASES.items()}
+        seen = {kind: [f for f in PHRASES[kind] if f not in unseen[kind]] for kind in PHRASES}
+        examples = staged(starter_examples(stored.where("doc_id % 5 > 0"), phrases=seen))
+        rows = records(starter_examples(stored.where("doc_id % 5 = 0"), phrases=unseen))
+        for dropout in (0.0, 0.4):
+            model = train_personal_data_model(examples, dropout=dropout)
+            for row, found in zip(rows, model.tag(pa.array([row["text"] for row in rows]))):
+                touched[dropout] += [
+                    any(start < span["end"] and span["start"] < end for start, end, _ in found)
+                    for span in row["spans"]
+                ]
+                false_alarms[dropout] += [] if row["spans"] else [bool(found)]
+    assert np.mean(touched[0.0]) >= 0.25 and np.mean(false_alarms[0.0]) <= 0.005
+    assert np.mean(touched[0.4]) >= 0.5 and np.mean(false_alarms[0.4]) <= 0.02
+
+
+def test_names_are_found_after_everyday_cues(model):
+    texts = ["Please contact John Smith today.", "It was signed by Ada Quill.", "Near Lake Orlo."]
+    assert model.tag(pa.array(texts)) == [[Span(15, 25, "name")], [Span(17, 26, "name")], []]
+
+
 def test_redaction_covers_what_no_rule_knows(spark, model):
     texts = [
         "😀 Grüße an Dr. Ilva Morrent (ilva@example.org), SSN 987-65-4320.",
