@@ -68,7 +68,8 @@ HARMLESS = (
     '~ = "#~##~###~#"', '"##^#^^###^####^#"', "the street", "a road", "drive", "the name of &",
     "call &", "phone", "was born in &", "a box", "the dot", "at", "passport", "dear ~", "account",
     "------------", "............", "=-=-=-=-", "|---|---|", "- - - -", "////", "~ -- ~", "((~))",
-    "#############", "################", "order ################", "a card", "contact ~", "please ~",
+    "#############", "################", "order ################", "a card", "contact ~",
+    "please ~",
 )
 EXAMPLES_PER_EXCERPT = 4
 _CONTEXT_WORDS = 7
