@@ -22,7 +22,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.key_tables import MAX_FREQUENT_KEYS, count_keys, sum_over_keys
@@ -93,15 +93,27 @@ class ContextTreeModel:
     middle: DataFrame
     top: Level
 
-    def score(self, documents: DataFrame, max_frequent: int = MAX_FREQUENT_KEYS) -> DataFrame:
+    def score(
+        self,
+        documents: DataFrame,
+        max_frequent: int = MAX_FREQUENT_KEYS,
+        was_learned: Column | None = None,
+    ) -> DataFrame:
         """Per ``doc_id``: ``score``, the log10 probability of its ``text``, and ``bits_per_byte``.
 
         The end of a text counts as one more byte, so a null or empty text has a score too. Rows
         that share an id, or have none, are scored as one. Other columns are ignored.
+
+        ``was_learned`` may mark rows that the model was trained on, whose grams then aren't counted
+        again. It changes no score, but a marked text with a gram that no count has scores NaN.
         """
         grams_of = partial(_grams, self.depth, self.fold_case)
-        wanted = count_keys(documents, grams_of).selectExpr("key", "0L AS n", "n AS wanted")
-        grams = staged(self.grams.withColumn("wanted", F.lit(0)).union(wanted))
+        known, new = self.grams.withColumn("wanted", F.lit(0)), documents
+        if was_learned is not None:
+            known = known.withColumn("wanted", F.col("n"))
+            new = documents.where(~was_learned.eqNullSafe(True))
+        grams = known.union(count_keys(new, grams_of).selectExpr("key", "0L AS n", "n AS wanted"))
+        grams = staged(grams.groupBy("key").sum("n", "wanted").toDF(*grams.columns))
         predict = partial(_code_lengths, self.depth, self.top)
         table = staged(_by_shard(grams, predict, "key bigint, n bigint, bits double", self.middle))
         totals = sum_over_keys(documents, grams_of, table, {"bits": math.nan}, max_frequent)

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +32,13 @@ def count_keys(documents: DataFrame, keys_of: KeysOf) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> dict:
         texts = (batch["text"][part] for part in text_slices(batch["text"]))
-        tallies = (pc.value_counts(keys_of(some)[0]) for some in texts)
-        keys, counts = pa.concat_arrays(tallies).flatten()
-        keys = keys.dictionary_encode()
-        return {"key": keys.dictionary, "n": np.bincount(keys.indices, counts).astype(np.int64)}
+        tallies = [np.unique(keys_of(some)[0], return_counts=True) for some in texts]
+        keys, counts = map(np.concatenate, zip(*tallies))
+        # The tallies are sorted already, so a stable sort only has to merge them.
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return {"key": keys[firsts], "n": sums(counts, np.append(firsts, len(keys)))}
 
     counted = map_texts(documents.select("text"), count, "key bigint, n bigint", WIDE_BATCH_BYTES)
     return counted.groupBy("key").agg(F.sum("n").alias("n"))
@@ -55,7 +57,9 @@ def sum_over_keys(
     lacks takes the defaults. Rows that share an id, or have none, are summed together.
     """
     names = list(defaults)
-    frequent = _most_frequent(table, max_frequent).select("key", *names).toArrow()
+    frequent = _most_frequent(table, max_frequent).select("key", "n", *names).toArrow()
+    # The commonest keys then get the best slots of the hash table, and their values stay cached.
+    frequent = frequent.sort_by([("n", "descending")]).drop_columns("n")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         index = pd.Index(frequent["key"].to_numpy())

@@ -164,8 +164,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = load_table(spark, data_dir, "documents"), is_in_fold(7, 2)
     unigrams = train_unigrams(documents.where(~held_out))
     base = unigrams.score(documents).withColumnRenamed("score", "base_score")
-    scores = train_context_tree(documents.where(~held_out), fold_case=True).score(documents)
-    scores = scores.withColumnRenamed("doc_id", "scored_id")
+    tree = train_context_tree(documents.where(~held_out), fold_case=True)
+    scores = tree.score(documents, was_learned=~held_out).withColumnRenamed("doc_id", "scored_id")
     return base.join(scores, F.expr("doc_id <=> scored_id")).select(
         "doc_id",
         held_out.alias("held_out"),

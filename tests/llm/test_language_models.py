@@ -1,11 +1,14 @@
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.llm.context_tree import train_context_tree
+from linkloom.llm.key_tables import count_keys
 from linkloom.llm.queries import language_model_scores
 from linkloom.llm.queries_sql import UNIGRAM_SCORES
 from linkloom.llm.tables import SCHEMAS
@@ -28,6 +31,32 @@ def test_scores_follow_the_definition(spark, monkeypatch, depth, max_frequent):
     assert_same_rows(scores.select("doc_id", "score"), enumerate(expected))
 
 
+def test_learned_texts_are_not_counted_again_and_score_the_same(spark, monkeypatch):
+    def recording(rows, keys_of):
+        counted.extend(text for (text,) in tuples(rows.select("text")))
+        return count_keys(rows, keys_of)
+
+    training, counted = ["the cat sat on the mat", "that é hat", None], []
+    rows = [*enumerate(training), (3, "the cat ate"), (None, "no id")]
+    model = train_context_tree(documents(spark, training))
+    monkeypatch.setattr("linkloom.llm.context_tree.count_keys", recording)
+    given = table(spark, "doc_id bigint, text string", [*rows, (-1, "wrongly marked")])
+    scores = by_id(model.score(given, 20, was_learned=F.col("doc_id") < 3))
+    assert sorted(counted) == ["no id", "the cat ate"] and math.isnan(scores[-1]["score"])
+    for doc_id, text in rows:
+        assert scores[doc_id]["score"] == pytest.approx(context_tree_score(training, text, 4))
+
+
+@pytest.mark.parametrize("n_repeats", [0, 30_000])
+def test_keys_of_any_value_are_counted_across_slices(spark, n_repeats):
+    def numbers_in(texts):
+        return np.array(" ".join(texts.to_pylist()).split(), np.int64), None
+
+    texts = [f"{-(2**63)} {2**63 - 1} 0 -1 {n % 4} " * n_repeats for n in range(9)]
+    expected = Counter(map(int, " ".join(texts).split()))
+    assert_same_rows(count_keys(documents(spark, [*texts, None]), numbers_in), expected.items())
+
+
 def test_without_training_a_byte_costs_eight_bits(spark):
     model = train_context_tree(documents(spark, []))
     scores = model.score(documents(spark, [*ODD_TEXTS, prose(0, 100_000)]))
