@@ -31,16 +31,32 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
         _private.context, _private.session = spark.sparkContext, spark.newSession()
         _private.settings = _private.session.conf.getAll
     wanted = {**spark.conf.getAll, **settings}
-    # A session can hold settings of the application, which ``conf.set`` would refuse to copy.
-    copied = _private.session._jsparkSession.sessionState().conf()
-    for name in _private.settings.keys() - wanted.keys():
-        copied.unsetConf(name)
-    for name, value in wanted.items() - _private.settings.items():
-        copied.setConfString(name, value)
+    _change_settings(_private.session, _private.settings, wanted)
     _private.settings = wanted
     return _private.session
 
 
+def read_with_settings(
+    spark: SparkSession, read: Callable[[SparkSession], DataFrame], settings: Mapping[str, str]
+) -> DataFrame:
+    """What ``read`` gives, with its files dealt to tasks by these settings whenever it is run.
+
+    A file source obeys the session that opened it, so it gets one that nothing else can change.
+    """
+    session = spark.newSession()
+    _change_settings(session, session.conf.getAll, {**spark.conf.getAll, **settings})
+    return moved(read(session), spark)
+
+
+def _change_settings(session: SparkSession, old: Mapping[str, str], new: Mapping[str, str]) -> None:
+    # A session can hold settings of the application, which ``conf.set`` would refuse to copy.
+    settings = session._jsparkSession.sessionState().conf()
+    for name in old.keys() - new.keys():
+        settings.unsetConf(name)
+    for name, value in new.items() - old.items():
+        settings.setConfString(name, value)
+
+
 def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same plan in another session of the application."""
     datasets = session._jvm.org.apache.spark.sql.classic.Dataset

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.execution import private_session
+from linkloom.operators.execution import private_session, read_with_settings
 from linkloom.operators.lineage import checkpoint
 from linkloom.operators.skew import broadcast_if_small
 
@@ -21,12 +21,8 @@ DUMP_END = "</wikidump>"
 # A file may be stored in consecutive parts, as file=x<name in hex>/part=<number>/<any name>.
 PART_PATH = r"/file=x(\p{XDigit}*)/part=(\d+)/[^/]*\z"
 
-# With these settings, no task reads more than one file, and few tasks share one.
-_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
+# A split size that few files exceed.
+_WHOLE_FILE = "1t"
 
 
 def scan_records(
@@ -40,12 +36,21 @@ def scan_records(
 
     Only the head of each file is read now. The result is a plain scan that stores nothing, and into
     which later filters and projections are pushed, so save whatever you need from it twice.
+
+    A file's *lead* is what precedes its first start tag. It looks like a record if the file begins
+    inside one. If any does, each split gets a task of its own, in which the lead is the first row.
+    That is still one pass without a shuffle, but later filters can't skip files.
     """
     if not start_tag or not end_tag:
         raise ValueError("The start tag and the end tag must not be empty")
-    closed = _segments(spark, path, start_tag).where(F.col("text").contains(end_tag))
-    closed = _without_leads(closed.drop("start"), _closed_leads(spark, path, start_tag, end_tag))
-    return with_records(closed, start_tag, end_tag).select(_file_name(), "xml")
+    read = partial(_segments, path=path, start_tag=start_tag)
+    is_closed = F.col("text").contains(end_tag)
+    if _any_lead(read(private_session(spark, _task_per_split(_WHOLE_FILE))), is_closed):
+        settings = _task_per_split(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        segments = _with_leads(read_with_settings(spark, read, settings)).where("NOT is_lead")
+    else:
+        segments = read(spark)
+    return with_records(segments.where(is_closed), start_tag, end_tag).select(_file_name(), "xml")
 
 
 def with_records(
@@ -105,36 +110,30 @@ def _segments(spark: SparkSession, path: str | list[str], start_tag: str) -> Dat
     )
 
 
-def _closed_leads(
-    spark: SparkSession, path: str | list[str], start_tag: str, end_tag: str
-) -> dict[str, int]:
-    """The files that begin inside a record, each with the ``_mark`` of its lead.
+def _task_per_split(split_size: str) -> dict[str, str]:
+    """Settings under which opening a split fills a task, so that none reads two."""
+    return {
+        "spark.sql.files.maxPartitionBytes": split_size,
+        "spark.sql.files.openCostInBytes": split_size,
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
 
-    A lead is what precedes the first start tag; one with an end tag looks like a record. Under a
-    limit every task stops at its first row, which it observes before the limit discards it.
-    """
-    segments = _segments(private_session(spark, _TASK_PER_FILE), path, start_tag)
-    is_lead = (F.col("start") == 0) & (F.monotonically_increasing_id() % (1 << 33) == 0)
-    lead = F.when(is_lead & F.col("text").contains(end_tag), F.concat_ws(" ", "path", _mark()))
-    heads = Observation()
-    listed = F.to_json(F.collect_set("lead")).alias("leads")
-    segments.select(lead.alias("lead")).observe(heads, listed).limit(1).count()
-    leads = (entry.rsplit(" ", 1) for entry in json.loads(heads.get.get("leads", "[]")))
-    return {file: int(mark) for file, mark in leads}
 
+def _with_leads(segments: DataFrame) -> DataFrame:
+    """Add ``is_lead`` to segments that are read with a ``_task_per_split``."""
+    is_first_row = F.monotonically_increasing_id() % (1 << 33) == 0
+    return segments.withColumn("is_lead", is_first_row & (F.col("start") == 0))
 
-def _without_leads(segments: DataFrame, leads: dict[str, int]) -> DataFrame:
-    """Drop each lead, but no record that equals it. Only the files of these are read twice."""
-    if not leads:
-        return segments
-    is_like_lead = F.col("path").isin(*leads) & _mark().isin(*leads.values())
-    counted = segments.where(is_like_lead).groupBy("path", "text").count().where("count > 1")
-    twins = counted.withColumn("count", F.expr("explode(sequence(2, count))")).drop("count")
-    return segments.where(~is_like_lead).unionByName(twins)
 
+def _any_lead(segments: DataFrame, condition: Column) -> bool:
+    """Whether any lead meets the condition.
 
-def _mark() -> Column:
-    return F.xxhash64("path", "text")
+    Under a limit every task stops at its first row, which it observes before the limit discards it.
+    """
+    heads = Observation()
+    marked = _with_leads(segments).select((F.col("is_lead") & condition).alias("meets"))
+    marked.observe(heads, F.count_if("meets").alias("n")).limit(1).count()
+    return bool(heads.get.get("n"))
 
 
 def _file_name() -> Column:

@@ -3,11 +3,13 @@
 import bz2
 import gzip
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from linkloom.operators.execution import FINE_SPLITS, with_settings
 from linkloom.operators.pages import describe_segments, drop_malformed, parse_pages, profile_files
 from linkloom.plans import archived_runs, ingest, inputs, steps
 from linkloom.sources.dumps import scan_records, scan_segments
@@ -57,12 +59,13 @@ def test_records_that_equal_a_lead_stay(spark, tmp_path):
     assert_same_rows(scan_records(spark, str(tmp_path)), expected)
 
 
-def test_a_scan_reads_only_heads_in_advance_and_stores_nothing(spark, tmp_path):
+@pytest.mark.parametrize("lead", ["<wikidump>", "rest of a record</page>"], ids=["whole", "cut"])
+def test_a_scan_reads_only_heads_in_advance_and_stores_nothing(spark, tmp_path, lead):
     def bytes_moved() -> int:
         systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(system.getBytesRead() + system.getBytesWritten() for system in systems)
 
-    size = sum((tmp_path / name).write_bytes(page(0).encode() * 20_000) for name in "abc")
+    size = sum((tmp_path / name).write_bytes((lead + page(0) * 20_000).encode()) for name in "abc")
     before = bytes_moved()
     records = scan_records(spark, str(tmp_path))
     assert bytes_moved() - before < 0.05 * size
@@ -71,6 +74,23 @@ def test_a_scan_reads_only_heads_in_advance_and_stores_nothing(spark, tmp_path):
     assert "Exchange" not in plan_of(records)
 
 
+def test_a_dump_cut_by_size_loses_its_leads_whatever_is_done_later(spark, tmp_path, configure):
+    dump, expected = "".join(page(number % 3) for number in range(300)), []
+    for at in range(0, len(dump), 2000):
+        (tmp_path / str(at)).write_text(piece := dump[at : at + 2000], "utf-8")
+        expected += [(str(at), xml) for xml in re.findall("<page>.*?</page>", piece)]
+    found = scan_records(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionNum", 1)
+    configure("spark.sql.files.openCostInBytes", 0)
+    assert found.sparkSession is spark
+    assert_same_rows(with_settings(found, FINE_SPLITS), expected)
+    assert_same_rows(found.union(found).coalesce(1), expected * 2)
+    some = [row for row in expected if row[1] == page(1)]
+    assert_same_rows(found.where(found["xml"] == page(1)), some)
+    wanted = frame(spark, "xml string", [(page(1),)])
+    assert_same_rows(wanted.join(found, "xml").select("file_name", "xml"), some)
+
+
 @pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
 def test_compressed_files(spark, tmp_path, suffix, compress):
     (tmp_path / f"a.xml.{suffix}").write_bytes(compress((page(1) + page(2)).encode()))
