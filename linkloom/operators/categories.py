@@ -11,6 +11,7 @@ from linkloom.operators.hierarchy import Hierarchy
 from linkloom.operators.layers import two_directions
 from linkloom.operators.lineage import checkpoint, staged
 from linkloom.operators.skew import lookup
+from linkloom.operators.trimming import without_trees
 
 CATEGORY_PREFIX = "Category:"
 
@@ -58,6 +59,7 @@ def _condensed(members: DataFrame, nested: DataFrame) -> DataFrame:
     """Each ``category``, if it ``has_members``, and the first on a cycle with it as ``node``."""
     named = members.selectExpr("stack(2, category, true, below, false) AS (title, has_members)")
     categories = named.dropna().groupBy("title").agg(F.max("has_members").alias("has_members"))
-    graph = Graph.from_links(two_directions(nested), 2 * nested.count())
+    tangled, n_links = without_trees(nested)
+    graph = Graph.from_links(two_directions(tangled), 2 * n_links)
     nodes = categories.join(named_groups(strong_labels(graph), "node"), "title", "left")
     return staged(nodes.selectExpr("title category", "has_members", "coalesce(node, title) node"))
