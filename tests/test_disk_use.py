@@ -9,7 +9,7 @@ import pytest
 from linkloom.operators.graph import Graph
 from linkloom.plans import estimates, inputs
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples
 from tests.odd_wiki import write_tables
 
 TITLES = [f"Page {n}" for n in range(20)]
@@ -68,3 +68,10 @@ def test_related_pages_keep_only_the_lists_of_each_group(spark, tmp_path, scratc
     found = estimates.approx_related_pages(spark, tables, len(TITLES), 1e-9)
     assert_same_rows(found.drop("place"), [row for row in expected if row[2] > 1e-12])
     assert "weight" not in columns_in(spark, scratch)
+
+
+def test_bridges_keep_only_the_credits_of_each_group_of_pivots(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr("linkloom.operators.betweenness.PIVOTS_AT_ONCE", 20)
+    found = estimates.approx_bridge_pages(spark, tables, error=0).select("title", "betweenness")
+    assert dict(tuples(found)) == pytest.approx(brute_force.betweenness(set(LINKS)))
+    assert "batch" not in columns_in(spark, scratch)
