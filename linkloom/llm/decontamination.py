@@ -8,8 +8,8 @@ places. A weaker likeness is enough if the item's answer stands there too.
 A partial copy can have any cosine, the lower the more items share the space. So an index of the
 items' rare words adds every other stretch that could hold one in the item's own order.
 
-The benchmark is searched in blocks of bounded size, one pass over the corpus each, and the corpus
-is never shuffled.
+The benchmark is searched in blocks of bounded size, one pass over the corpus each, and the search
+never shuffles the corpus. The fit does so only if too many texts are repeated to broadcast a list.
 """
 
 from __future__ import annotations
@@ -22,18 +22,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import unit_hash
 from linkloom.llm.latent_space import LatentSpace, fit_latent_space, inverse_frequencies
 from linkloom.llm.leak_search import LEAKS, Evidence, LeakRules, Search
 from linkloom.llm.tasks import map_texts, whole_text
 from linkloom.operators.lineage import staged
-from linkloom.operators.skew import broadcast_if_small
+from linkloom.operators.skew import HotKeys, broadcast_if_small
 from linkloom.sources.storage import releasing_scratch
 
-# In the fit, the benchmark weighs so many times the corpus sample, as the space must tell its items
-# apart however few they are.
+# In the fit, the benchmark weighs so many times the corpus, as the space must tell its items apart
+# however few they are.
 BENCHMARK_WEIGHT = 8.0
-FIT_PASSAGES_PER_TASK = 25_000
+# A task's sums take 26 MB however little it reads, so it is given more text than that.
+FIT_PASSAGES_PER_TASK = 300_000
 
 
 def find_leaks(
@@ -42,13 +42,12 @@ def find_leaks(
     rules: LeakRules = LeakRules(),
     answer_column: str | None = None,
     rank: int = 192,
-    fit_passages: int = 100_000,
     block_bytes: int = 1 << 23,
 ) -> DataFrame:
     """One row for each ``doc_id`` and the ``item_id`` that its ``text`` holds, with the evidence.
 
     IDF is counted, and the search is run, over all documents. The space, of ``rank`` dimensions, is
-    fitted on the whole benchmark and about ``fit_passages`` passages of the corpus, chosen by hash.
+    fitted on every passage of the benchmark and of the corpus, with equal texts counting once.
     Null texts are empty. Repeated rows and ids give one row, that with the most similarity. Other
     columns are ignored, and if either table is empty nothing leaks. Texts and items may have any
     length; checking a likely place takes time in the square of the item's.
@@ -60,7 +59,7 @@ def find_leaks(
     )
     items = staged(items.distinct())
     with releasing_scratch(documents.sparkSession):
-        space = _fit_space(texts, items, rank, fit_passages)
+        space = _fit_space(texts, items, rank)
 
     n_blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     found = []
@@ -80,17 +79,24 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
-def _fit_space(texts: DataFrame, items: DataFrame, rank: int, fit_passages: int) -> LatentSpace:
+def _fit_space(texts: DataFrame, items: DataFrame, rank: int) -> LatentSpace:
     idf, n_passages = inverse_frequencies(texts)
     _, n_item_passages = inverse_frequencies(items)
-    n_sampled = max(min(n_passages, fit_passages), 1)
-    is_sampled = unit_hash(F.struct("doc_id", "text"), 0) * n_passages <= fit_passages
-    sample = texts.where(is_sampled).select("text", F.lit(1.0).alias("weight"))
-    weight = max(BENCHMARK_WEIGHT * n_sampled / max(n_item_passages, 1), 1.0)
-    rows = sample.union(items.select("text", F.lit(weight))).distinct()
-    n_tasks = math.ceil((n_sampled + n_item_passages) / FIT_PASSAGES_PER_TASK)
-    stored = staged(rows.repartition(n_tasks)).coalesce(n_tasks)
-    return fit_latent_space(stored, idf, rank, weight)
+    n_passages = max(n_passages, 1)
+    weight = max(BENCHMARK_WEIGHT * n_passages / max(n_item_passages, 1), 1.0)
+    item_rows = items.select("text", F.lit(weight).alias("weight")).distinct()
+    rows = _weighted_once(texts).union(staged(item_rows))
+    n_tasks = math.ceil((n_passages + n_item_passages) / FIT_PASSAGES_PER_TASK)
+    return fit_latent_space(rows.coalesce(n_tasks), idf, rank, weight)
+
+
+def _weighted_once(texts: DataFrame) -> DataFrame:
+    """Every ``text`` with a ``weight``, which adds up to 1 over its copies."""
+    digests = texts.withColumn("digest", F.xxhash64("text"))
+    repeated = broadcast_if_small(digests.groupBy("digest").count().where("count > 1"))
+    hot = HotKeys.find(repeated, "digest", F.col("count"))
+    counted = hot.join(digests, repeated, "digest", ["doc_id"], "left")
+    return counted.selectExpr("text", "1 / coalesce(count, 1) AS weight")
 
 
 def _leaks_in(search: Broadcast, batch: pa.RecordBatch) -> dict:

@@ -36,7 +36,7 @@ _OTHER_SEPARATORS = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}\x{ff01}-\
 _BEYOND_LATIN_1 = r"[^\x00-\x{ff}]"
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 _OVERSAMPLING = 8
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 256
 _SUM_STRIPES = 8
 
 
@@ -112,12 +112,15 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The unit vector of each passage; zero if the space knows none of its terms."""
-        halves = _combine(self.term_vectors, passages.halves)
-        vectors = (halves[:-1] + halves[1:])[passages.first_half]
+        vectors = self._summed(passages)
         lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         vectors /= np.where(lengths > 0, lengths, 1)[:, None]
         return vectors
 
+    def _summed(self, passages: Passages) -> np.ndarray:
+        halves = _combine(self.term_vectors, passages.halves)
+        return (halves[:-1] + halves[1:])[passages.first_half]
+
 
 def terms_of(words: np.ndarray) -> np.ndarray:
     """The term that stands for each hashed word."""
@@ -162,7 +165,7 @@ def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
 def fit_latent_space(
     texts: DataFrame, idf: np.ndarray, rank: int, strong: float = 1.0, power_iterations: int = 0
 ) -> LatentSpace:
-    """The leading right singular vectors of the unit TF-IDF passages of each stored ``text``.
+    """The leading right singular vectors of the unit TF-IDF passages of each ``text``.
 
     Each passage counts ``weight`` times. Axes whose squared singular value exceeds ``strong`` are
     scaled down to it, so that what many texts share, such as their language, doesn't decide a
@@ -197,24 +200,57 @@ class _Products(LatentSpace):
     """With A a batch's weighted unit TF-IDF rows and B the ``basis``: A'AB, and B'A'AB."""
 
     def add_covariance(self, batch: pa.RecordBatch, total: np.ndarray) -> None:
-        terms, scales, projected = self._project(batch)
-        used, which = np.unique(terms.ravel(), return_inverse=True)
-        spread = np.empty((total.shape[1], len(used)), np.float32)
-        for row, column in zip(spread, projected.T):
-            row[:] = self.idf[used] * np.bincount(which, np.repeat(scales * column, PASSAGE_WORDS))
-        total[used] += spread.T
+        passages, scales, projected = self._project(batch)
+        projected *= scales
+        # A half lies in up to two passages, and hands both their shares to its terms at once.
+        shares = np.zeros((len(passages.halves), total.shape[1]), np.float32)
+        shares[passages.first_half] = projected
+        shares[1:] += shares[:-1]
+        places = np.flatnonzero(passages.halves != BLANK)
+        terms = passages.halves.ravel()[places].astype(np.uint16)
+        order = np.argsort(terms, kind="stable")
+        for used, sums in _sums_by_term(terms[order], places[order] // HALF_WORDS, shares):
+            sums *= self.idf[used, None]
+            total[used] += sums
 
     def add_gram(self, batch: pa.RecordBatch, total: np.ndarray) -> None:
         *_, projected = self._project(batch)
         total += projected.T @ projected
 
-    def _project(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _project(self, batch: pa.RecordBatch) -> tuple[Passages, np.ndarray, np.ndarray]:
         passages = Passages.of(batch["text"])
-        terms = passages.terms
-        frequencies = (terms[:, :, None] == terms[:, None, :]).sum(2)
-        squares = (frequencies * self.idf[terms] ** 2).sum(1)
-        scales = np.sqrt(batch["weight"].to_numpy()[passages.owner] / squares)
-        return terms, scales, scales[:, None] * _combine(self.term_vectors, terms)
+        terms = np.sort(passages.terms, axis=1)
+        squares = self.idf[terms] ** 2
+        # A term that is in both halves adds four times its square.
+        squares[:, 1:][terms[:, 1:] == terms[:, :-1]] *= 3
+        weights = batch["weight"].to_numpy()[passages.owner]
+        scales = np.sqrt(weights / squares.sum(1)).astype(np.float32)[:, None]
+        projected = self._summed(passages)
+        projected *= scales
+        return passages, scales, projected
+
+
+def _sums_by_term(
+    terms: np.ndarray, rows: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some distinct terms at a time, each with the sum of the ``rows`` of ``vectors`` beside it.
+
+    ``terms`` is sorted. Those that are about equally frequent are filled up with zero rows to one
+    length and added side by side.
+    """
+    vectors = np.vstack([vectors, np.zeros_like(vectors[:1])])
+    counts = np.bincount(terms)
+    used = np.flatnonzero(counts)
+    counts = counts[used]
+    starts, widths = bounds_of(counts)[:-1], 1 << np.ceil(np.log2(counts)).astype(int)
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        turns = np.arange(counts[alike].max())
+        listed = rows.take(starts[alike, None] + turns, mode="clip")
+        listed[turns >= counts[alike, None]] = len(vectors) - 1
+        step = max(_ROWS_AT_ONCE // len(turns), 1)
+        parts = (listed[at : at + step].T for at in range(0, len(alike), step))
+        yield used[alike], np.vstack([vectors.take(part, axis=0).sum(0) for part in parts])
 
 
 def _combine(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:

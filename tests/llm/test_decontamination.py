@@ -224,6 +224,24 @@ def test_a_long_item_is_aligned_a_few_times_only(spark):
     assert sum(len(call.args[0].starts) for call in aligned.call_args_list) <= 3
 
 
+def test_the_space_is_fitted_once_on_every_text_of_a_large_corpus(spark, monkeypatch, hot_keys):
+    def as_if_large(rows):
+        idf, n_passages = inverse_frequencies(rows)
+        return idf, n_passages if "item_id" in rows.columns else n_passages * 10**4
+
+    def recording(rows, *arguments):
+        weights.update(tuples(rows.groupBy("text").sum("weight")))
+        return fit_latent_space(rows, *arguments)
+
+    weights, texts, item = {}, [prose(n, 100) for n in range(50)], prose(99, 30)
+    monkeypatch.setattr("linkloom.llm.decontamination.inverse_frequencies", as_if_large)
+    monkeypatch.setattr("linkloom.llm.decontamination.fit_latent_space", recording)
+    with_copies = documents(spark, texts + texts[:3] + texts[:1] * 20)
+    find_leaks(with_copies, table(spark, ITEMS, [(1, item)]))
+    assert weights.pop(f"{item} ") > 1
+    assert weights == pytest.approx(dict.fromkeys(texts, 1))
+
+
 def test_a_short_item_leaks_in_a_corpus_of_any_size(spark, monkeypatch):
     def as_if_huge(rows):
         idf, n_passages = inverse_frequencies(rows)
