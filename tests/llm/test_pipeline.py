@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkloom.llm.__main__ import main
+from linkloom.llm.latent_space import fit_latent_space, inverse_frequencies
 from linkloom.llm.quality import train_quality_model
 from linkloom.llm.queries import PACKING_TOKENIZER, tokenizer_path
 from linkloom.llm.tables import SCHEMAS, load_table
@@ -71,3 +72,20 @@ def test_redaction_keeps_names_and_adds_no_column(spark, corpus):
 def test_a_job_runs_from_the_command_line(spark, corpus, texts, tmp_path, capsys):
     main(["token_counts", corpus, str(tmp_path)])
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(texts)
+
+
+def test_decontamination_learns_from_every_document_it_is_given(spark, corpus, monkeypatch):
+    def as_if_large(rows):
+        idf, n_passages = inverse_frequencies(rows)
+        return idf, n_passages if "item_id" in rows.columns else n_passages * 10**4
+
+    def recording(rows, *arguments):
+        fitted.update(text for (text,) in tuples(rows.select("text")))
+        return fit_latent_space(rows, *arguments)
+
+    fitted, rows = set(), [(n, prose(n, 100)) for n in range(50)]
+    monkeypatch.setattr("linkloom.llm.decontamination.inverse_frequencies", as_if_large)
+    monkeypatch.setattr("linkloom.llm.decontamination.fit_latent_space", recording)
+    kept = corpus_pipeline.decontaminate(spark, table(spark, SCHEMAS["documents"], rows), corpus)
+    assert kept.count() == len(rows)
+    assert fitted >= {text for _, text in rows}
