@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from linkloom.operators.graph import Graph
-from linkloom.plans import estimates, inputs
+from linkloom.plans import estimates, inputs, models
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.odd_wiki import write_tables
@@ -75,3 +75,18 @@ def test_bridges_keep_only_the_credits_of_each_group_of_pivots(spark, tables, sc
     found = estimates.approx_bridge_pages(spark, tables, error=0).select("title", "betweenness")
     assert dict(tuples(found)) == pytest.approx(brute_force.betweenness(set(LINKS)))
     assert "batch" not in columns_in(spark, scratch)
+
+
+@pytest.fixture
+def cores(spark, monkeypatch) -> int:
+    """The number of cores of a session that has fewer of them than shuffle partitions."""
+    monkeypatch.setattr("linkloom.operators.graph.MIN_LINKS_PER_TASK", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    return 2
+
+
+def test_communities_are_found_in_one_task_per_core(spark, tmp_path, cores, passes):
+    links = [("A", "B"), ("B", "C"), ("C", "A")]
+    found = models.link_communities(spark, write_tables(tmp_path, page_links=links))
+    assert_same_rows(found, [(title, "A", 3) for title in "ABC"])
+    assert {graph.partitions for graph, _ in passes} == {cores}
