@@ -90,3 +90,10 @@ def test_communities_are_found_in_one_task_per_core(spark, tmp_path, cores, pass
     found = models.link_communities(spark, write_tables(tmp_path, page_links=links))
     assert_same_rows(found, [(title, "A", 3) for title in "ABC"])
     assert {graph.partitions for graph, _ in passes} == {cores}
+
+
+def test_links_are_suggested_in_one_task_per_core(spark, tmp_path, cores, passes):
+    links = [(*link, None, NEW_YEAR) for link in ("AB", "BC", "CA")]
+    found = models.suggest_missing_links(spark, write_tables(tmp_path, page_links=links))
+    assert_same_rows(found, [("A", 1, "C"), ("B", 1, "A"), ("C", 1, "B")])
+    assert {graph.partitions for graph, _ in passes} == {cores}
