@@ -20,8 +20,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.compact import dictionary_of, with_ids, with_titles
 from linkloom.operators.components import graph_within, weak_labels
-from linkloom.operators.graph import Graph, Step, own
+from linkloom.operators.graph import Graph, Step
 from linkloom.operators.lineage import staged
 from linkloom.operators.skew import lookup
 
@@ -31,6 +32,11 @@ NARROWINGS_PER_SHORTCUT = 3
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``neighbours`` and ``core`` of every ``title`` in a graph of ``both_ways``."""
+    dictionary = dictionary_of(graph.sources())
+    return with_titles(_settled_cores(with_ids(graph, dictionary)), dictionary)
+
+
+def _settled_cores(graph: Graph) -> DataFrame:
     degrees = graph.out_degrees()
     state = degrees.selectExpr(
         "title",
@@ -42,7 +48,7 @@ def core_numbers(graph: Graph) -> DataFrame:
     )
     finished = []
     for narrowing in count(1):
-        state, is_settled = graph.settle(state, _refinement(graph), STEPS_PER_NARROWING)
+        state, is_settled = _refined(graph, state)
         if is_settled:
             break
         if narrowing % NARROWINGS_PER_SHORTCUT == 0:
@@ -58,14 +64,22 @@ def core_numbers(graph: Graph) -> DataFrame:
     )
 
 
+def _refined(graph: Graph, state: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored state after up to ``STEPS_PER_NARROWING`` steps, and whether it is at rest."""
+    refine = _refinement(graph)
+    for _ in range(STEPS_PER_NARROWING):
+        state, progress = graph.measure(refine(state), staged, changed=F.count_if("changed"))
+        if not progress["changed"]:
+            return state, True
+    return state, False
+
+
 def _refinement(graph: Graph) -> Step:
     """The step from one state to the next. ``is_first`` marks one row of each vertex."""
     core, before = F.col("core"), F.col("before")
     # Levels above a vertex's own estimate are all the same to it.
-    remembered = F.array(_entry(F.least("level", core), F.col("n")))
-    news = F.array(_entry(core, F.lit(1)), _entry(before, F.lit(-1)))
-    entries = F.inline(F.when(F.col("is_own"), remembered).otherwise(news))
-    totals = [F.sum("n").alias("n"), own(core).alias("before")]
+    remembered = [F.least("level", core).alias("level"), "n", core.alias("before")]
+    news = F.inline(F.array(_entry(core, F.lit(1)), _entry(before, F.lit(-1))))
 
     levels = Window.partitionBy("title").orderBy(F.desc("level"))
     from_top = levels.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,12 +92,21 @@ def _refinement(graph: Graph) -> Step:
     ]
 
     def refine(state: DataFrame) -> DataFrame:
+        heard = (
+            graph.send(state.where("changed").select("title", core, before), keep_all=False)
+            .where("NOT is_own")
+            .select("title", news)
+            .where("level IS NOT NULL")
+            .groupBy("title", "level")
+            .agg(F.sum("n").alias("n"))
+        )
         return (
-            graph.send(state, active="changed")
-            .select("title", "is_own", "core", entries)
-            .where("level IS NOT NULL AND n != 0")
+            state.select("title", *remembered)
+            .unionByName(heard, allowMissingColumns=True)
+            .where("n != 0")
+            .repartition("title")
             .groupBy("title", "level")
-            .agg(*totals)
+            .agg(F.sum("n").alias("n"), F.max(before).alias("before"))
             .select("*", supported)
             .select("title", "level", "n", *estimates)
             # News can still reach a finished vertex, which has no estimate here any more.

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from linkloom.operators.graph import Graph
-from linkloom.plans import estimates, inputs, models
+from linkloom.plans import estimates, inputs, models, structure
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.odd_wiki import write_tables
@@ -97,3 +97,10 @@ def test_links_are_suggested_in_one_task_per_core(spark, tmp_path, cores, passes
     found = models.suggest_missing_links(spark, write_tables(tmp_path, page_links=links))
     assert_same_rows(found, [("A", 1, "C"), ("B", 1, "A"), ("C", 1, "B")])
     assert {graph.partitions for graph, _ in passes} == {cores}
+
+
+def test_core_numbers_send_one_row_of_numbers_per_vertex(spark, tables, passes):
+    found = structure.page_core_numbers(spark, tables).drop("neighbours")
+    assert_same_rows(found, brute_force.core_numbers(set(LINKS)).items())
+    assert {kind for _, state in passes for _, kind in state.dtypes} == {"bigint"}
+    assert max(state.count() for _, state in passes) <= len(TITLES)
