@@ -7,7 +7,7 @@ and holds no model anywhere but in the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import total, unit_hash
@@ -24,11 +24,28 @@ def page_vectors(graph: Graph, dimensions: int = DIMENSIONS, steps: int = STEPS)
     length = F.sqrt(total(F.col(axis) * F.col(axis) for axis in axes))
     rescaled = [(F.col(axis) / F.col("length")).alias(axis) for axis in axes]
 
-    def step(state: DataFrame) -> DataFrame:
-        summed = graph.send(state).groupBy("title").agg(*sums)
+    def unit(summed: DataFrame) -> DataFrame:
         return summed.withColumn("length", length).select("title", *rescaled)
 
-    start = graph.sources().withColumns(
-        {axis: unit_hash("title", seed) - 0.5 for seed, axis in enumerate(axes)}
-    )
-    return graph.repeat(start, step, steps).select("title", F.array(*axes).alias("vector"))
+    def step(state: DataFrame) -> DataFrame:
+        return unit(graph.send(state).groupBy("title").agg(*sums))
+
+    if steps > 0:
+        start = unit(_first_sums(graph, axes))
+    else:
+        start = graph.sources().withColumns({x: _random("title", n) for n, x in enumerate(axes)})
+    return graph.repeat(start, step, steps - 1).select("title", F.array(*axes).alias("vector"))
+
+
+def _first_sums(graph: Graph, axes: list[str]) -> DataFrame:
+    """Random vectors follow from titles, so a page adds up its neighbours' without any sending."""
+    neighbours = graph.adjacency.select("title", F.explode("links").alias("neighbour"))
+    sums = [
+        (F.sum(_random("neighbour", seed)) + _random("title", seed)).alias(axis)
+        for seed, axis in enumerate(axes)
+    ]
+    return neighbours.groupBy("title").agg(*sums)
+
+
+def _random(title: str, seed: int) -> Column:
+    return unit_hash(title, seed) - 0.5

@@ -4,8 +4,10 @@ import time
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 
+from linkloom.learning.embedding import page_vectors
 from linkloom.operators.graph import Graph
 from linkloom.plans import estimates, inputs, models, structure
 from tests import brute_force
@@ -104,3 +106,12 @@ def test_core_numbers_send_one_row_of_numbers_per_vertex(spark, tables, passes):
     assert_same_rows(found, brute_force.core_numbers(set(LINKS)).items())
     assert {kind for _, state in passes for _, kind in state.dtypes} == {"bigint"}
     assert max(state.count() for _, state in passes) <= len(TITLES)
+
+
+def test_the_first_step_of_an_embedding_sends_no_vectors(spark, tables, hot_keys, passes):
+    graph, lists = inputs.undirected_graph(spark, tables), brute_force.successors(LINKS, True)
+    start, after = (dict(tuples(page_vectors(graph, 4, steps))) for steps in (0, 1))
+    assert not passes and after.keys() == lists.keys()
+    for title, neighbours in lists.items():
+        summed = np.sum([start[page] for page in [title, *neighbours]], axis=0)
+        assert after[title] == pytest.approx(summed / np.linalg.norm(summed))
