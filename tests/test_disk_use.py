@@ -10,6 +10,7 @@ import pytest
 from linkloom.learning.embedding import page_vectors
 from linkloom.operators.graph import Graph
 from linkloom.plans import estimates, inputs, models, structure
+from linkloom.session import shuffle_width
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 from tests.odd_wiki import write_tables
@@ -115,3 +116,12 @@ def test_the_first_step_of_an_embedding_sends_no_vectors(spark, tables, hot_keys
     for title, neighbours in lists.items():
         summed = np.sum([start[page] for page in [title, *neighbours]], axis=0)
         assert after[title] == pytest.approx(summed / np.linalg.norm(summed))
+
+
+def test_sketches_are_merged_in_small_tasks(spark, tables, hot_keys, cores, passes):
+    backwards = brute_force.successors([link[::-1] for link in LINKS])
+    away = {title: brute_force.distances(backwards, title).values() for title in backwards}
+    expected = [(v, most, sum(0 < n <= most for n in away[v])) for v in away for most in (1, 2)]
+    assert_same_rows(estimates.approx_supporter_counts(spark, tables, 2), expected)
+    assert inputs.logged_graph(spark, tables).partitions == cores
+    assert {graph.partitions for graph, _ in passes} == {shuffle_width(spark)}
