@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import significant_digits
+from linkloom.operators.compact import compacted, with_titles
 from linkloom.operators.graph import STEPS_PER_CHECKPOINT, Graph, Step, own
 from linkloom.operators.ordering import top_k
 from linkloom.operators.rank import (
@@ -29,12 +30,14 @@ ROUNDING_NOISE = 1e-12
 def ranks_until_settled(graph: Graph, tolerance: float, damping: float = DAMPING) -> DataFrame:
     """Iterate until all ranks together move by less than ``tolerance``; adds ``iterations``."""
     _check_settles(tolerance, damping)
+    graph, dictionary = compacted(graph)
     ranks, step, iterations = _start(graph), _tracked_step(graph, damping), 0
     while True:
         ranks, moved = graph.measure(step(ranks), total=F.sum("change"))
         iterations += 1
         if moved["total"] < tolerance:
-            return ranks.select("title", "rank", F.lit(iterations).alias("iterations"))
+            settled = ranks.select("title", "rank", F.lit(iterations).alias("iterations"))
+            return with_titles(settled, dictionary)
 
 
 def nearly_settled_ranks(

@@ -9,7 +9,7 @@ import pytest
 
 from linkloom.learning.embedding import page_vectors
 from linkloom.operators.graph import Graph
-from linkloom.plans import estimates, inputs, models, structure
+from linkloom.plans import estimates, inputs, models, ranking, structure
 from linkloom.session import shuffle_width
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
@@ -125,3 +125,10 @@ def test_sketches_are_merged_in_small_tasks(spark, tables, hot_keys, cores, pass
     assert_same_rows(estimates.approx_supporter_counts(spark, tables, 2), expected)
     assert inputs.logged_graph(spark, tables).partitions == cores
     assert {graph.partitions for graph, _ in passes} == {shuffle_width(spark)}
+
+
+def test_ranks_settle_without_shuffling_titles(spark, tables, hot_keys, passes):
+    found = ranking.rank_until_converged(spark, tables, 0.01)
+    expected = brute_force.rank_history(LINKS, len(passes))[-1]
+    assert_same_rows(found, [(*entry, len(passes)) for entry in expected.items()])
+    assert "string" not in {kind for _, state in passes for _, kind in state.dtypes}
