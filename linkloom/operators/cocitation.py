@@ -3,7 +3,8 @@
 A source with d links makes d * d pairs of pages, which is out of reach for the longest lists. So
 sources are treated in three ways, and together they give the exact answer:
 
-* Ordinary lists are cut into tiles of a fixed size, and the pairs are counted tile by tile.
+* Ordinary lists are cut into tiles of a fixed size, which hand each page its partners as arrays.
+  The pairs are only spelt out in the task that counts them.
 * Long lists, however many, are never paired up. Each page just remembers the set of the longest few
   that name it, and the long lists that two pages share are counted from those sets.
 * A page on yet more long lists forgets the rest. What it shares with others on those is counted by
@@ -18,6 +19,8 @@ sizes allow a similarity as high as that of the last partner that the page alrea
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +36,8 @@ from linkloom.session import shuffle_width
 MIN_SHARED = 2
 TILE_LINKS = 256
 REMEMBERED_LISTS = 16
+# Few enough that a task counts them without spilling.
+PAIRS_PER_TASK = 2_000_000
 
 
 def top_cocited(
@@ -52,16 +57,15 @@ def top_cocited(
     ordinary = lookup(mentions.where(~is_long), pages.select("title", "id"), "title", ["source"])
     listed = pages.where(F.size("lists") >= MIN_SHARED).select("id", "sources", "lists")
     leaders = checkpoint(top_k(listed, ["lists"], ["sources", "id"], k + 1))
-    pairs = _tile_pairs(ordinary, tile_links).unionByName(_pairs_with_own_leaders(listed, leaders))
+    pairs = _pairs_with_own_leaders(listed, leaders)
     overlaps = None
     if not pages.where("n_long > size(lists)").isEmpty():
         overlaps = _twin_overlaps(mentions.where(is_long), pages, tile_links)
         pairs = pairs.unionByName(_pairs_of_twins(pages, overlaps, k))
-    candidates = checkpoint(
-        pairs.groupBy("a", "b")
-        .agg(F.sum("counted").alias("counted"))
-        .where((F.col("counted") >= MIN_SHARED) | (_is_listed("a") & _is_listed("b")))
-    )
+    proposed = staged(pairs).select("a", F.array("b").alias("partners"), "counted")
+    counts = _pair_counts(_tile_pairs(ordinary, tile_links).unionByName(proposed))
+    may_qualify = (F.col("counted") >= MIN_SHARED) | (_is_listed("a") & _is_listed("b"))
+    candidates = checkpoint(counts.where(may_qualify))
     hot = HotKeys.find(candidates.select(F.explode(F.array("a", "b")).alias("id")), "id")
     so_far = checkpoint(_best(_both_ways(_with_similarity(candidates, pages, overlaps, hot)), k))
     bars = so_far.where(F.col("place") == k).selectExpr("a AS id", "similarity AS bar")
@@ -125,10 +129,13 @@ def _is_listed(page_id: str) -> Column:
 
 
 def _tile_pairs(mentions: DataFrame, tile_links: int) -> DataFrame:
-    """Deal each list into blocks. A tile holds the pairs within one block or between two."""
+    """Deal each list into blocks. A tile holds the pairs within one block or between two.
+
+    A row has a page ``a`` and its ``partners`` in one tile, all of which come after it.
+    """
     blocks = F.col("blocks")
 
-    def block_of(page_id: str) -> Column:
+    def block_of(page_id: Column | str) -> Column:
         return F.pmod(F.hash(page_id), blocks)
 
     ends = [block_of("id"), F.col("partner")]
@@ -141,14 +148,34 @@ def _tile_pairs(mentions: DataFrame, tile_links: int) -> DataFrame:
         .groupBy("source", "row", "column", "blocks")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )
+    later = F.slice("ids", F.col("index") + 2, F.size("ids"))
+    across = F.filter(later, lambda b: block_of(b) != block_of("a"))
+    partners = F.when(F.col("row") == F.col("column"), later).otherwise(across)
     return (
-        tiles.select("*", F.posexplode("ids").alias("index", "a"))
-        .withColumn("b", F.explode(F.slice("ids", F.col("index") + 2, F.size("ids"))))
-        .where((F.col("row") == F.col("column")) | (block_of("a") != block_of("b")))
-        .select("a", "b", F.lit(1).alias("counted"))
+        checkpoint(tiles)
+        .select("*", F.posexplode("ids").alias("index", "a"))
+        .where(F.col("index") + 1 < F.size("ids"))
+        .select("a", partners.alias("partners"), F.lit(1).alias("counted"))
     )
 
 
+def _pair_counts(rows: DataFrame) -> DataFrame:
+    """For ``a`` and each ``b`` among its ``partners``, the sum of ``counted``."""
+
+    def added_up(some: DataFrame) -> DataFrame:
+        pairs = some.select("a", F.explode("partners").alias("b"), "counted")
+        return pairs.groupBy("a", "b").agg(F.sum("counted").alias("counted"))
+
+    hot = HotKeys.find(rows, "a", F.size("partners"), limit=PAIRS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    width = max(cores, math.ceil(hot.n_rows / PAIRS_PER_TASK))
+    if not hot:
+        return added_up(rows.repartition(width, "a"))
+    # A page with more partners than one task should count has its pairs shuffled one by one.
+    gathered = hot.without(rows, "a").repartition(width, "a")
+    return added_up(gathered).unionByName(added_up(hot.only(rows, "a")))
+
+
 def _pairs_with_own_leaders(listed: DataFrame, leaders: DataFrame) -> DataFrame:
     """Pair each page with the leaders of its set that come before it."""
     ahead = leaders.selectExpr("lists", "struct(sources, id) AS leader")

@@ -1,5 +1,6 @@
 """What the heavier graph jobs shuffle, and what they leave on disk while they run."""
 
+import re
 import time
 from pathlib import Path
 from random import Random
@@ -8,11 +9,13 @@ import numpy as np
 import pytest
 
 from linkloom.learning.embedding import page_vectors
+from linkloom.operators import cocitation
 from linkloom.operators.graph import Graph
-from linkloom.plans import estimates, inputs, models, ranking, structure
+from linkloom.plans import estimates, inputs, models, ranking, structure, structure_sql
 from linkloom.session import shuffle_width
 from tests import brute_force
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
+from tests.frames import plan_of
 from tests.odd_wiki import write_tables
 
 TITLES = [f"Page {n}" for n in range(20)]
@@ -132,3 +135,19 @@ def test_ranks_settle_without_shuffling_titles(spark, tables, hot_keys, passes):
     expected = brute_force.rank_history(LINKS, len(passes))[-1]
     assert_same_rows(found, [(*entry, len(passes)) for entry in expected.items()])
     assert "string" not in {kind for _, state in passes for _, kind in state.dtypes}
+
+
+@pytest.mark.parametrize(("pairs_per_task", "has_crowded_pages"), [(1000, False), (20, True)])
+def test_only_the_pairs_of_crowded_pages_are_shuffled_one_by_one(
+    spark, tables, monkeypatch, pairs_per_task, has_crowded_pages
+):
+    def recording(rows):
+        counts = pair_counts(rows)
+        plans.append(plan_of(counts))
+        return counts
+
+    plans, pair_counts = [], cocitation._pair_counts
+    monkeypatch.setattr(cocitation, "_pair_counts", recording)
+    monkeypatch.setattr(cocitation, "PAIRS_PER_TASK", pairs_per_task)
+    assert_matches_sql(structure.cocited_pages(spark, tables), structure_sql.TOP_COCITED, tables)
+    assert bool(re.search(r"hashpartitioning\(a#\w+, b#", plans[0])) == has_crowded_pages
