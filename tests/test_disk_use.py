@@ -13,6 +13,7 @@ from linkloom.operators import cocitation
 from linkloom.operators.graph import Graph
 from linkloom.plans import estimates, inputs, models, ranking, structure, structure_sql
 from linkloom.session import shuffle_width
+from linkloom.streaming import replays, replays_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.frames import plan_of
@@ -151,3 +152,8 @@ def test_only_the_pairs_of_crowded_pages_are_shuffled_one_by_one(
     monkeypatch.setattr(cocitation, "PAIRS_PER_TASK", pairs_per_task)
     assert_matches_sql(structure.cocited_pages(spark, tables), structure_sql.TOP_COCITED, tables)
     assert bool(re.search(r"hashpartitioning\(a#\w+, b#", plans[0])) == has_crowded_pages
+
+
+def test_streamed_ranks_are_refreshed_in_one_task_per_core(spark, tables, cores, passes):
+    assert_matches_sql(replays.stream_rank_refresh(spark, tables), replays_sql.FINAL_RANKS, tables)
+    assert {graph.partitions for graph, _ in passes} == {cores}
