@@ -157,3 +157,10 @@ def test_only_the_pairs_of_crowded_pages_are_shuffled_one_by_one(
 def test_streamed_ranks_are_refreshed_in_one_task_per_core(spark, tables, cores, passes):
     assert_matches_sql(replays.stream_rank_refresh(spark, tables), replays_sql.FINAL_RANKS, tables)
     assert {graph.partitions for graph, _ in passes} == {cores}
+
+
+def test_dead_ends_take_no_part_in_the_search_for_cycles(spark, tables, passes):
+    found = structure.strong_components(spark, tables)
+    assert_matches_sql(found, structure_sql.STRONG_COMPONENTS, tables)
+    searched = {title[2:] for _, state in passes[:2] for (title,) in tuples(state.select("title"))}
+    assert searched == {src for src, _ in LINKS} & {dst for _, dst in LINKS}
