@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from linkloom.learning.embedding import page_vectors
-from linkloom.operators import cocitation
+from linkloom.operators import cocitation, related
 from linkloom.operators.graph import Graph
 from linkloom.plans import estimates, inputs, models, ranking, structure, structure_sql
 from linkloom.session import shuffle_width
@@ -17,7 +17,7 @@ from linkloom.streaming import replays, replays_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.frames import plan_of
-from tests.odd_wiki import write_tables
+from tests.odd_wiki import NEW_YEAR, write_tables
 
 TITLES = [f"Page {n}" for n in range(20)]
 LINKS = [(src, dst) for src in TITLES[:12] for dst in Random(src).sample(TITLES, 8) if src != dst]
