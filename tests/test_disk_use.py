@@ -106,6 +106,13 @@ def test_links_are_suggested_in_one_task_per_core(spark, tmp_path, cores, passes
     assert {graph.partitions for graph, _ in passes} == {cores}
 
 
+def test_links_are_suggested_without_sending_titles(spark, tmp_path, passes):
+    links = [(*link, None, NEW_YEAR) for link in ("Aé", "Az", "BZ")]
+    found = models.suggest_missing_links(spark, write_tables(tmp_path, page_links=links))
+    assert_same_rows(found, [("A", 1, "Z"), ("B", 1, "z"), ("B", 2, "é")])
+    assert passes and "string" not in {kind for _, state in passes for _, kind in state.dtypes}
+
+
 def test_core_numbers_send_one_row_of_numbers_per_vertex(spark, tables, passes):
     found = structure.page_core_numbers(spark, tables).drop("neighbours")
     assert_same_rows(found, brute_force.core_numbers(set(LINKS)).items())
