@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.times import utc_day
 from linkloom.operators.graph import Graph
-from linkloom.operators.lineage import checkpoint, measured
 from linkloom.operators.links import filter_links
 from linkloom.operators.rank import damped_ranks
-from linkloom.operators.skew import broadcast_if_small
 from linkloom.sources.keyed_table import KeyedTable
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versions import committed_versions, new_version, published
@@ -78,24 +76,26 @@ def trending(daily_sources: DataFrame) -> DataFrame:
 
 def follow_ranks(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Keep the graph of all links so far, and publish its ranks whenever it has gained edges."""
-    graph = KeyedTable.of_distinct(spark, f"{output}/edges", "src string, dst string")
+    edges = KeyedTable.of_distinct(spark, f"{output}/edges", "src string, dst string")
     ranks = f"{output}/ranks"
 
-    def refresh_ranks() -> None:
+    def refresh_ranks(graph: Graph | None = None) -> None:
         """Ranks are labelled with the version of the graph, so a restart sees if they are stale."""
-        stored = next((version.number for version in committed_versions(spark, graph.folder)), 0)
+        stored = next((version.number for version in committed_versions(spark, edges.folder)), 0)
         ranked = next((version.label for version in committed_versions(spark, ranks)), None)
         if ranked != str(stored):
+            graph = graph or Graph.from_links(edges.stored_rows())
             with new_version(spark, ranks, str(stored)) as version:
-                damped_ranks(Graph.from_links(graph.stored_rows())).write.parquet(version.path)
+                damped_ranks(graph).write.parquet(version.path)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        edges = checkpoint(rows.distinct())
-        known = graph.stored_rows().join(broadcast_if_small(edges), ["src", "dst"], "left_semi")
-        new, size = measured(edges.join(known, ["src", "dst"], "left_anti"), n=F.count("*"))
-        if size["n"]:
-            graph.merge(new, batch)
-        refresh_ranks()
+        if edges.holds(batch):
+            refresh_ranks()
+            return
+        graph, new = Graph.extended(edges.stored_rows(), rows)
+        if not new.isEmpty():
+            edges.merge(new, batch)
+        refresh_ranks(graph)
 
     feed.consume(_links(spark, feed).select("src", "dst"), output, handle)
     refresh_ranks()

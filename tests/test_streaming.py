@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and fed late."""
 
 import random
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,8 +15,9 @@ from linkloom.sources.versions import published
 from linkloom.streaming import edit_feed, link_log, replays, replays_sql
 from linkloom.streaming.dump_files import follow_dump_edges
 from linkloom.streaming.feeds import Feed
+from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
-from tests.frames import arrow_table, frame
+from tests.frames import arrow_table, frame, plan_of
 from tests.odd_wiki import NEW_YEAR
 
 
@@ -176,6 +178,27 @@ def test_known_edges_are_neither_stored_nor_ranked_again(spark, feed, output):
     assert [len(list(Path(output, name).iterdir())) for name in ("edges", "ranks")] == [1, 1]
 
 
+def test_laying_out_the_graph_also_finds_the_new_edges(spark, feed, output, hot_keys, monkeypatch):
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    frame_class, plans = type(spark.range(1)), []
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    links = [("P0", "P1"), *(("Hub", f"P{n}") for n in range(20)), ("P0", "Hub")]
+    deliver(feed, "page_links", links[:15] * 2)
+    deliver(feed, "page_links", links[8:] * 2)
+    ranks = link_log.follow_ranks(spark, feed, output)
+
+    assert_same_rows(ranks, brute_force.rank_history(links, 8)[-1].items())
+    stored = KeyedTable.of_distinct(spark, f"{output}/edges", "src string, dst string")
+    versions = [(*link, 1 if n < 15 else 2) for n, link in enumerate(links)]
+    assert_same_rows(stored.stored_rows(), versions)
+    assert not re.search(r"hashpartitioning\(src#\w+, dst#", "".join(plans))
+    assert sum("AS n_sources" in plan for plan in plans) == 2
+
+
 def test_a_replay_refuses_an_output_that_has_seen_the_rows(spark, tiny_wiki, output):
     replays.stream_edge_history(spark, tiny_wiki, output)
     with pytest.raises(FileExistsError):
